@@ -1,0 +1,21 @@
+"""Jobs that watch the scraper's output."""
+
+from pyspark.sql import DataFrame
+
+from stayfill.operators.audits import rows_without_run, scrape_run_audit
+from stayfill.operators.sketches import coverage_sketches
+from stayfill.sources.tables import replace_days, write_table
+
+QUARANTINE = "inventory_quarantine"
+COVERAGE_SKETCHES = "coverage_sketches"
+
+
+def audit_scrapes(inventory: DataFrame, output_dir: str) -> DataFrame:
+    """Quarantine the rows that belong to no run, and store and return the quality figures of every run."""
+    write_table(rows_without_run(inventory), f"{output_dir}/{QUARANTINE}")
+    return write_table(scrape_run_audit(inventory), f"{output_dir}/scrape_run_audit")
+
+
+def store_coverage_sketches(inventory: DataFrame, output_dir: str) -> DataFrame:
+    """Store a small summary of each scrape day in ``inventory``, and return the summaries of all days."""
+    return replace_days(coverage_sketches(inventory), f"{output_dir}/{COVERAGE_SKETCHES}", "scrape_date")

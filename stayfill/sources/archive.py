@@ -1,0 +1,24 @@
+"""The archive of vendor calls: one JSON envelope per line, in folders by fetch date and run.
+
+Lines can be split among tasks, and a day of them lists far faster than one file per call.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stayfill.settings import run_stamp
+
+
+def write_archive(envelopes: DataFrame, path: str, run_time: datetime) -> None:
+    """Add a run's envelopes. A rerun replaces its own lines and leaves those of other runs."""
+    lines = envelopes.select("envelope", "fetch_date", F.lit(run_stamp(run_time)).alias("run"))
+    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("fetch_date", "run").text(path)
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Every archived ``envelope``, with its ``fetch_date`` and ``run``."""
+    lines = spark.read.schema("value STRING, fetch_date DATE, run STRING").text(path)
+    return lines.withColumnRenamed("value", "envelope")
