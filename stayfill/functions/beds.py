@@ -23,17 +23,19 @@ VENDOR_UNIT_TYPES = {"STU": "Studio", "1BR": "Bed1", "2BR": "Bed2", "3BR": "Bed3
 
 
 def _recode(value: Column, codes: Mapping[str, str | int]) -> Column:
-    return F.coalesce(*(F.when(value == code, F.lit(meaning)) for code, meaning in codes.items()))
+    pairs = ", ".join(f"{code!r}, {meaning!r}" for code, meaning in codes.items())
+    return F.try_element_at(F.expr(f"map({pairs})"), value)
 
 
-def coerce_flag(flag: Column, if_null: bool) -> Column:
-    """Read a flag held as a boolean, a number or text. Anything unreadable counts as ``if_null``."""
-    return F.coalesce(flag.try_cast("boolean"), flag.try_cast("double") != 0, F.lit(if_null))
+def coerce_flag(flag: Column) -> Column:
+    """Read a flag held as a boolean, a number or text, such as ``True`` or ``1.0``; otherwise null."""
+    return F.coalesce(flag.try_cast("boolean"), flag.try_cast("double") != 0)
 
 
 def bed_type() -> Column:
     """The smallest size that a row's flag columns allow, or null if none is set."""
-    return F.coalesce(*(F.when(coerce_flag(F.col(flag), False), name) for flag, name in BED_FLAGS.items()))
+    choices = " ".join(f"WHEN {flag} THEN '{name}'" for flag, name in BED_FLAGS.items())
+    return F.expr(f"CASE {choices} END")
 
 
 def bed_size(bed: Column) -> Column:

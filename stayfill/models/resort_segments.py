@@ -35,7 +35,8 @@ def weekly_profiles(cells: DataFrame) -> DataFrame:
 def segment_resorts(cells: DataFrame, output_dir: str, segments: int = 4) -> DataFrame:
     """Give each resort its ``segment``, and write every segment's size and mean profile."""
     profiles = checkpoint(weekly_profiles(cells)).withColumn("features", array_to_vector(F.array(*WEEKDAYS)))
-    if profiles.isEmpty():
+    if len(profiles.select(*WEEKDAYS).distinct().take(2)) < 2:
+        # There is nothing to tell apart, and Spark's k-means fails on a single point.
         labelled = profiles.withColumn("segment", F.lit(0))
     else:
         learners = [KMeans(k=segments, seed=seed, predictionCol="segment") for seed in _SEEDS]

@@ -5,7 +5,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayfill.functions.dates import wall_clock
 from stayfill.functions.numbers import or_zero, percent, rounded_mean
 from stayfill.operators.ordering import top_rows
 from stayfill.operators.tables import all_present
@@ -22,11 +21,15 @@ def with_scrape_date(inventory: DataFrame) -> DataFrame:
 
 
 def scraped_between(inventory: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
-    """The rows stored on the given days, both included. The bounds are pushed down to the scan."""
+    """The rows stored on the given days, both included.
+
+    If the table is stored in folders by ``scrape_date``, the other days are not even opened.
+    """
+    stored = "scrape_date" if "scrape_date" in inventory.columns else "creation_date"
     if first_day is not None:
-        inventory = inventory.where(F.col("creation_date") >= wall_clock(first_day))
+        inventory = inventory.where(f"{stored} >= '{first_day}'")
     if last_day is not None:
-        inventory = inventory.where(F.col("creation_date") < wall_clock(last_day + timedelta(days=1)))
+        inventory = inventory.where(f"{stored} < '{last_day + timedelta(days=1)}'")
     return inventory
 
 
@@ -47,7 +50,7 @@ def keep_latest_runs(rows: DataFrame, live: DataFrame) -> DataFrame:
 def latest_inventory(inventory: DataFrame, as_of: date) -> DataFrame:
     """The snapshot of a day: all live rows of each resort's highest run. Lower runs never fill gaps."""
     live = live_inventory(scraped_between(inventory, as_of, as_of))
-    return keep_latest_runs(live, live).select(*inventory.drop("is_deleted").columns)
+    return keep_latest_runs(live, live).select(*live.drop("is_deleted", "scrape_date").columns)
 
 
 def inventory_profile(snapshot: DataFrame) -> DataFrame:

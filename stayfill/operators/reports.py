@@ -149,7 +149,7 @@ def problem_and_fillable_orders(per_order: DataFrame, count: int = 10) -> DataFr
     def shortlist(name: str, rows: DataFrame) -> DataFrame:
         return preview(rows, PER_ORDER_REPORT_ORDER, count).select(F.lit(name).alias("shortlist"), "*")
 
-    fillable, sold_out = split_by_availability(per_order, "min_available")
+    fillable, sold_out = split_by_availability(per_order.drop("order_id"), "min_available")
     return shortlist("problem", sold_out).unionByName(shortlist("fillable", fillable))
 
 

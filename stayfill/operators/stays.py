@@ -10,7 +10,7 @@ from stayfill.functions.beds import bed_size
 from stayfill.functions.dates import nights_between, week_start
 from stayfill.functions.numbers import at_least_zero, or_zero
 from stayfill.operators.orders import stay_nights
-from stayfill.operators.supply import NIGHT, UNIT_COLUMNS, units_for, with_free_units
+from stayfill.operators.supply import NIGHT, UNIT_COLUMNS, free_units, with_free_units
 from stayfill.operators.tables import join_lookup
 from stayfill.schemas import CELL, STAY
 
@@ -36,7 +36,7 @@ def open_nights(stays: DataFrame, supply: DataFrame) -> DataFrame:
     Being an inner join, this lets Spark broadcast a few stays instead of shuffling a large supply table.
     """
     nights = join_lookup(stay_nights(stays), supply, NIGHT, "inner")
-    return nights.withColumn("units", units_for(F.col("bed_type"))).where(F.col("units") > 0)
+    return nights.withColumn("units", free_units()).where(F.col("units") > 0)
 
 
 def fillable_stays(stays: DataFrame, supply: DataFrame) -> DataFrame:
@@ -96,24 +96,22 @@ def alternative_arrivals(stays: DataFrame, supply: DataFrame, earliest: date, re
     """
     shifts = sorted(range(-reach, reach + 1), key=lambda shift: (abs(shift), shift))
     widened = nights_between(F.date_sub("arrival", reach), F.date_add("departure", reach))
-    offset = F.datediff("stay_date", "arrival")
 
-    def least_units(shift: int) -> Column:
-        return F.min(F.when((offset >= shift) & (offset < stay_length() + shift), F.col("units")))
+    def least_units(shift: int) -> str:
+        return f"min(units) FILTER (WHERE stay_date >= arrival + {shift} AND stay_date < departure + {shift})"
 
     def move(shift: int) -> Column:
-        arrival, units = F.date_add("arrival", shift), least_units(shift)
-        outcome = F.struct(
-            F.lit(shift).cast("long").alias("shift_days"),
-            arrival.alias("new_arrival"),
-            units.alias("new_min_available"),
-        )
-        return F.when((units > 0) & (arrival >= earliest), outcome)
+        return F.expr(f"""
+            CASE WHEN {least_units(shift)} > 0 AND arrival + {shift} >= DATE '{earliest}' THEN struct(
+                {shift}L AS shift_days, arrival + {shift} AS new_arrival,
+                {least_units(shift)} AS new_min_available
+            ) END
+        """)
 
     return (
         with_free_units(stays.withColumn("stay_date", F.explode(widened)), supply, "units")
         .groupBy(*stays.columns)
-        .agg(least_units(0).alias("min_available"), F.coalesce(*map(move, shifts)).alias("move"))
+        .agg(F.expr(least_units(0)).alias("min_available"), F.coalesce(*map(move, shifts)).alias("move"))
         .where(F.col("min_available") <= 0)
         .select(*STAY, "move.*")
     )

@@ -11,10 +11,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayfill.functions.beds import BED_FLAGS, coerce_flag
-from stayfill.functions.numbers import or_zero
+from stayfill.functions.beds import BED_FLAGS
 from stayfill.operators.inventory import keep_latest_runs, live_inventory, scraped_between
 from stayfill.operators.tables import all_present, join_lookup
+from stayfill.schemas import CELL
 
 NIGHT = ["resort_id", "property_type_id", "stay_date"]
 UNIT_COLUMNS = {bed: f"{flag}_units" for flag, bed in BED_FLAGS.items()}
@@ -26,12 +26,12 @@ def sum_supply(lines: DataFrame, null_flag: bool = True, by: Sequence[str] = ())
 
     A line counts toward every size that it is flagged for, and once toward ``any_bed``.
     """
-    units = or_zero(F.col("available_count"))
-    per_size = [
-        F.sum(F.when(coerce_flag(F.col(flag), null_flag), units)).alias(UNIT_COLUMNS[bed])
-        for flag, bed in BED_FLAGS.items()
+    counts_if = {UNIT_COLUMNS[bed]: f"coalesce({flag}, {null_flag})" for flag, bed in BED_FLAGS.items()}
+    sums = [
+        F.expr(f"sum(CASE WHEN {condition} THEN coalesce(available_count, 0) END) AS {column}")
+        for column, condition in {**counts_if, ANY_BED: "true"}.items()
     ]
-    return lines.where(all_present(NIGHT)).groupBy(*by, *NIGHT).agg(*per_size, F.sum(units).alias(ANY_BED))
+    return lines.where(all_present(NIGHT)).groupBy(*by, *NIGHT).agg(*sums)
 
 
 def daily_supply(inventory: DataFrame, null_flag: bool = True) -> DataFrame:
@@ -52,20 +52,18 @@ def supply_on(inventory: DataFrame, as_of: date, null_flag: bool = True) -> Data
 def supply_cells(supply: DataFrame) -> DataFrame:
     """The long form of a supply table: one row of ``units`` per bed type that exists on each night."""
     versions = [name for name in supply.columns if name not in {*NIGHT, *UNIT_COLUMNS.values(), ANY_BED}]
-    pairs = [part for bed, column in UNIT_COLUMNS.items() for part in (F.lit(bed), F.col(column))]
     return (
-        supply.select(*versions, *NIGHT, F.stack(F.lit(len(UNIT_COLUMNS)), *pairs).alias("bed_type", "units"))
-        .where(F.col("units").isNotNull())
-        .select(*versions, "resort_id", "property_type_id", "bed_type", "stay_date", "units")
+        supply.withColumnsRenamed({column: bed for bed, column in UNIT_COLUMNS.items()})
+        .unpivot([*versions, *NIGHT], list(UNIT_COLUMNS), "bed_type", "units")
+        .where("units IS NOT NULL")
+        .select(*versions, *CELL, "units")
     )
 
 
-def units_for(bed: Column) -> Column:
-    """The free units of a bed type on a supply row; 0 if there are none. A null type takes any size."""
-    units = F.when(bed.isNull(), F.col(ANY_BED))
-    for name, column in UNIT_COLUMNS.items():
-        units = units.when(bed == name, F.col(column))
-    return or_zero(units)
+def free_units() -> Column:
+    """The units of a supply row for the ``bed_type`` joined to it, or 0. A null type takes any size."""
+    choices = " ".join(f"WHEN '{bed}' THEN {column}" for bed, column in UNIT_COLUMNS.items())
+    return F.expr(f"coalesce(CASE bed_type {choices} ELSE {ANY_BED} END, 0)")
 
 
 def with_free_units(nights: DataFrame, supply: DataFrame, name: str) -> DataFrame:
@@ -73,4 +71,4 @@ def with_free_units(nights: DataFrame, supply: DataFrame, name: str) -> DataFram
 
     A night that the supply lacks stays, with 0 units. Dropping it would make its stay look fillable.
     """
-    return join_lookup(nights, supply, NIGHT).select(*nights.columns, units_for(F.col("bed_type")).alias(name))
+    return join_lookup(nights, supply, NIGHT).select(*nights.columns, free_units().alias(name))

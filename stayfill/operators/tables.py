@@ -24,7 +24,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 def all_present(columns: Iterable[str]) -> Column:
     """Whether none of the columns is null, in a form that is pushed down to the scan."""
-    return reduce(lambda left, right: left & right, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:

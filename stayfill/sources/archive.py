@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayfill.settings import run_stamp
+from stayfill.sources.folders import Folder
+
+_SCHEMA = "envelope STRING, fetch_date DATE, run STRING"
 
 
 def write_archive(envelopes: DataFrame, path: str, run_time: datetime) -> None:
@@ -20,5 +23,6 @@ def write_archive(envelopes: DataFrame, path: str, run_time: datetime) -> None:
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Every archived ``envelope``, with its ``fetch_date`` and ``run``."""
-    lines = spark.read.schema("value STRING, fetch_date DATE, run STRING").text(path)
-    return lines.withColumnRenamed("value", "envelope")
+    if not Folder(spark, path).names():
+        return spark.createDataFrame([], _SCHEMA)
+    return spark.read.schema(_SCHEMA).text(path)

@@ -4,7 +4,10 @@ Outer spaces, quotes and line breaks are kept. Null is an empty field, while emp
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+
+from stayfill.functions.beds import coerce_flag
 
 _DIALECT = {"header": True, "escape": '"'}
 _WRITE_OPTIONS = {
@@ -20,7 +23,7 @@ _READ_OPTIONS = {
     # Check the header against the schema instead of trusting the order of the columns.
     "enforceSchema": False,
     # Spark reads both an empty field and this text as null. Its default, empty text, would swallow "".
-    "nullValue": "￿null￿",
+    "nullValue": "\0null\0",
 }
 
 
@@ -32,9 +35,14 @@ def write_report(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, lenient: bool = False) -> DataFrame:
     """Read CSV whose header matches ``schema``.
 
-    A value of the wrong type is an error, or null if ``lenient``, which suits files that people edit.
+    A value of the wrong type is an error, or null if ``lenient``, which suits files that people edit. Flags
+    may also be written as numbers, as database exports do.
     """
-    return spark.read.options(**_READ_OPTIONS).csv(path, schema, mode="PERMISSIVE" if lenient else "FAILFAST")
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    flags = [field.name for field in fields if field.dataType == BooleanType()]
+    on_disk = StructType([StructField(f.name, StringType()) if f.name in flags else f for f in fields])
+    rows = spark.read.options(**_READ_OPTIONS).csv(path, on_disk, mode="PERMISSIVE" if lenient else "FAILFAST")
+    return rows.withColumns({name: coerce_flag(F.col(name)) for name in flags})
 
 
 def read_csv_columns(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -14,7 +14,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema. A missing table is an error."""
+    """Read an input table with its declared schema and any partition columns. A missing one is an error."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
@@ -23,9 +23,9 @@ def stamped(path: str, run_time: datetime) -> str:
     return f"{path}/run={run_stamp(run_time)}"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a Parquet table and return what was stored."""
-    rows.write.parquet(path, mode="overwrite")
+def write_table(rows: DataFrame, path: str, day_column: str | None = None) -> DataFrame:
+    """Replace a whole Parquet table, in one folder per day if asked, and return what was stored."""
+    rows.write.parquet(path, mode="overwrite", partitionBy=day_column)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
