@@ -41,8 +41,9 @@ def wall_clock(moment: date) -> Column:
 
 
 def iso_time(timestamp: Column) -> Column:
-    """A timestamp as ISO text."""
-    return F.translate(timestamp.cast("string"), " ", "T")
+    """A timestamp as ISO text, with all six digits of a fraction if there is one."""
+    text = F.translate(timestamp.cast("string"), " ", "T")
+    return F.when(text.contains("."), F.rpad(text, len("yyyy-MM-ddTHH:mm:ss.SSSSSS"), "0")).otherwise(text)
 
 
 def file_stamp(timestamp: Column) -> Column:

@@ -40,9 +40,14 @@ def is_json_object(body: Column) -> Column:
     return parse_object(body).isNotNull()
 
 
+def has_members(json_object: Column) -> Column:
+    """Whether the text of a JSON object has anything between its braces."""
+    return json_object.rlike(r'\A\s*\{\s*"')
+
+
 def is_answer(body: Column) -> Column:
     """Whether a response body is a JSON object with something in it."""
-    return F.when(body.rlike(r'\A\s*\{\s*"'), is_json_object(body)).otherwise(False)
+    return is_json_object(body) & has_members(body)
 
 
 def capture_name(

@@ -23,9 +23,7 @@ def validate_captures(files: DataFrame, output_dir: str, run_time: datetime) ->
     return captures.capture_verdicts(checked)
 
 
-def extract_captures(
-    files: DataFrame, output_dir: str, run_time: datetime, latest_only: bool = False
-) -> DataFrame:
+def extract_captures(files: DataFrame, output_dir: str, run_time: datetime, latest_only: bool = False) -> DataFrame:
     """Write unit offers, daily offers and their summaries under the run time. Return the summary by stay.
 
     A request that was captured several times counts each time, or only once if ``latest_only``. Faulty files

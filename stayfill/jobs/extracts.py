@@ -40,13 +40,14 @@ def publish_order_extract(extract: DataFrame, output_dir: str) -> DataFrame:
 
 def publish_inventory_snapshot(snapshot: DataFrame, output_dir: str, settings: RunSettings) -> DataFrame:
     """Write a snapshot under the run time and as the latest copy, with its summaries. No rows, no files."""
-    snapshot = checkpoint(sort_rows(snapshot, SNAPSHOT_ORDER, nulls_first=True))
+    snapshot = checkpoint(snapshot)
     if snapshot.isEmpty():
         log.warning("No live inventory on %s; the latest copy is left as it was", settings.as_of)
         return snapshot
+    in_order = checkpoint(sort_rows(snapshot, SNAPSHOT_ORDER, nulls_first=True))
     reports = {
-        stamped(SNAPSHOTS, settings.run_time): snapshot,
-        LATEST_SNAPSHOT: snapshot,
+        stamped(SNAPSHOTS, settings.run_time): in_order,
+        LATEST_SNAPSHOT: in_order,
         "inventory_totals": inventory_totals(snapshot),
         "run_distribution": run_distribution(snapshot),
         "top_resorts_by_records": top_resorts_by_records(snapshot),

@@ -1,19 +1,27 @@
 """Jobs that watch the scraper's output."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from stayfill.operators.audits import rows_without_run, scrape_run_audit
 from stayfill.operators.sketches import coverage_sketches
+from stayfill.runtime import run_together
 from stayfill.sources.tables import replace_days, write_table
 
+AUDIT = "scrape_run_audit"
 QUARANTINE = "inventory_quarantine"
 COVERAGE_SKETCHES = "coverage_sketches"
 
 
 def audit_scrapes(inventory: DataFrame, output_dir: str) -> DataFrame:
     """Quarantine the rows that belong to no run, and store and return the quality figures of every run."""
-    write_table(rows_without_run(inventory), f"{output_dir}/{QUARANTINE}")
-    return write_table(scrape_run_audit(inventory), f"{output_dir}/scrape_run_audit")
+    audit, _ = run_together(
+        inventory.sparkSession,
+        partial(write_table, scrape_run_audit(inventory), f"{output_dir}/{AUDIT}"),
+        partial(write_table, rows_without_run(inventory), f"{output_dir}/{QUARANTINE}"),
+    )
+    return audit
 
 
 def store_coverage_sketches(inventory: DataFrame, output_dir: str) -> DataFrame:

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayfill.operators.history import merge_last_known, merge_versions
-from stayfill.operators.inventory import scraped_between
+from stayfill.operators.inventory import scraped_between, with_scrape_date
 from stayfill.operators.supply import daily_supply, supply_cells
+from stayfill.operators.tables import distinct_days
+from stayfill.runtime import checkpoint
+from stayfill.sources.folders import Folder
 from stayfill.sources.merged_table import MergedTable
-from stayfill.sources.tables import replace_days
+from stayfill.sources.tables import replace_days, write_table
 
 DAILY_SUPPLY = "supply_by_day"
 LAST_KNOWN = "supply_last_known"
@@ -26,8 +29,21 @@ def backfill_supply(
     null_flag: bool = True,
 ) -> DataFrame:
     """Rebuild the supply calendar of all scrape days, or a range of them, and return the stored table."""
-    cells = supply_cells(daily_supply(scraped_between(inventory, first_day, last_day), null_flag))
-    return replace_days(cells.hint("rebalance", "as_of"), f"{output_dir}/{DAILY_SUPPLY}", "as_of")
+    scraped = scraped_between(inventory, first_day, last_day)
+    # Rebalancing gives each day few files, and still splits a large day among many tasks.
+    cells = supply_cells(daily_supply(scraped, null_flag).hint("rebalance", "as_of"))
+    table = Folder(inventory.sparkSession, f"{output_dir}/{DAILY_SUPPLY}")
+    if table.names():
+        cells = checkpoint(cells)
+        _blank_withdrawn_days(table, scraped, cells)
+    return replace_days(cells, table.path, "as_of")
+
+
+def _blank_withdrawn_days(table: Folder, scraped: DataFrame, cells: DataFrame) -> None:
+    """Empty the stored days whose rows have all been withdrawn since, as no new cell would replace them."""
+    for day in set(distinct_days(with_scrape_date(scraped), "scrape_date")) - set(distinct_days(cells, "as_of")):
+        if table.has(f"as_of={day}"):
+            write_table(cells.drop("as_of").limit(0), f"{table.path}/as_of={day}")
 
 
 def _cell_table(spark: SparkSession, path: str, values: str) -> MergedTable:
@@ -42,7 +58,7 @@ def update_last_known(cells: DataFrame, output_dir: str) -> DataFrame:
     """
     values = "units BIGINT, first_seen DATE, last_seen DATE"
     table = _cell_table(cells.sparkSession, f"{output_dir}/{LAST_KNOWN}", values)
-    for (day,) in sorted(cells.select("as_of").distinct().collect()):
+    for day in distinct_days(cells, "as_of"):
         table.merge(cells.where(F.col("as_of") == day), merge_last_known)
     return table.read()
 

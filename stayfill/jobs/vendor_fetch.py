@@ -10,8 +10,8 @@ from stayfill.operators.fetching import capture_envelopes, fetch_log, fetch_tota
 from stayfill.operators.requests import candidate_requests, rejected_requests, request_plan
 from stayfill.runtime import checkpoint, run_together
 from stayfill.schemas import TABLES
-from stayfill.sources.archive import write_archive
 from stayfill.sources.csv_files import read_csv, write_report
+from stayfill.sources.json_files import write_archive, write_json_report
 from stayfill.sources.tables import stamped
 
 ARCHIVE = "capture_archive"
@@ -45,12 +45,7 @@ def run_vendor_fetch(
         partial(write_archive, capture_envelopes(calls), f"{output_dir}/{ARCHIVE}", run_time),
         partial(write_report, rejected, folder("rejected_requests")),
         partial(write_report, outcomes, folder("fetch_log_csv")),
-        partial(_write_json, outcomes, folder("fetch_log_json")),
-        partial(_write_json, totals, folder("fetch_totals")),
+        partial(write_json_report, outcomes, folder("fetch_log_json")),
+        partial(write_json_report, totals, folder("fetch_totals")),
     )
     return outcomes
-
-
-def _write_json(rows: DataFrame, path: str) -> None:
-    writer = rows.write.options(ignoreNullFields=False, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    writer.json(path, mode="overwrite")

@@ -2,12 +2,17 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayfill.functions.beds import BED_FLAGS, BED_TYPES
 from stayfill.functions.dates import is_weekend_night
+from stayfill.functions.numbers import or_zero
 from stayfill.models.fitting import classifier_quality, train_classifier, with_chance
 from stayfill.operators.history import with_adjacent_day
+from stayfill.operators.inventory import keep_latest_runs, live_inventory, scraped_between
+from stayfill.operators.supply import NIGHT
+from stayfill.operators.tables import all_present
 from stayfill.runtime import checkpoint
 from stayfill.schemas import CELL
 from stayfill.sources.csv_files import write_report
@@ -16,34 +21,53 @@ MODEL = "sellout_risk/model"
 QUALITY = "sellout_risk/quality"
 
 
+def _described_cells(inventory: DataFrame, null_flag: bool) -> DataFrame:
+    """The units of every cell on every scrape day, with what kind of lines they rest on."""
+    live = live_inventory(inventory)
+    count, flagged = F.col("available_count"), F.col("flagged")
+    stocked_room = F.when(flagged & (count > 0), F.col("room_type_id"))
+    per_run = (
+        live.where(all_present(NIGHT))
+        .withColumnsRenamed(BED_FLAGS)
+        .unpivot(live.drop(*BED_FLAGS).columns, BED_TYPES, "bed_type", "flagged")
+        .where(F.coalesce(flagged, F.lit(null_flag)))
+        .groupBy("scrape_date", "run_count", *CELL)
+        .agg(
+            F.sum(or_zero(count)).alias("units"),
+            F.max(F.when(flagged, or_zero(count))).alias("largest_flagged_line"),
+            F.bool_or(flagged & (count <= 0)).alias("has_sold_out_line"),
+            (F.min(stocked_room) != F.max(stocked_room)).alias("in_several_rooms"),
+        )
+    )
+    return keep_latest_runs(per_run, live).withColumnRenamed("scrape_date", "as_of")
+
+
 def _features() -> list[Column]:
-    """How scarce a night is, how near, and which way it moved since the day before."""
-    units = F.least(F.col("units"), F.lit(30))
+    units, largest = F.least(F.col("units"), F.lit(30)), F.col("largest_flagged_line")
     days_ahead = F.datediff("stay_date", "as_of")
-    return [
-        F.log(units),
-        units == 1,
-        F.log(days_ahead),
-        days_ahead <= 7,
-        is_weekend_night(F.col("stay_date")),
-        F.col("units_before") > F.col("units"),
-    ]
+    scarcity = [F.log(units), units == 1, largest == 1, largest == 2]
+    timing = [F.log(days_ahead), days_ahead <= 7, is_weekend_night(F.col("stay_date"))]
+    past = [F.col("units_before") > F.col("units"), F.col("fewest_so_far") <= 0, F.col("fewest_so_far") == 1]
+    # Units vanish more readily if they hang on one room type, or only on lines whose flag is missing.
+    several_rooms = F.col("in_several_rooms")
+    footing = [largest.isNull(), largest <= 0, several_rooms, ~several_rooms & F.col("has_sold_out_line")]
+    return [*scarcity, *timing, *past, *footing]
 
 
-def predict_sellouts(cells: DataFrame, day: date, output_dir: str) -> DataFrame:
+def predict_sellouts(inventory: DataFrame, day: date, output_dir: str, null_flag: bool = True) -> DataFrame:
     """Score the free future nights of scrape ``day``, with a model of what had happened up to that day.
 
-    ``cells`` holds the units per cell and scrape day. The following day supplies only the real outcome,
-    ``sold_out``, by which the model's quality is reported.
+    The following day supplies only the real outcome, ``sold_out``, by which the model's quality is reported.
     """
-    known = cells.where(F.col("as_of") <= day + timedelta(days=1))
+    cells = _described_cells(scraped_between(inventory, None, day + timedelta(days=1)), null_flag)
     cases = checkpoint(
-        with_adjacent_day(with_adjacent_day(known, "units_before", -1), "units_after", 1)
+        with_adjacent_day(with_adjacent_day(cells, "units_before", -1), "units_after", 1)
+        .withColumn("fewest_so_far", F.min("units").over(Window.partitionBy(*CELL).orderBy("as_of")))
         .where((F.col("units") > 0) & (F.col("stay_date") > F.col("as_of")) & (F.col("as_of") <= day))
         .withColumn("sold_out", F.col("units_after") <= 0)
     )
-    model = f"{output_dir}/{MODEL}"
-    train_classifier(cases.where(F.col("as_of") < day), _features(), "sold_out", model)
-    scored = with_chance(cases.where(F.col("as_of") == day), _features(), "risk", model)
+    model, features = f"{output_dir}/{MODEL}", _features()
+    train_classifier(cases.where(F.col("as_of") < day), features, "sold_out", model)
+    scored = with_chance(cases.where(F.col("as_of") == day), features, "risk", model)
     write_report(classifier_quality(scored, "risk", "sold_out"), f"{output_dir}/{QUALITY}")
     return scored.select(*CELL, "units", "risk", "sold_out")

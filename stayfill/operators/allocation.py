@@ -2,20 +2,19 @@
 
 Whether a stay is served depends on the stays served before it, which no aggregate can express. Spark
 therefore narrows the question down to the nights that are short of units and a bounded number of claims per
-pool, and only those are walked through one by one. ``bottlenecks`` is ``stay_bottlenecks``.
+pool, and only those are walked through one by one. ``stays`` is ``open_stays``.
 """
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayfill.functions.numbers import or_zero
-from stayfill.operators.ordering import number_rows
+from stayfill.operators.ordering import SortKey, number_rows
 from stayfill.operators.orders import stay_nights
+from stayfill.operators.stays import stay_bottlenecks
 from stayfill.operators.supply import supply_cells
 from stayfill.operators.tables import combine_batches, join_lookup
 from stayfill.runtime import checkpoint, runs_on_executors
@@ -27,43 +26,57 @@ BLOCK_SIZE = 100_000
 # Stays of one pool with the same dates are interchangeable.
 SHAPE = [*POOL, "arrival", "departure"]
 
-ClaimOrder = Sequence[tuple[str, str]]
-
 
 @runs_on_executors
-def _serve_pool(order: ClaimOrder, claims: pa.Table, nights: pa.Table) -> pa.Table:
-    """Give each claim in turn as many of its ``wanted`` units as are left. Return those that fall short."""
-    claims, nights = claims.sort_by(list(order)), nights.sort_by("stay_date")
-    calendar, left = nights["stay_date"].to_numpy(), nights["units"].to_numpy().copy()
-    starts = np.searchsorted(calendar, claims["arrival"].to_numpy())
-    ends = np.searchsorted(calendar, claims["departure"].to_numpy())
-    wanted = claims["wanted"].to_numpy()
-    served = wanted.copy()
-    for claim in np.flatnonzero(starts < ends):
-        stay = left[starts[claim] : ends[claim]]
-        served[claim] = min(wanted[claim], stay.min())
-        stay -= served[claim]
-    return claims.append_column("served", pa.array(served)).filter(pa.array(served < wanted))
-
-
-def _unmet_claims(claims: DataFrame, scarce_nights: DataFrame, order: ClaimOrder) -> DataFrame:
+def _serve_claims(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each claim in turn as many of its ``wanted`` units as are left on all its nights.
+
+    The rows come sorted by pool, and a pool's scarce nights come before its claims.
+    """
+    current_pool, left = None, {}
+    for batch in batches:
+        pools = zip(*(batch[name].to_pylist() for name in POOL))
+        days = (batch[name].cast(pa.int32()).to_pylist() for name in ("stay_date", "arrival", "departure"))
+        amounts = (batch[name].to_pylist() for name in ("units", "wanted"))
+        served = []
+        for pool, stay_date, arrival, departure, units, wanted in zip(pools, *days, *amounts):
+            if pool != current_pool:
+                current_pool, left = pool, {}
+            if wanted is None:
+                left[stay_date] = units
+                served.append(None)
+            else:
+                nights = [night for night in range(arrival, departure) if night in left]
+                served.append(min([wanted, *(left[night] for night in nights)]))
+                for night in nights:
+                    left[night] -= served[-1]
+        yield batch.append_column("served", pa.array(served, pa.int64()))
+
+
+def _unmet_claims(claims: DataFrame, scarce_nights: DataFrame, order: Sequence[SortKey]) -> DataFrame:
     """The claims that are not ``served`` in full when each pool's scarce nights are handed out in order."""
-    schema = claims.withColumn("served", F.col("wanted")).schema.toNullable()
-    nights = scarce_nights.select(*(F.col(name).alias(name) for name in [*CELL, "units"]))
-    serve = partial(_serve_pool, order)
-    return claims.groupBy(*POOL).cogroup(nights.groupBy(*POOL)).applyInArrow(lambda a, b: serve(a, b), schema)
+    rows = claims.unionByName(scarce_nights.select(*CELL, "units"), allowMissingColumns=True)
+    return (
+        rows.repartition(*POOL)
+        .sortWithinPartitions(*POOL, F.isnotnull("wanted"), *order)
+        .mapInArrow(_serve_claims, f"{rows.schema.toNullable().toDDL()}, served BIGINT")
+        .where(F.col("served") < F.col("wanted"))
+        .select(*claims.columns, "served")
+    )
 
 
 def _in_queue_order(stays: DataFrame, name: str, within: Sequence[str]) -> DataFrame:
     return number_rows(stays, name, [F.asc_nulls_last("dated"), "order_id"], within)
 
 
-def first_come_allocation(
-    bottlenecks: DataFrame, supply: DataFrame, block_size: int = BLOCK_SIZE
-) -> DataFrame:
+def _with_worst_night(stays: DataFrame, supply: DataFrame) -> DataFrame:
+    return stay_bottlenecks(stays, supply).select(*stays.columns, "min_available")
+
+
+def first_come_allocation(stays: DataFrame, supply: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Serve each pool's stays in the order in which they were placed. A refused stay takes nothing."""
-    stays = bottlenecks.select(*STAY, "dated", "arrival", "departure", "min_available")
-    queue = checkpoint(_in_queue_order(stays, "queue_place", POOL))
+    supply = checkpoint(supply)
+    queue = checkpoint(_in_queue_order(_with_worst_night(stays, supply), "queue_place", POOL))
     waiting = queue.where(F.col("min_available") > 0).select(
         *SHAPE, "queue_place", F.ceil(F.col("queue_place") / block_size).alias("block")
     )
@@ -92,7 +105,7 @@ def _refused_in_turn(waiting: DataFrame, free: DataFrame) -> DataFrame:
         scarce = checkpoint(_scarce_nights_by_block(waiting, free))
         turns = scarce.groupBy(*POOL).agg(F.min("block").alias("block"))
         claims = waiting.join(turns, block, "left_semi").withColumn("wanted", F.lit(1).cast("long"))
-        unmet = _unmet_claims(claims, scarce.join(turns, block, "left_semi"), [("queue_place", "ascending")])
+        unmet = _unmet_claims(claims, scarce.join(turns, block, "left_semi"), ["queue_place"])
         turned_away = checkpoint(unmet.select(*place))
         refused.append(turned_away)
 
@@ -128,14 +141,15 @@ def _units_left(free: DataFrame, served: DataFrame) -> DataFrame:
     return free.join(taken, CELL, "left").select(*CELL, left.alias("units"))
 
 
-def best_allocation(bottlenecks: DataFrame, supply: DataFrame) -> DataFrame:
+def best_allocation(stays: DataFrame, supply: DataFrame) -> DataFrame:
     """Grant as many of each pool's stays as its units can serve together.
 
     Serving the stays that end first is optimal for intervals under nightly limits (Adamy et al., "Call
     Control in Rings", 2007). Stays with the same dates form one claim, so a task sees at most one row per
     pair of open nights, however many orders the pool has. Within a claim the oldest orders are granted.
     """
-    stays = checkpoint(bottlenecks.select(*STAY, "dated", "arrival", "departure", "min_available"))
+    supply = checkpoint(supply)
+    stays = checkpoint(_with_worst_night(stays, supply))
     possible = F.col("min_available") > 0
     claims = stays.where(possible).groupBy(*SHAPE).agg(F.count("*").alias("wanted"))
     scarce = checkpoint(
@@ -146,8 +160,7 @@ def best_allocation(bottlenecks: DataFrame, supply: DataFrame) -> DataFrame:
         .where(F.col("wanted") > F.col("units"))
     )
     contested = claims.join(scarce.select(*POOL).distinct(), POOL, "left_semi")
-    ending_first = [("departure", "ascending"), ("arrival", "descending")]
-    unmet = checkpoint(_unmet_claims(contested, scarce, ending_first))
+    unmet = checkpoint(_unmet_claims(contested, scarce, ["departure", F.desc("arrival")]))
 
     rationed = _in_queue_order(join_lookup(stays, unmet, SHAPE, "inner"), "turn", SHAPE)
     refused = rationed.where(F.col("turn") > F.col("served")).select(*STAY, F.lit(True).alias("refused"))

@@ -13,6 +13,7 @@ from stayfill.operators.inventory import (
     scraped_between,
     with_scrape_date,
 )
+from stayfill.operators.supply import listed_units
 from stayfill.operators.tables import all_present, join_lookup
 
 
@@ -66,20 +67,23 @@ def stale_resorts(extract: DataFrame, inventory: DataFrame, as_of: date) -> Data
     )
 
 
-def capture_inventory_reconciliation(daily: DataFrame, mapping: DataFrame, cells: DataFrame) -> DataFrame:
-    """Per resort, how often the vendor's ``daily`` rows and the same day's scraped ``cells`` agree."""
+def capture_inventory_reconciliation(daily: DataFrame, mapping: DataFrame, supply: DataFrame) -> DataFrame:
+    """Per resort, how often the vendor's ``daily_rows`` agree with the ``daily_supply`` of the same day."""
     night = ["as_of", "bed_type", "stay_date"]
     shown = (
         daily.withColumn("as_of", F.col("fetch_timestamp").cast("date"))
         .withColumn("bed_type", bed_type_of_unit(F.col("unit_type")))
+        .where(all_present(night))
         .groupBy("product_id", *night)
         .agg(F.max("available_count").alias("shown"))
         .join(mapping, "product_id")
     )
-    scraped = cells.groupBy("resort_id", *night).agg(F.sum("units").alias("scraped"))
     vendor_open, scrape_open = F.col("shown") > 0, F.col("scraped") > 0
     return (
-        shown.join(scraped, ["resort_id", *night])
+        join_lookup(shown, supply, ["resort_id", "as_of", "stay_date"], "inner")
+        .groupBy("resort_id", *night, "shown")
+        .agg(F.sum(listed_units()).alias("scraped"))
+        .where(F.col("scraped").isNotNull())
         .groupBy("resort_id")
         .agg(
             F.count("*").alias("compared"),

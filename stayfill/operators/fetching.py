@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stayfill.functions.dates import iso_time, wall_clock
 from stayfill.functions.labels import or_text
 from stayfill.functions.numbers import at_least_zero
-from stayfill.functions.vendor import capture_name, is_answer, is_json_object
+from stayfill.functions.vendor import capture_name, has_members, is_json_object
+from stayfill.operators.ordering import preview
 from stayfill.operators.requests import QUESTION
 from stayfill.operators.tables import join_lookup, with_costly_column
 
@@ -28,17 +29,19 @@ def _capture_name() -> Column:
 
 
 def pair_with_calls(plan: DataFrame, responses: DataFrame, run_time: datetime) -> DataFrame:
-    """Give each planned request the time, body and capture name of its latest call.
+    """Give each planned request the time, the capture name and the JSON ``response`` of its latest call.
 
-    A request that was never sent has no body, and is dated ``run_time``. The latest call is picked by its
-    id alone, so that the large bodies are never sorted.
+    The response is null unless it is a sound JSON object. A request that was never sent is dated ``run_time``.
     """
     latest = responses.groupBy(*QUESTION).agg(
         F.max_by("call_id", F.struct("fetch_timestamp", "call_id")).alias("call_id")
     )
+    body = F.col("response_body")
+    calls = responses.select("call_id", "fetch_timestamp", F.when(is_json_object(body), body).alias("response"))
     return (
         join_lookup(plan, latest, QUESTION)
-        .join(responses.select("call_id", "fetch_timestamp", "response_body"), "call_id", "left")
+        # JSON compresses so well that Spark would take a large log for one that it can broadcast.
+        .join(calls.hint("merge"), "call_id", "left")
         .withColumn("fetch_timestamp", F.coalesce("fetch_timestamp", wall_clock(run_time)))
         .withColumn("capture_name", _capture_name())
     )
@@ -46,7 +49,7 @@ def pair_with_calls(plan: DataFrame, responses: DataFrame, run_time: datetime) -
 
 def fetch_log(calls: DataFrame) -> DataFrame:
     """The outcome of each request. An empty answer counts as a failure."""
-    status = F.when(is_answer(F.col("response_body")), SUCCESS).otherwise(FAILED)
+    status = F.when(has_members(F.col("response")), SUCCESS).otherwise(FAILED)
     return calls.select(
         "resort_id",
         "resort_name",
@@ -58,6 +61,12 @@ def fetch_log(calls: DataFrame) -> DataFrame:
     )
 
 
+def successful_fetch_preview(log: DataFrame, count: int = 3) -> DataFrame:
+    """The first requests of a run that the vendor answered, as a sign of life in its report."""
+    shown = ["fetch_timestamp", "resort_name", "check_in", "check_out"]
+    return preview(log.where(F.col("status") == SUCCESS).select(*shown), shown, count)
+
+
 def fetch_totals(log: DataFrame, rejected: DataFrame) -> DataFrame:
     """A run's requests, successes, failures and rejects, in one row. Errors are failures plus rejects."""
     outcomes = log.select("status").unionByName(rejected.select("reason"), allowMissingColumns=True)
@@ -75,19 +84,16 @@ def capture_envelopes(calls: DataFrame) -> DataFrame:
     The body is spliced in as text, which keeps the fields that no schema knows. Valid JSON has line breaks
     only between tokens, where spaces mean the same.
     """
-    named = calls.where(F.col("capture_name").isNotNull())
     request = F.struct(
         "resort_id",
         "resort_name",
         *QUESTION,
         iso_time(F.col("fetch_timestamp")).alias("fetch_timestamp"),
-        "success",
-    )
-    response = F.when(F.col("success"), F.regexp_replace("response_body", r"[\r\n]", " "))
-    envelope = F.format_string(
-        '{"request_info":%s,"api_response":%s}', F.to_json(request), or_text(response, "null")
+        F.col("response").isNotNull().alias("success"),
     )
-    return with_costly_column(named, "success", is_json_object(F.col("response_body"))).select(
+    response = or_text(F.regexp_replace("response", r"[\r\n]", " "), "null")
+    envelope = F.format_string('{"request_info":%s,"api_response":%s}', F.to_json(request), response)
+    return calls.where(F.col("capture_name").isNotNull()).select(
         "capture_name", F.col("fetch_timestamp").cast("date").alias("fetch_date"), envelope.alias("envelope")
     )
 

@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayfill.functions.beds import BED_TYPES, bed_size, bed_type_of_unit
 from stayfill.functions.numbers import or_zero
 from stayfill.operators.captures import ANSWERED_VERDICTS, offered_units
 from stayfill.operators.graphs import nearest_targets
 from stayfill.operators.ordering import with_previous
 from stayfill.operators.requests import multi_unit_demand, resolve_demand
 from stayfill.operators.tables import all_present, join_lookup
-from stayfill.schemas import REQUEST
+from stayfill.schemas import REQUEST, STAY
 
 # The order in which captures were taken. The name settles ties.
 CAPTURE_ORDER = ["fetch_timestamp", "file_name"]
@@ -67,6 +68,27 @@ def cheapest_offer_per_demand(demand: DataFrame, mapping: DataFrame, offers: Dat
     )
 
 
+def vendor_rescue_offers(bottlenecks: DataFrame, mapping: DataFrame, offers: DataFrame) -> DataFrame:
+    """For each stay that the inventory cannot fill, the best of the current ``offers`` that could.
+
+    An offer must have a unit of at least the stay's size. The resort that was asked for comes before a
+    substitute, and then the lowest price wins. The choice is made once per request and size, not per stay.
+    """
+    offered_bed = bed_type_of_unit(F.col("unit_type"))
+    sizes_that_fit = F.slice(F.lit(BED_TYPES), 1, bed_size(offered_bed) + 1)
+    ranking = ["is_substitute", "current_points", "unit_no"]
+    offer = F.struct(*ranking, "product_id", "unit_type", "unit_name", "available_count", "fetch_timestamp")
+    best = (
+        offers.where((F.col("available_count") > 0) & (F.col("current_points") > 0))
+        .withColumn("bed_type", F.explode(sizes_that_fit))
+        .groupBy(*REQUEST, "bed_type")
+        .agg(F.min(offer).alias("offer"))
+    )
+    unfilled = join_lookup(bottlenecks.where(F.col("min_available") <= 0), mapping, ["resort_id"], "inner")
+    asked = unfilled.withColumnsRenamed(dict(zip(["product_id", "arrival", "departure"], REQUEST)))
+    return join_lookup(asked, best, [*REQUEST, "bed_type"], "inner").select(*STAY, "offer.*").drop("unit_no")
+
+
 def offer_price_changes(units: DataFrame) -> DataFrame:
     """Every change in a unit's lowest price from one capture of a stay to the next."""
     series = ["product_id", "check_in", "check_out", "unit_name"]

@@ -55,16 +55,12 @@ def running_sum(
     )
 
 
-def number_rows(
-    rows: DataFrame, name: str, order: Sequence[SortKey], within: Sequence[str] = ()
-) -> DataFrame:
+def number_rows(rows: DataFrame, name: str, order: Sequence[SortKey], within: Sequence[str] = ()) -> DataFrame:
     """Add each row's position in its group, from 1."""
     return running_sum(rows, name, F.lit(1), order, within)
 
 
-def with_previous(
-    rows: DataFrame, values: Sequence[str], order: Sequence[str], within: Sequence[str]
-) -> DataFrame:
+def with_previous(rows: DataFrame, values: Sequence[str], order: Sequence[str], within: Sequence[str]) -> DataFrame:
     """Add ``previous``: a struct of the ``order`` and ``values`` columns of the group's preceding row."""
     # The struct starts with the sort keys, so the greatest of the earlier ones is the nearest.
     row = F.struct(*order, *values)

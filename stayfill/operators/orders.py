@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from stayfill.functions.beds import BED_FLAGS, bed_type
 from stayfill.functions.dates import nights_between
-from stayfill.operators.tables import join_lookup
+from stayfill.operators.ordering import with_previous
+from stayfill.operators.tables import all_present, join_lookup
 from stayfill.schemas import STAY
 
 
@@ -30,9 +31,7 @@ def vendor_resorts(resorts: DataFrame, code_lists: DataFrame, vendor_id: int) ->
     )
 
 
-def listing_units(
-    mappings: DataFrame, resorts: DataFrame, code_lists: DataFrame, vendor_id: int
-) -> DataFrame:
+def listing_units(mappings: DataFrame, resorts: DataFrame, code_lists: DataFrame, vendor_id: int) -> DataFrame:
     """The distinct units behind each listing at the vendor's resorts, with all their names."""
     return (
         mappings.distinct()
@@ -118,6 +117,32 @@ def open_stays(extract: DataFrame) -> DataFrame:
     )
 
 
+def demand_from_orders(extract: DataFrame) -> DataFrame:
+    """The open stays in the layout of the demand export: one unit per order for the same resort and dates."""
+    return (
+        valid_stays(extract)
+        .groupBy("resort_id", "resort", "arrival", "departure")
+        .agg(F.count_distinct("order_id").alias("min_units"))
+        .withColumns({name: F.col(name).cast("string") for name in ("arrival", "departure")})
+    )
+
+
+def repeated_orders(orders: DataFrame, within_seconds: int = 3600) -> DataFrame:
+    """The orders that closely follow another from the same source for the same listing and dates."""
+    wish = ["property_ref", "source_id", "arrival", "departure"]
+    complete = orders.where(all_present([*wish, "created_on"]))
+    return (
+        with_previous(complete, [], ["created_on", "order_id"], within=wish)
+        .select(
+            "order_id",
+            F.col("previous.order_id").alias("repeats_order_id"),
+            *wish,
+            (F.col("created_on") - F.col("previous.created_on")).cast("long").alias("seconds_apart"),
+        )
+        .where(F.col("seconds_apart") <= within_seconds)
+    )
+
+
 def _mark_known(rows: DataFrame, code_lists: DataFrame, *names: str) -> DataFrame:
     """Add a column ``known_<name>`` per list, which is true if the list has the row's id and else null."""
     for name in names:

@@ -1,6 +1,6 @@
 """Replaying the match as it would have come out at earlier times."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayfill.functions.numbers import or_zero
@@ -9,8 +9,8 @@ from stayfill.operators.ordering import running_sum
 from stayfill.operators.orders import stay_nights
 from stayfill.operators.stays import open_nights, stay_length
 from stayfill.operators.supply import sum_supply, supply_cells
-from stayfill.operators.tables import join_lookup
-from stayfill.runtime import checkpoint
+from stayfill.operators.tables import distinct_days, join_lookup
+from stayfill.runtime import broadcast_if_small, checkpoint
 from stayfill.schemas import POOL, STAY
 
 
@@ -26,17 +26,21 @@ def fill_rate_backfill(stays: DataFrame, daily_supply: DataFrame) -> DataFrame:
         .groupBy(*shape)
         .agg(F.count("*").alias("stays"))
     )
+    scrape_days = F.lit(distinct_days(supply_cells(daily_supply), "as_of")).cast("array<date>")
+
+    def is_waiting(day: Column) -> Column:
+        return day.between(F.col("ordered"), F.col("arrival"))
+
     waiting = (
         shapes.groupBy("bed_type", "ordered", "arrival")
         .agg(F.sum("stays").alias("stays"))
-        .withColumn("as_of", F.explode(F.sequence("ordered", "arrival")))
+        .withColumn("as_of", F.explode(F.filter(scrape_days, is_waiting)))
         .groupBy("as_of", "bed_type")
         .agg(F.sum("stays").alias("stays"))
-        .join(supply_cells(daily_supply).select("as_of").distinct(), "as_of", "left_semi")
     )
     fillable = (
         open_nights(shapes, daily_supply)
-        .where(F.col("as_of").between(F.col("ordered"), F.col("arrival")))
+        .where(is_waiting(F.col("as_of")))
         .groupBy(*shape, "stays", "as_of")
         .agg(F.count("*").alias("open_nights"))
         .where(F.col("open_nights") == stay_length())
@@ -50,9 +54,7 @@ def fill_rate_backfill(stays: DataFrame, daily_supply: DataFrame) -> DataFrame:
     )
 
 
-def availability_at_order_time(
-    bottlenecks: DataFrame, inventory: DataFrame, null_flag: bool = True
-) -> DataFrame:
+def availability_at_order_time(bottlenecks: DataFrame, inventory: DataFrame, null_flag: bool = True) -> DataFrame:
     """Each stay's worst night by what had been scraped that day when it was ordered, next to today's.
 
     A run in progress counts as far as it had got. Joining each wanted night to the lines stored before it
@@ -78,9 +80,9 @@ def availability_at_order_time(
 
     run_night = [*RUN, "property_type_id", "stay_date"]
     wanted = stay_nights(placed).drop("arrival", "departure")
-    lines = join_lookup(live, wanted.select(*run_night).distinct(), run_night, "left_semi")
-    timed_lines = lines.withColumnRenamed("creation_date", "moment")
-    stored = supply_cells(sum_supply(timed_lines, null_flag, by=["scrape_date", "run_count", "moment"]))
+    wanted_nights = broadcast_if_small(wanted.select(*run_night).distinct())
+    lines = join_lookup(live, wanted_nights, run_night, "left_semi").withColumnRenamed("creation_date", "moment")
+    stored = supply_cells(sum_supply(lines, null_flag, by=["scrape_date", "run_count", "moment"]))
     timeline = running_sum(
         stored.unionByName(wanted, allowMissingColumns=True),
         "units_then",

@@ -10,7 +10,7 @@ from stayfill.functions.beds import bed_size
 from stayfill.functions.dates import nights_between, week_start
 from stayfill.functions.numbers import at_least_zero, or_zero
 from stayfill.operators.orders import stay_nights
-from stayfill.operators.supply import NIGHT, UNIT_COLUMNS, free_units, with_free_units
+from stayfill.operators.supply import NIGHT, UNIT_COLUMNS, listed_units, with_free_units
 from stayfill.operators.tables import join_lookup
 from stayfill.schemas import CELL, STAY
 
@@ -36,7 +36,7 @@ def open_nights(stays: DataFrame, supply: DataFrame) -> DataFrame:
     Being an inner join, this lets Spark broadcast a few stays instead of shuffling a large supply table.
     """
     nights = join_lookup(stay_nights(stays), supply, NIGHT, "inner")
-    return nights.withColumn("units", free_units()).where(F.col("units") > 0)
+    return nights.withColumn("units", listed_units()).where(F.col("units") > 0)
 
 
 def fillable_stays(stays: DataFrame, supply: DataFrame) -> DataFrame:

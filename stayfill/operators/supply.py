@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayfill.functions.beds import BED_FLAGS
+from stayfill.functions.numbers import or_zero
 from stayfill.operators.inventory import keep_latest_runs, live_inventory, scraped_between
 from stayfill.operators.tables import all_present, join_lookup
 from stayfill.schemas import CELL
@@ -60,10 +61,10 @@ def supply_cells(supply: DataFrame) -> DataFrame:
     )
 
 
-def free_units() -> Column:
-    """The units of a supply row for the ``bed_type`` joined to it, or 0. A null type takes any size."""
+def listed_units() -> Column:
+    """The units that a supply row lists for the ``bed_type`` joined to it. A null type takes any size."""
     choices = " ".join(f"WHEN '{bed}' THEN {column}" for bed, column in UNIT_COLUMNS.items())
-    return F.expr(f"coalesce(CASE bed_type {choices} ELSE {ANY_BED} END, 0)")
+    return F.expr(f"CASE bed_type {choices} ELSE {ANY_BED} END")
 
 
 def with_free_units(nights: DataFrame, supply: DataFrame, name: str) -> DataFrame:
@@ -71,4 +72,4 @@ def with_free_units(nights: DataFrame, supply: DataFrame, name: str) -> DataFram
 
     A night that the supply lacks stays, with 0 units. Dropping it would make its stay look fillable.
     """
-    return join_lookup(nights, supply, NIGHT).select(*nights.columns, free_units().alias(name))
+    return join_lookup(nights, supply, NIGHT).select(*nights.columns, or_zero(listed_units()).alias(name))

@@ -1,12 +1,13 @@
 """Reshaping and combining whole tables."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_KEY = "_lookup_key"
+_KEY_HASH = "_key_hash"
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -14,12 +15,16 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
     Spark splits a skewed partition only if both sides come straight from the join's own shuffles. A side
     that was just grouped by the join keys keeps its partitioning, and then all facts of a hot key land in
-    one task. Packing the keys into a struct gives the join its own shuffles. Spark still broadcasts a side
-    that it finds small enough.
+    one task. Joining on a hash of the keys as well gives the join its own shuffles, and makes its sorts
+    cheap. Spark still broadcasts a side that it finds small enough.
     """
-    key = F.struct(*keys)
-    packed = lookup.where(all_present(keys)).withColumn(_KEY, key).drop(*keys)
-    return facts.join(packed, key == F.col(_KEY), how).drop(_KEY)
+    fact_types, lookup_types = dict(facts.dtypes), dict(lookup.dtypes)
+    if any(fact_types[key] != lookup_types[key] for key in keys):
+        raise TypeError(f"The keys {list(keys)} must have the same types on both sides to hash alike")
+    key_hash = f"xxhash64({', '.join(keys)}) AS {_KEY_HASH}"
+    joined = facts.selectExpr("*", key_hash).join(lookup.selectExpr("*", key_hash), [_KEY_HASH, *keys], how)
+    added = [name for name in joined.columns if name not in fact_types and name != _KEY_HASH]
+    return joined.selectExpr(*facts.columns, *added)
 
 
 def all_present(columns: Iterable[str]) -> Column:
@@ -27,6 +32,11 @@ def all_present(columns: Iterable[str]) -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
+def distinct_days(rows: DataFrame, day: str | Column) -> list[date]:
+    """The dates that occur in a column, in order. The calendar bounds their number, whatever the rows'."""
+    return sorted(value for (value,) in rows.select(day).distinct().dropna().collect())
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row.
 

@@ -32,8 +32,6 @@ def alert_totals(spark: SparkSession, data_dir: str, settings: RunSettings = DEF
     return alerts.alert_totals(Views(spark, data_dir, settings).alerts)
 
 
-def alert_fragments(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def alert_fragments(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each alert as a safe HTML table row and a plain-text block."""
     return alerts.alert_fragments(Views(spark, data_dir, settings).alerts)

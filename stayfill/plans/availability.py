@@ -16,7 +16,8 @@ def nightly_availability(
 ) -> DataFrame:
     """Publish the free units for every night of every open order, from extracts handed over as CSV files."""
     views, extract_dir = Views(spark, data_dir, settings), scratch_folder(spark)
-    publish_reports(extract_dir, {ORDER_EXTRACT: views.extract, LATEST_SNAPSHOT: views.snapshot})
+    snapshot = views.snapshot.hint("rebalance")
+    publish_reports(extract_dir, {ORDER_EXTRACT: views.extract, LATEST_SNAPSHOT: snapshot})
     return publish_nightly_report(*read_extracts(spark, extract_dir, settings), output_dir or extract_dir)
 
 
@@ -41,9 +42,7 @@ def nightly_totals(spark: SparkSession, data_dir: str, settings: RunSettings = D
     return reports.nightly_totals(Views(spark, data_dir, settings).nights)
 
 
-def nightly_report_preview(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def nightly_report_preview(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The first fifteen rows of the nightly report."""
     return reports.nightly_report_preview(Views(spark, data_dir, settings).nights)
 
@@ -55,16 +54,12 @@ def order_availability_summary(
     return reports.order_availability_summary(Views(spark, data_dir, settings).nights)
 
 
-def resort_bedtype_summary(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def resort_bedtype_summary(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Demand and free units by resort name and bed type."""
     return reports.resort_bedtype_summary(Views(spark, data_dir, settings).nights)
 
 
-def bed_type_analysis(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def bed_type_analysis(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Orders, wanted nights and free units by resort name and bed type, as totals only."""
     return reports.bed_type_analysis(resort_bedtype_summary(spark, data_dir, settings))
 
@@ -88,9 +83,7 @@ def top_resorts_by_availability(
     return reports.top_resorts_by_availability(resort_availability_analysis(spark, data_dir, settings))
 
 
-def resort_minimum_summary(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def resort_minimum_summary(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each resort's number of order results and their mean worst night."""
     return reports.resort_minimum_summary(Views(spark, data_dir, settings).per_order)
 
@@ -123,9 +116,7 @@ def resort_overall_minimum_summary(
     return reports.resort_overall_minimum_summary(Views(spark, data_dir, settings).overall)
 
 
-def risk_distribution(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def risk_distribution(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """How the combinations of resort and bed type spread over the risk levels."""
     return reports.risk_distribution(Views(spark, data_dir, settings).overall)
 
@@ -136,15 +127,11 @@ def success_rates(spark: SparkSession, data_dir: str, settings: RunSettings = DE
     return reports.success_rates(views.per_order, views.overall)
 
 
-def critical_combinations(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def critical_combinations(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every resort and bed type whose tightest wanted night has no unit free."""
     return reports.critical_combinations(Views(spark, data_dir, settings).overall)
 
 
-def best_combinations(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def best_combinations(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The ten combinations of resort and bed type with the most units free on their tightest night."""
     return reports.best_combinations(Views(spark, data_dir, settings).overall)

@@ -38,9 +38,7 @@ def daily_offers(spark: SparkSession, data_dir: str, settings: RunSettings = DEF
     return captures.daily_offers(Views(spark, data_dir, settings).captures)
 
 
-def extraction_totals(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def extraction_totals(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The files read and the units found in them."""
     return captures.extraction_totals(Views(spark, data_dir, settings).captures)
 
@@ -50,8 +48,6 @@ def top_stays(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAUL
     return captures.top_stays(captures.capture_stay_summary(Views(spark, data_dir, settings).units))
 
 
-def capture_field_census(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def capture_field_census(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Which fields occur in the vendor's JSON, with which types, and since when."""
     return census.capture_field_census(Views(spark, data_dir, settings).captures)

@@ -43,9 +43,7 @@ def pickup_curve(spark: SparkSession, data_dir: str, settings: RunSettings = DEF
     return history.pickup_curve(supply_cells(Views(spark, data_dir, settings).daily_supply))
 
 
-def fill_rate_backfill(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def fill_rate_backfill(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Replay the daily match over all scrape days, to show how the fill rate of the open orders moved."""
     views = Views(spark, data_dir, settings)
     return replay.fill_rate_backfill(views.stays, checkpoint(views.daily_supply))

@@ -20,37 +20,27 @@ def latest_inventory_snapshot(
     return publish_inventory_snapshot(snapshot, output_dir or scratch_folder(spark), settings)
 
 
-def inventory_profile(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def inventory_profile(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Runs, nights covered and free units of each resort in the day's snapshot."""
     return inventory.inventory_profile(Views(spark, data_dir, settings).snapshot)
 
 
-def inventory_totals(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def inventory_totals(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The headline figures of the day's snapshot."""
     return inventory.inventory_totals(Views(spark, data_dir, settings).snapshot)
 
 
-def run_distribution(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def run_distribution(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """How many snapshot rows come from each of the ten lowest run numbers."""
     return inventory.run_distribution(Views(spark, data_dir, settings).snapshot)
 
 
-def top_resorts_by_records(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def top_resorts_by_records(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The ten resorts with the most rows in the day's snapshot."""
     return inventory.top_resorts_by_records(Views(spark, data_dir, settings).snapshot)
 
 
-def supply_calendar(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def supply_calendar(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Today's free units for every resort, property type, bed type and night, wanted or not."""
     return supply_cells(Views(spark, data_dir, settings).supply)
 
@@ -60,9 +50,7 @@ def sold_out_spans(spark: SparkSession, data_dir: str, settings: RunSettings = D
     return calendars.sold_out_spans(supply_calendar(spark, data_dir, settings))
 
 
-def length_of_stay_calendar(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def length_of_stay_calendar(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """For every possible arrival: the units free for a short break and a week, and the longest stay."""
     return calendars.length_of_stay_calendar(supply_calendar(spark, data_dir, settings))
 

@@ -21,8 +21,8 @@ def sellout_risk_model(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS, output_dir: str | None = None
 ) -> DataFrame:
     """The chance that each night that was free yesterday would sell out by today, next to what happened."""
-    cells = supply_cells(Views(spark, data_dir, settings).daily_supply)
-    return predict_sellouts(cells, settings.yesterday, output_dir or scratch_folder(spark))
+    inventory, output_dir = read_table(spark, data_dir, "inventory"), output_dir or scratch_folder(spark)
+    return predict_sellouts(inventory, settings.yesterday, output_dir, settings.null_inventory_flag)
 
 
 def points_price_model(

@@ -7,7 +7,6 @@ from stayfill.functions.dates import wall_clock
 from stayfill.jobs.offer_table import update_current_offers
 from stayfill.operators import audits, offers, sketches
 from stayfill.operators.captures import daily_rows
-from stayfill.operators.supply import supply_cells
 from stayfill.runtime import checkpoint, scratch_folder
 from stayfill.settings import DEFAULT_SETTINGS, RunSettings
 from stayfill.views import Views
@@ -31,34 +30,31 @@ def cheapest_offer_per_demand(
 ) -> DataFrame:
     """For each multi-unit demand, the cheapest current offer with enough units for the whole stay."""
     views = Views(spark, data_dir, settings)
-    current = offers.offers_of(offers.newest_answers(offers.usable_answers(views.captures)))
-    return offers.cheapest_offer_per_demand(views.table("order_demand"), views.mapping, current)
+    return offers.cheapest_offer_per_demand(views.table("order_demand"), views.mapping, views.current_offers)
 
 
-def offer_price_changes(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def vendor_rescue_offers(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """For each open stay that the scraped inventory cannot fill, a current vendor offer that could."""
+    views = Views(spark, data_dir, settings)
+    return offers.vendor_rescue_offers(views.bottlenecks, views.mapping, views.current_offers)
+
+
+def offer_price_changes(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every change in the points price of a unit between repeated captures of the same stay."""
     return offers.offer_price_changes(Views(spark, data_dir, settings).units)
 
 
-def approx_points_quantiles(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def approx_points_quantiles(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Estimates of cheap, typical and dear nightly prices for each unit type and check-in month."""
     return sketches.points_quantiles(Views(spark, data_dir, settings).units)
 
 
-def substitution_pairs(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def substitution_pairs(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Which resorts the vendor offers in place of the one asked for, and how often."""
     return offers.substitution_pairs(checkpoint(Views(spark, data_dir, settings).units))
 
 
-def nearest_open_substitute(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def nearest_open_substitute(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """For each resort with nothing on offer today, the nearest one with units by the vendor's substitutions."""
     return offers.nearest_open_substitute(checkpoint(Views(spark, data_dir, settings).units), settings.as_of)
 
@@ -68,5 +64,5 @@ def capture_inventory_reconciliation(
 ) -> DataFrame:
     """The scraped inventory against what the vendor itself showed on the same day, resort by resort."""
     views = Views(spark, data_dir, settings)
-    cells = supply_cells(views.daily_supply)
-    return audits.capture_inventory_reconciliation(daily_rows(views.captures), views.mapping, cells)
+    shown = daily_rows(views.captures)
+    return audits.capture_inventory_reconciliation(shown, views.mapping, views.daily_supply)

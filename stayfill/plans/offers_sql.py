@@ -1,9 +1,12 @@
 """The queries on vendor offers in plain SQL."""
 
 from stayfill.plans.captures_sql import CAPTURE_VALIDATION, DAILY_ROWS, UNIT_ROWS
-from stayfill.plans.common_sql import BED_TYPES, TODAY
+from stayfill.plans.common_sql import BED_TYPES, STAY, TODAY
 from stayfill.plans.inventory_sql import DAILY_CELLS
 from stayfill.plans.requests_sql import FIRST_RESORT_MAPPING, RESOLVED_DEMAND
+from stayfill.plans.stays_sql import STAY_BOTTLENECKS
+
+_UNIT_TYPES = "['STU', '1BR', '2BR', '3BR', '4BR']"
 
 USABLE_FILES = f"""
 SELECT * FROM ({CAPTURE_VALIDATION})
@@ -35,6 +38,15 @@ LEFT JOIN ({CURRENT_OFFERS}) o
 GROUP BY ALL
 """
 
+VENDOR_RESCUE_OFFERS = f"""
+SELECT {STAY}, is_substitute, current_points, o.product_id, unit_type, unit_name, available_count, fetch_timestamp
+FROM ({STAY_BOTTLENECKS}) JOIN ({FIRST_RESORT_MAPPING}) m USING (resort_id)
+JOIN ({CURRENT_OFFERS}) o ON requested_product_id = m.product_id AND check_in = arrival AND check_out = departure
+WHERE min_available <= 0 AND available_count > 0 AND current_points > 0
+  AND list_position({_UNIT_TYPES}, unit_type) >= list_position({BED_TYPES}, bed_type)
+QUALIFY row_number() OVER (PARTITION BY {STAY} ORDER BY is_substitute, current_points, unit_no) = 1
+"""
+
 OFFER_PRICE_CHANGES = f"""
 SELECT *, (new_points - old_points) / old_points * 100 AS change_percent
 FROM (
@@ -82,7 +94,7 @@ SELECT resort_id, count(*) AS compared, count(*) FILTER (shown > 0 AND scraped >
        avg(abs(shown - scraped)) AS mean_abs_gap
 FROM (
     SELECT m.resort_id, fetch_timestamp::DATE AS as_of, stay_date, max(available_count) AS shown,
-           ({BED_TYPES})[list_position(['STU', '1BR', '2BR', '3BR', '4BR'], unit_type)] AS bed_type
+           ({BED_TYPES})[list_position({_UNIT_TYPES}, unit_type)] AS bed_type
     FROM ({DAILY_ROWS}) JOIN ({FIRST_RESORT_MAPPING}) m USING (product_id) GROUP BY ALL
 ) JOIN (
     SELECT resort_id, as_of, bed_type, stay_date, sum(units) AS scraped FROM ({DAILY_CELLS}) GROUP BY ALL

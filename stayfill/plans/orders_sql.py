@@ -40,6 +40,21 @@ SELECT order_id, resort_id, arrival, departure,
 FROM ({OPEN_ORDER_EXTRACT}) WHERE (departure > arrival) IS NOT TRUE
 """
 
+REPEATED_ORDERS = f"""
+SELECT o.order_id, earlier.order_id AS repeats_order_id, property_ref, source_id, arrival, departure,
+       date_sub('second', earlier.created_on, o.created_on) AS seconds_apart
+FROM stay_orders o JOIN stay_orders earlier USING (status_id, property_ref, source_id, arrival, departure)
+WHERE status_id = {OPEN_STATUS} AND seconds_apart <= 3600
+  AND (earlier.created_on, earlier.order_id) < (o.created_on, o.order_id)
+QUALIFY row_number() OVER (PARTITION BY o.order_id ORDER BY earlier.created_on DESC, earlier.order_id DESC) = 1
+"""
+
+DEMAND_FROM_ORDERS = f"""
+SELECT resort_id, resort, arrival::TEXT AS arrival, departure::TEXT AS departure,
+       count(DISTINCT order_id) AS min_units
+FROM ({OPEN_ORDER_EXTRACT}) e WHERE e.departure > e.arrival GROUP BY ALL
+"""
+
 EXACT_NIGHTLY_DEMAND = f"""
 SELECT resort_id, stay_date, count(*) AS demands
 FROM (SELECT resort_id, {EACH_NIGHT} AS stay_date FROM ({OPEN_ORDER_EXTRACT})) GROUP BY ALL

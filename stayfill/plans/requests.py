@@ -7,7 +7,7 @@ from stayfill.jobs.vendor_fetch import ARCHIVE, read_request_files, run_vendor_f
 from stayfill.operators import fetching, identity, requests
 from stayfill.runtime import scratch_folder
 from stayfill.settings import DEFAULT_SETTINGS, RunSettings
-from stayfill.sources.archive import read_archive, write_archive
+from stayfill.sources.json_files import read_archive, write_archive
 from stayfill.sources.tables import read_table
 from stayfill.views import Views
 
@@ -27,23 +27,17 @@ def request_plan(spark: SparkSession, data_dir: str, settings: RunSettings = DEF
     return requests.request_plan(Views(spark, data_dir, settings).candidates)
 
 
-def request_payloads(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def request_payloads(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The JSON body of every planned request, ready for a sender."""
     return requests.request_payloads(request_plan(spark, data_dir, settings))
 
 
-def rejected_requests(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def rejected_requests(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The demand that cannot be sent to the vendor, with the first reason that applies."""
     return requests.rejected_requests(Views(spark, data_dir, settings).candidates)
 
 
-def refetch_backlog(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def refetch_backlog(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The planned requests that still lack a usable capture from yesterday or today."""
     views = Views(spark, data_dir, settings)
     return requests.refetch_backlog(requests.request_plan(views.candidates), views.captures, settings.yesterday)
@@ -64,6 +58,11 @@ def vendor_fetch_run(
     return run_vendor_fetch(demand, id_map, views.table("responses"), output_dir or input_dir, settings.run_time)
 
 
+def successful_fetch_preview(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The first three requests of the run that the vendor answered."""
+    return fetching.successful_fetch_preview(fetching.fetch_log(_calls(Views(spark, data_dir, settings))))
+
+
 def fetch_totals(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """A fetch run's requests, successes, failures and rejects."""
     views = Views(spark, data_dir, settings)

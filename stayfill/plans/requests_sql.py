@@ -98,6 +98,12 @@ SELECT p.*, CASE WHEN {IS_ANSWER} THEN 'SUCCESS' ELSE 'FAILED' END AS status,
 FROM ({REQUEST_PLAN}) p LEFT JOIN calls USING (product_id, check_in, check_out)
 """
 
+SUCCESSFUL_FETCH_PREVIEW = f"""
+SELECT row_number() OVER (ORDER BY fetch_timestamp, resort_name, check_in, check_out) AS place,
+       fetch_timestamp, resort_name, check_in, check_out
+FROM ({FETCH_LOG}) WHERE status = 'SUCCESS' QUALIFY place <= 3
+"""
+
 FETCH_TOTALS = f"""
 SELECT *, failed + rejected AS errors
 FROM (

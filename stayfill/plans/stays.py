@@ -8,47 +8,35 @@ from stayfill.settings import DEFAULT_SETTINGS, RunSettings
 from stayfill.views import Views
 
 
-def stay_bottlenecks(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def stay_bottlenecks(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Which night limits each open stay, and how many of its nights are short."""
     return Views(spark, data_dir, settings).bottlenecks
 
 
-def demand_pressure(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def demand_pressure(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Night by night, how many open stays compete for a kind of unit, and how many units are free."""
     views = Views(spark, data_dir, settings)
     return stays.demand_pressure(views.stays, views.supply)
 
 
-def alternative_arrivals(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def alternative_arrivals(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """For each stay that cannot be filled, the nearest dates within a week on which it could be."""
     views = Views(spark, data_dir, settings)
     return stays.alternative_arrivals(views.stays, views.supply, earliest=settings.as_of)
 
 
-def bed_upgrade_options(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def bed_upgrade_options(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """For each stay that cannot be filled, another unit of at least its size at the same resort and dates."""
     views = Views(spark, data_dir, settings)
     return stays.bed_upgrade_options(views.stays, views.supply)
 
 
-def fill_rate_rollup(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def fill_rate_rollup(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The share of fillable stays by resort, bed type and arrival week, with subtotals."""
     return stays.fill_rate_rollup(Views(spark, data_dir, settings).bottlenecks)
 
 
-def null_flag_impact(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def null_flag_impact(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The stays whose availability depends on reading missing inventory bed flags as true."""
     views = Views(spark, data_dir, settings)
     lenient, strict = (supply_on(views.table("inventory"), settings.as_of, flag) for flag in (True, False))
@@ -62,17 +50,13 @@ def alert_changes(spark: SparkSession, data_dir: str, settings: RunSettings = DE
     return stays.alert_changes(views.stays, yesterday, views.supply)
 
 
-def first_come_allocation(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def first_come_allocation(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Which open stays can really be served when earlier orders use up the units."""
     views = Views(spark, data_dir, settings)
-    return allocation.first_come_allocation(views.bottlenecks, views.supply)
+    return allocation.first_come_allocation(views.stays, views.supply)
 
 
-def best_allocation(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def best_allocation(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The largest set of open stays that today's units can serve together."""
     views = Views(spark, data_dir, settings)
-    return allocation.best_allocation(views.bottlenecks, views.supply)
+    return allocation.best_allocation(views.stays, views.supply)

@@ -10,8 +10,8 @@ from stayfill.streaming.batches import replay
 from stayfill.views import Views
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return replay(read_table(spark, data_dir, table), table, scratch_folder(spark))
+def _stream(spark: SparkSession, data_dir: str, table: str, output_dir: str) -> DataFrame:
+    return replay(read_table(spark, data_dir, table), table, f"{output_dir}/landing/{table}")
 
 
 def stream_capture_ingest(
@@ -19,14 +19,16 @@ def stream_capture_ingest(
 ) -> DataFrame:
     """Flatten capture files as they land. Returns each file's verdict and the rows that it gave."""
     output_dir = output_dir or scratch_folder(spark)
-    capture_ingest.start(_stream(spark, data_dir, "captures"), output_dir, settings.run_time).awaitTermination()
+    captures = _stream(spark, data_dir, "captures", output_dir)
+    capture_ingest.start(captures, output_dir, settings.run_time).awaitTermination()
     return capture_ingest.results(spark, output_dir)
 
 
 def stream_latest_inventory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track each resort's latest scrape run of each day while inventory rows stream in."""
     output_dir = output_dir or scratch_folder(spark)
-    latest_runs.start(_stream(spark, data_dir, "inventory"), output_dir).awaitTermination()
+    inventory = _stream(spark, data_dir, "inventory", output_dir)
+    latest_runs.start(inventory, output_dir).awaitTermination()
     return latest_runs.results(spark, output_dir)
 
 
@@ -35,19 +37,22 @@ def stream_order_matching(
 ) -> DataFrame:
     """Alert on each order as it arrives, if today's inventory can fill it."""
     views, output_dir = Views(spark, data_dir, settings), output_dir or scratch_folder(spark)
-    order_matching.start(_stream(spark, data_dir, "stay_orders"), output_dir, views).awaitTermination()
+    stay_orders = _stream(spark, data_dir, "stay_orders", output_dir)
+    order_matching.start(stay_orders, output_dir, views).awaitTermination()
     return order_matching.results(spark, output_dir)
 
 
 def stream_fetch_failures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch the vendor's failure rate in sliding windows as calls are logged."""
     output_dir = output_dir or scratch_folder(spark)
-    fetch_failures.start(_stream(spark, data_dir, "responses"), output_dir).awaitTermination()
+    responses = _stream(spark, data_dir, "responses", output_dir)
+    fetch_failures.start(responses, output_dir).awaitTermination()
     return fetch_failures.results(spark, output_dir)
 
 
 def stream_restock_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise an alert when a stay that the vendor had shown as unavailable comes back."""
     output_dir = output_dir or scratch_folder(spark)
-    restock_alerts.start(_stream(spark, data_dir, "captures"), output_dir).awaitTermination()
+    captures = _stream(spark, data_dir, "captures", output_dir)
+    restock_alerts.start(captures, output_dir).awaitTermination()
     return restock_alerts.results(spark, output_dir)

@@ -11,6 +11,7 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 1_000_000
 
 Result = TypeVar("Result")
 Function = TypeVar("Function", bound=Callable)
@@ -40,6 +41,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Compute and count a table of narrow rows, and mark it for broadcast only if it has few enough.
+
+    Adaptive execution makes the same choice, but only after it has begun to shuffle the other side.
+    """
+    keys = checkpoint(keys)
+    return keys.hint("broadcast") if keys.count() <= MAX_BROADCAST_ROWS else keys
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits for the costly work that follows it.
 

@@ -53,8 +53,7 @@ TABLES = {
 # text, so that a bad number or date can be told apart from a broken layout.
 CAPTURE_DOCUMENT = """
     request_info STRUCT<
-        resort_id STRING, resort_name STRING, product_id STRING, check_in STRING, check_out STRING,
-        fetch_timestamp STRING>,
+        resort_id STRING, product_id STRING, check_in STRING, check_out STRING, fetch_timestamp STRING>,
     api_response STRUCT<resorts ARRAY<STRUCT<
         name STRING, productId STRING,
         resortOfferings ARRAY<STRUCT<

@@ -9,6 +9,7 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +51,8 @@ def read_capture_folder(spark: SparkSession, path: str, pattern: str = "*.json")
 @runs_on_executors
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, folder = pyarrow.fs.FileSystem.from_uri(uri)
+    folder = f"{folder}/part-{TaskContext.get().partitionId():05d}"
+    files.create_dir(folder)
     for batch in batches:
         for name, text in zip(batch["file_name"].to_pylist(), batch["json_text"]):
             on_disk = _SPECIAL_IN_NAMES.sub(lambda special: f"%{ord(special.group()):02X}", name)
@@ -59,7 +62,10 @@ def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def write_capture_folder(captures: DataFrame, path: str) -> None:
-    """Unpack a table of captures into a new folder. A retried task rewrites the same files."""
+    """Unpack a table of captures into a new folder, with subfolders that Spark can list in parallel.
+
+    A retried task rewrites the same files.
+    """
     folder = Folder(captures.sparkSession, path)
     folder.create_text("_UNPACKED", "")
     written = captures.mapInArrow(partial(_write_files, folder.uri()), "files BIGINT")

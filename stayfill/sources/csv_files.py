@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from stayfill.functions.beds import coerce_flag
+from stayfill.sources.folders import Folder
 
 _DIALECT = {"header": True, "escape": '"'}
 _WRITE_OPTIONS = {
@@ -16,6 +17,8 @@ _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    # A file whose text may hold line breaks can only be read by one task, so none gets very long.
+    "maxRecordsPerFile": 250_000,
 }
 _READ_OPTIONS = {
     **_DIALECT,
@@ -29,7 +32,8 @@ _READ_OPTIONS = {
 
 def write_report(rows: DataFrame, path: str) -> None:
     """Replace a folder of CSV files with headers. Sorted rows keep their order across the numbered files."""
-    rows.write.options(**_WRITE_OPTIONS).csv(path, mode="overwrite")
+    target = Folder(rows.sparkSession, path).replaceable_path()
+    rows.write.options(**_WRITE_OPTIONS).csv(target, mode="overwrite")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, lenient: bool = False) -> DataFrame:

@@ -1,9 +1,13 @@
 """Small file operations on any file system that Spark can reach. Nothing here deletes anything."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+# How Spark names data files and partition folders.
+_SPARK_OUTPUT = re.compile(r"part-\d|\w+=")
+
 
 class Folder:
     """A folder, which need not exist yet, seen through the session's Hadoop configuration."""
@@ -29,6 +33,12 @@ class Folder:
         """Whether a Spark write to this folder ran to its end."""
         return self.has("_SUCCESS")
 
+    def replaceable_path(self) -> str:
+        """The path, for a write that replaces it. It is an error if anything but Spark output lies there."""
+        if not self.is_complete() and not all(_SPARK_OUTPUT.match(name) for name in self.names()):
+            raise FileExistsError(f"{self.path} holds files that no job wrote; choose another output folder")
+        return self.path
+
     def names(self) -> list[str]:
         """The sorted names of the entries, without hidden ones and markers. Meant for short listings."""
         if not self._files.exists(self._location):

@@ -1,4 +1,4 @@
-"""The archive of vendor calls: one JSON envelope per line, in folders by fetch date and run.
+"""JSON Lines outputs: reports, and the archive of vendor calls.
 
 Lines can be split among tasks, and a day of them lists far faster than one file per call.
 """
@@ -14,8 +14,14 @@ from stayfill.sources.folders import Folder
 _SCHEMA = "envelope STRING, fetch_date DATE, run STRING"
 
 
+def write_json_report(rows: DataFrame, path: str) -> None:
+    """Replace a folder of JSON lines. Null values are written out."""
+    writer = rows.write.options(ignoreNullFields=False, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    writer.json(Folder(rows.sparkSession, path).replaceable_path(), mode="overwrite")
+
+
 def write_archive(envelopes: DataFrame, path: str, run_time: datetime) -> None:
-    """Add a run's envelopes. A rerun replaces its own lines and leaves those of other runs."""
+    """Add a run's envelopes, in folders by fetch date. A rerun replaces only its own lines."""
     lines = envelopes.select("envelope", "fetch_date", F.lit(run_stamp(run_time)).alias("run"))
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("fetch_date", "run").text(path)

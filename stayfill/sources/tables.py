@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayfill.schemas import TABLES
 from stayfill.settings import run_stamp
+from stayfill.sources.folders import Folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,8 +26,9 @@ def stamped(path: str, run_time: datetime) -> str:
 
 def write_table(rows: DataFrame, path: str, day_column: str | None = None) -> DataFrame:
     """Replace a whole Parquet table, in one folder per day if asked, and return what was stored."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=day_column)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    target = Folder(rows.sparkSession, path).replaceable_path()
+    rows.write.parquet(target, mode="overwrite", partitionBy=day_column)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target)
 
 
 def replace_days(rows: DataFrame, path: str, day_column: str) -> DataFrame:

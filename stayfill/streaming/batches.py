@@ -10,24 +10,26 @@ from pyspark.sql.streaming import StreamingQuery
 from stayfill.runtime import run_together
 from stayfill.schemas import TABLES
 from stayfill.sources.folders import Folder
+from stayfill.sources.tables import write_table
 
 
-def read_landing_folder(
-    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
+def read_landing_folder(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that land in a folder, with the declared schema of an input table."""
     options = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
     return spark.readStream.schema(TABLES[table]).options(**options).parquet(path)
 
 
 def replay(rows: DataFrame, table: str, landing_dir: str, batches: int = 3) -> DataFrame:
-    """Stream a stored table through a new landing folder in several batches, to fill a job's tables anew."""
+    """Stream a stored table through a landing folder in several batches, to fill a job's tables anew.
+
+    The files are written only once, so a job that is started again recognises those that it has seen.
+    """
     spark = rows.sparkSession
-    if rows.rdd.getNumPartitions() < 2 * batches:
-        rows = rows.repartition(batches)
-    rows.write.parquet(landing_dir)
-    files = len(Folder(spark, landing_dir).names())
-    return read_landing_folder(spark, landing_dir, table, math.ceil(files / batches))
+    landing = Folder(spark, landing_dir)
+    if not landing.is_complete():
+        file_rows = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
+        rows.write.option("maxRecordsPerFile", file_rows).parquet(landing.replaceable_path(), mode="overwrite")
+    return read_landing_folder(spark, landing.path, table, math.ceil(len(landing.names()) / batches))
 
 
 def start_batches(
@@ -48,10 +50,7 @@ def start_batches(
 
 def append_batch(output_dir: str, batch_id: int, tables: Mapping[str, DataFrame]) -> None:
     """Append to each named table in a folder of the batch's own, which a repeat of the batch replaces."""
-    writes = [
-        partial(rows.write.parquet, f"{output_dir}/{name}/batch={batch_id}", mode="overwrite")
-        for name, rows in tables.items()
-    ]
+    writes = [partial(write_table, rows, f"{output_dir}/{name}/batch={batch_id}") for name, rows in tables.items()]
     run_together(next(iter(tables.values())).sparkSession, *writes)
 
 

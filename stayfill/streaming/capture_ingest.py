@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayfill.operators import captures
-from stayfill.runtime import checkpoint, spread
+from stayfill.runtime import checkpoint
 from stayfill.streaming.batches import append_batch, read_appended, start_batches
 
 FILES = "ingested_files"
@@ -16,13 +16,11 @@ DAILY_OFFERS = "ingested_daily_offers"
 QUARANTINE = "ingest_quarantine"
 
 
-def start(
-    files: DataFrame, output_dir: str, run_time: datetime, interval: str | None = None
-) -> StreamingQuery:
+def start(files: DataFrame, output_dir: str, run_time: datetime, interval: str | None = None) -> StreamingQuery:
     """Append each file's verdict, unit offers and daily offers, and quarantine the faulty files."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        parsed = checkpoint(captures.without_sound_text(captures.parse_captures(spread(batch))))
+        parsed = checkpoint(batch)
         tables = {
             FILES: captures.capture_verdicts(parsed),
             UNIT_OFFERS: captures.unit_offers(parsed, run_time),
@@ -31,7 +29,8 @@ def start(
         }
         append_batch(output_dir, batch_id, tables)
 
-    return start_batches(files, ingest, f"{output_dir}/progress/{FILES}", interval)
+    stream = captures.without_sound_text(captures.parse_captures(files))
+    return start_batches(stream, ingest, f"{output_dir}/progress/{FILES}", interval)
 
 
 def results(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stayfill.functions.numbers import or_zero
 from stayfill.operators.inventory import RUN, live_inventory
+from stayfill.runtime import checkpoint
 from stayfill.sources.merged_table import MergedTable
 from stayfill.streaming.batches import start_batches
 
@@ -25,24 +26,26 @@ def _table(spark: SparkSession, output_dir: str) -> MergedTable:
     return MergedTable(spark, f"{output_dir}/{LATEST_RUNS}", _SCHEMA, F.col("scrape_date"))
 
 
-def _add_rows(stored: DataFrame, live: DataFrame) -> DataFrame:
-    """Add rows to the totals of their runs, and keep the highest run of each resort and day."""
-    single_rows = live.select(
-        *RUN,
-        F.lit(1).alias("records"),
-        or_zero(F.col("available_count")).alias("total_units"),
-        F.col("creation_date").alias("last_stored"),
+def _run_totals(live: DataFrame) -> DataFrame:
+    return live.groupBy(*RUN).agg(
+        F.count("*").alias("records"),
+        or_zero(F.sum("available_count")).alias("total_units"),
+        F.max("creation_date").alias("last_stored"),
     )
-    totals = F.struct(
+
+
+def _add_totals(stored: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add up the totals of each run, and keep the highest run of each resort and day."""
+    run = F.struct(
         "run_count",
         F.sum("records").alias("records"),
         F.sum("total_units").alias("total_units"),
         F.max("last_stored").alias("last_stored"),
     )
     return (
-        stored.unionByName(single_rows)
+        stored.unionByName(totals)
         .groupBy(*RUN)
-        .agg(totals.alias("run"))
+        .agg(run.alias("run"))
         .groupBy("resort_id", "scrape_date")
         .agg(F.max("run").alias("run"))
         .select("resort_id", "scrape_date", "run.*")
@@ -52,11 +55,10 @@ def _add_rows(stored: DataFrame, live: DataFrame) -> DataFrame:
 def start(inventory: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Upsert the latest run per resort and day. Late rows count if their run is still the highest."""
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        _table(batch.sparkSession, output_dir).merge(batch, _add_rows, batch_id)
+    def upsert(live: DataFrame, batch_id: int) -> None:
+        _table(live.sparkSession, output_dir).merge(checkpoint(_run_totals(live)), _add_totals, batch_id)
 
-    live = live_inventory(inventory).select(*RUN, "available_count", "creation_date")
-    return start_batches(live, upsert, f"{output_dir}/progress/{LATEST_RUNS}", interval)
+    return start_batches(live_inventory(inventory), upsert, f"{output_dir}/progress/{LATEST_RUNS}", interval)
 
 
 def results(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stayfill.operators.captures import parse_captures
 from stayfill.operators.offers import mark_restocks, stock_levels, usable_answers
 from stayfill.operators.tables import join_lookup
-from stayfill.runtime import checkpoint, spread
+from stayfill.runtime import checkpoint
 from stayfill.schemas import REQUEST
 from stayfill.sources.merged_table import MergedTable
 from stayfill.streaming.batches import start_batches
@@ -40,10 +40,10 @@ def start(files: DataFrame, output_dir: str, interval: str | None = None) -> Str
     """Merge each batch of capture files into the stock levels, and update the alerts with them."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        levels = checkpoint(stock_levels(usable_answers(parse_captures(spread(batch)))))
-        _table(batch.sparkSession, output_dir).merge(levels, _add_levels, batch_id)
+        _table(batch.sparkSession, output_dir).merge(checkpoint(batch), _add_levels, batch_id)
 
-    return start_batches(files, merge, f"{output_dir}/progress/{STOCK_LEVELS}", interval)
+    levels = stock_levels(usable_answers(parse_captures(files)))
+    return start_batches(levels, merge, f"{output_dir}/progress/{STOCK_LEVELS}", interval)
 
 
 def results(spark: SparkSession, output_dir: str) -> DataFrame:

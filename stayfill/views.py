@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayfill.operators import alerts, captures, inventory, matching, orders, reports, requests, stays, supply
+from stayfill.operators import alerts, captures, inventory, matching, offers, orders, reports, requests, stays, supply
 from stayfill.runtime import spread
 from stayfill.settings import RunSettings
 from stayfill.sources.tables import read_table
@@ -105,3 +105,8 @@ class Views:
     def units(self) -> DataFrame:
         """The units that the vendor offered."""
         return captures.unit_rows(self.captures)
+
+    @cached_property
+    def current_offers(self) -> DataFrame:
+        """The units in the newest sound answer to each request."""
+        return offers.offers_of(offers.newest_answers(offers.usable_answers(self.captures)))

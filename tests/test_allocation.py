@@ -65,18 +65,18 @@ def contested(spark, tmp_path_factory):
 
 
 def test_first_come_on_awkward_tables(awkward):
-    assert bag(first_come_allocation(awkward.bottlenecks, awkward.supply)) == serve_in_turn(awkward.data_dir)
+    assert bag(first_come_allocation(awkward.stays, awkward.supply)) == serve_in_turn(awkward.data_dir)
 
 
 @pytest.mark.parametrize("block_size", [1, 3, 1000])
 def test_first_come_does_not_depend_on_the_block_size(contested, block_size):
-    result = first_come_allocation(contested.bottlenecks, contested.supply, block_size)
+    result = first_come_allocation(contested.stays, contested.supply, block_size)
     assert bag(result) == serve_in_turn(contested.data_dir)
 
 
 def granted_stays(views):
     """Each pool's queue, units and granted stays, after checking that the result is consistent and feasible."""
-    rows = best_allocation(views.bottlenecks, views.supply).collect()
+    rows = best_allocation(views.stays, views.supply).collect()
     pools = pools_of(views.data_dir)
     assert len(rows) == sum(len(queue) for queue, _ in pools.values())
     for pool, (queue, units) in pools.items():
@@ -103,6 +103,6 @@ def test_two_short_stays_beat_an_earlier_long_one(spark, tmp_path):
     inventory = [inventory_line(1, 1, "bed1"), inventory_line(2, 1, "bed1")]
     views = Views(spark, write_tables(tmp_path, inventory=inventory, **orders), DEFAULT_SETTINGS)
 
-    best = best_allocation(views.bottlenecks, views.supply)
+    best = best_allocation(views.stays, views.supply)
 
     assert tuples(best.select("order_id", "granted")) == [(1, False), (2, True), (3, True), (4, False)]

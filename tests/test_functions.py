@@ -56,7 +56,7 @@ def test_iso_times_have_no_zone(check):
 
 def test_times_in_a_daylight_saving_gap_are_not_shifted(check, configure):
     configure({"spark.sql.session.timeZone": "America/New_York"})
-    in_gap = "2026-03-08T02:30:00.5"
+    in_gap = "2026-03-08T02:30:00.500000"
     check(lambda text: dates.file_stamp(dates.parse_iso_time(text)), {in_gap: "20260308_023000"})
     check(lambda text: dates.iso_time(dates.parse_iso_time(text)), {in_gap: in_gap})
     check(lambda text: dates.week_start(dates.parse_iso_time(text)), {"2026-03-08T23:59:59": date(2026, 3, 2)})

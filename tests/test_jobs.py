@@ -13,7 +13,7 @@ from stayfill.jobs.capture_extraction import extract_captures
 from stayfill.plans import alerts, alerts_sql, availability, captures, inventory, orders, requests, requests_sql
 from stayfill.schemas import TABLES
 from stayfill.settings import DEFAULT_SETTINGS
-from stayfill.sources.archive import read_archive
+from stayfill.sources.json_files import read_archive
 from tests.support import RUN_FOLDER, RUN_TIME, answer, bag, day, read_report, run_sql, tuples, unit_entry
 
 AN_HOUR_LATER = replace(DEFAULT_SETTINGS, run_time=RUN_TIME + timedelta(hours=1))

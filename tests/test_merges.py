@@ -31,6 +31,15 @@ def test_rebuilding_one_day_leaves_the_others(awkward, output):
     assert bag(stored) == bag(run_sql(awkward.data_dir, expected))
 
 
+def test_rebuilding_a_day_that_was_withdrawn_empties_it(awkward, output):
+    inventory = awkward.table("inventory")
+    backfill_supply(inventory, str(output))
+
+    stored = backfill_supply(inventory.withColumn("is_deleted", F.lit(True)), str(output), day(-1), day(0))
+
+    assert tuples(stored.select("as_of").distinct()) == [(day(-3),), (day(-2),), (day(1),)]
+
+
 def test_last_known_units_with_days_out_of_order(awkward, cells_of, output):
     for offset in [0, -3, 1, -1, 0, -2]:
         table = update_last_known(cells_of(offset), str(output))

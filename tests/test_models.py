@@ -11,7 +11,7 @@ from stayfill.models.booking_propensity import predict_bookings
 from stayfill.models.points_price import predict_prices
 from stayfill.models.sellout_risk import predict_sellouts
 from stayfill.operators.bookings import with_booked_flag
-from stayfill.operators.supply import supply_cells
+from stayfill.operators.inventory import scraped_between
 from stayfill.plans import models, models_sql
 from tests.support import bag, day, inventory_line, moment, order_tables, read_report, run_sql, write_tables
 
@@ -39,10 +39,10 @@ def test_sellout_risk_ranks_the_next_days_sellouts(spark, larger_sample_dir, out
 
 
 def test_sellout_risk_ignores_later_scrapes(awkward, output):
-    cells = supply_cells(awkward.daily_supply)
+    inventory = awkward.table("inventory")
     cell = ["resort_id", "property_type_id", "bed_type", "stay_date"]
-    with_future = predict_sellouts(cells, day(-1), f"{output}/a")
-    without_future = predict_sellouts(cells.where(F.col("as_of") < day(0)), day(-1), f"{output}/b")
+    with_future = predict_sellouts(inventory, day(-1), f"{output}/a")
+    without_future = predict_sellouts(scraped_between(inventory, None, day(-1)), day(-1), f"{output}/b")
 
     assert bag(with_future.drop("risk")) == bag(run_sql(awkward.data_dir, models_sql.SELLOUT_CASES))
     assert scores(with_future, "risk", *cell) == pytest.approx(scores(without_future, "risk", *cell))

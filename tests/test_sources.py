@@ -32,6 +32,14 @@ def test_any_text_survives_a_csv_file(spark, output):
     assert bag(read_csv(spark, str(output), schema)) == bag(table)
 
 
+def test_a_report_never_replaces_other_peoples_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_report(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_csv_from_other_tools(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_bytes('﻿id,flag,name\r\n1,True,"a\r\nb"\r\nseven,0,c\r\n'.encode())

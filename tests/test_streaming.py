@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stayfill.plans import captures_sql, streams_sql
+from stayfill.plans import captures_sql, streams, streams_sql
 from stayfill.sources.tables import table_path
 from stayfill.streaming import batches, capture_ingest, fetch_failures, latest_runs, order_matching, restock_alerts
 from tests.support import RUN_TIME, bag, run_sql
@@ -74,6 +74,11 @@ def test_latest_runs(run_with_a_stop, expected):
     assert run_with_a_stop(latest_runs, "inventory") == expected(streams_sql.LATEST_RUNS)
 
 
+def test_replaying_a_table_again_adds_nothing(spark, awkward_dir, output, expected):
+    streams.stream_latest_inventory(spark, awkward_dir, str(output))
+    assert bag(streams.stream_latest_inventory(spark, awkward_dir, str(output))) == expected(streams_sql.LATEST_RUNS)
+
+
 def test_order_matching(run_with_a_stop, expected, appended, awkward):
     assert run_with_a_stop(order_matching, "stay_orders", views=awkward) == expected(streams_sql.FILLABLE_STAYS)
     assert bag(appended(order_matching.INVALID_ORDERS).drop("reason")) == expected(
