@@ -14,7 +14,10 @@ SESSION_OPTIONS = {
     # Checkpoints are compressed, and Spark drops each one when its DataFrame is no longer in use.
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    # The outputs and batches of a job share many stages, whose generated code is then compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression doubles the calls that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -24,28 +24,37 @@ def _percent_decode(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def _file_name(uri: str) -> Column:
-    """The capture's name, from a URI that escapes the name on disk once more."""
-    return _percent_decode(_percent_decode(F.substring_index(uri, "/", -1))).alias("file_name")
+def _without_scheme(uri: str) -> Column:
+    """Spark spells the same location with one slash after the scheme or with three."""
+    return F.regexp_replace(uri, r"\A\w+:/+", "")
+
+
+def _listing(files: DataFrame) -> tuple[DataFrame, int]:
+    """The ``uri`` of every file that Spark found for a scan, and their number, without leaving the JVM."""
+    spark = files.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    table = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark).toDF("uri"), uris.size()
 
 
 def read_capture_folder(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:
     """Read every matching file in and below a folder, whole.
 
-    Spark lists files of zero bytes but does not scan them. They are failed captures that must be counted,
-    so they are taken from the listing, which stays in the JVM.
+    Spark lists files of zero bytes but does not scan them. They are broken captures that must be counted,
+    so they are taken from the listing.
     """
     files = spark.read.load(path, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    jvm = spark._jvm
-    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
-    listed = DataFrame(listing, spark).select(_file_name("value"), F.lit("").alias("json_text"))
-
+    listed, count = _listing(files)
     # Left alone, Spark gives a task only a few dozen of these small files.
-    tasks = max(spark.sparkContext.defaultParallelism, uris.size() // _FILES_PER_TASK)
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    read = files.select(_file_name("_metadata.file_path"), text.alias("json_text")).coalesce(tasks)
-    return read.unionByName(listed.join(read, "file_name", "left_anti"))
+    tasks = max(spark.sparkContext.defaultParallelism, count // _FILES_PER_TASK)
+    scanned = files.select("_metadata.file_path", "content").coalesce(tasks)
+    empty = listed.join(scanned, _without_scheme("uri") == _without_scheme("file_path"), "left_anti")
+
+    name_on_disk = _percent_decode(F.substring_index("file_path", "/", -1))
+    return scanned.union(empty.select("uri", F.lit(b""))).select(
+        _percent_decode(name_on_disk).alias("file_name"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("json_text"),
+    )
 
 
 @runs_on_executors
