@@ -85,7 +85,7 @@ def test_database_copy_is_a_data_folder_for_the_other_jobs(spark, awkward, outpu
 
 def test_unreachable_database_fails_the_copy(spark, output):
     # The password is made up for the test.
-    missing = Database("jdbc:derby:memory:missing", {"password": "not-a-secret"})
+    missing = Database(f"jdbc:derby:{output}/missing", {"password": "not-a-secret"})
     with embedded_database(spark, {}), pytest.raises(Py4JJavaError, match="not found"):
         copy_databases(spark, missing, missing, str(output))
     assert not output.exists()
