@@ -15,6 +15,7 @@ from stayfill.jobs import availability, extracts, outbox, supply_tables, vendor_
 from stayfill.jobs.capture_extraction import extract_captures
 from stayfill.jobs.daily_alerts import run_daily_alerts
 from stayfill.jobs.database_copy import copy_databases
+from stayfill.operators.fetching import archived_captures
 from stayfill.plans.catalog import named_queries
 from stayfill.runtime import checkpoint
 from stayfill.session import build_session
@@ -22,6 +23,7 @@ from stayfill.settings import RunSettings
 from stayfill.sources.capture_files import read_capture_folder
 from stayfill.sources.csv_files import write_report
 from stayfill.sources.jdbc import Database
+from stayfill.sources.json_files import read_archive
 from stayfill.sources.tables import read_table
 from stayfill.streaming import capture_ingest, fetch_failures, latest_runs, order_matching, restock_alerts
 from stayfill.streaming.batches import read_landing_folder
@@ -46,7 +48,6 @@ INPUT_HELP = {
     "report": "per-order CSV report",
     "demand": "CSV export of the stays to ask about",
     "id-map": "CSV map of resort ids to vendor numbers",
-    "captures": "folder of capture files",
     "landing": "folder in which Parquet files arrive",
 }
 
@@ -99,8 +100,11 @@ def _fetch_report(spark: SparkSession, args: Arguments, settings: RunSettings) -
 
 
 def _extract_captures(spark: SparkSession, args: Arguments, settings: RunSettings) -> DataFrame:
-    """Flatten a folder of capture files into offer tables."""
-    files = read_capture_folder(spark, args.captures)
+    """Flatten a folder of capture files, or the archive of fetch-report, into offer tables."""
+    if args.archive is None:
+        files = read_capture_folder(spark, args.captures)
+    else:
+        files = archived_captures(read_archive(spark, args.archive))
     return extract_captures(files, args.output, settings.run_time, args.latest_only)
 
 
@@ -181,7 +185,10 @@ def build_parser() -> argparse.ArgumentParser:
     add("outbox", _outbox, "report")
     add("fetch-report", _fetch_report, "demand", "id-map", "data")
 
-    captures = add("extract-captures", _extract_captures, "captures")
+    captures = add("extract-captures", _extract_captures)
+    source = captures.add_mutually_exclusive_group(required=True)
+    source.add_argument("--captures", help="folder of capture files")
+    source.add_argument("--archive", help="capture archive that fetch-report wrote")
     captures.add_argument("--latest-only", action="store_true", help="use only each request's newest capture")
 
     backfill = add("backfill", _backfill, "data")

@@ -108,3 +108,9 @@ def describe_envelopes(archived: DataFrame) -> DataFrame:
         at_least_zero(F.size("parsed.api_response.resorts")).cast("long").alias("resorts_returned"),
         "envelope",
     )
+
+
+def archived_captures(archived: DataFrame) -> DataFrame:
+    """The archive as capture files, ready for extraction. A call that was archived repeatedly gives one file."""
+    named = describe_envelopes(archived).withColumnRenamed("capture_name", "file_name")
+    return named.groupBy("file_name").agg(F.max("envelope").alias("json_text"))

@@ -5,6 +5,7 @@ slices of even size, work inside each slice, and then add what the group carries
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ def preview(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
 def running_sum(
     rows: DataFrame, name: str, value: Column, order: Sequence[SortKey], within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sum of ``value`` over each row and those before it in its group."""
+    """Add the sum of ``value`` over each row and those before it in its group. Null counts as 0."""
     return _running(
         rows,
         name,
@@ -51,10 +52,17 @@ def running_sum(
         order,
         within,
         aggregate=F.sum,
-        combine=lambda carried, local: or_zero(carried) + or_zero(local) + value,
+        combine=lambda carried, local: or_zero(carried) + or_zero(local) + or_zero(value),
     )
 
 
+def running_max(
+    rows: DataFrame, name: str, value: Column, order: Sequence[SortKey], within: Sequence[str] = ()
+) -> DataFrame:
+    """Add the greatest non-null ``value`` among each row and those before it in its group."""
+    return _running(rows, name, value, order, within, aggregate=F.max, combine=partial(F.greatest, value))
+
+
 def number_rows(rows: DataFrame, name: str, order: Sequence[SortKey], within: Sequence[str] = ()) -> DataFrame:
     """Add each row's position in its group, from 1."""
     return running_sum(rows, name, F.lit(1), order, within)

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from stayfill.functions.numbers import or_zero
 from stayfill.operators.inventory import RUN, live_inventory
-from stayfill.operators.ordering import running_sum
+from stayfill.operators.ordering import running_max, running_sum
 from stayfill.operators.orders import stay_nights
 from stayfill.operators.stays import open_nights, stay_length
 from stayfill.operators.supply import sum_supply, supply_cells
-from stayfill.operators.tables import distinct_days, join_lookup
+from stayfill.operators.tables import all_present, distinct_days, join_lookup
 from stayfill.runtime import broadcast_if_small, checkpoint
 from stayfill.schemas import POOL, STAY
 
+# Scraped rows have no order id and nulls sort first, so an order sees what was stored at its very moment.
+_TIMELINE_ORDER = ["moment", "order_id"]
+
 
 def fill_rate_backfill(stays: DataFrame, daily_supply: DataFrame) -> DataFrame:
     """The fill rate by scrape day and bed type, among the stays that were ordered and had not yet begun.
@@ -57,43 +60,41 @@ def fill_rate_backfill(stays: DataFrame, daily_supply: DataFrame) -> DataFrame:
 def availability_at_order_time(bottlenecks: DataFrame, inventory: DataFrame, null_flag: bool = True) -> DataFrame:
     """Each stay's worst night by what had been scraped that day when it was ordered, next to today's.
 
-    A run in progress counts as far as it had got. Joining each wanted night to the lines stored before it
-    would multiply the orders of a busy resort by its lines. Instead, both go into one timeline per run and
-    cell, and every wanted night reads off the running total.
+    A run in progress counts as far as it had got. Joining each order to the lines stored before it would
+    multiply the orders of a busy resort by its lines. Instead, both go into one timeline, from which every
+    order reads off a running figure: first the highest run so far, then that run's units for each night.
     """
-    live = live_inventory(inventory)
-    runs = live.groupBy(*RUN).agg(F.min("creation_date").alias("started"))
-    ordered = bottlenecks.select(
-        *STAY,
-        "arrival",
-        "departure",
-        F.col("min_available").alias("min_today"),
-        F.col("dated").alias("moment"),
-        F.col("dated").cast("date").alias("scrape_date"),
-    )
-    placed = checkpoint(
-        join_lookup(ordered, runs, ["resort_id", "scrape_date"], "inner")
-        .where(F.col("started") <= F.col("moment"))
-        .groupBy(*ordered.columns)
-        .agg(F.max("run_count").alias("run_count"))
-    )
+    live = live_inventory(inventory).withColumnRenamed("creation_date", "moment")
+    placed = checkpoint(_with_run_at_order_time(bottlenecks, live))
 
     run_night = [*RUN, "property_type_id", "stay_date"]
     wanted = stay_nights(placed).drop("arrival", "departure")
-    wanted_nights = broadcast_if_small(wanted.select(*run_night).distinct())
-    lines = join_lookup(live, wanted_nights, run_night, "left_semi").withColumnRenamed("creation_date", "moment")
+    lines = join_lookup(live, broadcast_if_small(wanted.select(*run_night).distinct()), run_night, "left_semi")
     stored = supply_cells(sum_supply(lines, null_flag, by=["scrape_date", "run_count", "moment"]))
-    timeline = running_sum(
-        stored.unionByName(wanted, allowMissingColumns=True),
-        "units_then",
-        or_zero(F.col("units")),
-        # Lines have no order id, so one stored at the very moment of an order comes before it.
-        order=["moment", F.asc_nulls_first("order_id")],
-        within=[*run_night, "bed_type"],
-    )
+    timeline = stored.unionByName(wanted, allowMissingColumns=True)
     return (
-        timeline.where(F.col("order_id").isNotNull())
+        running_sum(timeline, "units_then", F.col("units"), _TIMELINE_ORDER, within=[*run_night, "bed_type"])
+        .where(F.col("order_id").isNotNull())
         .groupBy(*STAY, "run_count", "min_today")
         .agg(F.min("units_then").alias("min_then"))
         .select(*STAY, "run_count", "min_then", "min_today")
     )
+
+
+def _with_run_at_order_time(bottlenecks: DataFrame, live: DataFrame) -> DataFrame:
+    """The stays that were ordered after a run of that day had begun at their resort, with the highest such run."""
+    begun = live.groupBy(*RUN).agg(F.min("moment").alias("moment")).withColumnRenamed("run_count", "begun_run")
+    ordered = bottlenecks.where(F.col("dated").isNotNull()).select(
+        *STAY,
+        "arrival",
+        "departure",
+        F.col("min_available").alias("min_today"),
+        F.col("dated").alias("moment"),
+        F.col("dated").cast("date").alias("scrape_date"),
+    )
+    timeline = begun.unionByName(ordered, allowMissingColumns=True)
+    return (
+        running_max(timeline, "run_count", F.col("begun_run"), _TIMELINE_ORDER, within=["resort_id", "scrape_date"])
+        .where(all_present(["order_id", "run_count"]))
+        .drop("begun_run")
+    )

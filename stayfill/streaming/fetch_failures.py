@@ -1,5 +1,8 @@
 """Watching the vendor's failure rate in sliding windows, to spot outages."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +15,8 @@ from stayfill.streaming.batches import start_batches
 FAILURE_WINDOWS = "fetch_failure_windows"
 WINDOW, SLIDE = "1 hour", "15 minutes"
 
+# Tasks count their own calls first, so only a few rows per window are ever shuffled.
+_STATE_PARTITIONS = 4
 _SCHEMA = "window_start TIMESTAMP_NTZ, calls BIGINT, failed BIGINT, failure_rate DOUBLE"
 
 
@@ -37,6 +42,18 @@ def _replace_windows(stored: DataFrame, changed: DataFrame) -> DataFrame:
     return stored.join(changed, "window_start", "left_anti").unionByName(changed).coalesce(1)
 
 
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Every batch writes a state file per shuffle partition, and a query keeps the number that it starts with."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, _STATE_PARTITIONS)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def start(responses: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep the figures of every window up to date in a stored table."""
 
@@ -45,7 +62,8 @@ def start(responses: DataFrame, output_dir: str, interval: str | None = None) ->
         _table(changed.sparkSession, output_dir).merge(checkpoint(changed), _replace_windows, batch_id)
 
     progress_dir = f"{output_dir}/progress/{FAILURE_WINDOWS}"
-    return start_batches(failure_windows(responses), upsert, progress_dir, interval, output_mode="update")
+    with _few_state_partitions(responses.sparkSession):
+        return start_batches(failure_windows(responses), upsert, progress_dir, interval, output_mode="update")
 
 
 def results(spark: SparkSession, output_dir: str) -> DataFrame:

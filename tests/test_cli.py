@@ -71,6 +71,12 @@ def test_vendor_commands(run, awkward, tmp_path, output):
     for name, sql in {"fetch_log_csv": requests_sql.FETCH_LOG, "unit_offers": captures_sql.UNIT_OFFERS}.items():
         assert len(read_report(output / name / RUN_FOLDER)) == run_sql(awkward.data_dir, sql).num_rows
 
+    run("extract-captures", "--archive", output / "capture_archive")
+
+    archived = {line["capture_name"] for line in read_report(output / "fetch_log_csv" / RUN_FOLDER)} - {""}
+    assert read_report(output / "extraction_totals" / RUN_FOLDER)[0]["files_processed"] == str(len(archived))
+    assert {line["file_name"] for line in read_report(output / "unit_offers" / RUN_FOLDER)} < archived
+
 
 def test_stream_command(spark, run, awkward_dir, tmp_path, output):
     landing = tmp_path / "landing"

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from stayfill.operators.ordering import number_rows, preview, running_sum, sort_rows, with_previous
+from stayfill.operators.ordering import number_rows, preview, running_max, running_sum, sort_rows, with_previous
 from tests.support import tuples
 
 
@@ -38,6 +38,18 @@ def test_running_sum_carries_over_slices(rows, events):
     assert dict(result.select("time", "total").collect()) == expected
 
 
+def test_running_max_skips_nulls(rows, events):
+    latest, expected = {}, {}
+    for group, time, amount in events:
+        if amount == 9:
+            latest[group] = time
+        expected[time] = latest.get(group)
+
+    result = running_max(rows, "peak", F.when(F.col("amount") == 9, F.col("time")), ["time"], within=["grp"])
+
+    assert dict(result.select("time", "peak").collect()) == expected
+
+
 def test_previous_row_is_found_across_slices(rows, events):
     last, expected = {}, {}
     for group, time, amount in events:

@@ -86,9 +86,10 @@ def test_order_matching(run_with_a_stop, expected, appended, awkward):
     )
 
 
-def test_fetch_failures(run_with_a_stop, expected, configure):
+def test_fetch_failures(spark, run_with_a_stop, expected, configure):
     configure({"spark.sql.session.timeZone": "America/New_York"})
     assert run_with_a_stop(fetch_failures, "responses") == expected(streams_sql.FAILURE_WINDOWS)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_restock_alerts(run_with_a_stop, expected):
