@@ -10,8 +10,7 @@ from stayfill.functions.beds import bed_size
 from stayfill.functions.dates import nights_between, week_start
 from stayfill.functions.numbers import at_least_zero, or_zero
 from stayfill.operators.orders import stay_nights
-from stayfill.operators.supply import NIGHT, UNIT_COLUMNS, listed_units, with_free_units
-from stayfill.operators.tables import join_lookup
+from stayfill.operators.supply import PROPERTY, UNIT_COLUMNS, join_by_night, listed_units, with_free_units
 from stayfill.schemas import CELL, STAY
 
 
@@ -35,7 +34,7 @@ def open_nights(stays: DataFrame, supply: DataFrame) -> DataFrame:
 
     Being an inner join, this lets Spark broadcast a few stays instead of shuffling a large supply table.
     """
-    nights = join_lookup(stay_nights(stays), supply, NIGHT, "inner")
+    nights = join_by_night(stay_nights(stays), supply, PROPERTY, "inner")
     return nights.withColumn("units", listed_units()).where(F.col("units") > 0)
 
 
@@ -127,7 +126,7 @@ def bed_upgrade_options(stays: DataFrame, supply: DataFrame) -> DataFrame:
     other_type = option_type != F.col("property_type_id")
     at_resort = supply.withColumnRenamed("property_type_id", "option_property_type_id")
     per_type = (
-        join_lookup(stay_nights(stays), at_resort, ["resort_id", "stay_date"], "inner")
+        join_by_night(stay_nights(stays), at_resort, ["resort_id"], "inner")
         .groupBy(*stays.columns, option_type)
         .agg(
             F.count("*").alias("known_nights"),

@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayfill.functions.beds import BED_FLAGS
+from stayfill.functions.dates import week_start
 from stayfill.functions.numbers import or_zero
 from stayfill.operators.inventory import keep_latest_runs, live_inventory, scraped_between
 from stayfill.operators.tables import all_present, join_lookup
 from stayfill.schemas import CELL
 
-NIGHT = ["resort_id", "property_type_id", "stay_date"]
+PROPERTY = ["resort_id", "property_type_id"]
+NIGHT = [*PROPERTY, "stay_date"]
 UNIT_COLUMNS = {bed: f"{flag}_units" for flag, bed in BED_FLAGS.items()}
 ANY_BED = "any_bed"
 
@@ -67,9 +69,24 @@ def listed_units() -> Column:
     return F.expr(f"CASE bed_type {choices} ELSE {ANY_BED} END")
 
 
+def join_by_night(nights: DataFrame, supply: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join wanted nights to the supply rows with the same ``keys`` and ``stay_date``.
+
+    Rows are shuffled by week and matched to the night within it. Most nights of a stay thus travel together,
+    which nearly halves the shuffled bytes and lets an aggregate per stay do its work before the next shuffle.
+    """
+    week = week_start(F.col("stay_date"))
+    weekly = supply.withColumn("_week", week).withColumnRenamed("stay_date", "_night")
+    # Written as an equality of the two dates, this would become another shuffle key.
+    same_night = "datediff(stay_date, _night) = 0"
+    joined = join_lookup(nights.withColumn("_week", week), weekly, [*keys, "_week"], how, only_if=same_night)
+    return joined.drop("_week", "_night")
+
+
 def with_free_units(nights: DataFrame, supply: DataFrame, name: str) -> DataFrame:
     """Add the free units for each wanted night.
 
     A night that the supply lacks stays, with 0 units. Dropping it would make its stay look fillable.
     """
-    return join_lookup(nights, supply, NIGHT).select(*nights.columns, or_zero(listed_units()).alias(name))
+    matched = join_by_night(nights, supply, PROPERTY, "left")
+    return matched.select(*nights.columns, or_zero(listed_units()).alias(name))

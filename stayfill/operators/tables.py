@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
 
-
-def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """An equi-join whose hot keys adaptive execution can always split. Null keys match nothing.
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", only_if: str = "true"
+) -> DataFrame:
+    """An equi-join whose hot keys adaptive execution can always split. ``only_if`` is a further SQL condition.
 
     Spark splits a skewed partition only if both sides come straight from the join's own shuffles. A side
     that was just grouped by the join keys keeps its partitioning, and then all facts of a hot key land in
@@ -21,10 +21,11 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     fact_types, lookup_types = dict(facts.dtypes), dict(lookup.dtypes)
     if any(fact_types[key] != lookup_types[key] for key in keys):
         raise TypeError(f"The keys {list(keys)} must have the same types on both sides to hash alike")
-    key_hash = f"xxhash64({', '.join(keys)}) AS {_KEY_HASH}"
-    joined = facts.selectExpr("*", key_hash).join(lookup.selectExpr("*", key_hash), [_KEY_HASH, *keys], how)
-    added = [name for name in joined.columns if name not in fact_types and name != _KEY_HASH]
-    return joined.selectExpr(*facts.columns, *added)
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    same_hash = f"xxhash64({', '.join(renamed)}) = xxhash64({', '.join(renamed.values())})"
+    same_keys = [f"{key} = {other}" for key, other in renamed.items()]
+    condition = F.expr(" AND ".join([same_hash, *same_keys, f"({only_if})"]))
+    return facts.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def all_present(columns: Iterable[str]) -> Column:

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayfill.runtime import scratch_folder
 from stayfill.settings import DEFAULT_SETTINGS, RunSettings
-from stayfill.sources.tables import read_table
 from stayfill.streaming import capture_ingest, fetch_failures, latest_runs, order_matching, restock_alerts
 from stayfill.streaming.batches import replay
 from stayfill.views import Views
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str, output_dir: str) -> DataFrame:
-    return replay(read_table(spark, data_dir, table), table, f"{output_dir}/landing/{table}")
+    return replay(spark, data_dir, table, f"{output_dir}/landing/{table}")
 
 
 def stream_capture_ingest(

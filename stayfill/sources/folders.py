@@ -46,6 +46,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def file_count(self) -> int:
+        """The number of files in and below the folder, without the marker of a complete write."""
+        return self._files.getContentSummary(self._location).getFileCount() - self.is_complete()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._location.suffix(f"/{name}"))

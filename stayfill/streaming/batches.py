@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stayfill.runtime import run_together
 from stayfill.schemas import TABLES
 from stayfill.sources.folders import Folder
-from stayfill.sources.tables import write_table
+from stayfill.sources.tables import read_table, table_path, write_table
 
 
 def read_landing_folder(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -19,17 +19,20 @@ def read_landing_folder(spark: SparkSession, path: str, table: str, files_per_ba
     return spark.readStream.schema(TABLES[table]).options(**options).parquet(path)
 
 
-def replay(rows: DataFrame, table: str, landing_dir: str, batches: int = 3) -> DataFrame:
-    """Stream a stored table through a landing folder in several batches, to fill a job's tables anew.
+def replay(spark: SparkSession, data_dir: str, table: str, landing_dir: str, batches: int = 3) -> DataFrame:
+    """Stream a stored table in several batches, to fill a job's tables anew.
 
-    The files are written only once, so a job that is started again recognises those that it has seen.
+    A table of many files is streamed where it lies. Any other is first split into files in ``landing_dir``,
+    and only once, so that a job that is started again recognises the files that it has seen.
     """
-    spark = rows.sparkSession
-    landing = Folder(spark, landing_dir)
-    if not landing.is_complete():
-        file_rows = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
-        rows.write.option("maxRecordsPerFile", file_rows).parquet(landing.replaceable_path(), mode="overwrite")
-    return read_landing_folder(spark, landing.path, table, math.ceil(len(landing.names()) / batches))
+    source = Folder(spark, table_path(data_dir, table))
+    if source.file_count() <= batches:
+        source = Folder(spark, landing_dir)
+        if not source.is_complete():
+            rows = read_table(spark, data_dir, table)
+            file_rows = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
+            rows.write.option("maxRecordsPerFile", file_rows).parquet(source.replaceable_path(), mode="overwrite")
+    return read_landing_folder(spark, source.path, table, math.ceil(source.file_count() / batches))
 
 
 def start_batches(

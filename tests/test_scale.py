@@ -76,6 +76,19 @@ def test_a_hot_key_is_split_even_when_the_lookup_was_grouped_by_it(spark, config
     assert "skew=true" in plan_of(joined)
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        join_lookup(spark.range(3), spark.range(3).select(F.col("id").cast("int")), ["id"])
+
+
+def test_keys_are_broadcast_only_up_to_the_limit(spark, configure, monkeypatch):
+    configure(NO_BROADCASTS)
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 5)
+    for keys, is_broadcast in [(5, True), (6, False)]:
+        joined = join_lookup(spark.range(100), runtime.broadcast_if_small(spark.range(keys)), ["id"], "left_semi")
+        assert ("Broadcast" in plan_of(joined), joined.count()) == (is_broadcast, keys)
+
+
 def test_only_a_scan_with_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert runtime.spread(spark.range(0, 100, numPartitions=1)).rdd.getNumPartitions() == cores
@@ -88,6 +101,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert first != second and shared in first
 
 
+def test_a_local_session_without_a_shared_folder_gets_its_own(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    folder = runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    assert [folder] == chosen == [str(path) for path in tmp_path.iterdir()]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stayfill.operators.inventory import with_scrape_date
 from stayfill.plans import captures_sql, streams, streams_sql
-from stayfill.sources.tables import table_path
+from stayfill.sources.tables import table_path, write_table
 from stayfill.streaming import batches, capture_ingest, fetch_failures, latest_runs, order_matching, restock_alerts
 from tests.support import RUN_TIME, bag, run_sql
 
@@ -79,6 +80,14 @@ def test_replaying_a_table_again_adds_nothing(spark, awkward_dir, output, expect
     assert bag(streams.stream_latest_inventory(spark, awkward_dir, str(output))) == expected(streams_sql.LATEST_RUNS)
 
 
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward, tmp_path, output, expected):
+    write_table(with_scrape_date(awkward.table("inventory")), table_path(tmp_path, "inventory"), "scrape_date")
+
+    assert bag(streams.stream_latest_inventory(spark, str(tmp_path), str(output))) == expected(streams_sql.LATEST_RUNS)
+    assert len(list(output.glob("latest_runs/commits/*.json"))) == 3
+    assert not (output / "landing").exists()
+
+
 def test_order_matching(run_with_a_stop, expected, appended, awkward):
     assert run_with_a_stop(order_matching, "stay_orders", views=awkward) == expected(streams_sql.FILLABLE_STAYS)
     assert bag(appended(order_matching.INVALID_ORDERS).drop("reason")) == expected(
