@@ -64,7 +64,10 @@ def update_last_known(cells: DataFrame, output_dir: str) -> DataFrame:
 
 
 def update_history(cells: DataFrame, output_dir: str) -> DataFrame:
-    """Merge the days of ``cells`` that are newer than the stored history into it, and return the history."""
+    """Merge the days of ``cells`` that are newer than the stored history into it, and return the history.
+
+    A day is merged only once, so later runs of that day are not taken into account.
+    """
     values = "valid_from DATE, valid_to DATE, units BIGINT, units_change BIGINT"
     table = _cell_table(cells.sparkSession, f"{output_dir}/{HISTORY}", values)
     merged_until = table.last_batch()

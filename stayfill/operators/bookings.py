@@ -7,13 +7,17 @@ from stayfill.functions.dates import week_start
 
 
 def orders_with_bookings(orders: DataFrame, links: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Every order with each of its links. ``booking_id`` is null where a link leads nowhere."""
+    """Every order with each of its links. ``booking_id`` is null where a link leads nowhere.
+
+    Linked and unlinked orders are found apart, because Spark cannot split a hot key on the optional side of an
+    outer join, and one order may hold a large part of the links.
+    """
     resolved = links.withColumnRenamed("booking_id", "linked_booking_id").join(
         bookings, F.col("linked_booking_id") == F.col("booking_id"), "left"
     )
-    return orders.join(resolved, "order_id", "left").select(
-        "order_id", "status_id", "linked_booking_id", "booking_id"
-    )
+    statuses = orders.select("order_id", "status_id")
+    unlinked = statuses.join(links.select("order_id").distinct(), "order_id", "left_anti")
+    return statuses.join(resolved, "order_id").unionByName(unlinked, allowMissingColumns=True)
 
 
 def real_links(links: DataFrame, bookings: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", only_if: str = "true"
 ) -> DataFrame:
-    """An equi-join whose hot keys adaptive execution can always split. ``only_if`` is a further SQL condition.
+    """An equi-join in which Spark can split the hot keys of ``facts``. ``only_if`` is a further SQL condition.
 
     Spark splits a skewed partition only if both sides come straight from the join's own shuffles. A side
     that was just grouped by the join keys keeps its partitioning, and then all facts of a hot key land in
@@ -34,7 +34,7 @@ def all_present(columns: Iterable[str]) -> Column:
 
 
 def distinct_days(rows: DataFrame, day: str | Column) -> list[date]:
-    """The dates that occur in a column, in order. The calendar bounds their number, whatever the rows'."""
+    """The dates that occur in a column, in order. The calendar keeps this list short for any table."""
     return sorted(value for (value,) in rows.select(day).distinct().dropna().collect())
 
 

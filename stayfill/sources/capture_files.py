@@ -4,8 +4,10 @@ Characters that a file system or Spark's listing would treat specially are perce
 """
 
 import re
+import string
 from collections.abc import Iterator
 from functools import partial
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -17,6 +19,7 @@ from stayfill.runtime import runs_on_executors
 from stayfill.sources.folders import Folder
 
 _SPECIAL_IN_NAMES = re.compile(r"\A[._]|[%/\\:\x00-\x1f]")
+_LONGEST_NAME = 255
 _FILES_PER_TASK = 2_000
 
 
@@ -57,6 +60,13 @@ def read_capture_folder(spark: SparkSession, path: str, pattern: str = "*.json")
     )
 
 
+def _name_on_disk(name: str) -> str:
+    """Escape a name, down to ASCII if it then still fits: a JVM without a UTF-8 locale overlooks other names."""
+    escaped = _SPECIAL_IN_NAMES.sub(lambda special: f"%{ord(special.group()):02X}", name)
+    in_ascii = quote(escaped, safe=string.printable)
+    return in_ascii if len(in_ascii) <= _LONGEST_NAME else escaped
+
+
 @runs_on_executors
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, folder = pyarrow.fs.FileSystem.from_uri(uri)
@@ -64,8 +74,7 @@ def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     files.create_dir(folder)
     for batch in batches:
         for name, text in zip(batch["file_name"].to_pylist(), batch["json_text"]):
-            on_disk = _SPECIAL_IN_NAMES.sub(lambda special: f"%{ord(special.group()):02X}", name)
-            with files.open_output_stream(f"{folder}/{on_disk}", compression=None) as stream:
+            with files.open_output_stream(f"{folder}/{_name_on_disk(name)}", compression=None) as stream:
                 stream.write(text.as_py().encode())
         yield pa.record_batch({"files": [batch.num_rows]})
 

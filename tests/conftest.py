@@ -16,6 +16,8 @@ def spark():
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", options)

@@ -10,13 +10,23 @@ from pyspark.sql import functions as F
 
 from stayfill import runtime
 from stayfill.operators import captures
+from stayfill.operators.bookings import orders_with_bookings
 from stayfill.operators.inventory import latest_inventory, with_scrape_date
+from stayfill.operators.stays import stay_bottlenecks
 from stayfill.operators.tables import join_lookup
 from stayfill.plans import availability, stays
 from stayfill.sources.tables import read_table, table_path, write_table
 from tests.support import RUN_TIME, TODAY, bag, day
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Spark's size limits, scaled down so that test tables are partitioned as large ones would be.
+SMALL_SKEW_LIMITS = {
+    **NO_BROADCASTS,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
 
 
 def plan_of(rows) -> str:
@@ -60,14 +70,7 @@ def test_captures_are_parsed_once_without_a_shuffle(awkward, flatten):
 
 
 def test_a_hot_key_is_split_even_when_the_lookup_was_grouped_by_it(spark, configure):
-    configure(
-        {
-            **NO_BROADCASTS,
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+    configure(SMALL_SKEW_LIMITS)
     facts = spark.range(0, 100_000, numPartitions=8).select("id", F.least("id", F.lit(5000)).alias("key"))
     lookup = spark.range(6000).groupBy(F.col("id").alias("key")).count()
     joined = join_lookup(facts, lookup, ["key"]).groupBy("key").agg(F.sum("count"), F.max("id"))
@@ -76,6 +79,27 @@ def test_a_hot_key_is_split_even_when_the_lookup_was_grouped_by_it(spark, config
     assert "skew=true" in plan_of(joined)
 
 
+def test_the_links_of_a_hot_order_are_split(spark, configure):
+    configure(SMALL_SKEW_LIMITS)
+    orders = spark.range(6000).selectExpr("id AS order_id", "34L AS status_id")
+    links = spark.range(0, 100_000, numPartitions=8).selectExpr("least(id, 5000) AS order_id", "id AS booking_id")
+    listed = orders_with_bookings(orders, links, spark.range(10).toDF("booking_id"))
+
+    assert len(listed.collect()) == 100_000 + 999
+    assert "skew=true" in plan_of(listed)
+
+
+def test_the_orders_for_one_popular_stay_are_split(spark, awkward, configure):
+    configure(SMALL_SKEW_LIMITS)
+    pool = ["greatest(id - 30000, 1) AS resort_id", "1L AS property_type_id", "'Bed1' AS bed_type"]
+    dates = [f"DATE '{day(1)}' AS arrival", f"DATE '{day(3)}' AS departure"]
+    crowd = spark.range(0, 32_000, numPartitions=8).selectExpr("id AS order_id", *pool, *dates)
+    matched = stay_bottlenecks(crowd, awkward.supply)
+
+    assert len(matched.collect()) == 32_000
+    assert "skew=true" in plan_of(matched)
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="same types"):
         join_lookup(spark.range(3), spark.range(3).select(F.col("id").cast("int")), ["id"])

@@ -53,7 +53,7 @@ def test_csv_from_other_tools(spark, tmp_path):
 
 
 def test_captures_survive_a_folder_of_files(spark, awkward, output):
-    captures = awkward.table("captures")
+    captures = awkward.table("captures").union(spark.createDataFrame([("星" * 80 + ".json", "{}")]))
     write_capture_folder(captures, f"{output}/with space")
 
     assert captures.where("json_text = ''").count() > 0
