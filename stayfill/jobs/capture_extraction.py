@@ -2,13 +2,14 @@
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from stayfill.jobs.publish import publish_reports
 from stayfill.operators import captures
 from stayfill.operators.offers import newest_answers, usable_answers
-from stayfill.runtime import checkpoint
+from stayfill.runtime import checkpoint, run_together
 from stayfill.sources.tables import stamped, write_table
 
 QUARANTINE = "capture_quarantine"
@@ -39,7 +40,6 @@ def extract_captures(files: DataFrame, output_dir: str, run_time: datetime, late
         log.warning("No capture offers a unit; %d are faulty", captures.faulty_captures(parsed).count())
         return summary
 
-    _quarantine(parsed, output_dir, run_time)
     reports = {
         "unit_offers": units,
         "daily_offers": captures.daily_offers(used),
@@ -47,7 +47,11 @@ def extract_captures(files: DataFrame, output_dir: str, run_time: datetime, late
         "extraction_totals": captures.extraction_totals(parsed),
         "top_stays": captures.top_stays(summary),
     }
-    publish_reports(output_dir, {stamped(name, run_time): rows for name, rows in reports.items()})
+    run_together(
+        files.sparkSession,
+        partial(_quarantine, parsed, output_dir, run_time),
+        partial(publish_reports, output_dir, {stamped(name, run_time): rows for name, rows in reports.items()}),
+    )
     return summary
 
 

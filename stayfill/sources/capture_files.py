@@ -1,12 +1,12 @@
 """A folder of capture files, one JSON document each, as a table of ``file_name`` and ``json_text``.
 
 Characters that a file system or Spark's listing would treat specially are percent-encoded in file names.
+A name that is too long for one file is continued across nested folders.
 """
 
 import re
-import string
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from stayfill.runtime import runs_on_executors
 from stayfill.sources.folders import Folder
 
-_SPECIAL_IN_NAMES = re.compile(r"\A[._]|[%/\\:\x00-\x1f]")
-_LONGEST_NAME = 255
+_HIDES_FROM_SPARK = re.compile(r"\A[._]|\.(?=_COPYING_)")
+_LONGEST_NAME = 250
+_CONTINUED = "%/%"
 _FILES_PER_TASK = 2_000
 
 
@@ -53,7 +54,7 @@ def read_capture_folder(spark: SparkSession, path: str, pattern: str = "*.json")
     scanned = files.select("_metadata.file_path", "content").coalesce(tasks)
     empty = listed.join(scanned, _without_scheme("uri") == _without_scheme("file_path"), "left_anti")
 
-    name_on_disk = _percent_decode(F.substring_index("file_path", "/", -1))
+    name_on_disk = _percent_decode(F.substring_index(F.replace("file_path", F.lit(quote(_CONTINUED))), "/", -1))
     return scanned.union(empty.select("uri", F.lit(b""))).select(
         _percent_decode(name_on_disk).alias("file_name"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("json_text"),
@@ -61,20 +62,22 @@ def read_capture_folder(spark: SparkSession, path: str, pattern: str = "*.json")
 
 
 def _name_on_disk(name: str) -> str:
-    """Escape a name, down to ASCII if it then still fits: a JVM without a UTF-8 locale overlooks other names."""
-    escaped = _SPECIAL_IN_NAMES.sub(lambda special: f"%{ord(special.group()):02X}", name)
-    in_ascii = quote(escaped, safe=string.printable)
-    return in_ascii if len(in_ascii) <= _LONGEST_NAME else escaped
+    """A path for any name, in ASCII, as a JVM without a UTF-8 locale overlooks other file names."""
+    escaped = _HIDES_FROM_SPARK.sub(lambda found: f"%{ord(found.group()):02X}", quote(name, safe=""))
+    pieces = [escaped[start : start + _LONGEST_NAME] for start in range(0, len(escaped), _LONGEST_NAME)]
+    return _CONTINUED.join(pieces) or _CONTINUED
 
 
 @runs_on_executors
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, folder = pyarrow.fs.FileSystem.from_uri(uri)
     folder = f"{folder}/part-{TaskContext.get().partitionId():05d}"
-    files.create_dir(folder)
+    make_folder = cache(files.create_dir)
     for batch in batches:
         for name, text in zip(batch["file_name"].to_pylist(), batch["json_text"]):
-            with files.open_output_stream(f"{folder}/{_name_on_disk(name)}", compression=None) as stream:
+            path = f"{folder}/{_name_on_disk(name)}"
+            make_folder(path.rpartition("/")[0])
+            with files.open_output_stream(path, compression=None) as stream:
                 stream.write(text.as_py().encode())
         yield pa.record_batch({"files": [batch.num_rows]})
 

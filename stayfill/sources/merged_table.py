@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from stayfill.operators.tables import distinct_days
 from stayfill.sources.folders import Folder
 
 _PART = "part"
@@ -25,7 +26,7 @@ class MergedTable:
         self._folder = Folder(spark, path)
         self._commits = self._folder / "commits"
         self._schema = schema
-        self._part = part.cast("string")
+        self._part = part
 
     def read(self) -> DataFrame:
         """The rows as of the latest merge. Later merges do not change the returned DataFrame."""
@@ -50,8 +51,7 @@ class MergedTable:
         if batch_id is not None and commit["batch_id"] is not None and batch_id <= commit["batch_id"]:
             return
 
-        # One value per day or month, whatever the size of the batch.
-        touched = {part for (part,) in batch.select(self._part).distinct().collect()}
+        touched = {str(day) for day in distinct_days(batch, self._part)}
         parts = {part: folder for part, folder in commit["parts"].items() if part not in touched}
         version = commit["version"] + 1
         if touched:

@@ -40,11 +40,11 @@ def results(spark: SparkSession, output_dir: str) -> DataFrame:
         .groupBy("file_name")
         .agg(F.count("*").alias("unit_rows"), F.try_sum("available_count").alias("available_units"))
     )
-    days = read_appended(spark, output_dir, DAILY_OFFERS).groupBy("file_name").count()
+    days = read_appended(spark, output_dir, DAILY_OFFERS).groupBy("file_name").agg(F.count("*").alias("daily_rows"))
     return (
         read_appended(spark, output_dir, FILES)
         .join(units, "file_name", "left")
         .join(days, "file_name", "left")
-        .select("file_name", "verdict", "unit_rows", F.col("count").alias("daily_rows"), "available_units")
+        .select("file_name", "verdict", "unit_rows", "daily_rows", "available_units")
         .fillna(0)
     )

@@ -53,11 +53,12 @@ def test_csv_from_other_tools(spark, tmp_path):
 
 
 def test_captures_survive_a_folder_of_files(spark, awkward, output):
-    captures = awkward.table("captures").union(spark.createDataFrame([("星" * 80 + ".json", "{}")]))
+    odd_names = ["", "..", "%/%", "星" * 80, "_" * 600, "x.gz", "a=b._COPYING_"]
+    captures = awkward.table("captures").union(spark.createDataFrame([(name, "{}") for name in odd_names]))
     write_capture_folder(captures, f"{output}/with space")
 
     assert captures.where("json_text = ''").count() > 0
-    assert bag(read_capture_folder(spark, f"{output}/with space")) == bag(captures)
+    assert bag(read_capture_folder(spark, f"{output}/with space", pattern="*")) == bag(captures)
     assert [entry.name for entry in output.iterdir()] == ["with space"]
 
 
