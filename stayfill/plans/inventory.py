@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stayfill.jobs.extracts import publish_inventory_snapshot
-from stayfill.jobs.scrape_checks import audit_scrapes, store_coverage_sketches
+from stayfill.jobs.scrape_quality import audit_scrapes, store_coverage_sketches
 from stayfill.operators import audits, calendars, inventory, sketches
 from stayfill.operators.supply import supply_cells
 from stayfill.runtime import scratch_folder

@@ -5,7 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 from pyspark.sql import functions as F
 
-from stayfill.jobs.scrape_checks import store_coverage_sketches
+from stayfill.jobs.scrape_quality import store_coverage_sketches
 from stayfill.operators.inventory import scraped_between
 from stayfill.operators.sketches import UNIT_NIGHT, coverage_estimate, hot_nights
 from stayfill.plans import inventory, inventory_sql, offers, offers_sql, orders, orders_sql
