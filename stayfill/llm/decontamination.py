@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayfill.llm.expressions import find_all
-from stayfill.llm.tables import DOCUMENT_KEY, attach, join_side, keyed_texts, stored, without_documents
+from stayfill.llm.tables import DOCUMENT_KEY, attach, join_side, keyed_texts, without_documents
 from stayfill.runtime import spread
 
 # English number words, and common units of money, length, weight, volume and time.
@@ -29,26 +29,27 @@ UNITS = [
 ]
 
 _TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%]"
-# In a template a word is its hash and a slot is the code of its type.
-_NUMBER, _UNIT, _NAME = 0, 1, 2
+# The code of a token is the hash of its lower-case form, with its type in the lowest bits.
+_TYPE_BITS = 2
+_FIXED, _NUMBER, _UNIT, _NAME = range(4)
 # A window with fewer fixed words would match any list of names or figures, so it must match word for word.
 _MIN_FIXED_WORDS = 3
 _PAIR = [*DOCUMENT_KEY, "item_id", "item_hash", "item_tokens"]
 
 
 def template(tokens: Column) -> Column:
-    """The template of an array of tokens. A name is any word with both upper-case and lower-case letters."""
+    """The codes of an array of tokens. A name is any word with both upper-case and lower-case letters."""
 
-    def code(token: Column) -> Column:
-        word = F.lower(token)
+    def code(token: Column, word: Column) -> Column:
         listed = F.when(word.isin(UNITS), _UNIT).otherwise(_NUMBER)
-        return (
-            F.when(word.isin(NUMBER_WORDS + UNITS) | token.between("0", ":"), listed)
+        kind = (
+            F.when(word.isin(NUMBER_WORDS + UNITS) | word.between("0", ":"), listed)
             .when((word != token) & (F.upper(token) != token), _NAME)
-            .otherwise(F.xxhash64(word))
+            .otherwise(_FIXED)
         )
+        return F.shiftleft(F.xxhash64(word), _TYPE_BITS) + kind
 
-    return F.transform(tokens, code)
+    return F.zip_with(tokens, F.transform(tokens, lambda token: F.lower(token)), code)
 
 
 def benchmark_matches(
@@ -69,14 +70,14 @@ def benchmark_matches(
     An item shorter than the window is matched whole. One that is null or has fewer than ``min_item_tokens`` tokens is
     too unspecific and matches nothing. Repeated rows on either side give one pair.
     """
-    items = _item_views(benchmark, window, min_item_tokens)
+    items = _item_templates(benchmark, window, min_item_tokens)
     widths = sorted(width for (width,) in items.select("width").distinct().collect()) or [window]
     wanted = _windows(items, widths).select(
         "key", "item_id", "item_hash", "item_tokens", "position", F.col("words").alias("item_words"), "slots"
     )
     texts = _with_templates(spread(keyed_texts(docs))).withColumn("width", F.explode(F.lit(widths)))
     seen = _windows(texts, widths).select(*DOCUMENT_KEY, "key", F.col("position").alias("doc_position"), "words")
-    hits = seen.join(join_side(wanted.distinct()), "key")
+    hits = seen.join(join_side(wanted), "key")
 
     compared = F.arrays_zip("item_words", "words", "slots")
     tokens = (
@@ -145,29 +146,35 @@ def _with_templates(texts: DataFrame) -> DataFrame:
     return tokens.withColumn("template", template(F.col("tokens")))
 
 
-def _item_views(benchmark: DataFrame, window: int, min_item_tokens: int) -> DataFrame:
-    """Each item as it is written, in one case and in title case, since the case decides what counts as a name."""
-    spellings = F.explode(F.array_distinct(F.array("text", F.lower("text"), F.initcap("text"))))
-    views = _with_templates(benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), spellings.alias("text")))
-    sized = views.withColumns({"item_tokens": F.size("tokens"), "width": F.least(F.size("tokens"), F.lit(window))})
+def _item_templates(benchmark: DataFrame, window: int, min_item_tokens: int) -> DataFrame:
+    items = _with_templates(benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), "text").distinct())
+    sized = items.withColumns({"item_tokens": F.size("tokens"), "width": F.least(F.size("tokens"), F.lit(window))})
     return sized.where(F.col("item_tokens") >= max(min_item_tokens, 1))
 
 
 def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
-    """A row per window of the row's ``width``: its ``position``, hash ``key``, ``words`` and which are ``slots``."""
+    """The windows of each row's ``width``: their ``position``, hash ``key``, ``words`` and which are ``slots``.
+
+    A window with slots comes a second time, keyed by its very words, since the case decides what counts as a name.
+    """
     position, width = F.col("position"), F.col("width")
     codes = [F.col("template")[position + index] for index in range(max(widths))]
     codes = [code if index < min(widths) else F.when(index < width, code) for index, code in enumerate(codes)]
-    fixed = reduce(add, (F.when(~code.between(_NUMBER, _NAME), 1).otherwise(0) for code in codes))
-    words = F.lower(F.array_join(F.slice("tokens", position + 1, width), " "))
+    kinds = [code.bitwiseAND((1 << _TYPE_BITS) - 1) for code in codes]
+    fixed = reduce(add, (F.when(kind == _FIXED, 1).otherwise(0) for kind in kinds))
+    by_words = F.xxhash64(*(F.shiftleft(F.shiftright(code, _TYPE_BITS), _TYPE_BITS) for code in codes))
+    by_template = F.xxhash64(*(F.when(kind == _FIXED, code).otherwise(kind) for code, kind in zip(codes, kinds)))
+    readings = F.when(F.col("fixed").between(_MIN_FIXED_WORDS, width - 1), F.lit([False, True])).otherwise(F.lit([False]))
     return (
         templates.select("*", F.posexplode("template").alias("position", "code"))
         .where(position + width <= F.size("template"))
+        .withColumn("fixed", fixed)
+        .withColumn("with_slots", F.explode(readings))
         .withColumns(
             {
-                "key": F.when(fixed >= _MIN_FIXED_WORDS, F.xxhash64(*codes)).otherwise(F.xxhash64(words)),
-                "words": F.split(words, " "),
-                "slots": F.slice(F.array(*(code.between(_NUMBER, _NAME) for code in codes)), 1, width),
+                "key": F.when(F.col("with_slots"), by_template).otherwise(by_words),
+                "words": F.split(F.lower(F.array_join(F.slice("tokens", position + 1, width), " ")), " "),
+                "slots": F.slice(F.array(*(kind != _FIXED for kind in kinds)), 1, width),
             }
         )
     )
