@@ -26,6 +26,7 @@ _ENDS = {
     "tr": (("tr",), ("table",)),
     "a": (("a",), ("td", "th")),
 }
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -51,8 +52,8 @@ class Block:
 def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """The block elements and text blocks of a page in document order. Broken markup is read as far as it goes."""
     reader = _BlockReader()
-    # The standard parser raises on unknown marked sections, which browsers read as comments.
-    reader.feed(html.replace("<![", "<! ["))
+    # The standard parser raises on unknown marked sections, which browsers read as comments, and on huge numbers.
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<! [")))
     reader.close()
     reader.end_block()
     return reader.elements, reader.blocks

@@ -7,6 +7,7 @@ paragraphs, and the blocks above a threshold are the content. Pages are independ
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
@@ -37,7 +38,7 @@ _PUNCTUATION = re.compile(r"[.,;:!?。、，；：！？،؛؟।]")
 
 _OUTSIDE_ARTICLE = 1e-6
 _AWAY_FROM_HEADLINE = 0.2
-_NESTED_BOX = 0.8
+_FADE = 0.75
 _MOSTLY_LINKS = 0.7
 
 
@@ -159,26 +160,44 @@ def _priors(elements: list[Element], blocks: list[Block]) -> np.ndarray:
 
 
 def _smooth(elements: list[Element], blocks: list[Block], boxes: list[int], scores: np.ndarray) -> np.ndarray:
-    """Spread each score over its box and article, fading into nested boxes, and back to the headings before it."""
-    box_scores = [0.0] * len(elements)
-    articles: list[int | None] = []
-    for index, element in enumerate(elements):
-        articles.append(index if _is_article(element) else articles[element.parent] if index else None)
-    for block, score in zip(blocks, scores.tolist()):
-        box = boxes[block.element]
-        # Some pages set every paragraph in a bare div of its own.
-        is_paragraph = box == block.element and elements[box].tag == "div" and not elements[box].names
-        for holder in (box, articles[block.element], is_paragraph and elements[box].parent or None):
-            if holder is not None:
-                box_scores[holder] = max(box_scores[holder], score)
+    """Spread each score over its box and article, and back to the headings before it.
+
+    A score fades with every box that it passes into, unless that box stands among the best blocks, as a table or a
+    listing does. It also fades for text that stands loose in a box of its own, as adverts and notices do.
+    """
+    own = _box_scores(elements, blocks, boxes, scores)
+    faded, enclosing = own.copy(), own.copy()
     for index, element in enumerate(elements[1:], 1):
-        fade = 1 if boxes[index] != index else _NESTED_BOX if element.parent else 0
-        box_scores[index] = max(box_scores[index], fade * box_scores[element.parent])
-    smoothed = np.array([box_scores[block.element] for block in blocks])
-    for index in reversed(range(len(blocks))):
-        tag = elements[blocks[index].element].tag
-        if blocks[index].link_share >= _MOSTLY_LINKS and tag != "h1":
-            smoothed[index] = scores[index]
-        elif tag in HEADINGS:
-            smoothed[index] = smoothed[index : index + (4 if tag == "h1" else 2)].max()
+        fade = 1 if boxes[index] != index else _FADE if element.parent else 0
+        faded[index] = max(own[index], fade * faded[element.parent])
+        enclosing[index] = max(own[index], enclosing[element.parent])
+    best = np.flatnonzero(scores == scores.max())
+    smoothed = scores.copy()
+    for index, block in reversed(list(enumerate(blocks))):
+        tag, is_loose = elements[block.element].tag, boxes[block.element] == block.element
+        if block.link_share < _MOSTLY_LINKS or tag == "h1":
+            around = (enclosing if best[0] < index < best[-1] and not is_loose else faded)[block.element]
+            smoothed[index] = max(own[block.element], _FADE * around if is_loose else around)
+            if tag in HEADINGS:
+                smoothed[index] = smoothed[index : index + (4 if tag == "h1" and not block.link_share else 2)].max()
     return smoothed
+
+
+def _box_scores(elements: list[Element], blocks: list[Block], boxes: list[int], scores: np.ndarray) -> list[float]:
+    """For each box and article, the best score of its own blocks."""
+    best = [0.0] * len(elements)
+    articles = [0]
+    for index, element in enumerate(elements[1:], 1):
+        articles.append(index if _is_article(element) else articles[element.parent])
+    loose = Counter(
+        (elements[box].parent, elements[box].names) for box in {block.element for block in blocks} if boxes[box] == box
+    )
+    for block, score in zip(blocks, scores.tolist()):
+        box = boxes[block.element]
+        holders = [box, articles[block.element] or box]
+        # Some pages set every paragraph in a box of its own.
+        if box == block.element and loose[elements[box].parent, elements[box].names] > 1:
+            holders.append(elements[box].parent)
+        for holder in holders:
+            best[holder] = max(best[holder], score)
+    return best
