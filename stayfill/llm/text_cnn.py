@@ -52,11 +52,11 @@ def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def predict(model: Model, texts: pa.Array) -> np.ndarray:
-    """The probability of the label for each text."""
+    """The probability of the label for each text, rounded so that it does not depend on the others in the batch."""
     features, bounds = word_features(texts)
     rows, bounds = _padded(_look_up(model, features), bounds)
-    pooled = np.maximum.reduceat(_convolve(model, _embed(model, rows)), bounds[:-1])
-    return _sigmoid(np.maximum(pooled + model.filter_bias, 0) @ model.weights + model.bias)
+    pooled = np.maximum.reduceat(_convolve(model, _embed(model, rows).astype(np.float64)), bounds[:-1])
+    return _sigmoid(np.maximum(pooled + model.filter_bias, 0) @ model.weights + model.bias).round(9)
 
 
 def train(texts: pa.Array, labels: np.ndarray, epochs: int = 2, seed: int = 0) -> Model:
@@ -68,19 +68,24 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 2, seed: int = 0) -
     if len(set(labels.tolist())) < 2:
         return model._replace(weights=0 * model.weights, bias=np.float32([5 if labels.any() else -5]))
 
-    encoded = []
-    for _, features, bounds in _feature_batches(texts):
-        rows, bounds = _padded(_look_up(model, features), bounds)
-        encoded += np.split(rows, bounds[1:-1], axis=1)
-    optimizer = _Adam(model)
+    encoded, optimizer = encode(model, texts), _Adam(model)
     for _ in range(max(epochs * len(labels) // _BATCH_TEXTS, _MIN_STEPS)):
         batch = random.integers(len(labels), size=_BATCH_TEXTS)
         optimizer.step(gradients(model, [encoded[index] for index in batch], labels[batch]))
     return model
 
 
+def encode(model: Model, texts: pa.Array) -> list[np.ndarray]:
+    """For each text, the embedding rows of its words' features, with padding."""
+    encoded = []
+    for _, features, bounds in _feature_batches(texts):
+        rows, bounds = _padded(_look_up(model, features), bounds)
+        encoded += np.split(rows, bounds[1:-1], axis=1)
+    return encoded
+
+
 def gradients(model: Model, encoded: list[np.ndarray], labels: np.ndarray) -> dict[str, np.ndarray]:
-    """The gradient of the mean log loss by each array of the model, for texts given as padded embedding rows."""
+    """The gradient of the mean log loss by each array of the model, for encoded texts."""
     rows, bounds = np.hstack(encoded), arrays.bounds_of(np.array([text.shape[1] for text in encoded]))
     embedded = _embed(model, rows)
     responses = _convolve(model, embedded)
