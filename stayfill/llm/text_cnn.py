@@ -18,12 +18,14 @@ from stayfill.llm import arrays
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 4
 DIMENSIONS = 8
-PREFIX_BYTES = (4, 5, 6)
+PREFIX_BYTES = (4, 5, 6, 7)
 
 _SPAN = max(WIDTHS)
 _TAPS = np.arange(_SPAN)[:, None, None] < np.repeat(WIDTHS, FILTERS_PER_WIDTH)
 _IN_WORD = arrays.byte_set(byte for byte in range(256) if byte >= 0x80 or chr(byte).isalnum())
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+# How rare a marker is among all features, and how much rarer than usual it is in texts without the label.
+_MARKER_ODDS, _MARKER_LEAK = 1e-4, 0.02
 _MAX_FEATURES = 1 << 16
 _TABLE_BITS = 20
 _BATCH_TEXTS = 32
@@ -167,35 +169,38 @@ def _one_per_family(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
 
 
 def _feature_evidence(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features of several labelled texts, with a cautious estimate of how far each raises the label's share."""
-    positives = texts.filter(labels == 1)
-    hashes, with_label = np.unique(np.concatenate([np.empty(0, np.uint64), *_feature_sets(positives)]), return_counts=True)
+    """The recurring features of labelled texts, each with the probability that it is a marker of the label.
+
+    A marker occurs almost only under the label, and any other feature as often as words in general do.
+    """
+    labelled = np.concatenate([np.empty(0, np.uint64), *_features_of_distinct_words(texts.filter(labels == 1))])
+    hashes, with_label = np.unique(labelled, return_counts=True)
     hashes, with_label = hashes[with_label > 1], with_label[with_label > 1]
-    total = with_label.copy()
-    for features in _feature_sets(texts.filter(labels == 0)):
+    without_label, total = np.zeros_like(with_label), len(labelled)
+    for features in _features_of_distinct_words(texts.filter(labels == 0)):
         features.sort()
-        total += np.searchsorted(features, hashes, "right") - np.searchsorted(features, hashes)
-    # The lower end of Wilson's interval, three standard deviations wide.
-    share = (with_label + 4.5 - 3 * np.sqrt(with_label * (total - with_label) / total + 2.25)) / (total + 9)
-    prior = len(positives) / (len(texts) + 1)
-    return hashes, (share - prior) / (1 - prior)
+        without_label += np.searchsorted(features, hashes, "right") - np.searchsorted(features, hashes)
+        total += len(features)
+    usual = (len(labelled) + 1) / (total + 2)
+    marked = 1 - _MARKER_LEAK * (1 - usual)
+    return hashes, _sigmoid(np.log(_MARKER_ODDS) + with_label * np.log(marked / usual) + without_label * np.log(_MARKER_LEAK))
 
 
-def _feature_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Batch by batch, the distinct features of each text, one text after the other."""
+def _features_of_distinct_words(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Batch by batch, the features of each text. A word counts once in a text, however often it is repeated."""
     for _, features, bounds in _feature_batches(texts):
-        ordered = [np.sort(text, axis=None) for text in np.split(features, bounds[1:-1], axis=1)]
-        yield np.concatenate([np.append(one[:1], one[1:][one[1:] != one[:-1]]) for one in ordered])
+        text_numbers = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
+        yield features[:, np.unique(features[0] + text_numbers, return_index=True)[1]].ravel()
 
 
 def _initial_model(hashes: np.ndarray, evidence: np.ndarray, random: np.random.Generator) -> Model:
     """Embed the features of most evidence. The first filter reads that evidence, and the others start at random."""
     order = np.argsort(evidence, kind="stable")[-_MAX_FEATURES:]
-    hashes, evidence = np.insert(hashes[order], 0, 0), np.insert(np.maximum(evidence[order], 0), 0, 0)
+    hashes, evidence = np.insert(hashes[order], 0, 0), np.insert(evidence[order], 0, 0)
     slots = np.zeros(1 << _TABLE_BITS, np.int32)
     np.maximum.at(slots, hashes >> np.uint64(64 - _TABLE_BITS), np.arange(len(hashes), dtype=np.int32))
     embeddings = random.normal(0, 0.01, (len(hashes), DIMENSIONS))
-    embeddings[:, 0] = evidence / max(evidence.max(), 0.01) / (1 + len(PREFIX_BYTES))
+    embeddings[:, 0] = evidence
     embeddings[0] = 0
     filters = random.normal(0, 0.3, (_SPAN, DIMENSIONS, _TAPS.shape[2])) * _TAPS
     weights = random.normal(0, 0.3, _TAPS.shape[2])
