@@ -3,7 +3,7 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -41,6 +41,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, which is smaller and lets each reader take only the columns it needs."""
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def with_own_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows or stream in a copy of their session with other settings, which no other query gets to see."""
+    spark, name = rows.sparkSession, f"stayfill_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    inherited = {setting: value for setting, value in spark.conf.getAll.items() if spark.conf.isModifiable(setting)}
+    for setting, value in {**inherited, **settings}.items():
+        session.conf.set(setting, value)
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Compute and count a table of narrow rows, and mark it for broadcast only if it has few enough.
 

@@ -27,6 +27,11 @@ PER_ORDER_REPORT = """
     property_type STRING, vendor STRING
 """
 
+MESSAGE = """
+    page BIGINT, recipients STRING, alerts BIGINT, subject STRING, report_time STRING, text_body STRING,
+    html_body STRING
+"""
+
 TABLES = {
     "code_lists": "list_name STRING, code_id BIGINT, code_name STRING",
     "resorts": "resort_id BIGINT, resort_name STRING, vendor_id BIGINT",

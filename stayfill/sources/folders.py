@@ -1,4 +1,4 @@
-"""Small file operations on any file system that Spark can reach. Nothing here deletes anything."""
+"""Small file operations on any file system that Spark can reach."""
 
 import re
 import uuid
@@ -17,6 +17,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_own = False
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -25,6 +26,10 @@ class Folder:
         """The absolute location with its scheme, which means the same on every machine."""
         return self._files.makeQualified(self._location).toUri().toASCIIString()
 
+    def exists(self) -> bool:
+        """Whether anything lies at this path."""
+        return self._files.exists(self._location)
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of this name."""
         return self._files.exists(self._location.suffix(f"/{name}"))
@@ -41,7 +46,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the entries, without hidden ones and markers. Meant for short listings."""
-        if not self._files.exists(self._location):
+        if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
@@ -50,6 +55,24 @@ class Folder:
         """The number of files in and below the folder, without the marker of a complete write."""
         return self._files.getContentSummary(self._location).getFileCount() - self.is_complete()
 
+    def size(self) -> int:
+        """The bytes of the files in and below the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
+    def make_own(self, name: str) -> "Folder":
+        """Create a subfolder that did not exist. Only the returned object can remove it again."""
+        folder = self / name
+        if folder.exists() or not self._files.mkdirs(folder._location):
+            raise FileExistsError(f"Could not create {folder.path}")
+        folder._is_own = True
+        return folder
+
+    def remove_own(self) -> None:
+        """Remove a folder that ``make_own`` returned. Any other is refused."""
+        if not self._is_own:
+            raise PermissionError(f"{self.path} was not made by this run")
+        self._files.delete(self._location, True)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._location.suffix(f"/{name}"))

@@ -1,13 +1,17 @@
 """Parquet tables: the inputs, and outputs that are stored by run or by day."""
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from stayfill.schemas import TABLES
 from stayfill.settings import run_stamp
 from stayfill.sources.folders import Folder
 
+# How Spark names the folder of the rows whose partition value is null.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies in a data folder, as one Parquet file or a folder of them."""
@@ -36,3 +40,21 @@ def replace_days(rows: DataFrame, path: str, day_column: str) -> DataFrame:
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=day_column)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def replace_day_range(
+    rows: DataFrame, path: str, day_column: str, first_day: date | None, last_day: date | None
+) -> DataFrame:
+    """Like ``replace_days``, but a stored day in the range for which there are no rows any more is emptied too."""
+    written = Observation()
+    day = F.coalesce(F.col(day_column).cast("string"), F.lit(_NO_DAY))
+    replace_days(rows.observe(written, F.collect_set(day).alias("days")), path, day_column)
+    stored = {name.removeprefix(f"{day_column}=") for name in Folder(rows.sparkSession, path).names()}
+    for name in stored - set(written.get.get("days", [])):
+        if name == _NO_DAY:
+            in_range = first_day is None and last_day is None
+        else:
+            in_range = str(first_day or date.min) <= name <= str(last_day or date.max)
+        if in_range:
+            write_table(rows.drop(day_column).limit(0), f"{path}/{day_column}={name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

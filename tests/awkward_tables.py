@@ -39,7 +39,10 @@ BAD_BODIES = [None, "{}", " { } ", "[]", '{"a":1} and more', '{"resorts":[', "<h
 _WELL_STOCKED_RESORT = {
     "resorts": [{"resort_id": 50, "resort_name": "Plenty", "vendor_id": 2}],
     "property_mappings": [
-        {"property_ref": 50, "resort_id": 50, "property_type_id": 1, "room_type_id": 1, **flags("bed2")}
+        {"property_ref": 50, "resort_id": 50, "property_type_id": 1, "room_type_id": 1, **flags("bed2")},
+        {"property_ref": 51, "resort_id": 50, "property_type_id": 1, "room_type_id": 1, **flags("bed3")},
+        {"property_ref": 51, "resort_id": 50, "property_type_id": 2, "room_type_id": 1, **flags()},
+        {"property_ref": 50, "resort_id": 51, "property_type_id": 1, "room_type_id": 1, **flags("bed2")},
     ],
     "stay_orders": [
         {"order_id": 900, "arrival": day(1), "departure": day(2), "property_ref": 50, "source_id": 1, "status_id": 34}

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import os
 from collections import Counter
 from datetime import date, datetime, timedelta
 
@@ -45,7 +46,8 @@ def write_tables(folder, **tables) -> str:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:
-            database.read_parquet(table_path(data_dir, name)).create_view(name)
+            path = table_path(data_dir, name)
+            database.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
         return database.sql(sql).to_arrow_table()
 
 
