@@ -1,9 +1,9 @@
 """The stored table of current vendor offers."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stayfill.operators.offers import newest_answers, offers_of
+from stayfill.schemas import REQUEST
 from stayfill.sources.merged_table import MergedTable
 
 CURRENT_OFFERS = "current_offers"
@@ -17,6 +17,6 @@ def update_current_offers(answers: DataFrame, output_dir: str) -> DataFrame:
     """
     schema = answers.schema.toNullable().toDDL()
     path = f"{output_dir}/{CURRENT_OFFERS}"
-    table = MergedTable(answers.sparkSession, path, schema, F.trunc("check_in", "month"))
+    table = MergedTable(answers.sparkSession, path, schema, REQUEST)
     table.merge(answers, lambda stored, batch: newest_answers(stored.unionByName(batch)))
     return offers_of(table.read())

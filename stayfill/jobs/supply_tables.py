@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayfill.operators.history import merge_last_known, merge_versions
@@ -10,6 +10,7 @@ from stayfill.operators.inventory import scraped_between, with_scrape_date
 from stayfill.operators.supply import daily_supply, supply_cells
 from stayfill.operators.tables import distinct_days
 from stayfill.runtime import checkpoint
+from stayfill.schemas import POOL
 from stayfill.sources.folders import Folder
 from stayfill.sources.merged_table import MergedTable
 from stayfill.sources.tables import replace_days, write_table
@@ -19,6 +20,8 @@ LAST_KNOWN = "supply_last_known"
 HISTORY = "supply_history"
 
 _CELL = "resort_id BIGINT, property_type_id BIGINT, bed_type STRING, stay_date DATE"
+# The night comes first, so that a merge skips the stored nights that have passed.
+_CELL_KEY = ["stay_date", *POOL]
 
 
 def backfill_supply(
@@ -46,34 +49,31 @@ def _blank_withdrawn_days(table: Folder, scraped: DataFrame, cells: DataFrame) -
             write_table(cells.drop("as_of").limit(0), f"{table.path}/as_of={day}")
 
 
-def _cell_table(spark: SparkSession, path: str, values: str) -> MergedTable:
-    # A scrape looks a few months ahead, so the months that have passed are never rewritten.
-    return MergedTable(spark, path, f"{_CELL}, {values}", F.trunc("stay_date", "month"))
-
-
 def update_last_known(cells: DataFrame, output_dir: str) -> DataFrame:
     """Upsert each day of ``cells`` into the table of last known units, and return the table.
 
     Days may repeat or come late, so a stopped job is simply started again.
     """
-    values = "units BIGINT, first_seen DATE, last_seen DATE"
-    table = _cell_table(cells.sparkSession, f"{output_dir}/{LAST_KNOWN}", values)
+    schema = f"{_CELL}, units BIGINT, first_seen DATE, last_seen DATE"
+    table = MergedTable(cells.sparkSession, f"{output_dir}/{LAST_KNOWN}", schema, _CELL_KEY)
     for day in distinct_days(cells, "as_of"):
         table.merge(cells.where(F.col("as_of") == day), merge_last_known)
+        table.expire()
     return table.read()
 
 
 def update_history(cells: DataFrame, output_dir: str) -> DataFrame:
-    """Merge the days of ``cells`` that are newer than the stored history into it, and return the history.
+    """Merge whole days of ``cells`` into the versioned history, and return the history.
 
-    A day is merged only once, so later runs of that day are not taken into account.
+    Days may come late, again or corrected. The cells of every day are kept beside the history, and the versions are
+    worked out afresh from the earliest incoming day on. A stopped merge is simply repeated.
     """
-    values = "valid_from DATE, valid_to DATE, units BIGINT, units_change BIGINT"
-    table = _cell_table(cells.sparkSession, f"{output_dir}/{HISTORY}", values)
-    merged_until = table.last_batch()
-    if merged_until is not None:
-        cells = cells.where(F.col("as_of") > date.fromordinal(merged_until))
-    (newest,) = cells.agg(F.max("as_of")).first()
-    if newest is not None:
-        table.merge(cells, merge_versions, batch_id=newest.toordinal())
+    schema = f"{_CELL}, valid_from DATE, valid_to DATE, units BIGINT, units_change BIGINT"
+    table = MergedTable(cells.sparkSession, f"{output_dir}/{HISTORY}", schema, [*_CELL_KEY, "valid_from"])
+    (first_day,) = cells.agg(F.min("as_of")).first()
+    if first_day is not None:
+        observed = replace_days(cells.hint("rebalance", "as_of"), f"{output_dir}/{HISTORY}/days", "as_of")
+        affected = table.read().where(F.coalesce(F.col("valid_to") >= first_day, F.lit(True)))
+        standing = affected.where(F.col("valid_from") < first_day)
+        table.replace(affected, merge_versions(standing, observed.where(F.col("as_of") >= first_day)))
     return table.read()

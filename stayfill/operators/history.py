@@ -27,18 +27,19 @@ def merge_last_known(known: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def merge_versions(history: DataFrame, cells: DataFrame) -> DataFrame:
-    """Extend a versioned history by later scrape days: a changed value closes a version and opens the next.
+def merge_versions(standing: DataFrame, cells: DataFrame) -> DataFrame:
+    """Continue each cell's standing version by later scrape days: a changed value closes it and opens the next.
 
-    A stored version stands for the observation that began it, so merging days again changes nothing.
+    A standing version stands for the observation that began it, and keeps its change from the version before.
     """
-    observations = history.select(*CELL, "valid_from", "units").unionByName(
-        cells.withColumnRenamed("as_of", "valid_from")
+    observations = standing.drop("valid_to").unionByName(
+        cells.withColumnRenamed("as_of", "valid_from"), allowMissingColumns=True
     )
     # A cell has at most one observation per day.
     in_time = Window.partitionBy(*CELL).orderBy("valid_from")
+    change = F.coalesce(F.col("units") - F.lag("units").over(in_time), "units_change")
     return (
-        observations.withColumn("units_change", F.col("units") - F.lag("units").over(in_time))
+        observations.withColumn("units_change", change)
         .where(~F.col("units_change").eqNullSafe(0))
         .select(*CELL, "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"), "units", "units_change")
     )

@@ -2,35 +2,39 @@
 
 import json
 import uuid
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stayfill.operators.tables import distinct_days
+from stayfill.runtime import MAX_BROADCAST_ROWS
 from stayfill.sources.folders import Folder
 
-_PART = "part"
+# Reading gets slower with every part, so beyond this many the newest ones are folded into one.
+MAX_PARTS = 10
 
 
 class MergedTable:
-    """A table split into parts by a date, of which a merge rewrites only those that its batch touches.
+    """A table with a unique key, to which a merge adds one part that holds only the rows that changed.
 
-    A merge writes the new parts to a fresh folder, and then creates a commit file that names the current
-    folder of every part. A job that stops before the commit leaves the table as it was, and readers never
-    see half a merge. Superseded folders are left in place. Only one job may merge into a table at a time.
+    Reading takes the newest row of each key. A merge ends by creating a commit file that names the current parts, so
+    a job that stops earlier leaves the table as it was, and readers never see half a merge. Only one job may merge
+    into a table at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column) -> None:
-        """``part`` is a date, never null, that can be computed from stored rows and from batches alike."""
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
+        """The ``key`` columns are never null."""
         self._spark = spark
-        self._folder = Folder(spark, path)
-        self._commits = self._folder / "commits"
-        self._schema = schema
-        self._part = part
+        self._data, self._commits = Folder(spark, f"{path}/data"), Folder(spark, f"{path}/commits")
+        self._schema, self._key = schema, list(key)
+        self._columns = StructType.fromDDL(schema).names
+        self._written: dict[str, Folder] = {}
 
     def read(self) -> DataFrame:
         """The rows as of the latest merge. Later merges do not change the returned DataFrame."""
-        return self._read(list(self._latest_commit()["parts"].values()))
+        return self._current(lambda rows: rows)
 
     def last_batch(self) -> int | None:
         """The highest ``batch_id`` merged so far."""
@@ -41,38 +45,105 @@ class MergedTable:
         batch: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch_id: int | None = None,
+        by: Sequence[str] | None = None,
     ) -> None:
-        """Replace the parts that ``batch`` touches by ``combine(their rows, batch)``.
+        """Replace the rows that share a key, or its columns ``by``, with the batch by ``combine(those rows, batch)``.
 
-        The batch is read twice, so it should be stored or cheap. Pass ascending batch ids if combining the
+        The batch is read several times, so it should be stored or cheap. Pass ascending batch ids if combining the
         same batch again would change the result: a batch that was already merged is then skipped.
         """
-        commit = self._latest_commit()
-        if batch_id is not None and commit["batch_id"] is not None and batch_id <= commit["batch_id"]:
-            return
+        merged = self.last_batch()
+        if batch_id is None or merged is None or batch_id > merged:
+            touched = self._rows_like(batch.select(*(by or self._key)))
+            self.replace(touched, combine(touched, batch), batch_id)
 
-        touched = {str(day) for day in distinct_days(batch, self._part)}
-        parts = {part: folder for part, folder in commit["parts"].items() if part not in touched}
+    def replace(self, old: DataFrame, new: DataFrame, batch_id: int | None = None) -> None:
+        """Put the ``new`` rows in the place of the stored rows ``old``. Rows that are in both are not written."""
+        commit = self._latest_commit()
         version = commit["version"] + 1
-        if touched:
-            stored = self._read([folder for part, folder in commit["parts"].items() if part in touched])
-            parts.update(self._write(combine(stored, batch), f"data/{version:012d}-{uuid.uuid4().hex}"))
-
+        whole_row = F.struct(*self._columns)
+        changes = (
+            old.select(*self._key, whole_row.alias("old"))
+            .join(new.select(*self._key, whole_row.alias("new")), self._key, "full")
+            .where(~F.col("old").eqNullSafe(F.col("new")))
+            .select(
+                *(name if name in self._key else f"new.{name}" for name in self._columns),
+                F.lit(version).cast("long").alias("_version"),
+                F.isnull("new").alias("_deleted"),
+            )
+        )
+        parts = commit["parts"] | self._write(changes, version)
+        if len(parts) > MAX_PARTS:
+            parts = self._fold(parts, version)
         last_batch = commit["batch_id"] if batch_id is None else batch_id
         content = json.dumps({"version": version, "batch_id": last_batch, "parts": parts}, indent=2)
-        self._commits.create_text(f"{version:012d}.json", content)
+        self._commits.create_text(_commit_name(version), content)
 
-    def _latest_commit(self) -> dict:
-        names = self._commits.names()
-        if not names:
-            return {"version": 0, "batch_id": None, "parts": {}}
-        return json.loads(self._commits.read_text(names[-1]))
+    def expire(self, kept_versions: int = 2 * MAX_PARTS) -> None:
+        """Remove the parts that this object wrote and that none of the last ``kept_versions`` versions reads.
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._folder.path}/{f}" for f in folders))
+        Parts of earlier runs are never touched. Those that the latest commit file does not name can be left to a
+        retention rule of the store.
+        """
+        oldest = max(self._latest_commit()["version"] - kept_versions + 1, 0)
+        # A part that a version does not name is never named again.
+        needed = self._commit(oldest)["parts"]
+        for name in [name for name in self._written if name not in needed and int(name.partition("-")[0]) <= oldest]:
+            self._written.pop(name).remove_own()
+
+    def _commit(self, version: int) -> dict:
+        if version == 0:
+            return {"version": 0, "batch_id": None, "parts": {}}
+        return json.loads(self._commits.read_text(_commit_name(version)))
 
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        """Write rows below ``folder`` and return the folder of each part that has any."""
-        target = self._folder / folder
-        rows.withColumn(_PART, self._part).write.parquet(target.path, partitionBy=_PART)
-        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in target.names()}
+    def _latest_commit(self) -> dict:
+        """Versions have no gaps, so the last one is found by bisection instead of a listing."""
+
+        def is_missing(version: int) -> bool:
+            return not self._commits.has(_commit_name(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return self._commit(bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1)
+
+    def _rows_like(self, keys: DataFrame) -> DataFrame:
+        """The current rows that match some of ``keys``. The range of their first column is pushed into the scan."""
+        leading = keys.columns[0]
+        count, *ends = keys.agg(F.count("*"), F.min(leading).cast("string"), F.max(leading).cast("string")).first()
+        in_range = F.col(leading).between(*(F.lit(end).cast(keys.schema[0].dataType) for end in ends))
+        wanted = keys.hint("broadcast") if count <= MAX_BROADCAST_ROWS else keys.distinct()
+        return self._current(lambda rows: rows.where(in_range).join(wanted, keys.columns, "left_semi"))
+
+    def _current(self, choose_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        parts = self._latest_commit()["parts"]
+        rows = choose_keys(self._scan(parts))
+        return (self._newest(rows) if len(parts) > 1 else rows).where(~F.col("_deleted")).select(*self._columns)
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._schema}, _version BIGINT, _deleted BOOLEAN")
+        return reader.parquet(*(f"{self._data.path}/{name}" for name in parts))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = F.struct(*rows.drop(*self._key).columns)
+        return rows.groupBy(*self._key).agg(F.max_by(values, "_version").alias("newest")).select(*self._key, "newest.*")
+
+    def _fold(self, parts: dict[str, int], version: int) -> dict[str, int]:
+        """Fold from the oldest part that the newer ones outweigh, so that a row is rewritten only now and then."""
+        names, sizes = list(parts), list(parts.values())
+        first = next((at for at in range(len(sizes) - 2) if sizes[at] <= sum(sizes[at + 1 :])), len(sizes) - 2)
+        rows = self._newest(self._scan(names[first:]))
+        if first == 0:
+            rows = rows.where(~F.col("_deleted"))
+        return {name: parts[name] for name in names[:first]} | self._write(rows.sort(*self._key), version)
+
+    def _write(self, rows: DataFrame, version: int) -> dict[str, int]:
+        """Write a new part, and return its name with its size in bytes."""
+        name = f"{version:012d}-{uuid.uuid4().hex}"
+        self._written[name] = part = self._data.make_own(name)
+        rows.write.parquet(part.path, mode="append")
+        return {name: part.size()}
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"

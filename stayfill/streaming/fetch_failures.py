@@ -1,27 +1,24 @@
 """Watching the vendor's failure rate in sliding windows, to spot outages."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayfill.functions.vendor import is_answer
-from stayfill.runtime import checkpoint
+from stayfill.runtime import checkpoint, with_own_settings
 from stayfill.sources.merged_table import MergedTable
 from stayfill.streaming.batches import start_batches
 
 FAILURE_WINDOWS = "fetch_failure_windows"
 WINDOW, SLIDE = "1 hour", "15 minutes"
 
-# Tasks count their own calls first, so only a few rows per window are ever shuffled.
+# Tasks count their own calls first, so little is shuffled, and every batch writes a state file per partition.
 _STATE_PARTITIONS = 4
 _SCHEMA = "window_start TIMESTAMP_NTZ, calls BIGINT, failed BIGINT, failure_rate DOUBLE"
 
 
 def _table(spark: SparkSession, output_dir: str) -> MergedTable:
-    return MergedTable(spark, f"{output_dir}/{FAILURE_WINDOWS}", _SCHEMA, F.col("window_start").cast("date"))
+    return MergedTable(spark, f"{output_dir}/{FAILURE_WINDOWS}", _SCHEMA, ["window_start"])
 
 
 def failure_windows(responses: DataFrame) -> DataFrame:
@@ -38,32 +35,18 @@ def failure_windows(responses: DataFrame) -> DataFrame:
     )
 
 
-def _replace_windows(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    return stored.join(changed, "window_start", "left_anti").unionByName(changed).coalesce(1)
-
-
-@contextmanager
-def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Every batch writes a state file per shuffle partition, and a query keeps the number that it starts with."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, _STATE_PARTITIONS)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
-
-
 def start(responses: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep the figures of every window up to date in a stored table."""
+    responses = with_own_settings(responses, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)})
+    table = _table(responses.sparkSession, output_dir)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         # Reading the batch is what saves Spark's window state, so it is read even if it was merged before.
-        _table(changed.sparkSession, output_dir).merge(checkpoint(changed), _replace_windows, batch_id)
+        table.merge(checkpoint(changed), lambda stored, figures: figures, batch_id)
+        table.expire()
 
     progress_dir = f"{output_dir}/progress/{FAILURE_WINDOWS}"
-    with _few_state_partitions(responses.sparkSession):
-        return start_batches(failure_windows(responses), upsert, progress_dir, interval, output_mode="update")
+    return start_batches(failure_windows(responses), upsert, progress_dir, interval, output_mode="update")
 
 
 def results(spark: SparkSession, output_dir: str) -> DataFrame:

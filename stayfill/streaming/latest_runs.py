@@ -23,7 +23,7 @@ _SCHEMA = """
 
 
 def _table(spark: SparkSession, output_dir: str) -> MergedTable:
-    return MergedTable(spark, f"{output_dir}/{LATEST_RUNS}", _SCHEMA, F.col("scrape_date"))
+    return MergedTable(spark, f"{output_dir}/{LATEST_RUNS}", _SCHEMA, ["scrape_date", "resort_id"])
 
 
 def _run_totals(live: DataFrame) -> DataFrame:
@@ -54,9 +54,11 @@ def _add_totals(stored: DataFrame, totals: DataFrame) -> DataFrame:
 
 def start(inventory: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Upsert the latest run per resort and day. Late rows count if their run is still the highest."""
+    table = _table(inventory.sparkSession, output_dir)
 
     def upsert(live: DataFrame, batch_id: int) -> None:
-        _table(live.sparkSession, output_dir).merge(checkpoint(_run_totals(live)), _add_totals, batch_id)
+        table.merge(checkpoint(_run_totals(live)), _add_totals, batch_id)
+        table.expire()
 
     return start_batches(live_inventory(inventory), upsert, f"{output_dir}/progress/{LATEST_RUNS}", interval)
 

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayfill.operators.captures import parse_captures
-from stayfill.operators.offers import mark_restocks, stock_levels, usable_answers
-from stayfill.operators.tables import join_lookup
+from stayfill.operators.offers import CAPTURE_ORDER, mark_restocks, stock_levels, usable_answers
 from stayfill.runtime import checkpoint
 from stayfill.schemas import REQUEST
 from stayfill.sources.merged_table import MergedTable
@@ -25,22 +24,21 @@ _SCHEMA = """
 
 
 def _table(spark: SparkSession, output_dir: str) -> MergedTable:
-    return MergedTable(spark, f"{output_dir}/{STOCK_LEVELS}", _SCHEMA, F.trunc("check_in", "month"))
+    return MergedTable(spark, f"{output_dir}/{STOCK_LEVELS}", _SCHEMA, [*REQUEST, *CAPTURE_ORDER])
 
 
 def _add_levels(stored: DataFrame, levels: DataFrame) -> DataFrame:
     """Work out the alerts afresh for the requests that got a new answer."""
-    touched = levels.select(*REQUEST).distinct()
-    earlier = join_lookup(stored, touched, REQUEST, "left_semi").select(*levels.columns)
-    untouched = join_lookup(stored, touched, REQUEST, "left_anti")
-    return untouched.unionByName(mark_restocks(earlier.unionByName(levels)))
+    return mark_restocks(stored.select(*levels.columns).unionByName(levels).distinct())
 
 
 def start(files: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Merge each batch of capture files into the stock levels, and update the alerts with them."""
+    table = _table(files.sparkSession, output_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _table(batch.sparkSession, output_dir).merge(checkpoint(batch), _add_levels, batch_id)
+        table.merge(checkpoint(batch), _add_levels, batch_id, by=REQUEST)
+        table.expire()
 
     levels = stock_levels(usable_answers(parse_captures(files)))
     return start_batches(levels, merge, f"{output_dir}/progress/{STOCK_LEVELS}", interval)

@@ -7,7 +7,7 @@ from stayfill.jobs.offer_table import update_current_offers
 from stayfill.jobs.supply_tables import backfill_supply, update_history, update_last_known
 from stayfill.operators.captures import parse_captures
 from stayfill.operators.offers import usable_answers
-from stayfill.operators.supply import supply_cells
+from stayfill.operators.supply import daily_supply, supply_cells
 from stayfill.plans.history_sql import LAST_KNOWN_UNITS, SUPPLY_BACKFILL, SUPPLY_HISTORY
 from stayfill.plans.offers_sql import CURRENT_OFFERS
 from stayfill.runtime import checkpoint
@@ -58,6 +58,22 @@ def test_history_in_overlapping_increments(awkward, cells_of, output):
     assert bag(table) == bag(run_sql(awkward.data_dir, SUPPLY_HISTORY))
 
 
+def test_history_takes_late_days(awkward, cells_of, output):
+    for offsets in [(-2, 0, 1), (-1,), (-3,)]:
+        table = update_history(cells_of(*offsets), str(output))
+    assert bag(table) == bag(run_sql(awkward.data_dir, SUPPLY_HISTORY))
+
+
+def test_an_evening_merge_corrects_a_midday_one_and_a_repeat_writes_nothing(spark, awkward, cells_of, output):
+    first_runs = awkward.table("inventory").where(f"creation_date < '{day(0)}' OR run_count = 1")
+    midday = bag(update_history(supply_cells(daily_supply(first_runs)), str(output)))
+    evening = bag(update_history(cells_of(0, 1), str(output)))
+    repeated = bag(update_history(cells_of(0, 1), str(output)))
+
+    assert midday != evening == repeated == bag(run_sql(awkward.data_dir, SUPPLY_HISTORY))
+    assert spark.read.parquet(str(max(output.glob("supply_history/data/*")))).isEmpty()
+
+
 def test_current_offers_with_newest_files_first(awkward, output):
     answers = checkpoint(usable_answers(awkward.captures))
     for offset in [0, -1, -3, -1, -2]:
