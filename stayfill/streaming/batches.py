@@ -12,27 +12,31 @@ from stayfill.schemas import TABLES
 from stayfill.sources.folders import Folder
 from stayfill.sources.tables import read_table, table_path, write_table
 
+# Left alone, Spark passes over a file that is a week older than the newest one.
+_EVERY_FILE = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
+
 
 def read_landing_folder(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files that land in a folder, with the declared schema of an input table."""
+    """Stream the Parquet files that land in or below a folder, with the declared schema of an input table."""
     options = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.schema(TABLES[table]).options(**options).parquet(path)
+    return spark.readStream.schema(TABLES[table]).options(**_EVERY_FILE, **options).parquet(path)
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, landing_dir: str, batches: int = 3) -> DataFrame:
-    """Stream a stored table in several batches, to fill a job's tables anew.
+    """Stream a stored table in several batches, whether it is one file or many, and however it grows between runs.
 
-    A table of many files is streamed where it lies. Any other is first split into files in ``landing_dir``,
-    and only once, so that a job that is started again recognises the files that it has seen.
+    Each file of the table is taken into ``landing_dir`` exactly once, split into smaller ones. Spark's own progress
+    records make sure of that, also after a stop.
     """
-    source = Folder(spark, table_path(data_dir, table))
-    if source.file_count() <= batches:
-        source = Folder(spark, landing_dir)
-        if not source.is_complete():
-            rows = read_table(spark, data_dir, table)
-            file_rows = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
-            rows.write.option("maxRecordsPerFile", file_rows).parquet(source.replaceable_path(), mode="overwrite")
-    return read_landing_folder(spark, source.path, table, math.ceil(source.file_count() / batches))
+    landed = Folder(spark, f"{landing_dir}/files")
+    rows = read_table(spark, data_dir, table).count()
+    file_rows = math.ceil(rows / (batches * spark.sparkContext.defaultParallelism))
+    # A stream can read a single file only through a pattern, and this one matches a folder just as well.
+    source = read_landing_folder(spark, table_path(data_dir, f"{{{table}}}"), table)
+    intake = source.writeStream.option("maxRecordsPerFile", file_rows).trigger(availableNow=True)
+    intake.start(landed.path, "parquet", checkpointLocation=f"{landing_dir}/progress").awaitTermination()
+    files = landed.file_count() - (landed / "_spark_metadata").file_count()
+    return read_landing_folder(spark, landed.path, table, max(math.ceil(files / batches), 1))
 
 
 def start_batches(

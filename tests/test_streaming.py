@@ -1,5 +1,8 @@
 """Streaming jobs give the batch result although rows come late and the job is stopped at the worst moment."""
 
+import os
+import shutil
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -80,12 +83,42 @@ def test_replaying_a_table_again_adds_nothing(spark, awkward_dir, output, expect
     assert bag(streams.stream_latest_inventory(spark, awkward_dir, str(output))) == expected(streams_sql.LATEST_RUNS)
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward, tmp_path, output, expected):
+def test_a_table_in_folders_by_day_is_replayed_in_several_batches(spark, awkward, tmp_path, output, expected):
     write_table(with_scrape_date(awkward.table("inventory")), table_path(tmp_path, "inventory"), "scrape_date")
 
     assert bag(streams.stream_latest_inventory(spark, str(tmp_path), str(output))) == expected(streams_sql.LATEST_RUNS)
     assert len(list(output.glob("latest_runs/commits/*.json"))) == 3
-    assert not (output / "landing").exists()
+
+
+def test_a_single_file_is_replayed_in_several_batches(spark, awkward_dir, output):
+    streams.stream_latest_inventory(spark, awkward_dir, str(output))
+    assert len(list(output.glob("latest_runs/commits/*.json"))) == 3
+
+
+def test_every_replay_follows_a_table_that_grows_from_one_file_to_five(spark, awkward_dir, tmp_path, output):
+    statements = {
+        streams.stream_capture_ingest: streams_sql.INGESTED_FILES,
+        streams.stream_latest_inventory: streams_sql.LATEST_RUNS,
+        streams.stream_order_matching: streams_sql.FILLABLE_STAYS,
+        streams.stream_fetch_failures: streams_sql.FAILURE_WINDOWS,
+        streams.stream_restock_alerts: streams_sql.RESTOCK_ALERTS,
+    }
+    growing = [f"{name}.parquet" for name in ("captures", "inventory", "stay_orders", "responses")]
+    data_dir = shutil.copytree(awkward_dir, tmp_path / "data", ignore=lambda *_: growing)
+
+    def replayed(query):
+        return bag(query(spark, str(data_dir), output_dir=f"{output}/{query.__name__}"))
+
+    for part in range(5):
+        for name in growing:
+            rows, file = pq.read_table(f"{awkward_dir}/{name}"), data_dir / name / f"{part}.parquet"
+            file.parent.mkdir(exist_ok=True)
+            pq.write_table(rows.take(list(range(part, len(rows), 5))), file)
+            # Each file looks a month older than the one that came before it.
+            os.utime(file, (0, file.stat().st_mtime - part * 30 * 86_400))
+        with ThreadPoolExecutor() as pool:
+            found = list(pool.map(replayed, statements))
+        assert found == [bag(run_sql(str(data_dir), sql)) for sql in statements.values()]
 
 
 def test_order_matching(run_with_a_stop, expected, appended, awkward):
