@@ -28,7 +28,7 @@ def extract_captures(files: DataFrame, output_dir: str, run_time: datetime, late
     """Write unit offers, daily offers and their summaries under the run time. Return the summary by stay.
 
     A request that was captured several times counts each time, or only once if ``latest_only``. Faulty files
-    are quarantined and never affect the others. If no file gives a unit, nothing is written.
+    are quarantined and never affect the others. If no file gives a unit, only they are written.
     """
     parsed = checkpoint(captures.without_sound_text(captures.parse_captures(files)))
     used = parsed
@@ -37,7 +37,10 @@ def extract_captures(files: DataFrame, output_dir: str, run_time: datetime, late
     units = checkpoint(captures.unit_offers(used, run_time))
     summary = checkpoint(captures.capture_stay_summary(units))
     if summary.isEmpty():
-        log.warning("No capture offers a unit; %d are faulty", captures.faulty_captures(parsed).count())
+        faulty = captures.faulty_captures(parsed).count()
+        log.warning("No capture offers a unit; %d are faulty", faulty)
+        if faulty:
+            _quarantine(parsed, output_dir, run_time)
         return summary
 
     reports = {

@@ -1,74 +1,85 @@
 """A folder of capture files, one JSON document each, as a table of ``file_name`` and ``json_text``.
 
-Characters that a file system or Spark's listing would treat specially are percent-encoded in file names.
-A name that is too long for one file is continued across nested folders.
+Executors list and read the files through PyArrow's file systems. Spark's own listing would gather all names in one
+process, hide those that begin with an underscore or a dot, and skip empty files, which are broken captures that count.
 """
 
 import re
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
 from functools import cache, partial
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayfill.runtime import runs_on_executors
 from stayfill.sources.folders import Folder
 
-_HIDES_FROM_SPARK = re.compile(r"\A[._]|\.(?=_COPYING_)")
+# Marks a folder that was unpacked from a table. Its names are percent-encoded, and long ones span nested folders.
+_UNPACKED = "_UNPACKED"
+_LEADING_MARK = re.compile(r"\A[._]")
 _LONGEST_NAME = 250
 _CONTINUED = "%/%"
-_FILES_PER_TASK = 2_000
+_FILES_PER_BATCH = 256
 
 
-def _percent_decode(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
-
+def read_capture_folder(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:
+    """Read each matching file in and below a folder once, whole. A file is named by its path below the folder."""
+    folder = Folder(spark, path)
+    if not folder.exists():
+        raise FileNotFoundError(f"There is no capture folder {path}")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    root = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(True).alias("is_folder"))
+    entries = root.mapInArrow(partial(_open_folders, folder.uri(), False), root.schema).repartition(tasks, "path")
+    files = entries.mapInArrow(partial(_open_folders, folder.uri(), True), root.schema).repartition(tasks, "path")
+    read = partial(_read_files, folder.uri(), pattern, folder.has(_UNPACKED))
+    return files.mapInArrow(read, "file_name STRING, json_text STRING")
 
-def _without_scheme(uri: str) -> Column:
-    """Spark spells the same location with one slash after the scheme or with three."""
-    return F.regexp_replace(uri, r"\A\w+:/+", "")
 
+def write_capture_folder(captures: DataFrame, path: str) -> None:
+    """Unpack a table of captures into a new folder, with subfolders that can be listed in parallel.
 
-def _listing(files: DataFrame) -> tuple[DataFrame, int]:
-    """The ``uri`` of every file that Spark found for a scan, and their number, without leaving the JVM."""
-    spark = files.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    table = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(table.toDF(), spark).toDF("uri"), uris.size()
+    A retried task rewrites the same files.
+    """
+    folder = Folder(captures.sparkSession, path)
+    folder.create_text(_UNPACKED, "")
+    written = captures.mapInArrow(partial(_write_files, folder.uri()), "files BIGINT")
+    written.write.save(format="noop", mode="append")
 
 
-def read_capture_folder(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:
-    """Read every matching file in and below a folder, whole.
+@runs_on_executors
+def _open_folders(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by its entries, or by all the files below it."""
+    files, root = pyarrow.fs.FileSystem.from_uri(uri)
+    for batch in batches:
+        is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
+        yield batch.filter(~is_folder)
+        for path in batch["path"].filter(is_folder).to_pylist():
+            listed = files.get_file_info(pyarrow.fs.FileSelector(f"{root}/{path}".rstrip("/"), recursive=recursive))
+            found = [entry for entry in listed if entry.is_file or not recursive]
+            columns = [[entry.path[len(root) + 1 :] for entry in found], [not entry.is_file for entry in found]]
+            yield pa.record_batch(columns, schema=batch.schema)
 
-    Spark lists files of zero bytes but does not scan them. They are broken captures that must be counted,
-    so they are taken from the listing.
-    """
-    files = spark.read.load(path, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    listed, count = _listing(files)
-    # Left alone, Spark gives a task only a few dozen of these small files.
-    tasks = max(spark.sparkContext.defaultParallelism, count // _FILES_PER_TASK)
-    scanned = files.select("_metadata.file_path", "content").coalesce(tasks)
-    empty = listed.join(scanned, _without_scheme("uri") == _without_scheme("file_path"), "left_anti")
 
-    name_on_disk = _percent_decode(F.substring_index(F.replace("file_path", F.lit(quote(_CONTINUED))), "/", -1))
-    return scanned.union(empty.select("uri", F.lit(b""))).select(
-        _percent_decode(name_on_disk).alias("file_name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("json_text"),
-    )
+def _read_files(uri: str, pattern: str, unpacked: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = pyarrow.fs.FileSystem.from_uri(uri)
 
+    def read(path: str) -> str:
+        with files.open_input_file(f"{root}/{path}") as file:
+            return file.read().decode(errors="replace")
 
-def _name_on_disk(name: str) -> str:
-    """A path for any name, in ASCII, as a JVM without a UTF-8 locale overlooks other file names."""
-    escaped = _HIDES_FROM_SPARK.sub(lambda found: f"%{ord(found.group()):02X}", quote(name, safe=""))
-    pieces = [escaped[start : start + _LONGEST_NAME] for start in range(0, len(escaped), _LONGEST_NAME)]
-    return _CONTINUED.join(pieces) or _CONTINUED
+    for batch in batches:
+        for first in range(0, len(batch), _FILES_PER_BATCH):
+            paths = batch["path"][first : first + _FILES_PER_BATCH].to_pylist()
+            named = [(_name_in_table(path), path) for path in paths if "/" in path] if unpacked else zip(paths, paths)
+            if found := [(name, read(path)) for name, path in named if fnmatchcase(name, pattern)]:
+                yield pa.record_batch(list(map(pa.array, zip(*found))), ["file_name", "json_text"])
 
 
-@runs_on_executors
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, folder = pyarrow.fs.FileSystem.from_uri(uri)
     folder = f"{folder}/part-{TaskContext.get().partitionId():05d}"
@@ -78,16 +89,16 @@ def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             path = f"{folder}/{_name_on_disk(name)}"
             make_folder(path.rpartition("/")[0])
             with files.open_output_stream(path, compression=None) as stream:
-                stream.write(text.as_py().encode())
+                stream.write(text.as_buffer())
         yield pa.record_batch({"files": [batch.num_rows]})
 
 
-def write_capture_folder(captures: DataFrame, path: str) -> None:
-    """Unpack a table of captures into a new folder, with subfolders that Spark can list in parallel.
+def _name_on_disk(name: str) -> str:
+    """A path in ASCII for any name, which never leads out of the folder."""
+    escaped = _LEADING_MARK.sub(lambda found: f"%{ord(found.group()):02X}", quote(name, safe=""))
+    pieces = [escaped[start : start + _LONGEST_NAME] for start in range(0, len(escaped), _LONGEST_NAME)]
+    return _CONTINUED.join(pieces) or _CONTINUED
 
-    A retried task rewrites the same files.
-    """
-    folder = Folder(captures.sparkSession, path)
-    folder.create_text("_UNPACKED", "")
-    written = captures.mapInArrow(partial(_write_files, folder.uri()), "files BIGINT")
-    written.write.save(format="noop", mode="append")
+
+def _name_in_table(path: str) -> str:
+    return unquote(path.partition("/")[2].replace(_CONTINUED, ""))
