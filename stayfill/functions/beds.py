@@ -28,8 +28,9 @@ def _recode(value: Column, codes: Mapping[str, str | int]) -> Column:
 
 
 def coerce_flag(flag: Column) -> Column:
-    """Read a flag held as a boolean, a number or text, such as ``True`` or ``1.0``; otherwise null."""
-    return F.coalesce(flag.try_cast("boolean"), flag.try_cast("double") != 0)
+    """Read a flag held as a boolean, a number or text, such as ``True`` or ``1.0``; otherwise, as for NaN, null."""
+    number = flag.try_cast("double")
+    return F.coalesce(flag.try_cast("boolean"), F.when(~F.isnan(number), number != 0))
 
 
 def bed_type() -> Column:

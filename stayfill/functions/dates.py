@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 # Spark's casts also take partial dates and trailing text, so the shape is checked before casting.
 _YEAR = "(?!0000)[0-9]{4}"
 _ISO_DAY = _YEAR + "-[0-9]{2}-[0-9]{2}"
-_CLOCK = "[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_MINUTE = "[ T]([01][0-9]|2[0-3]):[0-5][0-9]"
+_SECONDS = ":[0-5][0-9]"
+_CLOCK = _MINUTE + _SECONDS
 _US_DAY = rf"\A([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR})\z"
 
 # Friday and Saturday, counting from Monday as 0.
@@ -21,8 +23,8 @@ def parse_iso_date(text: Column) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """An ISO date and time without a zone, with or without a fraction of a second; otherwise null."""
-    return F.when(text.rlike(rf"\A{_ISO_DAY}{_CLOCK}(\.[0-9]+)?\z"), text.try_cast("timestamp_ntz"))
+    """An ISO date and time without a zone, to the minute, the second or a fraction of it; otherwise null."""
+    return F.when(text.rlike(rf"\A{_ISO_DAY}{_MINUTE}({_SECONDS}(\.[0-9]+)?)?\z"), text.try_cast("timestamp_ntz"))
 
 
 def normalize_date(text: Column) -> Column:

@@ -1,5 +1,6 @@
 """Strict JSON parsing, and helpers for the nested values that it gives."""
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -10,6 +11,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt_text",
 }
+# Drawn anew in every process, so that no text can hold it and pass itself off as having ended.
+_END_MARKER = secrets.token_hex(16)
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -28,13 +31,13 @@ def parse_object(text: Column, fields: str = "") -> Column:
     ``from_json`` stops after the first value and ignores what follows. The text is therefore parsed as the
     first element of a list that ends in a marker: the marker comes second only if the text is one value.
     """
-    framed = F.concat(F.lit('{"framed_text":['), text, F.lit(',{"end_of_text":""}]}'))
+    framed = F.concat(F.lit('{"framed_text":['), text, F.lit(f',{{"end_of_text":"{_END_MARKER}"}}]}}'))
     element = ", ".join(filter(None, [fields, "end_of_text STRING"]))
     parsed = F.from_json(framed, f"framed_text ARRAY<STRUCT<{element}>>, corrupt_text STRING", _STRICT_JSON)
 
     def sole_value(frame: Column) -> Column:
         values = frame["framed_text"]
-        ends_at_marker = (F.size(values) == 2) & F.get(values, 1)["end_of_text"].isNotNull()
+        ends_at_marker = (F.size(values) == 2) & (F.get(values, 1)["end_of_text"] == _END_MARKER)
         return F.when(frame["corrupt_text"].isNull() & ends_at_marker, F.get(values, 0))
 
     return bind(parsed, sole_value)

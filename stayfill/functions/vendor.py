@@ -62,7 +62,14 @@ def capture_name(
 
 def discount_percentage(before: Column, after: Column) -> Column:
     """The discount in percent of the full price; 0 if there is no full price."""
-    return F.when(before > 0, percent(F.try_subtract(before, after), before)).otherwise(0.0)
+    # The difference of two 64-bit numbers may need 65 bits.
+    difference = (before.cast("decimal(20)") - after).cast("double")
+    return F.when(before > 0, percent(difference, before)).otherwise(0.0)
+
+
+def best_count(offers: Column) -> Column:
+    """The most units that any of a day's offers shows, and 0 at least."""
+    return at_least_zero(F.array_max(F.transform(offers["availableCount"], parse_integer)))
 
 
 def units_for_whole_stay(calendar_days: Column) -> Column:
@@ -70,9 +77,4 @@ def units_for_whole_stay(calendar_days: Column) -> Column:
 
     A day's offers show the same units to different kinds of customer, so the day counts its best offer.
     """
-
-    def best_offer(day: Column) -> Column:
-        counts = F.transform(day["inventoryOfferings"]["availableCount"], parse_integer)
-        return at_least_zero(F.array_max(counts))
-
-    return or_zero(F.array_min(F.transform(calendar_days, best_offer)))
+    return or_zero(F.array_min(F.transform(calendar_days, lambda day: best_count(day["inventoryOfferings"]))))

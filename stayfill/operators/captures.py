@@ -13,7 +13,7 @@ from stayfill.functions.dates import parse_iso_date, parse_iso_time, wall_clock
 from stayfill.functions.labels import or_text
 from stayfill.functions.nested import concat_lists, parse_object
 from stayfill.functions.numbers import at_least_zero, or_zero, parse_integer
-from stayfill.functions.vendor import discount_percentage, units_for_whole_stay
+from stayfill.functions.vendor import best_count, discount_percentage, units_for_whole_stay
 from stayfill.operators.ordering import top_rows
 from stayfill.operators.tables import with_costly_column
 from stayfill.schemas import CAPTURE_DOCUMENT
@@ -157,6 +157,38 @@ def unit_offers(captures: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
+def consumer_type_availability(captures: DataFrame) -> DataFrame:
+    """What each consumer type can book of each unit for the whole stay.
+
+    A unit's own count takes each day's best offer, whoever it is for. It ``needs_mixing`` if no single type can book
+    what that count promises.
+    """
+    days = F.col("unit.calendarDays.inventoryOfferings")
+    types = F.array_distinct(F.transform(concat_lists(days)["consumerType"], lambda name: or_text(name)))
+
+    def daily_counts(name: Column) -> Column:
+        counts = F.transform(days, lambda day: best_count(F.filter(day, lambda one: or_text(one.consumerType) == name)))
+        return F.struct(name.alias("consumer_type"), counts.alias("counts"))
+
+    units = concat_lists(concat_lists(F.col("resorts.resortOfferings"))["accomdationClasses"])
+    entries = captures.where(F.col("verdict") == OK).select("file_name", F.posexplode(units).alias("index", "unit"))
+    return (
+        with_costly_column(entries, "types", F.transform(types, daily_counts))
+        .withColumn("available_count", units_for_whole_stay(F.col("unit.calendarDays")))
+        .withColumn("is_bookable", F.exists("types", lambda one: F.array_min(one.counts) > 0))
+        .select("*", F.inline("types"))
+        .select(
+            "file_name",
+            (F.col("index").cast("long") + 1).alias("unit_no"),
+            "consumer_type",
+            "available_count",
+            F.array_min("counts").alias("bookable"),
+            F.size(F.filter("counts", lambda count: count == 0)).cast("long").alias("short_days"),
+            ((F.col("available_count") > 0) & ~F.col("is_bookable")).alias("needs_mixing"),
+        )
+    )
+
+
 def daily_rows(captures: DataFrame) -> DataFrame:
     """One row per unit, night and consumer type. Prices are not read, so bad ones do no harm here."""
     return (

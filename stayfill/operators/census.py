@@ -1,78 +1,74 @@
 """Which fields the vendor's JSON holds, with which types and since when, to detect drift."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayfill.operators.captures import UNREADABLE
-from stayfill.runtime import runs_on_executors
-
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
-
-
-def _count_members(text: str) -> Counter[tuple[str, str]]:
-    """Count a document's object members by path and type, at any depth."""
-    members = Counter()
-    pending = [("", json.loads(text, parse_int=float))]
-    while pending:
-        path, value = pending.pop()
-        if isinstance(value, list):
-            pending.extend((f"{path}[]", element) for element in value)
-        elif isinstance(value, dict):
-            children = [(f"{path}.{name}", child) for name, child in value.items()]
-            members.update((child_path[1:], _JSON_TYPES[type(child)]) for child_path, child in children)
-            pending.extend(children)
-    return members
+from stayfill.operators.tables import combine_batches
+from stayfill.runtime import checkpoint, with_own_settings
 
-
-@runs_on_executors
-def _members_per_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        # JSON escapes can spell half a surrogate pair, which UTF-8 cannot hold.
-        found = [
-            (row, path.encode(errors="replace"), json_type, occurrences)
-            for row, text in enumerate(batch["json_text"])
-            for (path, json_type), occurrences in _count_members(text.as_py()).items()
-        ]
-        if found:
-            rows, paths, json_types, occurrences = zip(*found)
-            yield pa.record_batch(
-                {
-                    "field_path": pa.array(paths, pa.string()),
-                    "json_type": pa.array(json_types),
-                    "occurrences": pa.array(occurrences),
-                    "fetch_timestamp": batch["fetch_timestamp"].take(pa.array(rows)),
-                }
-            )
+_FILE = ["file_name", "fetch_timestamp"]
+# The vendor's layout fits into one pass. Deeper values are taken up by further passes.
+_LEVELS_PER_PASS = 14
 
 
 def capture_field_census(captures: DataFrame) -> DataFrame:
     """One row per field path and JSON type in the readable captures, unread fields included.
 
-    No schema can describe unknown fields at unknown depths, so each file is walked in Python. The result
-    is a few rows per file, which Spark sums up.
+    No schema can describe unknown fields at unknown depths, so each file is read as a variant and opened level by
+    level, without a shuffle, until no value is left. Of a name that an object repeats, the last counts.
     """
-    schema = "field_path STRING, json_type STRING, occurrences BIGINT, fetch_timestamp TIMESTAMP_NTZ"
+    readable = captures.where(F.col("verdict") != UNREADABLE).select(*_FILE, "json_text")
+    nodes = with_own_settings(readable, {"spark.sql.variant.allowDuplicateKeys": "true"}).select(
+        *_FILE,
+        F.lit("").alias("path"),
+        F.lit(False).alias("is_member"),
+        F.lit(None).cast("string").alias("shape"),
+        F.parse_json("json_text").alias("unopened"),
+    )
+    passes = []
+    while True:
+        for _ in range(_LEVELS_PER_PASS):
+            nodes = _open_level(nodes)
+        passes.append(checkpoint(nodes.groupBy(*_FILE, "path", "is_member", "shape").count()))
+        if passes[-1].where(F.isnull("shape")).isEmpty():
+            break
+        nodes = checkpoint(nodes.where(F.isnull("shape")))
     return (
-        captures.where(F.col("verdict") != UNREADABLE)
-        .select("json_text", "fetch_timestamp")
-        .mapInArrow(_members_per_file, schema)
-        .groupBy("field_path", "json_type")
+        combine_batches(passes)
+        .where(F.col("is_member") & F.isnotnull("shape"))
+        .groupBy(F.expr("substring(path, 2)").alias("field_path"), _json_type(F.col("shape")).alias("json_type"))
         .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.count("*").alias("files"),
+            F.sum("count").alias("occurrences"),
+            F.count_distinct("file_name").alias("files"),
             F.min("fetch_timestamp").alias("first_seen"),
             F.max("fetch_timestamp").alias("last_seen"),
         )
     )
+
+
+def _open_level(nodes: DataFrame) -> DataFrame:
+    """Give each unopened value its ``shape``, and add its members or elements as unopened values.
+
+    A value with children is told by its first child, so only leaves have their schema worked out.
+    """
+    children = nodes.sparkSession.tvf.variant_explode_outer(F.col("unopened").outer())
+    roles = "CASE WHEN pos IS NULL THEN array(false) WHEN pos = 0 THEN array(false, true) ELSE array(true) END"
+    own_shape = "CASE WHEN pos IS NULL THEN schema_of_variant(unopened) WHEN key IS NULL THEN 'ARRAY' ELSE 'OBJECT' END"
+    return (
+        nodes.lateralJoin(children)
+        .selectExpr("*", f"explode({roles}) AS is_child")
+        .selectExpr(
+            *_FILE,
+            "if(is_child, path || coalesce('.' || key, '[]'), path) AS path",
+            "if(is_child, key IS NOT NULL, is_member) AS is_member",
+            f"if(is_child, NULL, coalesce(shape, {own_shape})) AS shape",
+            "if(is_child, value, NULL) AS unopened",
+        )
+    )
+
+
+def _json_type(shape: Column) -> Column:
+    name = F.lower(F.substring_index(shape, "<", 1))
+    same_name = name.isin("object", "array", "string", "boolean")
+    return F.when(same_name, name).when(name == "void", "null").otherwise("number")

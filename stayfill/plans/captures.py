@@ -38,6 +38,13 @@ def daily_offers(spark: SparkSession, data_dir: str, settings: RunSettings = DEF
     return captures.daily_offers(Views(spark, data_dir, settings).captures)
 
 
+def consumer_type_availability(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """How many units each consumer type can book for a whole stay, where the headline count mixes the types."""
+    return captures.consumer_type_availability(Views(spark, data_dir, settings).captures)
+
+
 def extraction_totals(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The files read and the units found in them."""
     return captures.extraction_totals(Views(spark, data_dir, settings).captures)

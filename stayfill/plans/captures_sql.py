@@ -22,7 +22,7 @@ def _date(text: str) -> str:
 
 
 def _time(text: str) -> str:
-    return _typed(text, r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?", "TIMESTAMP")
+    return _typed(text, r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?", "TIMESTAMP")
 
 
 def _only(path: str, *json_types: str) -> str:
@@ -88,6 +88,8 @@ SELECT * EXCLUDE (offering), coalesce(offering ->> 'offeringName', '') AS offeri
 FROM offerings
 """
 
+_SAVED = "(original_points::HUGEINT - current_points)"
+
 UNIT_ROWS = f"""
 SELECT file_name,
        row_number() OVER (PARTITION BY file_name ORDER BY resort_no, offering_no, class_no) AS unit_no,
@@ -100,8 +102,8 @@ SELECT file_name,
            greatest(0, list_max(json_extract_string(d, '$.inventoryOfferings[*].availableCount')::BIGINT[]))
            FOR d IN json_extract(unit, '$.calendarDays[*]')
        ]), 0) AS available_count,
-       original_points - current_points AS savings,
-       CASE WHEN original_points > 0 THEN {rounded("savings / original_points * 100", 1)} ELSE 0 END
+       try_cast({_SAVED} AS BIGINT) AS savings,
+       CASE WHEN original_points > 0 THEN {rounded(f"{_SAVED} / original_points * 100", 1)} ELSE 0 END
            AS discount_percentage,
        coalesce(product_id <> '' AND requested_product_id NOT IN ('', product_id), false) AS is_substitute,
        {RUN_TIME} AS extraction_date, fetch_timestamp, requested_product_id
@@ -163,3 +165,29 @@ FROM ({_FILES}) f, LATERAL json_tree(f.doc) member
 WHERE verdict <> 'unreadable' AND member.fullkey <> '$' AND NOT ends_with(member.fullkey, ']')
 GROUP BY ALL
 """
+
+CONSUMER_TYPE_AVAILABILITY = f"""
+WITH units AS (
+    SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY resort_no, offering_no, class_no) AS unit_no,
+           json_extract(unit, '$.calendarDays[*]') AS calendar
+    FROM ({_UNIT_ENTRIES}) WHERE verdict = 'ok'
+),
+days AS (
+    SELECT file_name, unit_no, len(calendar) AS all_days, unnest(calendar) AS entry,
+           generate_subscripts(calendar, 1) AS day_no
+    FROM units
+),
+counts AS (
+    SELECT file_name, unit_no, all_days, day_no, coalesce(offer ->> 'consumerType', '') AS consumer_type,
+           greatest(max({_integer("offer ->> 'availableCount'")}), 0) AS units
+    FROM (SELECT *, unnest(entry -> '$.inventoryOfferings[*]') AS offer FROM days) GROUP BY ALL
+),
+types AS (
+    SELECT file_name, unit_no, consumer_type, if(count(*) < max(all_days), 0, min(units)) AS bookable,
+           max(all_days) - count(*) FILTER (units > 0) AS short_days
+    FROM counts GROUP BY file_name, unit_no, consumer_type
+)
+SELECT file_name, unit_no, consumer_type, available_count, bookable, short_days,
+       available_count > 0 AND max(bookable) OVER (PARTITION BY file_name, unit_no) = 0 AS needs_mixing
+FROM types JOIN ({UNIT_ROWS}) USING (file_name, unit_no)
+"""

@@ -32,6 +32,7 @@ def test_verdicts(parse):
             *(capture_text(response) for response in ([], "", 0, {"resorts": {}}, {"resorts": [None]})),
             answer({"calendarDays": [{"inventoryOfferings": "none"}]}),
             '{"request_info": 7}',
+            sound + ',{"end_of_text":""}]} junk',
         ],
     }
     files = {f"{verdict}:{n}": text for verdict, texts in cases.items() for n, text in enumerate(texts)}
@@ -97,7 +98,7 @@ def test_summary_counts_repeats_and_lists_types_as_they_first_appear(parse):
 def test_numbers_at_the_64_bit_limit_do_not_stop_the_job(parse):
     huge = unit_entry([2**63 - 1], before=2**63 - 1, after=-1)
     parsed = parse(a=answer(huge, huge))
-    assert offers(parsed, "available_count", "savings") == [(2**63 - 1, None)] * 2
+    assert offers(parsed, "available_count", "savings", "discount_percentage") == [(2**63 - 1, None, 100.0)] * 2
     assert captures.capture_stay_summary(captures.unit_rows(parsed)).first().total_available_units is None
 
 
@@ -107,6 +108,7 @@ def test_census_counts_members_at_any_depth(parse):
         a='{"x": {"gone": 1}, "x": [[{"y": null}, {"y": 1e400}], 5], "X": true, "": {"a.b": "\\ud800"}}',
         b=f'{{"x": [], "request_info": {{"fetch_timestamp": "{later.isoformat()}"}}}}',
         cut_off='{"x": 1',
+        crafted='{"x": 1},{"end_of_text":""}]} junk',
     )
     assert tuples(capture_field_census(parsed).drop("last_seen")) == [
         ("", "object", 1, 1, None),
@@ -118,3 +120,15 @@ def test_census_counts_members_at_any_depth(parse):
         ("x[][].y", "null", 1, 1, None),
         ("x[][].y", "number", 1, 1, None),
     ]
+
+
+def test_census_has_no_depth_limit(spark, parse):
+    census = capture_field_census(parse(deep='{"a": ' * 20 + "{}" + "}" * 20))
+    assert tuples(census.select("field_path", "json_type", "files")) == [
+        ("a" + ".a" * at, "object", 1) for at in range(20)
+    ]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_a_fetch_time_may_end_at_the_minute(parse):
+    assert parse(a=answer(fetch_timestamp="2026-03-11T21:00")).first().fetch_timestamp == RUN_TIME
