@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stayfill.functions.beds import bed_size
@@ -11,6 +11,7 @@ from stayfill.functions.dates import nights_between, week_start
 from stayfill.functions.numbers import at_least_zero, or_zero
 from stayfill.operators.orders import stay_nights
 from stayfill.operators.supply import PROPERTY, UNIT_COLUMNS, join_by_night, listed_units, with_free_units
+from stayfill.operators.tables import all_present
 from stayfill.schemas import CELL, STAY
 
 
@@ -49,29 +50,42 @@ def fillable_stays(stays: DataFrame, supply: DataFrame) -> DataFrame:
     )
 
 
-def _minima_under(stays: DataFrame, supplies: Mapping[str, DataFrame]) -> DataFrame:
-    """Each stay's worst night under several supply tables, in one column per table."""
-    nights = stay_nights(stays)
-    for name, supply in supplies.items():
-        nights = with_free_units(nights, supply, name)
-    return nights.groupBy(*STAY).agg(*(F.min(name).alias(name) for name in supplies))
+def short_stays(stays: DataFrame, supply: DataFrame) -> DataFrame:
+    """The stays that lack a unit on some night."""
+    return stay_bottlenecks(stays, supply).where(F.col("min_available") <= 0).select(*stays.columns)
 
 
-def null_flag_impact(stays: DataFrame, lenient: DataFrame, strict: DataFrame) -> DataFrame:
-    """The stays whose worst night differs when missing inventory flags count as true and as false."""
+def _minima_under(stays: DataFrame, supply: DataFrame, versions: Mapping[str, Column]) -> DataFrame:
+    """Each stay's worst night, in one column for each version of the supply, which a condition picks out."""
+
+    def worst_night(in_version: Column) -> Column:
+        lacks_a_night = F.count_if(in_version) < stay_length()
+        return F.least(F.min(F.when(in_version, or_zero(listed_units()))), F.when(lacks_a_night, 0))
+
+    return (
+        join_by_night(stay_nights(stays), supply, PROPERTY, "left")
+        .groupBy(*STAY, "arrival", "departure")
+        .agg(*(worst_night(in_version).alias(name) for name, in_version in versions.items()))
+        .drop("arrival", "departure")
+    )
+
+
+def null_flag_impact(stays: DataFrame, supply: DataFrame) -> DataFrame:
+    """The stays whose worst night differs between the two readings in ``supply_by_flag_reading``."""
     usual, cautious = F.col("min_available"), F.col("strict_min_available")
     return (
-        _minima_under(stays, {"min_available": lenient, "strict_min_available": strict})
+        _minima_under(stays, supply, {"min_available": F.col("null_flag"), "strict_min_available": ~F.col("null_flag")})
         .where(usual != cautious)
         .withColumn("false_alert", (usual > 0) & (cautious <= 0))
     )
 
 
-def alert_changes(stays: DataFrame, yesterday: DataFrame, today: DataFrame) -> DataFrame:
-    """The stays that became fillable, or stopped being fillable, from one day's supply to the next."""
+def alert_changes(stays: DataFrame, supply: DataFrame, yesterday: date, today: date) -> DataFrame:
+    """The stays that became fillable, or stopped being fillable, between two days of a ``daily_supply``."""
     was_open, is_open = F.col("min_yesterday") > 0, F.col("min_today") > 0
+    days = {"min_yesterday": F.col("as_of") == yesterday, "min_today": F.col("as_of") == today}
     return (
-        _minima_under(stays, {"min_yesterday": yesterday, "min_today": today})
+        _minima_under(stays, supply, days)
         .where(was_open != is_open)
         .withColumn("change_kind", F.when(is_open, "opened").otherwise("closed"))
     )
@@ -93,7 +107,7 @@ def alternative_arrivals(stays: DataFrame, supply: DataFrame, earliest: date, re
     The stay is widened by ``reach`` on both sides and matched once. Every move is then a minimum over its
     own part of those nights.
     """
-    shifts = sorted(range(-reach, reach + 1), key=lambda shift: (abs(shift), shift))
+    shifts = [sign * days for days in range(1, reach + 1) for sign in (-1, 1)]
     widened = nights_between(F.date_sub("arrival", reach), F.date_add("departure", reach))
 
     def least_units(shift: int) -> str:
@@ -108,25 +122,28 @@ def alternative_arrivals(stays: DataFrame, supply: DataFrame, earliest: date, re
         """)
 
     return (
-        with_free_units(stays.withColumn("stay_date", F.explode(widened)), supply, "units")
+        with_free_units(short_stays(stays, supply).withColumn("stay_date", F.explode(widened)), supply, "units")
         .groupBy(*stays.columns)
-        .agg(F.expr(least_units(0)).alias("min_available"), F.coalesce(*map(move, shifts)).alias("move"))
-        .where(F.col("min_available") <= 0)
+        .agg(F.coalesce(*map(move, shifts)).alias("move"))
         .select(*STAY, "move.*")
     )
 
 
+def _nights_at_resort(stays: DataFrame, supply: DataFrame) -> DataFrame:
+    """The nights of the stays that cannot be filled, with the supply of each property type at their resort."""
+    at_resort = supply.withColumnRenamed("property_type_id", "option_property_type_id")
+    return join_by_night(stay_nights(short_stays(stays, supply)), at_resort, ["resort_id"], "inner")
+
+
 def bed_upgrade_options(stays: DataFrame, supply: DataFrame) -> DataFrame:
     """For each stay that cannot be filled, another unit of at least its size at the same resort and dates.
 
-    The smallest size wins, then the stay's own property type, then the lowest property type id. A stay's
-    own pool ranks first by that rule, so the stays that choose it are the fillable ones and are dropped.
+    The smallest size wins, then the stay's own property type, then the lowest property type id.
     """
     option_type = F.col("option_property_type_id")
     other_type = option_type != F.col("property_type_id")
-    at_resort = supply.withColumnRenamed("property_type_id", "option_property_type_id")
     per_type = (
-        join_by_night(stay_nights(stays), at_resort, ["resort_id"], "inner")
+        _nights_at_resort(stays, supply)
         .groupBy(*stays.columns, option_type)
         .agg(
             F.count("*").alias("known_nights"),
@@ -151,11 +168,65 @@ def bed_upgrade_options(stays: DataFrame, supply: DataFrame) -> DataFrame:
     return (
         per_type.groupBy(*stays.columns)
         .agg(F.min(smallest_fit).alias("best"))
-        .where(F.col("best.other_type") | (F.col("best.option_bed_type") != F.col("bed_type")))
+        .where(F.col("best").isNotNull())
         .select(*STAY, "best.option_property_type_id", "best.option_bed_type", "best.option_min_available")
     )
 
 
+def split_stay_options(stays: DataFrame, supply: DataFrame) -> DataFrame:
+    """For each stay that no one kind of unit can fill, every date on which a move within the resort would.
+
+    Each part gets its unit by the rule of ``bed_upgrade_options``. A kind of unit serves the part before a move if its
+    free nights run unbroken from the arrival, and the part after it if they run unbroken to the departure.
+    """
+    option_type, size = F.col("option_property_type_id"), F.col("size")
+    free = (
+        _nights_at_resort(stays, supply)
+        .select("*", F.posexplode(F.array(*UNIT_COLUMNS.values())).alias("size", "units"))
+        .where((size >= bed_size(F.col("bed_type"))) & (F.col("units") > 0))
+        .repartition(*STAY)
+    )
+    # These windows hold the free nights of one kind of unit during one stay.
+    option = Window.partitionBy(*STAY, option_type, size)
+
+    def part(nights: WindowSpec, length: Column, move_date: Column) -> Column:
+        choice = F.struct(
+            size,
+            (option_type != F.col("property_type_id")).alias("other_type"),
+            option_type.alias("property_type_id"),
+            F.lit(list(UNIT_COLUMNS))[size].alias("bed_type"),
+            F.min("units").over(nights).alias("min_available"),
+        )
+        return F.struct(
+            move_date.alias("move_date"), F.when(F.count("*").over(nights) == length, choice).alias("choice")
+        )
+
+    night, next_day = F.col("stay_date"), F.date_add("stay_date", 1)
+    parts = F.array(
+        part(option.orderBy(night), F.datediff(next_day, "arrival"), next_day),
+        part(option.orderBy(night.desc()), F.datediff("departure", night), night),
+    )
+    halves = ["first", "second"]
+    return (
+        free.withColumn("parts", parts)
+        .select(*STAY, "departure", F.posexplode("parts").alias("half", "part"))
+        .where(F.col("part.choice").isNotNull())
+        .groupBy(*STAY, "departure", "part.move_date")
+        .agg(*(F.min(F.when(F.col("half") == at, F.col("part.choice"))).alias(half) for at, half in enumerate(halves)))
+        .withColumn("needs_no_move", F.max(F.col("move_date") == F.col("departure")).over(Window.partitionBy(*STAY)))
+        .where(all_present(halves) & ~F.col("needs_no_move"))
+        .select(
+            *STAY,
+            "move_date",
+            *(
+                F.col(half)[name].alias(f"{half}_{name}")
+                for half in halves
+                for name in ("property_type_id", "bed_type", "min_available")
+            ),
+        )
+    )
+
+
 def fill_rate_rollup(bottlenecks: DataFrame) -> DataFrame:
     """The share of fillable stays by resort, bed type and arrival week, with subtotals at every ``depth``."""
     levels = ["resort_id", "bed_type", "arrival_week"]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stayfill.functions.beds import BED_FLAGS
 from stayfill.functions.dates import week_start
 from stayfill.functions.numbers import or_zero
-from stayfill.operators.inventory import keep_latest_runs, live_inventory, scraped_between
+from stayfill.operators.inventory import live_inventory, scraped_between
 from stayfill.operators.tables import all_present, join_lookup
 from stayfill.schemas import CELL
 
@@ -24,27 +24,49 @@ UNIT_COLUMNS = {bed: f"{flag}_units" for flag, bed in BED_FLAGS.items()}
 ANY_BED = "any_bed"
 
 
+def _unit_sums(null_flag: bool | str) -> list[Column]:
+    counts_if = {UNIT_COLUMNS[bed]: f"coalesce({flag}, {null_flag})" for flag, bed in BED_FLAGS.items()}
+    return [
+        F.expr(f"sum(CASE WHEN {condition} THEN coalesce(available_count, 0) END) AS {column}")
+        for column, condition in {**counts_if, ANY_BED: "true"}.items()
+    ]
+
+
 def sum_supply(lines: DataFrame, null_flag: bool = True, by: Sequence[str] = ()) -> DataFrame:
     """Sum inventory lines to a supply table, across room types.
 
     A line counts toward every size that it is flagged for, and once toward ``any_bed``.
     """
-    counts_if = {UNIT_COLUMNS[bed]: f"coalesce({flag}, {null_flag})" for flag, bed in BED_FLAGS.items()}
-    sums = [
-        F.expr(f"sum(CASE WHEN {condition} THEN coalesce(available_count, 0) END) AS {column}")
-        for column, condition in {**counts_if, ANY_BED: "true"}.items()
-    ]
-    return lines.where(all_present(NIGHT)).groupBy(*by, *NIGHT).agg(*sums)
+    return lines.where(all_present(NIGHT)).groupBy(*by, *NIGHT).agg(*_unit_sums(null_flag))
 
 
-def daily_supply(inventory: DataFrame, null_flag: bool = True) -> DataFrame:
-    """The supply of every scrape day, named in ``as_of``, each from that day's latest runs alone.
+def _latest_run_supply(live: DataFrame, null_flag: bool | str, by: Sequence[str]) -> DataFrame:
+    """Sum all runs in one scan, and then keep each resort's highest, for each value of ``by``.
 
-    Runs are summed first and picked afterwards, so raw lines are never shuffled.
+    Lines without a property type or night stay until the run is chosen, as they may be all that it has. The sums that
+    meet in one group are a resort's calendar for one day, however many lines it has.
     """
-    live = live_inventory(inventory)
-    per_run = sum_supply(live, null_flag, by=["scrape_date", "run_count"])
-    return keep_latest_runs(per_run, live).drop("run_count").withColumnRenamed("scrape_date", "as_of")
+    sums = F.struct("run_count", "property_type_id", "stay_date", *UNIT_COLUMNS.values(), ANY_BED)
+    return (
+        live.groupBy(*by, "run_count", *NIGHT)
+        .agg(*_unit_sums(null_flag))
+        .groupBy(*by, "resort_id")
+        .agg(F.max("run_count").alias("latest_run"), F.collect_list(sums).alias("sums"))
+        .select(*by, "resort_id", "latest_run", F.inline("sums"))
+        .where((F.col("run_count") == F.col("latest_run")) & all_present(NIGHT))
+        .drop("run_count", "latest_run")
+    )
+
+
+def daily_supply(inventory: DataFrame, null_flag: bool = True) -> DataFrame:
+    """The supply of every scrape day, named in ``as_of``, each from that day's latest runs alone."""
+    return _latest_run_supply(live_inventory(inventory).withColumnRenamed("scrape_date", "as_of"), null_flag, ["as_of"])
+
+
+def supply_by_flag_reading(inventory: DataFrame, as_of: date) -> DataFrame:
+    """The supply of one scrape day twice: ``null_flag`` says how the missing bed flags were read."""
+    live = live_inventory(scraped_between(inventory, as_of, as_of))
+    return _latest_run_supply(live.withColumn("null_flag", F.explode(F.lit([True, False]))), "null_flag", ["null_flag"])
 
 
 def supply_on(inventory: DataFrame, as_of: date, null_flag: bool = True) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stayfill.operators import allocation, stays
-from stayfill.operators.supply import supply_on
+from stayfill.operators.inventory import scraped_between
+from stayfill.operators.supply import daily_supply, supply_by_flag_reading
 from stayfill.settings import DEFAULT_SETTINGS, RunSettings
 from stayfill.views import Views
 
@@ -31,6 +32,12 @@ def bed_upgrade_options(spark: SparkSession, data_dir: str, settings: RunSetting
     return stays.bed_upgrade_options(views.stays, views.supply)
 
 
+def split_stay_options(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The stays that no single kind of unit can fill, with each date on which one move within the resort could."""
+    views = Views(spark, data_dir, settings)
+    return stays.split_stay_options(views.stays, views.supply)
+
+
 def fill_rate_rollup(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The share of fillable stays by resort, bed type and arrival week, with subtotals."""
     return stays.fill_rate_rollup(Views(spark, data_dir, settings).bottlenecks)
@@ -39,15 +46,14 @@ def fill_rate_rollup(spark: SparkSession, data_dir: str, settings: RunSettings =
 def null_flag_impact(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The stays whose availability depends on reading missing inventory bed flags as true."""
     views = Views(spark, data_dir, settings)
-    lenient, strict = (supply_on(views.table("inventory"), settings.as_of, flag) for flag in (True, False))
-    return stays.null_flag_impact(views.stays, lenient, strict)
+    return stays.null_flag_impact(views.stays, supply_by_flag_reading(views.table("inventory"), settings.as_of))
 
 
 def alert_changes(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The stays that became fillable, or stopped being fillable, since yesterday."""
-    views = Views(spark, data_dir, settings)
-    yesterday = supply_on(views.table("inventory"), settings.yesterday, settings.null_inventory_flag)
-    return stays.alert_changes(views.stays, yesterday, views.supply)
+    views, days = Views(spark, data_dir, settings), (settings.yesterday, settings.as_of)
+    supply = daily_supply(scraped_between(views.table("inventory"), *days), settings.null_inventory_flag)
+    return stays.alert_changes(views.stays, supply, *days)
 
 
 def first_come_allocation(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -86,3 +86,33 @@ FROM (
 )
 WHERE (min_yesterday > 0) <> (min_today > 0)
 """
+
+SPLIT_STAY_OPTIONS = f"""
+WITH stuck AS (
+    SELECT * FROM ({STAY_BOTTLENECKS}) ANTI JOIN ({BED_UPGRADE_OPTIONS}) USING ({STAY}) WHERE min_available <= 0
+),
+moves AS (SELECT *, arrival + unnest(range(1, departure - arrival))::INT AS move_date FROM stuck),
+parts AS (
+    SELECT {STAY}, move_date, 1 AS half, arrival AS begins, move_date AS ends FROM moves
+    UNION ALL
+    SELECT {STAY}, move_date, 2, move_date, departure FROM moves
+),
+options AS (
+    SELECT p.*, c.property_type_id AS option_type, c.bed_type AS option_bed, min(units) AS least_units
+    FROM parts p JOIN ({SUPPLY_CALENDAR}) c USING (resort_id)
+    WHERE stay_date >= begins AND stay_date < ends AND units > 0
+      AND list_position({BED_TYPES}, c.bed_type) >= list_position({BED_TYPES}, p.bed_type)
+    GROUP BY ALL HAVING count(*) = max(ends - begins)
+),
+chosen AS (
+    FROM options
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY {STAY}, move_date, half
+        ORDER BY list_position({BED_TYPES}, option_bed), option_type <> property_type_id, option_type
+    )
+)
+SELECT {STAY}, move_date,
+       a.option_type AS first_property_type_id, a.option_bed AS first_bed_type, a.least_units AS first_min_available,
+       b.option_type AS second_property_type_id, b.option_bed AS second_bed_type, b.least_units AS second_min_available
+FROM chosen a JOIN chosen b USING ({STAY}, move_date) WHERE a.half = 1 AND b.half = 2
+"""
