@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayfill.functions.beds import BED_FLAGS, bed_type_of_unit
+from stayfill.functions.beds import BED_FLAGS, bed_type, bed_type_of_unit
+from stayfill.functions.numbers import or_zero
 from stayfill.operators.inventory import (
     RUN,
     RUN_SOURCE_COLUMNS,
@@ -13,8 +14,9 @@ from stayfill.operators.inventory import (
     scraped_between,
     with_scrape_date,
 )
-from stayfill.operators.supply import listed_units
+from stayfill.operators.supply import PROPERTY, listed_units
 from stayfill.operators.tables import all_present, join_lookup
+from stayfill.runtime import checkpoint
 
 
 def rows_without_run(inventory: DataFrame) -> DataFrame:
@@ -67,6 +69,30 @@ def stale_resorts(extract: DataFrame, inventory: DataFrame, as_of: date) -> Data
     )
 
 
+def listing_mapping_audit(mappings: DataFrame, inventory: DataFrame, orders: DataFrame) -> DataFrame:
+    """The listings that map to a kind of unit which no live inventory row has ever shown, with their ``orders``.
+
+    Such orders look sold out for ever. Here a missing flag is no evidence of a size.
+    """
+    sizes = F.array_compact(F.array(*(F.when(F.bool_or(flag), name) for flag, name in BED_FLAGS.items())))
+    seen = checkpoint(inventory.where(~F.col("is_deleted")).groupBy(*PROPERTY).agg(sizes.alias("sizes")))
+    resorts = seen.select("resort_id", F.lit(True).alias("resort_seen")).distinct()
+    listing = ["property_ref", *PROPERTY]
+    units = mappings.where(all_present(listing)).select(*listing, bed_type().alias("bed_type")).distinct()
+    reason = (
+        F.when(F.isnull("resort_seen"), "resort_never_seen")
+        .when(F.isnull("sizes"), "property_type_never_seen")
+        .when(~F.array_contains("sizes", F.col("bed_type")), "bed_type_never_seen")
+    )
+    unseen = (
+        join_lookup(join_lookup(units, resorts, ["resort_id"]), seen, PROPERTY)
+        .select(*units.columns, reason.alias("reason"), F.concat_ws(", ", "sizes").alias("seen_bed_types"))
+        .where(F.col("reason").isNotNull())
+    )
+    waiting = orders.groupBy("property_ref").agg(F.count("*").alias("open_orders"))
+    return join_lookup(unseen, waiting, ["property_ref"]).withColumn("open_orders", or_zero(F.col("open_orders")))
+
+
 def capture_inventory_reconciliation(daily: DataFrame, mapping: DataFrame, supply: DataFrame) -> DataFrame:
     """Per resort, how often the vendor's ``daily_rows`` agree with the ``daily_supply`` of the same day."""
     night = ["as_of", "bed_type", "stay_date"]

@@ -1,6 +1,6 @@
 """Replaying the match as it would have come out at earlier times."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayfill.functions.numbers import or_zero
@@ -57,6 +57,44 @@ def fill_rate_backfill(stays: DataFrame, daily_supply: DataFrame) -> DataFrame:
     )
 
 
+def fillable_windows(stays: DataFrame, inventory: DataFrame, null_flag: bool = True) -> DataFrame:
+    """The unbroken series of its resort's scrape runs in which each stay could be filled, each run taken alone.
+
+    Stays that differ only in their order are matched once. Every window function sees one row per run.
+    """
+    live = live_inventory(inventory)
+    in_order = Window.partitionBy("resort_id").orderBy("scrape_date", "run_count")
+    runs = (
+        live.groupBy(*RUN)
+        .agg(F.max("creation_date").alias("run_time"))
+        .withColumns({"run_no": F.row_number().over(in_order), "next_time": F.lead("run_time").over(in_order)})
+    )
+    shape = [*POOL, "arrival", "departure"]
+    per_run = sum_supply(live, null_flag, by=["scrape_date", "run_count"])
+    fillable = (
+        open_nights(stays.select(*shape).distinct(), per_run)
+        .groupBy(*shape, "scrape_date", "run_count")
+        .agg(F.min("units").alias("units"), F.count("*").alias("open_nights"))
+        .where(F.col("open_nights") == stay_length())
+    )
+    of_shape = Window.partitionBy(*shape)
+    windows = (
+        join_lookup(fillable, runs, RUN, "inner")
+        # Consecutive runs keep the same distance between their number and their rank.
+        .withColumn("series", F.col("run_no") - F.row_number().over(of_shape.orderBy("run_no")))
+        .groupBy(*shape, "series")
+        .agg(
+            F.count("*").alias("runs"),
+            F.min("units").alias("least_units"),
+            F.min_by("run_time", "run_no").alias("opened_at"),
+            F.max_by("next_time", "run_no").alias("closed_at"),
+        )
+        .withColumn("window_no", F.row_number().over(of_shape.orderBy("series")).cast("long"))
+    )
+    found = join_lookup(stays, windows, shape, "inner")
+    return found.select(*STAY, "window_no", "runs", "least_units", "opened_at", "closed_at")
+
+
 def availability_at_order_time(bottlenecks: DataFrame, inventory: DataFrame, null_flag: bool = True) -> DataFrame:
     """Each stay's worst night by what had been scraped that day when it was ordered, next to today's.
 

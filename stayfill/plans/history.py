@@ -49,6 +49,12 @@ def fill_rate_backfill(spark: SparkSession, data_dir: str, settings: RunSettings
     return replay.fill_rate_backfill(views.stays, checkpoint(views.daily_supply))
 
 
+def fillable_windows(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Replay every scrape run, to show when and for how long each open stay could be filled."""
+    views = Views(spark, data_dir, settings)
+    return replay.fillable_windows(checkpoint(views.stays), views.table("inventory"), settings.null_inventory_flag)
+
+
 def availability_at_order_time(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -63,3 +63,27 @@ nights AS (
 SELECT {STAY}, run_count, min(coalesce(units, 0))::BIGINT AS min_then, min_available AS min_today
 FROM nights GROUP BY ALL
 """
+
+FILLABLE_WINDOWS = f"""
+WITH lines AS (
+    SELECT *, dense_rank() OVER (PARTITION BY resort_id ORDER BY creation_date::DATE, run_count) AS run_no
+    FROM inventory WHERE NOT is_deleted AND creation_date IS NOT NULL AND run_count IS NOT NULL
+),
+scrapes AS (SELECT resort_id, run_no, max(creation_date) AS run_time FROM lines GROUP BY ALL),
+nights AS (
+    SELECT {STAY}, run_no, run_time, stay_date,
+           coalesce(sum(available_count) FILTER ({flag_of("bed_type", "line")} IS NOT FALSE), 0)::BIGINT AS units
+    FROM ({STAY_NIGHTS}) JOIN scrapes USING (resort_id)
+    LEFT JOIN lines line USING (resort_id, property_type_id, stay_date, run_no)
+    GROUP BY ALL
+),
+worst AS (SELECT {STAY}, run_no, run_time, min(units) AS units FROM nights GROUP BY ALL),
+series AS (
+    SELECT *, count(*) FILTER (units <= 0) OVER in_order AS failures, lead(run_time) OVER in_order AS next_time
+    FROM worst WINDOW in_order AS (PARTITION BY {STAY} ORDER BY run_no)
+)
+SELECT {STAY}, row_number() OVER (PARTITION BY {STAY} ORDER BY failures) AS window_no, count(*) AS runs,
+       min(units) AS least_units, first(run_time ORDER BY run_no) AS opened_at,
+       last(next_time ORDER BY run_no) AS closed_at
+FROM series WHERE units > 0 GROUP BY {STAY}, failures
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayfill.jobs.extracts import publish_inventory_snapshot
 from stayfill.jobs.scrape_quality import audit_scrapes, store_coverage_sketches
 from stayfill.operators import audits, calendars, inventory, sketches
+from stayfill.operators.orders import orders_in_status
 from stayfill.operators.supply import supply_cells
 from stayfill.runtime import scratch_folder
 from stayfill.settings import DEFAULT_SETTINGS, RunSettings
@@ -61,6 +62,13 @@ def stale_resorts(spark: SparkSession, data_dir: str, settings: RunSettings = DE
     return audits.stale_resorts(views.extract, views.table("inventory"), settings.as_of)
 
 
+def listing_mapping_audit(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The listings mapped to a kind of unit that no scrape has ever shown, and the open orders waiting on them."""
+    views = Views(spark, data_dir, settings)
+    waiting = orders_in_status(views.table("stay_orders"), settings.status_id)
+    return audits.listing_mapping_audit(views.table("property_mappings"), views.table("inventory"), waiting)
+
+
 def scrape_run_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the quality of every scrape run, and quarantine the rows that belong to none."""
     return audit_scrapes(read_table(spark, data_dir, "inventory"), output_dir or scratch_folder(spark))

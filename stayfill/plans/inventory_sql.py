@@ -1,6 +1,6 @@
 """The inventory queries in plain SQL."""
 
-from stayfill.plans.common_sql import BED_TYPES, CELL, POOL, TODAY, flag_of, rounded
+from stayfill.plans.common_sql import BED_TYPES, CELL, OPEN_STATUS, POOL, TODAY, flag_of, rounded
 from stayfill.plans.orders_sql import OPEN_ORDER_EXTRACT
 
 DAILY_SNAPSHOTS = """
@@ -121,3 +121,50 @@ SELECT scrape_date, count(*) AS records, count(DISTINCT unit_night) AS on_day,
        (SELECT count(DISTINCT unit_night) FROM live e WHERE e.scrape_date <= d.scrape_date) AS so_far
 FROM live d GROUP BY scrape_date
 """
+
+LISTING_MAPPING_AUDIT = f"""
+WITH units AS (
+    SELECT DISTINCT property_ref, resort_id, property_type_id,
+           {BED_TYPES}[list_position([studio, bed1, bed2, bed3, bed4], true)] AS bed_type
+    FROM property_mappings WHERE property_ref IS NOT NULL AND resort_id IS NOT NULL AND property_type_id IS NOT NULL
+),
+evidence AS (FROM inventory WHERE NOT is_deleted),
+sizes AS (
+    SELECT DISTINCT {POOL}
+    FROM (SELECT *, unnest({BED_TYPES}) AS bed_type FROM evidence) line WHERE {flag_of("bed_type", "line")}
+),
+judged AS (
+    SELECT *,
+           CASE WHEN NOT EXISTS (FROM evidence e WHERE e.resort_id = u.resort_id) THEN 'resort_never_seen'
+                WHEN NOT EXISTS (
+                    FROM evidence e WHERE e.resort_id = u.resort_id AND e.property_type_id = u.property_type_id
+                ) THEN 'property_type_never_seen'
+                WHEN bed_type IS NOT NULL AND NOT EXISTS (
+                    FROM sizes s
+                    WHERE s.resort_id = u.resort_id AND s.property_type_id = u.property_type_id
+                      AND s.bed_type = u.bed_type
+                ) THEN 'bed_type_never_seen' END AS reason,
+           coalesce((
+               SELECT string_agg(s.bed_type, ', ' ORDER BY list_position({BED_TYPES}, s.bed_type))
+               FROM sizes s WHERE s.resort_id = u.resort_id AND s.property_type_id = u.property_type_id
+           ), '') AS seen_bed_types,
+           (
+               SELECT count(*) FROM stay_orders o WHERE o.property_ref = u.property_ref AND status_id = {OPEN_STATUS}
+           ) AS open_orders
+    FROM units u
+)
+FROM judged WHERE reason IS NOT NULL
+"""
+
+DAILY_EXTRACT_FIGURES = f"""
+SELECT resort_id, coalesce(order_rows, 0) AS order_rows, coalesce(orders, 0) AS orders,
+       coalesce(inventory_rows, 0) AS inventory_rows, coalesce(units, 0)::BIGINT AS total_units, run_count
+FROM (
+    SELECT resort_id, count(*) AS order_rows, count(DISTINCT order_id) AS orders
+    FROM ({OPEN_ORDER_EXTRACT}) GROUP BY ALL
+)
+FULL JOIN (
+    SELECT resort_id, run_count, count(*) AS inventory_rows, sum(available_count) AS units
+    FROM ({LATEST_INVENTORY_SNAPSHOT}) GROUP BY ALL
+) USING (resort_id)
+"""
