@@ -1,5 +1,6 @@
 """The bookkeeping of a fetch run: plan the requests, archive the logged responses, report the outcome."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -10,17 +11,26 @@ from stayfill.operators.fetching import capture_envelopes, fetch_log, fetch_tota
 from stayfill.operators.requests import candidate_requests, rejected_requests, request_plan
 from stayfill.runtime import checkpoint, run_together
 from stayfill.schemas import TABLES
-from stayfill.sources.csv_files import read_csv, write_report
+from stayfill.sources.csv_files import read_export, write_report
 from stayfill.sources.json_files import write_archive, write_json_report
 from stayfill.sources.tables import stamped
 
 ARCHIVE = "capture_archive"
 
 
-def read_request_files(spark: SparkSession, demand_path: str, id_map_path: str) -> tuple[DataFrame, DataFrame]:
-    """The demand export and the id map. People edit both, so a bad number becomes null instead of an error."""
-    demand = read_csv(spark, demand_path, TABLES["order_demand"], lenient=True)
-    id_map = read_csv(spark, id_map_path, TABLES["resort_id_map"], lenient=True)
+def read_request_files(
+    spark: SparkSession,
+    demand_path: str,
+    id_map_path: str,
+    demand_headers: Mapping[str, str] | None = None,
+    id_map_headers: Mapping[str, str] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The demand export and the id map, read by header. A map without row numbers counts in the order of its lines."""
+    demand, id_map = run_together(
+        spark,
+        partial(read_export, spark, demand_path, TABLES["order_demand"], demand_headers),
+        partial(read_export, spark, id_map_path, TABLES["resort_id_map"], id_map_headers, position="row_no"),
+    )
     return demand, id_map
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stayfill.functions.dates import iso_time, wall_clock
 from stayfill.functions.labels import or_text
 from stayfill.functions.numbers import at_least_zero
-from stayfill.functions.vendor import capture_name, has_members, is_json_object
+from stayfill.functions.vendor import capture_name, has_members, is_answer, is_json_object
 from stayfill.operators.ordering import preview
 from stayfill.operators.requests import QUESTION
 from stayfill.operators.tables import join_lookup, with_costly_column
@@ -16,6 +16,7 @@ from stayfill.operators.tables import join_lookup, with_costly_column
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 
+_CALL_ORDER = ["fetch_timestamp", "call_id"]
 _ENVELOPE = """
     request_info STRUCT<
         resort_id BIGINT, resort_name STRING, check_in DATE, check_out DATE, fetch_timestamp TIMESTAMP_NTZ,
@@ -28,34 +29,41 @@ def _capture_name() -> Column:
     return capture_name(*map(F.col, ["resort_id", "resort_name", "check_in", "check_out", "fetch_timestamp"]))
 
 
+def _dated(requests: DataFrame, run_time: datetime) -> DataFrame:
+    """Add the capture name. A request that was never sent is dated ``run_time``."""
+    dated = requests.withColumn("fetch_timestamp", F.coalesce("fetch_timestamp", wall_clock(run_time)))
+    return dated.withColumn("capture_name", _capture_name())
+
+
 def pair_with_calls(plan: DataFrame, responses: DataFrame, run_time: datetime) -> DataFrame:
-    """Give each planned request the time, the capture name and the JSON ``response`` of its latest call.
+    """Like ``pair_with_outcomes``, and with the call's ``response``, which is null unless it is a sound JSON object."""
+    latest = responses.groupBy(*QUESTION).agg(F.max_by("call_id", F.struct(*_CALL_ORDER)).alias("call_id"))
+    body = F.col("response_body")
+    calls = responses.select(*QUESTION, *_CALL_ORDER, F.when(is_json_object(body), body).alias("response"))
+    # The question spreads the requests without a call, and JSON compresses so well that Spark would take a large log
+    # for one that it can broadcast.
+    paired = join_lookup(plan, latest, QUESTION).join(calls.hint("merge"), [*QUESTION, "call_id"], "left")
+    return _dated(paired, run_time).withColumn("answered", has_members(F.col("response")))
+
 
-    The response is null unless it is a sound JSON object. A request that was never sent is dated ``run_time``.
+def pair_with_outcomes(plan: DataFrame, responses: DataFrame, run_time: datetime) -> DataFrame:
+    """Give each planned request the time and the capture name of its latest call, and whether that was ``answered``.
+
+    Bodies are judged where they are read, and never shuffled.
     """
-    latest = responses.groupBy(*QUESTION).agg(
-        F.max_by("call_id", F.struct("fetch_timestamp", "call_id")).alias("call_id")
-    )
-    body = F.col("response_body")
-    calls = responses.select("call_id", "fetch_timestamp", F.when(is_json_object(body), body).alias("response"))
-    return (
-        join_lookup(plan, latest, QUESTION)
-        # JSON compresses so well that Spark would take a large log for one that it can broadcast.
-        .join(calls.hint("merge"), "call_id", "left")
-        .withColumn("fetch_timestamp", F.coalesce("fetch_timestamp", wall_clock(run_time)))
-        .withColumn("capture_name", _capture_name())
-    )
+    calls = responses.select(*QUESTION, *_CALL_ORDER, is_answer(F.col("response_body")).alias("answered"))
+    latest = calls.groupBy(*QUESTION).agg(F.max(F.struct(*_CALL_ORDER, "answered")).alias("call"))
+    return _dated(join_lookup(plan, latest.select(*QUESTION, "call.*"), QUESTION), run_time)
 
 
 def fetch_log(calls: DataFrame) -> DataFrame:
-    """The outcome of each request. An empty answer counts as a failure."""
-    status = F.when(has_members(F.col("response")), SUCCESS).otherwise(FAILED)
+    """The outcome of each paired request. An empty answer counts as a failure."""
     return calls.select(
         "resort_id",
         "resort_name",
         "vendor_resort_id",
         *QUESTION,
-        status.alias("status"),
+        F.when(F.col("answered"), SUCCESS).otherwise(FAILED).alias("status"),
         "capture_name",
         "fetch_timestamp",
     )

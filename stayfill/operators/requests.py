@@ -57,6 +57,13 @@ def candidate_requests(demand: DataFrame, id_map: DataFrame) -> DataFrame:
     return resolve_demand(distinct_requests(demand), first_resort_mapping(id_map))
 
 
+def demand_outcomes(demand: DataFrame, id_map: DataFrame) -> DataFrame:
+    """Every demand row with its resort's ``product_id`` and the ``outcome`` that a fetch run would give it."""
+    outcome = F.when(F.col("min_units") > 1, F.coalesce("reason", F.lit("planned"))).otherwise("not_multi_unit")
+    resolved = resolve_demand(demand, first_resort_mapping(id_map))
+    return resolved.select(*demand.columns, "product_id", outcome.alias("outcome"))
+
+
 def request_plan(candidates: DataFrame) -> DataFrame:
     """The candidates that can be sent."""
     return candidates.where(F.col("reason").isNull()).select(

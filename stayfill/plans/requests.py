@@ -43,9 +43,9 @@ def refetch_backlog(spark: SparkSession, data_dir: str, settings: RunSettings =
     return requests.refetch_backlog(requests.request_plan(views.candidates), views.captures, settings.yesterday)
 
 
-def _calls(views: Views) -> DataFrame:
+def _fetch_log(views: Views) -> DataFrame:
     plan = requests.request_plan(views.candidates)
-    return fetching.pair_with_calls(plan, views.table("responses"), views.settings.run_time)
+    return fetching.fetch_log(fetching.pair_with_outcomes(plan, views.table("responses"), views.settings.run_time))
 
 
 def vendor_fetch_run(
@@ -60,14 +60,14 @@ def vendor_fetch_run(
 
 def successful_fetch_preview(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The first three requests of the run that the vendor answered."""
-    return fetching.successful_fetch_preview(fetching.fetch_log(_calls(Views(spark, data_dir, settings))))
+    return fetching.successful_fetch_preview(_fetch_log(Views(spark, data_dir, settings)))
 
 
 def fetch_totals(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """A fetch run's requests, successes, failures and rejects."""
     views = Views(spark, data_dir, settings)
     rejected = requests.rejected_requests(views.candidates)
-    return fetching.fetch_totals(fetching.fetch_log(_calls(views)), rejected)
+    return fetching.fetch_totals(_fetch_log(views), rejected)
 
 
 def capture_archive(
@@ -75,5 +75,7 @@ def capture_archive(
 ) -> DataFrame:
     """Archive every request with its whole response as JSON, failures included, and read the archive back."""
     path = f"{output_dir or scratch_folder(spark)}/{ARCHIVE}"
-    write_archive(fetching.capture_envelopes(_calls(Views(spark, data_dir, settings))), path, settings.run_time)
+    responses = read_table(spark, data_dir, "responses")
+    calls = fetching.pair_with_calls(request_plan(spark, data_dir, settings), responses, settings.run_time)
+    write_archive(fetching.capture_envelopes(calls), path, settings.run_time)
     return fetching.describe_envelopes(read_archive(spark, path))

@@ -3,7 +3,9 @@
 Outer spaces, quotes and line breaks are kept. Null is an empty field, while empty text is ``""``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
@@ -40,13 +42,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, lenient:
     """Read CSV whose header matches ``schema``.
 
     A value of the wrong type is an error, or null if ``lenient``, which suits files that people edit. Flags
-    may also be written as numbers, as database exports do.
+    may also be written as numbers, as database exports do, and a missing one as NaN.
     """
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     flags = [field.name for field in fields if field.dataType == BooleanType()]
     on_disk = StructType([StructField(f.name, StringType()) if f.name in flags else f for f in fields])
     rows = spark.read.options(**_READ_OPTIONS).csv(path, on_disk, mode="PERMISSIVE" if lenient else "FAILFAST")
-    return rows.withColumns({name: coerce_flag(F.col(name)) for name in flags})
+    read_flag = coerce_flag if lenient else _checked_flag
+    return rows.withColumns({name: read_flag(F.col(name)) for name in flags})
+
+
+def _checked_flag(text: Column) -> Column:
+    is_missing = F.lower(F.trim(F.coalesce(text, F.lit("")))).isin("", "nan")
+    return F.coalesce(coerce_flag(text), F.when(~is_missing, F.raise_error(F.concat(F.lit("Not a flag: "), text))))
 
 
 def read_csv_columns(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -54,3 +62,27 @@ def read_csv_columns(spark: SparkSession, path: str, schema: str) -> DataFrame:
     declared = {field.name: field for field in StructType.fromDDL(schema)}
     header = spark.read.options(**_READ_OPTIONS).csv(path).schema
     return read_csv(spark, path, StructType([declared.get(field.name, field) for field in header]))
+
+
+def read_export(
+    spark: SparkSession, path: str, schema: str, headers: Mapping[str, str] | None = None, position: str | None = None
+) -> DataFrame:
+    """Take the columns of ``schema`` out of a hand-kept CSV by their headers, whatever else it holds.
+
+    ``headers`` gives the export's name for each column that it calls otherwise. A missing column is an error, and a
+    value of the wrong type is null. Only the column ``position`` may be absent: a value that sorts the rows as they
+    stand in the files then takes its place.
+    """
+    found = spark.read.options(**_READ_OPTIONS).csv(path).columns
+    wanted = {(headers or {}).get(field.name, field.name): field for field in StructType.fromDDL(schema)}
+    if missing := [header for header in wanted if header not in found and header != position]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    types = {name: field.dataType for name, field in wanted.items()}
+    on_disk = StructType([StructField(name, types.get(name, StringType())) for name in found])
+    # Spark numbers blank and repeated headers, and could then no longer check them against the files.
+    numbered = any(name.endswith(str(place)) for place, name in enumerate(found))
+    rows = spark.read.options(**_READ_OPTIONS).csv(path, on_disk, enforceSchema=numbered)
+    columns = {name: F.col(f"`{name.replace('`', '``')}`") for name in found}
+    # A file is read by one task from its start to its end.
+    in_files = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("line"))
+    return rows.select(*(columns.get(name, in_files).alias(field.name) for name, field in wanted.items()))

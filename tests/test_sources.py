@@ -1,21 +1,22 @@
 """Exact return trips through every source and sink."""
 
-from collections import Counter
 from dataclasses import replace
 from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from stayfill.jobs.database_copy import ORDER_TABLES, copy_databases
+from stayfill.jobs.inventory_ingest import read_database_inventory
 from stayfill.settings import DEFAULT_SETTINGS
 from stayfill.sources.capture_files import read_capture_folder, write_capture_folder
-from stayfill.sources.csv_files import read_csv, write_report
+from stayfill.sources.csv_files import read_csv, read_export, write_report
 from stayfill.sources.embedded_database import embedded_database
 from stayfill.sources.folders import Folder
 from stayfill.sources.jdbc import Database, read_database_table, read_query
-from stayfill.sources.merged_table import MergedTable
+from stayfill.sources.merged_table import MAX_PARTS, MergedTable
 from stayfill.views import Views
 from tests.support import bag, day, moment, tuples
 
@@ -52,6 +53,28 @@ def test_csv_from_other_tools(spark, tmp_path):
         read_csv(spark, str(path), "name STRING, flag BOOLEAN, id STRING").collect()
 
 
+def test_a_misspelt_flag_is_an_error_and_nan_is_a_missing_one(spark, tmp_path):
+    path = tmp_path / "export.csv"
+    path.write_text("id,flag\n1,NaN\n2,flase\n")
+    rows = read_csv(spark, str(path), "id BIGINT, flag BOOLEAN")
+
+    assert tuples(rows.where("id = 1")) == [(1, None)]
+    with pytest.raises(SparkRuntimeException, match="Not a flag: flase"):
+        rows.collect()
+
+
+def test_an_export_is_read_by_its_headers(spark, tmp_path):
+    path = tmp_path / "export.csv"
+    path.write_text('Note,,Vendor No.,Note,id\n"a,\nb",x,9,y,1\n,,3,,1\n,,4,,seven\n')
+    schema, headers = "line BIGINT, id BIGINT, number STRING", {"number": "Vendor No."}
+
+    rows = read_export(spark, str(path), schema, headers, position="line")
+
+    assert [row[1:] for row in rows.sort("line").collect()] == [(1, "9"), (1, "3"), (None, "4")]
+    with pytest.raises(ValueError, match="lacks the columns line, number"):
+        read_export(spark, str(path), schema)
+
+
 def test_captures_survive_a_folder_of_files(spark, awkward, output):
     odd_names = ["", "..", "%/%", "星" * 80, "_" * 600, "x.gz", "a=b._COPYING_"]
     captures = awkward.table("captures").union(spark.createDataFrame([(name, "{}") for name in odd_names]))
@@ -64,9 +87,17 @@ def test_captures_survive_a_folder_of_files(spark, awkward, output):
 
 def test_capture_folder_is_read_with_its_subfolders(spark, tmp_path):
     (tmp_path / "march").mkdir()
-    for name, content in {"a.json": b"{}", "march/b.json": b"", "march/c.json": b"\xff", "notes.txt": b""}.items():
+    files = {
+        ".y.json": b"1", "_x.json": b"2", "a.json": b"{}", "c%20d.json": b"3", "march/a.json": b"", "é.json": b"\xff"
+    }
+    for name, content in {**files, "notes.txt": b""}.items():
         (tmp_path / name).write_bytes(content)
-    assert tuples(read_capture_folder(spark, str(tmp_path))) == [("a.json", "{}"), ("b.json", ""), ("c.json", "�")]
+
+    found = read_capture_folder(spark, str(tmp_path))
+
+    assert tuples(found) == [(name, content.decode(errors="replace")) for name, content in files.items()]
+    with pytest.raises(FileNotFoundError):
+        read_capture_folder(spark, f"{tmp_path}/april")
 
 
 def test_database_copy_is_a_data_folder_for_the_other_jobs(spark, awkward, output):
@@ -84,6 +115,17 @@ def test_database_copy_is_a_data_folder_for_the_other_jobs(spark, awkward, outpu
     assert bag(copy.per_order) == bag(awkward.per_order)
 
 
+def test_the_database_applies_the_day_and_deletion_filters(spark, awkward):
+    with embedded_database(spark, {"inventory": awkward.table("inventory")}) as database:
+        rows = read_database_inventory(spark, database, day(0), day(0)).where("NOT is_deleted")
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+
+        assert "PushedFilters" in plan and "Filter " not in plan
+        assert bag(rows) == bag(
+            awkward.table("inventory").where(f"date(creation_date) = '{day(0)}' AND NOT is_deleted")
+        )
+
+
 def test_unreachable_database_fails_the_copy(spark, output):
     # The password is made up for the test.
     missing = Database(f"jdbc:derby:{output}/missing", {"password": "not-a-secret"})
@@ -98,6 +140,8 @@ def test_small_files_are_never_replaced(spark, output):
     folder.create_text("note", "first é")
     with pytest.raises(FileExistsError):
         folder.create_text("note", "second")
+    with pytest.raises(PermissionError):
+        folder.remove_own()
     assert (folder.names(), folder.read_text("note")) == (["note"], "first é")
 
 
@@ -106,7 +150,7 @@ class TestMergedTable:
 
     @pytest.fixture
     def table(self, spark, output):
-        return MergedTable(spark, str(output), self.SCHEMA, F.col("day"))
+        return MergedTable(spark, str(output), self.SCHEMA, ["day"])
 
     @pytest.fixture
     def batch(self, spark):
@@ -116,23 +160,38 @@ class TestMergedTable:
     def add_up(stored, batch):
         return stored.unionByName(batch).groupBy("day").agg(F.sum("amount").alias("amount"))
 
-    def test_only_touched_parts_are_rewritten(self, table, batch, output):
+    def test_only_changed_rows_are_written(self, spark, table, batch, output):
+        untouched = [(day(offset), 1) for offset in range(-5000, 1)]
         assert table.read().isEmpty()
-        table.merge(batch(0, 1), self.add_up)
+        table.merge(batch(*range(-5000, 2)), self.add_up)
         before = table.read()
         table.merge(batch(1, 2), self.add_up)
 
-        assert tuples(table.read()) == [(day(0), 1), (day(1), 2), (day(2), 1)]
-        assert tuples(before) == [(day(0), 1), (day(1), 1)]
-        written = Counter(folder.name for folder in output.glob("data/*/part=*"))
-        assert written == {f"part={day(0)}": 1, f"part={day(1)}": 2, f"part={day(2)}": 1}
+        assert tuples(table.read()) == [*untouched, (day(1), 2), (day(2), 1)]
+        assert tuples(before) == [*untouched, (day(1), 1)]
+        assert [spark.read.parquet(str(part)).count() for part in sorted(output.glob("data/*"))] == [5002, 2]
+
+    def test_small_parts_are_folded_and_only_own_ones_expire(self, spark, table, batch, output, monkeypatch):
+        earlier_run = MergedTable(spark, str(output), self.SCHEMA, ["day"])
+        earlier_run.merge(batch(*range(-20_000, 0)), self.add_up)
+        earlier_run.merge(batch(-1), lambda stored, gone: stored.limit(0))
+        foreign = sorted(output.glob("data/*"))
+        monkeypatch.delattr(Folder, "names")
+
+        for _ in range(MAX_PARTS):
+            table.merge(batch(0), self.add_up)
+        table.expire(kept_versions=2)
+
+        assert tuples(table.read().where(F.col("day") >= day(-2))) == [(day(-2), 1), (day(0), MAX_PARTS)]
+        assert sorted(output.glob("data/*"))[:-2] == foreign
+        assert any(foreign[0].name in file for file in table.read().inputFiles())
 
     def test_a_numbered_batch_counts_once(self, table, batch):
         for batch_id, rows in [(0, batch(0)), (0, batch(0)), (1, batch()), (2, batch(0)), (1, batch(0))]:
             table.merge(rows, self.add_up, batch_id)
         assert (tuples(table.read()), table.last_batch()) == ([(day(0), 2)], 2)
 
-    def test_a_part_can_become_empty(self, table, batch):
+    def test_rows_can_be_deleted(self, table, batch):
         table.merge(batch(0, 1), self.add_up)
         table.merge(batch(1), lambda stored, gone: stored.join(gone, "day", "left_anti"))
         assert tuples(table.read()) == [(day(0), 1)]
