@@ -10,21 +10,35 @@ from pyspark.sql import functions as F
 from stayfill.functions.numbers import or_zero
 from stayfill.jobs.publish import publish_reports
 from stayfill.operators import reports
-from stayfill.operators.matching import minimum_availability_per_order, nightly_availability
+from stayfill.operators.matching import minimum_availability_per_order, nightly_availability, stay_figures
 from stayfill.operators.ordering import sort_rows
 from stayfill.operators.orders import skipped_stays
 from stayfill.operators.tables import combine_batches
-from stayfill.runtime import checkpoint, run_together
+from stayfill.runtime import checkpoint, run_together, stored
 from stayfill.sources.csv_files import read_csv
 
 NIGHTLY_REPORT = "nightly_availability"
 PER_ORDER_REPORT = "minimum_availability_per_order"
 MANIFEST = "manifest"
-MANIFEST_SCHEMA = "report STRING, row_count BIGINT, control_total BIGINT"
+SUMMARY_MANIFEST = "summary_manifest"
 
 log = logging.getLogger(__name__)
 
 
+class Match:
+    """One stored match, from which any number of reports can be published. Only one aggregate reads the nights."""
+
+    def __init__(self, extract: DataFrame, supply: DataFrame) -> None:
+        self.nights = stored(nightly_availability(extract, supply))
+        self.figures = checkpoint(stay_figures(self.nights))
+        self.per_order, self.overall, self.by_bed_type = run_together(
+            extract.sparkSession,
+            partial(checkpoint, minimum_availability_per_order(self.figures, extract, units="least_units")),
+            partial(checkpoint, reports.overall_minimum_availability(self.figures)),
+            partial(checkpoint, reports.resort_bedtype_summary(self.figures)),
+        )
+
+
 class _Report(NamedTuple):
     rows: DataFrame
     control_column: str
@@ -57,64 +71,74 @@ def publish_per_order_report(per_order: DataFrame, output_dir: str) -> DataFrame
     return per_order
 
 
-def publish_all_reports(extract: DataFrame, supply: DataFrame, output_dir: str) -> DataFrame:
-    """Match once, replace all nine reports and the headline figures, and return the manifest.
-
-    The manifest gives each report's row count and the sum of one column, read back from the written files.
-    Without any night to report, nothing is written.
-    """
-    spark = extract.sparkSession
-    nights = checkpoint(nightly_availability(extract, supply))
-    if nights.isEmpty():
-        log.warning("No night to report; the reports are left as they were")
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-
-    per_order, overall, by_bed_type = run_together(
-        spark,
-        partial(checkpoint, minimum_availability_per_order(nights, extract)),
-        partial(checkpoint, reports.overall_minimum_availability(nights)),
-        partial(checkpoint, reports.resort_bedtype_summary(nights)),
-    )
-    published = _nine_reports(nights, per_order, overall, by_bed_type)
-    figures = {
-        "nightly_totals": reports.nightly_totals(nights),
+def publish_all_reports(match: Match, output_dir: str) -> DataFrame:
+    """Replace all nine reports and the headline figures, and return the manifest."""
+    figures, per_order, overall, by_bed_type = match.figures, match.per_order, match.overall, match.by_bed_type
+    tightest_first = sort_rows(reports.resort_overall_minimum_summary(overall), ["resort_min_of_mins"])
+    published = {
+        NIGHTLY_REPORT: _Report(_sorted_nights(match.nights), "available_count"),
+        "order_availability_summary": _by_resort(reports.order_availability_summary(figures), "total_available"),
+        "resort_bedtype_summary": _by_resort(by_bed_type, "total_available"),
+        "resort_availability_analysis": _by_resort(reports.resort_availability_analysis(figures), "total_available"),
+        "bed_type_analysis": _by_resort(reports.bed_type_analysis(by_bed_type), "unique_orders"),
+        PER_ORDER_REPORT: _Report(per_order_report(per_order), "min_available"),
+        "resort_minimum_summary": _by_resort(reports.resort_minimum_summary(per_order), "orders_count"),
+        "overall_minimum_availability": _by_resort(overall, "absolute_min_available"),
+        "resort_overall_minimum_summary": _Report(tightest_first, "total_orders"),
+    }
+    headlines = {
+        "nightly_totals": reports.nightly_totals(figures),
         "success_rates": reports.success_rates(per_order, overall),
         "risk_distribution": reports.risk_distribution(overall),
     }
-    publish_reports(output_dir, {name: report.rows for name, report in published.items()} | figures)
-
-    manifest = checkpoint(combine_batches(_check(output_dir, *named) for named in published.items()))
-    publish_reports(output_dir, {MANIFEST: manifest.coalesce(1)})
-    return manifest
+    return _publish(match, output_dir, published, headlines, MANIFEST, "report")
+
+
+def publish_summaries(match: Match, output_dir: str) -> DataFrame:
+    """Replace the seven shortlists and distributions that go with the reports, and return their manifest."""
+    figures, per_order, overall = match.figures, match.per_order, match.overall
+
+    def by_place(rows: DataFrame, control_column: str, *within: str) -> _Report:
+        return _Report(rows.sort(*within, "place"), control_column)
+
+    top_resorts = reports.top_resorts_by_availability(reports.resort_availability_analysis(figures))
+    shortlists = reports.problem_and_fillable_orders(per_order)
+    published = {
+        "nightly_report_preview": by_place(reports.nightly_report_preview(match.nights), "available_count"),
+        "resort_summary": _by_resort(reports.resort_summary(figures), "total_available"),
+        "top_resorts_by_availability": by_place(top_resorts, "total_available"),
+        "order_result_distributions": by_place(reports.order_result_distributions(per_order), "orders", "dimension"),
+        "problem_and_fillable_orders": by_place(shortlists, "min_available", "shortlist"),
+        "critical_combinations": _by_resort(reports.critical_combinations(overall), "unique_orders"),
+        "best_combinations": by_place(reports.best_combinations(overall), "absolute_min_available"),
+    }
+    return _publish(match, output_dir, published, {}, SUMMARY_MANIFEST, "summary")
 
 
-def _nine_reports(
-    nights: DataFrame, per_order: DataFrame, overall: DataFrame, by_bed_type: DataFrame
-) -> dict[str, _Report]:
-    def by_resort(rows: DataFrame, control_column: str) -> _Report:
-        keys = [name for name in reports.COMBINATION if name in rows.columns]
-        return _Report(sort_rows(rows, keys), control_column)
+def _by_resort(rows: DataFrame, control_column: str) -> _Report:
+    return _Report(sort_rows(rows, [name for name in reports.COMBINATION if name in rows.columns]), control_column)
 
-    tightest_first = sort_rows(reports.resort_overall_minimum_summary(overall), ["resort_min_of_mins"])
-    return {
-        NIGHTLY_REPORT: _Report(_sorted_nights(nights), "available_count"),
-        "order_availability_summary": by_resort(reports.order_availability_summary(nights), "total_available"),
-        "resort_bedtype_summary": by_resort(by_bed_type, "total_available"),
-        "resort_availability_analysis": by_resort(
-            reports.resort_availability_analysis(nights), "total_available"
-        ),
-        "bed_type_analysis": by_resort(reports.bed_type_analysis(by_bed_type), "unique_orders"),
-        PER_ORDER_REPORT: _Report(per_order_report(per_order), "min_available"),
-        "resort_minimum_summary": by_resort(reports.resort_minimum_summary(per_order), "orders_count"),
-        "overall_minimum_availability": by_resort(overall, "absolute_min_available"),
-        "resort_overall_minimum_summary": _Report(tightest_first, "total_orders"),
-    }
 
+def _publish(
+    match: Match, output_dir: str, listed: dict[str, _Report], others: dict[str, DataFrame], manifest: str, label: str
+) -> DataFrame:
+    """Write reports, and then a manifest of each listed one's rows and the sum of a column, read back from its files.
 
-def _check(output_dir: str, name: str, report: _Report) -> DataFrame:
-    """A report's line in the manifest."""
-    return read_csv(report.rows.sparkSession, f"{output_dir}/{name}", report.rows.schema).agg(
-        F.lit(name).alias("report"),
-        F.count("*").alias("row_count"),
-        or_zero(F.sum(report.control_column)).alias("control_total"),
+    Without any night to report, nothing is written.
+    """
+    spark = match.nights.sparkSession
+    if match.figures.isEmpty():
+        log.warning("No night to report; the reports are left as they were")
+        return spark.createDataFrame([], f"{label} STRING, row_count BIGINT, control_total BIGINT")
+    publish_reports(output_dir, {name: report.rows for name, report in listed.items()} | others)
+    lines = (
+        read_csv(spark, f"{output_dir}/{name}", report.rows.schema).agg(
+            F.lit(name).alias(label),
+            F.count("*").alias("row_count"),
+            or_zero(F.sum(report.control_column)).alias("control_total"),
+        )
+        for name, report in listed.items()
     )
+    checked = checkpoint(combine_batches(lines))
+    publish_reports(output_dir, {manifest: checked.coalesce(1)})
+    return checked

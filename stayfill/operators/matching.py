@@ -31,8 +31,20 @@ def nightly_availability(extract: DataFrame, supply: DataFrame) -> DataFrame:
     )
 
 
+def stay_figures(nights: DataFrame) -> DataFrame:
+    """The nights reduced to one row per order, resort and bed type, from which every summary can be derived."""
+    units = F.col("available_count")
+    return nights.groupBy("order_id", "resort_id", "resort", "bed_type", "arrival", "departure").agg(
+        F.count("*").alias("nights"),
+        F.count_if(units == 0).alias("zero_nights"),
+        F.sum(units).alias("units"),
+        F.min(units).alias("least_units"),
+        F.max(units).alias("most_units"),
+    )
+
+
 def reportable_nights(nights: DataFrame) -> DataFrame:
-    """The nights that can be reported by resort name and bed type, because they have both."""
+    """The nights or stays that can be reported by resort name and bed type, because they have both."""
     return nights.where(all_present(["resort", "bed_type"]))
 
 
@@ -44,11 +56,11 @@ def attach_order_details(rows: DataFrame, extract: DataFrame) -> DataFrame:
     return rows.join(details.distinct(), "order_id")
 
 
-def minimum_availability_per_order(nights: DataFrame, extract: DataFrame) -> DataFrame:
-    """The units free on the worst night of each order. Above 0, the whole stay can be filled."""
+def minimum_availability_per_order(nights: DataFrame, extract: DataFrame, units: str = "available_count") -> DataFrame:
+    """The ``units`` free on the worst night of each order. Above 0, the whole stay can be filled."""
     minima = (
         reportable_nights(nights)
         .groupBy("order_id", "resort", "bed_type", "arrival", "departure")
-        .agg(F.min("available_count").alias("min_available"))
+        .agg(F.min(units).alias("min_available"))
     )
     return attach_order_details(minima, extract)

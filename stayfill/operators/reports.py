@@ -1,16 +1,16 @@
 """Summaries of the match, by order, by resort and by resort and bed type.
 
-The inputs are named after the operators that make them: ``nights`` is ``nightly_availability``,
-``per_order`` is ``minimum_availability_per_order`` and ``overall`` is ``overall_minimum_availability``.
-Reports that group by resort name merge resorts of the same name.
+The inputs are named after the operators that make them: ``nights`` is ``nightly_availability``, ``figures`` is
+``stay_figures``, ``per_order`` is ``minimum_availability_per_order`` and ``overall`` is
+``overall_minimum_availability``. Reports that group by resort name merge resorts of the same name.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayfill.functions.beds import count_bed_types
 from stayfill.functions.labels import RISK_LEVELS, availability_status, risk_level
-from stayfill.functions.numbers import or_zero, percent, rounded_mean
+from stayfill.functions.numbers import at_least_zero, or_zero, percent, round_measure, rounded_mean
 from stayfill.operators.matching import reportable_nights
 from stayfill.operators.ordering import preview, top_rows
 
@@ -32,17 +32,49 @@ def split_by_availability(rows: DataFrame, column: str) -> tuple[DataFrame, Data
     return rows.where(F.col(column) > 0), rows.where(F.col(column) == 0)
 
 
-def nightly_totals(nights: DataFrame) -> DataFrame:
+def _total() -> Column:
+    return or_zero(F.sum("units")).alias("total_available")
+
+
+def _mean() -> Column:
+    return round_measure(F.sum("units") / F.sum("nights"), 2).alias("avg_available")
+
+
+def _nights() -> Column:
+    return or_zero(F.sum("nights"))
+
+
+def _orders() -> Column:
+    return F.count_distinct("order_id").alias("unique_orders")
+
+
+def _date_range() -> list[Column]:
+    return [F.min("arrival").alias("earliest_date"), F.date_sub(F.max("departure"), 1).alias("latest_date")]
+
+
+def _distinct_nights() -> Column:
+    """Aggregate: how many different nights the stays cover. Only pairs of dates are gathered, however many orders."""
+
+    def extend(covered: Column, stay: Column) -> Column:
+        new_nights = at_least_zero(F.datediff(stay.departure, F.greatest(stay.arrival, covered.until)))
+        return F.struct(
+            (covered.nights + new_nights).alias("nights"), F.greatest(covered.until, stay.departure).alias("until")
+        )
+
+    nothing = F.struct(F.lit(0).cast("long").alias("nights"), F.lit(None).cast("date").alias("until"))
+    return F.aggregate(F.sort_array(F.collect_set(F.struct("arrival", "departure"))), nothing, extend)["nights"]
+
+
+def nightly_totals(figures: DataFrame) -> DataFrame:
     """The headline figures of the match, in one row."""
-    return nights.agg(
-        F.count("*").alias("records"),
-        F.count_distinct("order_id").alias("unique_orders"),
+    return figures.agg(
+        _nights().alias("records"),
+        _orders(),
         F.count_distinct("resort").alias("unique_resorts"),
-        F.min("stay_date").alias("earliest_date"),
-        F.max("stay_date").alias("latest_date"),
-        rounded_mean("available_count").alias("avg_available"),
-        or_zero(F.sum("available_count")).alias("total_available"),
-        F.count_if(F.col("available_count") == 0).alias("zero_records"),
+        *_date_range(),
+        _mean(),
+        _total(),
+        or_zero(F.sum("zero_nights")).alias("zero_records"),
     )
 
 
@@ -51,33 +83,25 @@ def nightly_report_preview(nights: DataFrame, count: int = 15) -> DataFrame:
     return preview(nights.select(*NIGHTLY_REPORT_ORDER), NIGHTLY_REPORT_ORDER, count)
 
 
-def order_availability_summary(nights: DataFrame) -> DataFrame:
+def order_availability_summary(figures: DataFrame) -> DataFrame:
     """The free units over the nights of each order."""
     return (
-        reportable_nights(nights)
+        reportable_nights(figures)
         .groupBy("order_id", *COMBINATION)
         .agg(
-            F.sum("available_count").alias("total_available"),
-            rounded_mean("available_count").alias("avg_available"),
-            F.min("available_count").alias("min_available"),
-            F.max("available_count").alias("max_available"),
-            F.count("*").alias("days_checked"),
+            _total(),
+            _mean(),
+            F.min("least_units").alias("min_available"),
+            F.max("most_units").alias("max_available"),
+            _nights().alias("days_checked"),
         )
     )
 
 
-def resort_bedtype_summary(nights: DataFrame) -> DataFrame:
+def resort_bedtype_summary(figures: DataFrame) -> DataFrame:
     """Demand and free units by resort name and bed type."""
-    return (
-        reportable_nights(nights)
-        .groupBy(*COMBINATION)
-        .agg(
-            F.count_distinct("order_id").alias("unique_orders"),
-            F.count("*").alias("total_date_records"),
-            F.sum("available_count").alias("total_available"),
-            rounded_mean("available_count").alias("avg_available"),
-        )
-    )
+    combinations = reportable_nights(figures).groupBy(*COMBINATION)
+    return combinations.agg(_orders(), _nights().alias("total_date_records"), _total(), _mean())
 
 
 def bed_type_analysis(bedtype_summary: DataFrame) -> DataFrame:
@@ -85,34 +109,18 @@ def bed_type_analysis(bedtype_summary: DataFrame) -> DataFrame:
     return bedtype_summary.drop("avg_available").withColumnRenamed("total_date_records", "total_records")
 
 
-def resort_summary(nights: DataFrame) -> DataFrame:
+def resort_summary(figures: DataFrame) -> DataFrame:
     """Demand and free units by resort name, orders without a bed type included."""
-    return (
-        nights.where(F.col("resort").isNotNull())
-        .groupBy("resort")
-        .agg(
-            F.count_distinct("order_id").alias("unique_orders"),
-            count_bed_types(F.col("bed_type")).alias("unique_bed_types"),
-            F.count("*").alias("total_date_records"),
-            F.sum("available_count").alias("total_available"),
-            rounded_mean("available_count").alias("avg_available"),
-        )
-    )
+    bed_types = count_bed_types(F.col("bed_type")).alias("unique_bed_types")
+    resorts = figures.where(F.col("resort").isNotNull()).groupBy("resort")
+    return resorts.agg(_orders(), bed_types, _nights().alias("total_date_records"), _total(), _mean())
 
 
-def resort_availability_analysis(nights: DataFrame) -> DataFrame:
+def resort_availability_analysis(figures: DataFrame) -> DataFrame:
     """Demand and free units by resort id, which keeps resorts of the same name apart."""
-    return (
-        nights.where(F.col("resort").isNotNull())
-        .groupBy("resort_id", "resort")
-        .agg(
-            F.sum("available_count").alias("total_available"),
-            rounded_mean("available_count").alias("avg_available"),
-            F.count("*").alias("total_days"),
-            F.count_distinct("order_id").alias("unique_orders"),
-            count_bed_types(F.col("bed_type")).alias("unique_bed_types"),
-        )
-    )
+    bed_types = count_bed_types(F.col("bed_type")).alias("unique_bed_types")
+    resorts = figures.where(F.col("resort").isNotNull()).groupBy("resort_id", "resort")
+    return resorts.agg(_total(), _mean(), _nights().alias("total_days"), _orders(), bed_types)
 
 
 def top_resorts_by_availability(analysis: DataFrame, count: int = 10) -> DataFrame:
@@ -153,21 +161,20 @@ def problem_and_fillable_orders(per_order: DataFrame, count: int = 10) -> DataFr
     return shortlist("problem", sold_out).unionByName(shortlist("fillable", fillable))
 
 
-def overall_minimum_availability(nights: DataFrame) -> DataFrame:
+def overall_minimum_availability(figures: DataFrame) -> DataFrame:
     """The tightest wanted night of each resort name and bed type, graded by risk."""
-    tightest = F.min("available_count")
+    tightest = F.min("least_units")
     return (
-        reportable_nights(nights)
+        reportable_nights(figures)
         .groupBy(*COMBINATION)
         .agg(
             tightest.alias("absolute_min_available"),
-            F.max("available_count").alias("max_available"),
-            rounded_mean("available_count").alias("avg_available"),
-            F.count("*").alias("total_records"),
-            F.count_distinct("order_id").alias("unique_orders"),
-            F.count_distinct("stay_date").alias("unique_dates"),
-            F.min("stay_date").alias("earliest_date"),
-            F.max("stay_date").alias("latest_date"),
+            F.max("most_units").alias("max_available"),
+            _mean(),
+            _nights().alias("total_records"),
+            _orders(),
+            _distinct_nights().alias("unique_dates"),
+            *_date_range(),
             availability_status(tightest).alias("overall_status"),
             risk_level(tightest).alias("risk_level"),
         )

@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayfill.jobs.availability import publish_all_reports, publish_nightly_report, publish_per_order_report
+from stayfill.jobs.availability import (
+    Match,
+    publish_all_reports,
+    publish_nightly_report,
+    publish_per_order_report,
+    publish_summaries,
+)
 from stayfill.jobs.extracts import LATEST_SNAPSHOT, ORDER_EXTRACT, read_extracts
 from stayfill.jobs.publish import publish_reports
 from stayfill.operators import reports
@@ -34,12 +40,20 @@ def availability_report_run(
 ) -> DataFrame:
     """Match once and publish all nine availability reports. Returns the manifest to check them by."""
     views = Views(spark, data_dir, settings)
-    return publish_all_reports(views.extract, views.supply, output_dir or scratch_folder(spark))
+    return publish_all_reports(Match(views.extract, views.supply), output_dir or scratch_folder(spark))
+
+
+def availability_summaries_run(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS, output_dir: str | None = None
+) -> DataFrame:
+    """Match once and publish the seven summaries that go with the reports. Returns the manifest to check them by."""
+    views = Views(spark, data_dir, settings)
+    return publish_summaries(Match(views.extract, views.supply), output_dir or scratch_folder(spark))
 
 
 def nightly_totals(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The headline figures of the night-by-night match."""
-    return reports.nightly_totals(Views(spark, data_dir, settings).nights)
+    return reports.nightly_totals(Views(spark, data_dir, settings).figures)
 
 
 def nightly_report_preview(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -51,12 +65,12 @@ def order_availability_summary(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The free units over the nights of each open order."""
-    return reports.order_availability_summary(Views(spark, data_dir, settings).nights)
+    return reports.order_availability_summary(Views(spark, data_dir, settings).figures)
 
 
 def resort_bedtype_summary(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Demand and free units by resort name and bed type."""
-    return reports.resort_bedtype_summary(Views(spark, data_dir, settings).nights)
+    return reports.resort_bedtype_summary(Views(spark, data_dir, settings).figures)
 
 
 def bed_type_analysis(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -66,14 +80,14 @@ def bed_type_analysis(spark: SparkSession, data_dir: str, settings: RunSettings
 
 def resort_summary(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Demand and free units by resort name."""
-    return reports.resort_summary(Views(spark, data_dir, settings).nights)
+    return reports.resort_summary(Views(spark, data_dir, settings).figures)
 
 
 def resort_availability_analysis(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Demand and free units by resort id, keeping namesakes apart."""
-    return reports.resort_availability_analysis(Views(spark, data_dir, settings).nights)
+    return reports.resort_availability_analysis(Views(spark, data_dir, settings).figures)
 
 
 def top_resorts_by_availability(

@@ -172,12 +172,33 @@ SELECT row_number() OVER (ORDER BY absolute_min_available DESC, resort, bed_type
 FROM ({OVERALL_MINIMUM_AVAILABILITY}) WHERE absolute_min_available > 0 QUALIFY place <= 10
 """
 
-REPORT_MANIFEST = " UNION ALL ".join(
-    f"""
-    SELECT '{report}' AS report, count(*) AS row_count, coalesce(sum({column}), 0)::BIGINT AS control_total
-    FROM ({rows}) HAVING EXISTS ({ORDER_NIGHTS})
-    """
-    for report, rows, column in [
+
+def _manifest(label: str, reports: list[tuple[str, str, str]]) -> str:
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{report}' AS {label}, count(*) AS row_count, coalesce(sum({column}), 0)::BIGINT AS control_total
+        FROM ({rows}) HAVING EXISTS ({ORDER_NIGHTS})
+        """
+        for report, rows, column in reports
+    )
+
+
+SUMMARY_MANIFEST = _manifest(
+    "summary",
+    [
+        ("nightly_report_preview", NIGHTLY_REPORT_PREVIEW, "available_count"),
+        ("resort_summary", RESORT_SUMMARY, "total_available"),
+        ("top_resorts_by_availability", TOP_RESORTS_BY_AVAILABILITY, "total_available"),
+        ("order_result_distributions", ORDER_RESULT_DISTRIBUTIONS, "orders"),
+        ("problem_and_fillable_orders", PROBLEM_AND_FILLABLE_ORDERS, "min_available"),
+        ("critical_combinations", CRITICAL_COMBINATIONS, "unique_orders"),
+        ("best_combinations", BEST_COMBINATIONS, "absolute_min_available"),
+    ],
+)
+
+REPORT_MANIFEST = _manifest(
+    "report",
+    [
         ("nightly_availability", NIGHTLY_AVAILABILITY, "available_count"),
         ("order_availability_summary", ORDER_AVAILABILITY_SUMMARY, "total_available"),
         ("resort_bedtype_summary", RESORT_BEDTYPE_SUMMARY, "total_available"),
@@ -187,5 +208,5 @@ REPORT_MANIFEST = " UNION ALL ".join(
         ("resort_minimum_summary", RESORT_MINIMUM_SUMMARY, "orders_count"),
         ("overall_minimum_availability", OVERALL_MINIMUM_AVAILABILITY, "absolute_min_available"),
         ("resort_overall_minimum_summary", RESORT_OVERALL_MINIMUM_SUMMARY, "total_orders"),
-    ]
+    ],
 )

@@ -56,6 +56,11 @@ class Views:
         """The free units on every night of every open order."""
         return matching.nightly_availability(self.extract, self.supply)
 
+    @cached_property
+    def figures(self) -> DataFrame:
+        """The nights of every open order, summed up."""
+        return matching.stay_figures(self.nights)
+
     @cached_property
     def per_order(self) -> DataFrame:
         """The worst night of every open order."""
@@ -64,7 +69,7 @@ class Views:
     @cached_property
     def overall(self) -> DataFrame:
         """The tightest wanted night of every resort and bed type."""
-        return reports.overall_minimum_availability(self.nights)
+        return reports.overall_minimum_availability(self.figures)
 
     @cached_property
     def alerts(self) -> DataFrame:

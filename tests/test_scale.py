@@ -14,7 +14,7 @@ from stayfill.operators.bookings import orders_with_bookings
 from stayfill.operators.inventory import latest_inventory, with_scrape_date
 from stayfill.operators.stays import stay_bottlenecks
 from stayfill.operators.tables import join_lookup
-from stayfill.plans import availability, stays
+from stayfill.plans import availability, inventory, requests, stays
 from stayfill.sources.tables import read_table, table_path, write_table
 from tests.support import RUN_TIME, TODAY, bag, day
 
@@ -48,6 +48,24 @@ def test_matching_uses_only_equi_joins_and_forces_no_broadcast(spark, awkward_di
     assert bag(rows) == with_broadcasts
 
 
+@pytest.mark.parametrize("query", [inventory.supply_calendar, stays.null_flag_impact, stays.alert_changes])
+def test_the_inventory_is_scanned_once(spark, awkward_dir, query):
+    assert len(re.findall("ReadSchema: .*is_deleted", plan_of(query(spark, awkward_dir)))) == 1
+
+
+def test_no_response_body_is_shuffled_for_the_totals(spark, awkward_dir):
+    exchanges = [
+        step for step in plan_of(requests.fetch_totals(spark, awkward_dir)).split("\n\n") if ") Exchange" in step
+    ]
+    assert exchanges and not any("response" in step for step in exchanges)
+
+
+def test_distinct_counts_do_not_multiply_the_nights(spark, awkward_dir):
+    assert "Expand" not in plan_of(availability.overall_minimum_availability(spark, awkward_dir))
+    steps = plan_of(availability.nightly_totals(spark, awkward_dir)).split("\n\n")
+    assert not any(") Expand" in step and "available_count" in step for step in steps)
+
+
 def test_order_filters_and_columns_reach_the_scan(awkward):
     plan = plan_of(awkward.nights)
     assert "EqualTo(status_id,34)" in plan and "EqualTo(vendor_id,2)" in plan
