@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayfill.jobs import availability, extracts, outbox, supply_tables, vendor_fetch
 from stayfill.jobs.capture_extraction import extract_captures
-from stayfill.jobs.daily_alerts import run_daily_alerts
-from stayfill.jobs.database_copy import copy_databases
+from stayfill.jobs.daily_alerts import run_daily_messages
+from stayfill.jobs.database_copy import copy_databases, extract_day
+from stayfill.jobs.inventory_ingest import ingest_inventory, read_database_inventory, stored_inventory_figures
 from stayfill.operators.fetching import archived_captures
+from stayfill.operators.inventory import scraped_between
 from stayfill.plans.catalog import named_queries
 from stayfill.runtime import checkpoint
 from stayfill.session import build_session
@@ -52,11 +54,29 @@ INPUT_HELP = {
 }
 
 
+def _database(args: Arguments, name: str) -> Database:
+    return Database(**json.loads(Path(args.connections).read_text(encoding="utf-8"))[name])
+
+
 def _copy_databases(spark: SparkSession, args: Arguments, settings: RunSettings) -> DataFrame:
     """Copy the source tables out of the two databases into a data folder."""
-    databases = json.loads(Path(args.connections).read_text(encoding="utf-8"))
-    orders, inventory = Database(**databases["orders"]), Database(**databases["inventory"])
-    return copy_databases(spark, orders, inventory, args.output)
+    databases = _database(args, "orders"), _database(args, "inventory")
+    return copy_databases(spark, *databases, args.output, args.first_day, args.last_day)
+
+
+def _extract_day(spark: SparkSession, args: Arguments, settings: RunSettings) -> DataFrame:
+    """Take only the open orders and the day's live inventory out of the two databases."""
+    return extract_day(spark, _database(args, "orders"), _database(args, "inventory"), args.output, settings)
+
+
+def _ingest(spark: SparkSession, args: Arguments, settings: RunSettings) -> DataFrame:
+    """Load all scrape days of the inventory, or a range of them, into folders by day."""
+    days = args.first_day, args.last_day
+    if args.data is None:
+        source = read_database_inventory(spark, _database(args, "inventory"), *days)
+    else:
+        source = read_table(spark, args.data, "inventory")
+    return stored_inventory_figures(scraped_between(ingest_inventory(source, args.output, *days), *days))
 
 
 def _extract_orders(spark: SparkSession, args: Arguments, settings: RunSettings) -> DataFrame:
@@ -77,14 +97,15 @@ def _match(spark: SparkSession, args: Arguments, settings: RunSettings) -> DataF
 
 
 def _reports(spark: SparkSession, args: Arguments, settings: RunSettings) -> DataFrame:
-    """Publish all nine availability reports, from the two extracts."""
-    extract, supply = extracts.read_extracts(spark, args.extracts, settings)
-    return availability.publish_all_reports(extract, supply, args.output)
+    """Publish all nine availability reports and their summaries, from one match of the two extracts."""
+    match = availability.Match(*extracts.read_extracts(spark, args.extracts, settings))
+    availability.publish_summaries(match, args.output)
+    return availability.publish_all_reports(match, args.output)
 
 
 def _daily(spark: SparkSession, args: Arguments, settings: RunSettings) -> DataFrame:
-    """Run the day from the input tables to the alerts. Pass the same run time to resume."""
-    return run_daily_alerts(Views(spark, args.data, settings), args.output)
+    """Run the day from the input tables to the messages in the outbox. Pass the same run time to resume."""
+    return run_daily_messages(Views(spark, args.data, settings), args.recipients, args.output)
 
 
 def _outbox(spark: SparkSession, args: Arguments, settings: RunSettings) -> DataFrame:
@@ -94,7 +115,8 @@ def _outbox(spark: SparkSession, args: Arguments, settings: RunSettings) -> Data
 
 def _fetch_report(spark: SparkSession, args: Arguments, settings: RunSettings) -> DataFrame:
     """Plan the vendor requests, archive their logged responses and report the outcome."""
-    demand, id_map = vendor_fetch.read_request_files(spark, args.demand, args.id_map)
+    headers = dict(args.demand_headers), dict(args.id_map_headers)
+    demand, id_map = vendor_fetch.read_request_files(spark, args.demand, args.id_map, *headers)
     responses = read_table(spark, args.data, "responses")
     return vendor_fetch.run_vendor_fetch(demand, id_map, responses, args.output, settings.run_time)
 
@@ -146,6 +168,16 @@ def _utc_time(text: str) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def _header(text: str) -> tuple[str, str]:
+    column, header = text.split("=", 1)
+    return column, header
+
+
+def _add_day_range(parser: argparse.ArgumentParser) -> None:
+    for end in ("first", "last"):
+        parser.add_argument(f"--{end}-day", type=date.fromisoformat, help=f"{end} scrape day to replace")
+
+
 def _shared_options() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--output", required=True, help="folder below which the outputs are published")
@@ -176,14 +208,30 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{option}", required=True, help=INPUT_HELP[option])
         return sub
 
-    add("copy-databases", _copy_databases, "connections")
+    _add_day_range(add("copy-databases", _copy_databases, "connections"))
+    add("extract-day", _extract_day, "connections")
+
+    ingest = add("ingest", _ingest)
+    origin = ingest.add_mutually_exclusive_group(required=True)
+    for option in ("data", "connections"):
+        origin.add_argument(f"--{option}", help=INPUT_HELP[option])
+    _add_day_range(ingest)
+
     add("extract-orders", _extract_orders, "data")
     add("snapshot", _snapshot, "data")
     add("match", _match, "extracts")
     add("reports", _reports, "extracts")
-    add("daily", _daily, "data")
     add("outbox", _outbox, "report")
-    add("fetch-report", _fetch_report, "demand", "id-map", "data")
+
+    daily = add("daily", _daily, "data")
+    daily.add_argument("--recipients", nargs="+", default=[], metavar="ADDRESS", help="who the messages are for")
+
+    fetch = add("fetch-report", _fetch_report, "demand", "id-map", "data")
+    for export in ("demand", "id-map"):
+        renamed = f"columns that the {export} file calls otherwise"
+        fetch.add_argument(
+            f"--{export}-headers", nargs="+", type=_header, default=[], metavar="COLUMN=HEADER", help=renamed
+        )
 
     captures = add("extract-captures", _extract_captures)
     source = captures.add_mutually_exclusive_group(required=True)
@@ -191,9 +239,7 @@ def build_parser() -> argparse.ArgumentParser:
     source.add_argument("--archive", help="capture archive that fetch-report wrote")
     captures.add_argument("--latest-only", action="store_true", help="use only each request's newest capture")
 
-    backfill = add("backfill", _backfill, "data")
-    backfill.add_argument("--first-day", type=date.fromisoformat, help="first scrape day to rebuild")
-    backfill.add_argument("--last-day", type=date.fromisoformat, help="last scrape day to rebuild")
+    _add_day_range(add("backfill", _backfill, "data"))
 
     stream = add("stream", _stream, "landing")
     stream.add_argument("job", choices=STREAMS)

@@ -1,25 +1,27 @@
-"""The daily run from the source tables to the alert table, which resumes where it stopped."""
+"""The daily run from the source tables to the alert table and the messages, which resumes where it stopped."""
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayfill import schemas
 from stayfill.jobs.availability import PER_ORDER_REPORT, per_order_report
-from stayfill.operators.alerts import alert_rows
+from stayfill.operators.alerts import alert_digest, alert_rows
 from stayfill.operators.matching import minimum_availability_per_order, nightly_availability
 from stayfill.operators.supply import sum_supply
-from stayfill.settings import RunSettings
 from stayfill.sources.csv_files import read_csv, write_report
 from stayfill.sources.folders import Folder
 from stayfill.sources.tables import stamped, write_table
 from stayfill.views import Views
 
 RUNS = "daily_runs"
+MESSAGE_OUTBOX = "message_outbox"
 _SETTINGS_FILE = "settings.json"
+_RECIPIENTS_FILE = "recipients.json"
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +33,8 @@ def run_daily_alerts(views: Views, output_dir: str) -> DataFrame:
     without a scrape gives no alerts instead of stale ones. Starting the same run again skips finished stages.
     """
     spark, settings = views.spark, views.settings
-    run = Folder(spark, stamped(f"{output_dir}/{RUNS}", settings.run_time))
-    _pin_settings(run, settings)
+    run = _run_folder(views, output_dir)
+    _pin(run, _SETTINGS_FILE, asdict(settings))
 
     orders_path = _stage(run / "order_extract", lambda path: write_table(views.extract, path))
     snapshot_path = _stage(run / "inventory_snapshot", lambda path: write_table(views.snapshot, path))
@@ -49,12 +51,50 @@ def run_daily_alerts(views: Views, output_dir: str) -> DataFrame:
     return spark.read.schema(alerts.schema).parquet(alerts_path)
 
 
-def _pin_settings(run: Folder, settings: RunSettings) -> None:
+def run_daily_messages(views: Views, recipients: Sequence[str], output_dir: str) -> DataFrame:
+    """Go on from ``run_daily_alerts`` to the messages, put them into the outbox under their day, and return them.
+
+    The pages replace those of an earlier run for the same day, and never touch another day's. Without alerts there is
+    no message. This stage is retried and resumed like the others.
+    """
+    spark, settings = views.spark, views.settings
+    run, outbox = _run_folder(views, output_dir), Folder(spark, f"{output_dir}/{MESSAGE_OUTBOX}")
+    _pin(run, _RECIPIENTS_FILE, list(recipients))
+    alerts = run_daily_alerts(views, output_dir)
+
+    def render(path: str) -> None:
+        digest = alert_digest(alerts, settings.run_time)
+        write_table(digest.withColumn("recipients", F.lit(", ".join(recipients))), path)
+
+    pages = spark.read.schema(schemas.MESSAGE).parquet(_stage(run / "messages", render))
+
+    def post(path: str) -> None:
+        day = outbox / f"as_of={settings.as_of}"
+        if day.exists() or not pages.isEmpty():
+            write_table(pages, day.path)
+        Folder(spark, path).create_text("_SUCCESS", "")
+
+    _stage(run / "posted", post)
+    return pages
+
+
+def read_message_outbox(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The pages of all days in the outbox. It is empty until a run has had something to say."""
+    outbox = Folder(spark, f"{output_dir}/{MESSAGE_OUTBOX}")
+    pages = spark.read.schema(f"{schemas.MESSAGE}, as_of DATE").parquet(*[outbox.path] * outbox.exists())
+    return pages.select("as_of", *pages.drop("as_of").columns)
+
+
+def _run_folder(views: Views, output_dir: str) -> Folder:
+    return Folder(views.spark, stamped(f"{output_dir}/{RUNS}", views.settings.run_time))
+
+
+def _pin(run: Folder, name: str, values: object) -> None:
     """Refuse to finish a run with other settings than it began with, which would mix their results."""
-    wanted = json.dumps(asdict(settings), default=str, indent=2)
-    if not run.has(_SETTINGS_FILE):
-        run.create_text(_SETTINGS_FILE, wanted)
-    elif run.read_text(_SETTINGS_FILE) != wanted:
+    wanted = json.dumps(values, default=str, indent=2)
+    if not run.has(name):
+        run.create_text(name, wanted)
+    elif run.read_text(name) != wanted:
         raise ValueError(f"{run.path} was started with other settings; choose a new run time")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayfill import schemas
 from stayfill.jobs.publish import publish_reports
-from stayfill.operators.inventory import inventory_totals, run_distribution, top_resorts_by_records
+from stayfill.operators.inventory import inventory_totals, run_distribution, scraped_between, top_resorts_by_records
 from stayfill.operators.ordering import sort_rows
 from stayfill.operators.orders import orders_per_resort
 from stayfill.operators.supply import sum_supply
@@ -57,7 +57,11 @@ def publish_inventory_snapshot(snapshot: DataFrame, output_dir: str, settings: R
 
 
 def read_extracts(spark: SparkSession, extract_dir: str, settings: RunSettings) -> tuple[DataFrame, DataFrame]:
-    """The published order extract, and the supply in the latest snapshot. A missing one is an error."""
+    """The published order extract, and the supply in the latest snapshot. A missing one is an error.
+
+    Only rows of the run's own day count, so the copy that a day without a scrape left in place gives no supply.
+    """
     extract = read_csv(spark, f"{extract_dir}/{ORDER_EXTRACT}", schemas.ORDER_EXTRACT)
     snapshot = read_csv(spark, f"{extract_dir}/{LATEST_SNAPSHOT}", schemas.INVENTORY_SNAPSHOT)
-    return extract, sum_supply(snapshot, settings.null_inventory_flag)
+    todays = scraped_between(snapshot, settings.as_of, settings.as_of)
+    return extract, sum_supply(todays, settings.null_inventory_flag)

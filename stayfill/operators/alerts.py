@@ -36,7 +36,7 @@ HTML_HEAD = (
     "<dt>Most units on the worst night</dt><dd>{max_inventory}</dd>"
     "</dl><table><thead><tr>{headings}</tr></thead><tbody>"
 )
-HTML_FOOT = "</tbody></table><p>This is an automated report.</p></body></html>"
+HTML_FOOT = "</tbody></table></body></html>"
 
 
 def alert_rows(per_order: DataFrame, default_vendor: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """Queries on the alerts for orders that can be filled."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stayfill.jobs.daily_alerts import run_daily_alerts
+from stayfill.jobs.daily_alerts import read_message_outbox, run_daily_alerts, run_daily_messages
 from stayfill.jobs.outbox import fill_outbox, read_per_order_report
 from stayfill.operators import alerts
 from stayfill.runtime import scratch_folder
@@ -18,6 +22,22 @@ def daily_alert_run(
     return run_daily_alerts(Views(spark, data_dir, settings), output_dir or scratch_folder(spark))
 
 
+def daily_message_run(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
+    recipients: Sequence[str] = ("desk@example.com", "manager@example.com"),
+    days_later: Sequence[int] = (0, 2),
+) -> DataFrame:
+    """Run from the tables to the messages, today and again two days later. Returns the whole outbox."""
+    output_dir = output_dir or scratch_folder(spark)
+    for shift in map(timedelta, days_later):
+        later = replace(settings, as_of=settings.as_of + shift, run_time=settings.run_time + shift)
+        run_daily_messages(Views(spark, data_dir, later), recipients, output_dir)
+    return read_message_outbox(spark, output_dir)
+
+
 def alert_digest_outbox(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS, output_dir: str | None = None
 ) -> DataFrame:

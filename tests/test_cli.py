@@ -11,7 +11,7 @@ from stayfill.jobs.database_copy import ORDER_TABLES
 from stayfill.plans import alerts_sql, availability_sql, captures_sql, requests_sql, streams_sql
 from stayfill.settings import RunSettings
 from stayfill.sources.capture_files import write_capture_folder
-from stayfill.sources.csv_files import write_report
+from stayfill.sources.csv_files import read_csv, write_report
 from stayfill.sources.embedded_database import embedded_database
 from stayfill.sources.tables import table_path
 from stayfill.streaming import order_matching
@@ -42,20 +42,36 @@ def test_from_extracts_to_outbox(spark, run, awkward_dir, output):
     manifest = {line["report"]: int(line["control_total"]) for line in read_report(output / "manifest")}
     expected = run_sql(awkward_dir, availability_sql.REPORT_MANIFEST).to_pylist()
     assert manifest == {line["report"]: line["control_total"] for line in expected}
+    assert len(read_report(output / "summary_manifest")) == 7
     pages = spark.read.parquet(f"{output}/alert_outbox").collect()
     assert sum(page.alerts for page in pages) == run_sql(awkward_dir, alerts_sql.DAILY_ALERTS).num_rows
 
 
+def test_a_day_without_a_scrape_finds_no_fillable_order_in_the_old_snapshot(run, awkward_dir, output):
+    run("extract-orders", "--data", awkward_dir)
+    run("snapshot", "--data", awkward_dir)
+    run("snapshot", "--data", awkward_dir, "--as-of", day(9))
+    run("match", "--extracts", output, "--as-of", day(9))
+
+    assert read_report(output / "latest_inventory")
+    assert {line["available_count"] for line in read_report(output / "nightly_availability")} == {"0"}
+
+
 def test_from_databases_to_alerts(spark, run, awkward, tmp_path, output):
     with embedded_database(spark, {name: awkward.table(name) for name in [*ORDER_TABLES, "inventory"]}) as database:
         connections = tmp_path / "connections.json"
         connections.write_text(json.dumps(dict.fromkeys(["orders", "inventory"], {"url": database.url})))
-        run("copy-databases", "--connections", connections)
-    run("daily", "--data", output)
+        run("copy-databases", "--connections", connections, "--last-day", day(-1))
+        run("ingest", "--connections", connections, "--first-day", day(0))
+        for offset in (-1, 0):
+            run("extract-day", "--connections", connections, "--as-of", day(offset))
+    run("daily", "--data", output, "--recipients", "desk@example.com")
     run("backfill", "--data", output, "--first-day", day(0))
 
     alerts = spark.read.parquet(f"{output}/daily_runs/{RUN_FOLDER}/alerts")
     assert bag(alerts) == bag(run_sql(awkward.data_dir, alerts_sql.DAILY_ALERTS))
+    assert spark.read.parquet(f"{output}/message_outbox").first().recipients == "desk@example.com"
+    assert {folder.name for folder in output.glob("snapshots_by_day/*")} == {f"as_of={day(n)}" for n in (-1, 0)}
     assert {folder.name for folder in output.glob("supply_by_day/as_of=*")} == {f"as_of={day(n)}" for n in (0, 1)}
 
 
@@ -78,6 +94,21 @@ def test_vendor_commands(run, awkward, tmp_path, output):
     assert {line["file_name"] for line in read_report(output / "unit_offers" / RUN_FOLDER)} < archived
 
 
+def test_exports_with_other_headers_and_columns_give_the_same_fetch_log(spark, run, awkward, tmp_path, output):
+    demand = awkward.table("order_demand").selectExpr("min_units AS Units", "'x' AS Note", "* EXCEPT (min_units)")
+    id_map = awkward.table("resort_id_map").sort("row_no").selectExpr("vendor_resort_id AS Number", "resort_id")
+    write_report(demand, f"{tmp_path}/demand")
+    write_report(id_map, f"{tmp_path}/id_map")
+
+    run(
+        *("fetch-report", "--demand", tmp_path / "demand", "--id-map", tmp_path / "id_map", "--data", awkward.data_dir),
+        *("--demand-headers", "min_units=Units", "--id-map-headers", "vendor_resort_id=Number"),
+    )
+
+    expected = spark.createDataFrame(run_sql(awkward.data_dir, requests_sql.FETCH_LOG))
+    assert bag(read_csv(spark, f"{output}/fetch_log_csv/{RUN_FOLDER}", expected.schema)) == bag(expected)
+
+
 def test_stream_command(spark, run, awkward_dir, tmp_path, output):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 
 from stayfill.jobs import daily_alerts
 from stayfill.jobs.capture_extraction import extract_captures
+from stayfill.jobs.inventory_ingest import ingest_inventory
 from stayfill.plans import alerts, alerts_sql, availability, captures, inventory, orders, requests, requests_sql
 from stayfill.schemas import TABLES
 from stayfill.settings import DEFAULT_SETTINGS
@@ -36,6 +37,7 @@ def several_files(configure):
         inventory.latest_inventory_snapshot,
         availability.nightly_availability,
         availability.availability_report_run,
+        availability.availability_summaries_run,
         alerts.alert_digest_outbox,
         captures.capture_extraction_run,
     ],
@@ -146,6 +148,24 @@ class TestDailyRun:
         assert writes == ["inventory_snapshot", "alerts"]
         assert bag(resumed) == bag(run_sql(awkward.data_dir, alerts_sql.DAILY_ALERTS))
 
+    def test_the_message_stage_resumes_and_days_keep_their_own_pages(self, spark, awkward, output, writes):
+        def run(**changes):
+            views = replace(awkward, settings=replace(DEFAULT_SETTINGS, **changes))
+            daily_alerts.run_daily_messages(views, ["a@example.com", "b@example.com"], str(output))
+            return daily_alerts.read_message_outbox(spark, str(output))
+
+        writes.failing = [f"as_of={day(0)}"] * 2
+        with pytest.raises(OSError):
+            run()
+        writes.clear()
+        outbox = run()
+
+        assert writes == [f"as_of={day(0)}"]
+        assert bag(outbox.drop("as_of", "recipients")) == bag(alerts.alert_digest_outbox(spark, awkward.data_dir))
+        assert tuples(outbox.select("as_of", "recipients").distinct()) == [(day(0), "a@example.com, b@example.com")]
+        assert bag(run(as_of=day(9), run_time=RUN_TIME + timedelta(days=9))) == bag(outbox)
+        assert run(vendor_id=404, run_time=AN_HOUR_LATER.run_time).isEmpty()
+
     def test_a_day_without_a_scrape_gives_no_stale_alerts(self, spark, awkward_dir, output):
         assert not alerts.daily_alert_run(spark, awkward_dir, DEFAULT_SETTINGS, str(output)).isEmpty()
         with pytest.raises(ValueError, match="other settings"):
@@ -231,6 +251,30 @@ def test_extraction_replaces_its_run_and_can_skip_older_captures(spark, output):
     assert spark.read.parquet(f"{output}/capture_quarantine").first()[:2] == ("empty.json", "unreadable")
 
 
+def test_without_any_unit_only_the_quarantine_is_written(spark, output):
+    assert extract_captures(
+        spark.createDataFrame([("a.json", "")], TABLES["captures"]), str(output), RUN_TIME
+    ).isEmpty()
+    assert [folder.name for folder in output.iterdir()] == ["capture_quarantine"]
+
+
+def test_loading_days_replaces_exactly_those_days(awkward, output):
+    source = awkward.table("inventory")
+
+    def load(rows, *days):
+        return bag(ingest_inventory(rows, str(output), *days).drop("scrape_date"))
+
+    assert load(source) == bag(source)
+    other_files = set(output.glob(f"*/scrape_date={day(-2)}/*"))
+
+    shrunk = source.where(f"resort_id = 1 AND creation_date >= '{day(0)}'")
+    outside = f"(date(creation_date) BETWEEN '{day(-1)}' AND '{day(0)}') IS NOT TRUE"
+    assert load(shrunk, day(-1), day(0)) == bag(source.where(outside)) + bag(shrunk.where(f"NOT ({outside})"))
+    assert set(output.glob(f"*/scrape_date={day(-2)}/*")) == other_files
+    assert load(source, day(-1)) == bag(source)
+    assert load(shrunk) == bag(shrunk)
+
+
 def test_every_inventory_row_is_audited_or_quarantined(spark, awkward, output):
     audit = inventory.scrape_run_audit(spark, awkward.data_dir, str(output))
     quarantined = spark.read.parquet(f"{output}/inventory_quarantine").count()
