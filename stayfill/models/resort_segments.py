@@ -36,7 +36,9 @@ def segment_resorts(cells: DataFrame, output_dir: str, segments: int = 4) -> Dat
     """Give each resort its ``segment``, and write every segment's size and mean profile."""
     profiles = checkpoint(weekly_profiles(cells)).withColumn("features", array_to_vector(F.array(*WEEKDAYS)))
     if len(profiles.select(*WEEKDAYS).distinct().take(2)) < 2:
-        # There is nothing to tell apart, and Spark's k-means fails on a single point.
+        # There is nothing to tell apart, and Spark's k-means fails on a single point. The one profile takes the
+        # model's place, so that an older model cannot pass for this run's.
+        profiles.select(*WEEKDAYS).distinct().write.parquet(f"{output_dir}/{MODEL}", mode="overwrite")
         labelled = profiles.withColumn("segment", F.lit(0))
     else:
         learners = [KMeans(k=segments, seed=seed, predictionCol="segment") for seed in _SEEDS]

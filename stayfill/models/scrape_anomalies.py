@@ -18,7 +18,7 @@ from stayfill.sources.tables import write_table
 MODEL = "scrape_anomalies/model"
 
 SUSPECT_SCORE = 4.0
-# With fewer runs than this, a resort has no normal yet and none of its runs is called suspect.
+# With fewer runs than this, a resort has no normal yet and its runs are not judged.
 MIN_RUNS = 4
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_SPREAD = 1.349
@@ -74,7 +74,7 @@ def learn_normals(runs: DataFrame) -> DataFrame:
 
 
 def score_runs(runs: DataFrame, normals: DataFrame) -> DataFrame:
-    """Add each run's ``anomaly_score``, whether it ``is_suspect``, and if so its ``likely_fault``."""
+    """Add each run's ``anomaly_score``, whether it ``is_suspect`` (null if not judged) and any ``likely_fault``."""
 
     def deviation(signal: _Signal) -> Column:
         normal = F.col(f"normal_{signal.measure}")
@@ -83,7 +83,7 @@ def score_runs(runs: DataFrame, normals: DataFrame) -> DataFrame:
         return F.struct(F.abs(distance).alias("score"), fault.alias("fault"))
 
     score = F.coalesce(F.col("worst.score"), F.lit(0.0))
-    suspect = (score >= SUSPECT_SCORE) & (F.col("known_runs") >= MIN_RUNS)
+    suspect = F.when(F.col("known_runs") >= MIN_RUNS, score >= SUSPECT_SCORE)
     return (
         runs.join(normals, "resort_id", "left")
         .withColumn("worst", F.greatest(*map(deviation, _SIGNALS)))

@@ -124,10 +124,13 @@ def test_segments_explain_most_of_the_variation(spark, larger_sample_dir, output
         assert (int(line["resorts"]), float(line["sunday"])) == (len(members), pytest.approx(members[:, 6].mean()))
 
 
-def test_equal_profiles_share_a_segment_even_if_they_are_all(spark, tmp_path):
+def test_equal_profiles_share_a_segment_even_if_they_are_all(spark, tmp_path, output):
+    older_model = output / "resort_segments/model/metadata"
+    older_model.mkdir(parents=True)
     inventory = [inventory_line(2, units, "bed1", resort_id=resort) for resort, units in enumerate([3, 8, 0, -1])]
-    rows = models.resort_segments(spark, write_tables(tmp_path, inventory=inventory)).collect()
+    rows = models.resort_segments(spark, write_tables(tmp_path, inventory=inventory), output_dir=str(output)).collect()
     assert sorted(rows) == [(0, 1.0, 0), (1, 1.0, 0)]
+    assert not older_model.exists()
 
 
 def test_planted_scraper_faults_are_the_only_suspects(spark, tmp_path):
@@ -148,6 +151,7 @@ def test_planted_scraper_faults_are_the_only_suspects(spark, tmp_path):
 
     suspects = {(row.resort_id, row.run_count): row.likely_fault for row in rows if row.is_suspect}
     assert suspects == {(resort, run): fault for resort in (1, 2) for run, fault in faults.items()}
+    assert {row.resort_id for row in rows if row.is_suspect is None} == {3}
 
 
 def test_every_awkward_run_gets_a_finite_score(spark, awkward_dir):
