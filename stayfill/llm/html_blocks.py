@@ -126,4 +126,5 @@ class _BlockReader(HTMLParser):
 
 
 def _is_hidden(values: dict[str, str]) -> bool:
-    return "hidden" in values or values.get("aria-hidden") == "true" or bool(_HIDDEN_STYLE.search(values.get("style", "")))
+    by_style = _HIDDEN_STYLE.search(values.get("style", "")) is not None
+    return by_style or "hidden" in values or values.get("aria-hidden") == "true"

@@ -8,7 +8,7 @@ paragraphs, and the blocks above a threshold are the content. Pages are independ
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stayfill.llm import arrays
 from stayfill.llm.html_blocks import HEADINGS, Block, Element, read_blocks
+from stayfill.llm.tables import valid_text
 from stayfill.runtime import spread
 
 # Tags, and words in class names, ids and roles, by which pages commonly mark their parts.
@@ -50,7 +51,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.6) -> DataFrame:
     is empty for null or empty html and for a page without content. Repeated rows give repeated results, nulls in the
     other two columns pass through, and further columns are ignored.
     """
-    sources = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("text"))
+    sources = pages.select("page_id", "url", valid_text("html").alias("text"))
     extracted = spread(sources).mapInArrow(partial(_extract_batches, threshold=threshold), sources.schema)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -69,13 +70,14 @@ def main_text(html: str, threshold: float = 0.6) -> str:
     if not blocks:
         return ""
     boxes = _boxes(elements)
-    scores = _path_scores(elements, blocks, boxes) * _priors(elements, blocks)
+    scores = _path_scores(elements, blocks, boxes)
+    scores *= _priors(elements, blocks, scores)
     smoothed = _smooth(elements, blocks, boxes, scores)
     selected = (smoothed >= threshold * scores.max()) & (smoothed > 0)
     return "\n".join(block.text for block, is_content in zip(blocks, selected) if is_content)
 
 
-def _subtree_sums(elements: list[Element], blocks: list[Block], values: list[float]) -> list[float]:
+def _subtree_sums(elements: list[Element], blocks: list[Block], values: Iterable[float]) -> list[float]:
     sums = [0.0] * len(elements)
     for block, value in zip(blocks, values):
         sums[block.element] += value
@@ -134,24 +136,28 @@ def _path_scores(elements: list[Element], blocks: list[Block], boxes: list[int])
     paths = np.array([path_of[block.element] + 1 for block in blocks])
     plain = np.array([1 - block.link_share for block in blocks])
     nodes = np.bincount(paths)[paths]
-    places = np.bincount([path for path, _ in {(path, boxes[one.element]) for path, one in zip(paths.tolist(), blocks)}])
+    places = np.bincount([path for path, _ in set(zip(paths.tolist(), (boxes[block.element] for block in blocks)))])
     length = np.bincount(paths, plain * [len(block.text) for block in blocks])[paths]
     marks = np.bincount(paths, plain * [1 + len(_PUNCTUATION.findall(block.text)) for block in blocks])[paths]
     return np.sqrt(length * marks / (nodes * places[paths]))
 
 
-def _priors(elements: list[Element], blocks: list[Block]) -> np.ndarray:
-    """Weights for blocks outside the article where a page marks one, and outside the element of the headline."""
-    owners = [block.element for block in blocks]
-    is_prose = np.array([block.link_share < _MOSTLY_LINKS and elements[block.element].tag not in HEADINGS for block in blocks])
+def _story(elements: list[Element], blocks: list[Block], scores: np.ndarray) -> int:
+    """The smallest element around the headline that is an article or holds substantial text; else the root."""
+    story = next((block.element for block in reversed(blocks) if elements[block.element].tag == "h1"), 0)
+    is_body = np.array([elements[block.element].tag not in HEADINGS for block in blocks])
+    strong = _subtree_sums(elements, blocks, is_body & (scores >= 0.8 * scores.max()))
+    fair = _subtree_sums(elements, blocks, is_body & (scores >= 0.35 * scores.max()))
+    while story and not (_is_article(elements[story]) or strong[story] or fair[story] >= 3):
+        story = elements[story].parent
+    return story
+
+
+def _priors(elements: list[Element], blocks: list[Block], scores: np.ndarray) -> np.ndarray:
+    """Weights for blocks outside the article where a page marks one, and outside the story of the headline."""
+    owners, story = [block.element for block in blocks], _story(elements, blocks, scores)
+    near_headline = np.array(_inherited(elements, [index == story for index in range(len(elements))]))[owners]
     weights = np.ones(len(blocks))
-    story = None
-    headlines = [owner for owner in owners if elements[owner].tag == "h1"]
-    if headlines:
-        prose, story = _subtree_sums(elements, blocks, is_prose.tolist()), headlines[-1]
-        while story and prose[story] < 2 and not _is_article(elements[story]):
-            story = elements[story].parent
-    near_headline = np.array(_inherited(elements, [index == (story or 0) for index in range(len(elements))]))[owners]
     for is_marked in (_is_main, _is_article):
         inside = np.array(_inherited(elements, [is_marked(element) for element in elements]))[owners]
         if (inside & near_headline & (weights == 1)).any():
@@ -189,15 +195,11 @@ def _box_scores(elements: list[Element], blocks: list[Block], boxes: list[int],
     articles = [0]
     for index, element in enumerate(elements[1:], 1):
         articles.append(index if _is_article(element) else articles[element.parent])
-    loose = Counter(
-        (elements[box].parent, elements[box].names) for box in {block.element for block in blocks} if boxes[box] == box
-    )
-    for block, score in zip(blocks, scores.tolist()):
-        box = boxes[block.element]
-        holders = [box, articles[block.element] or box]
-        # Some pages set every paragraph in a box of its own.
-        if box == block.element and loose[elements[box].parent, elements[box].names] > 1:
-            holders.append(elements[box].parent)
-        for holder in holders:
+    scored = set(zip((boxes[block.element] for block in blocks), scores.tolist()))
+    siblings = Counter((elements[box].parent, score) for box, score in scored)
+    for box, score in scored:
+        # Some pages set every paragraph or section in a box of its own.
+        parent = elements[box].parent
+        for holder in (box, articles[box] or box, parent if siblings[parent, score] > 1 else box):
             best[holder] = max(best[holder], score)
     return best

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayfill.runtime import scratch_folder
+from stayfill.runtime import stored
 from stayfill.sources.tables import table_path
 
 CORPUS_TABLES = {
@@ -20,6 +20,8 @@ CORPUS_TABLES = {
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
 MAX_BROADCAST_BYTES = 16 << 20
+# A Bloom filter has at most this many words of 64 bits, which is ample for ten million keys.
+_FILTER_WORDS = 1 << 21
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,17 +29,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def keyed_texts(docs: DataFrame, *others: str) -> DataFrame:
-    """The ``DOCUMENT_KEY``, the ``text`` with null as empty, and the other named columns."""
-    text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text.alias("text"), *others)
+def valid_text(column: str) -> Column:
+    """A text with null as empty, and with a replacement character for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them as Parquet in the shared folder, where they outlive any executor."""
-    path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def keyed_texts(docs: DataFrame, *others: str) -> DataFrame:
+    """The ``DOCUMENT_KEY``, the ``text`` as ``valid_text``, and the other named columns."""
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), valid_text("text").alias("text"), *others)
 
 
 def join_side(rows: DataFrame) -> DataFrame:
@@ -47,6 +46,18 @@ def join_side(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast") if size <= MAX_BROADCAST_BYTES else rows
 
 
+def possible_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` occurs in ``wanted``, and a few others, by a Bloom filter of bounded size.
+
+    This spares an exact join the shuffle of nearly all rows, even if ``wanted`` is too large to broadcast.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (32, 40, 48)))
+    bloom = wanted.groupBy(word.alias("bloom_word")).agg(F.bit_or(bits).alias("bloom_bits"))
+    all_set = (word == F.col("bloom_word")) & (F.col("bloom_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), all_set, "left_semi")
+
+
 def attach(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on ``keys``, with null equal to null, and add the other columns of ``lookup``.
 

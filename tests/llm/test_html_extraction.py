@@ -24,27 +24,32 @@ MENU = "<ul>" + "".join(f'<li><a href="/{at}">{prose(at, 2)}</a>' for at in rang
 LONG, BRIEF = sentences(4, 30), sentences(5, 1)
 COMMENTS = "".join(f'<div class="k7"><b>reader</b><p>{sentences(at, 3)}</p></div>' for at in range(10, 20))
 
+FRAGMENTS = "<p> </p> <div> </div> <h1> <a\thref=x> <td> <li> <svg> <![ <!-- &#x <b\thidden> </b> < x.".split(" ")
+
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1><p>{BRIEF}</p></header><nav>{MENU}</nav><main><article>{BODY}</article>
         <section id="comments"><article><p>{LONG}</p></article></section></main><aside><p>{LONG}</p></aside>
         <footer><p>{LONG}</p></footer>""",
-    "class names": f"""<div class="cookieBanner"><p>{LONG}</p></div><div class="page has-sidebar"><div class="post">{BODY}
-        <div class="ad-slot">{BRIEF}</div></div><div class="sidebar"><p>{LONG}</p></div></div>""",
-    "no hints at all": f"""<div class="a1">{MENU}</div><div class="b2">{BRIEF}</div><div class="c3"><div class="d4">{BODY}
-        </div><div class="e5"><h3>More</h3><p>{BRIEF}</p>{MENU}</div><div class="f6">{COMMENTS}</div></div>
+    "class names": f"""<div class="cookieBanner"><p>{LONG}</p></div><div class="page has-sidebar"><div class="post">
+        {BODY}<div class="ad-slot">{BRIEF}</div></div><div class="sidebar"><p>{LONG}</p></div></div>""",
+    "no hints at all": f"""<div class="a1">{MENU}</div><div class="b2">{BRIEF}</div><div class="c3"><div class="d4">
+        {BODY}</div><div class="e5"><h3>More</h3><p>{BRIEF}</p>{MENU}</div><div class="f6">{COMMENTS}</div></div>
         <div class="g8"><p>{BRIEF}</p></div>""",
     "bare divs": f"<div>{MENU}</div><div><div>{BODY}</div><div><p>{BRIEF}</p></div></div><div><p>{BRIEF}</p></div>",
     "table": f"""<table><tr><td colspan=2>{BRIEF}<tr><td>{MENU}<td>{BODY}<td><p>{BRIEF}</p><tr><td>{BRIEF}</table>""",
-    "paragraphs in divs": f"<div>{MENU}</div><div class='x'><h1>Title</h1>{paragraphs(STORY, 'div')}</div><p>{BRIEF}</p>",
+    "paragraphs in divs": f"""<div>{MENU}</div><div class="x"><h1>Title</h1>{paragraphs(STORY, "div")}</div>
+        <p>{BRIEF}</p>""",
     "wrapped paragraphs": "<div class='x'><h1>Title</h1>"
     + "".join(f"<div class='block'><p>{text}</p></div>" for text in STORY)
     + f"</div><div class='y'><p>{BRIEF}</p></div>",
     "title apart": f"""<div class="x"><div class="t"><h1>Title</h1></div><div class="u">{paragraphs(STORY)}</div></div>
         <div class="v">{COMMENTS}</div>""",
+    "sections": f"""<div><h1>Title</h1><section><p>{STORY[0]}</section><section><ul><li>{STORY[1]}</ul></section>
+        <section>{paragraphs(STORY[2:])}</section></div><div><p>{BRIEF}</div>""",
     "inside a form": f"<form><nav>{MENU}</nav><div>{BODY}<label>Search</label><button>Go</button></div></form>",
     "teasers": f"<article>{BODY}{MENU}</article>" + f"<div><article><h2>Next</h2><p>{BRIEF}</p></article></div>" * 3,
-    "unmarked advert in the story": f"""<div class="x"><h1>Title</h1>{paragraphs(STORY[:2])}<div class="z9">{BRIEF}</div>
-        {paragraphs(STORY[2:])}</div>""",
+    "unmarked advert in the story": f"""<div class="x"><h1>Title</h1>{paragraphs(STORY[:2])}
+        <div class="z9">{BRIEF}</div>{paragraphs(STORY[2:])}</div>""",
     "unmarked comments in the story": f"<div>{MENU}</div><div class='x'>{BODY}<div class='y'>{COMMENTS}</div></div>",
 }
 
@@ -64,7 +69,7 @@ def test_everything_inside_the_story_is_kept_in_order():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <h1> <a\thref=x> <td> <li> <svg> <![ <!-- &#x <b\thidden> </b> < x.".split(" "))))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_fails(pieces):
     assert all(line == " ".join(line.split()) for line in main_text("".join(pieces)).split("\n"))
 
