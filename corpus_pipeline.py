@@ -13,8 +13,9 @@ from stayfill.llm.packing import pack_documents
 from stayfill.llm.pii import sanitise_documents
 from stayfill.llm.queries import training_labels
 from stayfill.llm.simhash import drop_near_duplicates
-from stayfill.llm.tables import read_corpus_table, stored
+from stayfill.llm.tables import read_corpus_table
 from stayfill.llm.toxicity import drop_toxic
+from stayfill.runtime import stored
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

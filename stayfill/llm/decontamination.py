@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayfill.llm.expressions import find_all
-from stayfill.llm.tables import DOCUMENT_KEY, attach, join_side, keyed_texts, without_documents
-from stayfill.runtime import spread
+from stayfill.llm.tables import DOCUMENT_KEY, attach, join_side, keyed_texts, possible_matches, without_documents
 
 # English number words, and common units of money, length, weight, volume and time.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -23,7 +22,8 @@ _COUNTED_UNITS = """dollar cent euro pound millimeter centimeter meter kilometer
 yard mile milligram gram kilogram ounce ton milliliter liter millilitre litre gallon pint second minute hour day week
 month year degree""".split()
 UNITS = [
-    *"$ € £ ¥ % percent usd eur gbp yen mm cm km inch inches foot feet ft mg kg lb lbs oz ml mph kph sec min hr".split(),
+    *"$ € £ ¥ % percent usd eur gbp yen".split(),
+    *"mm cm km inch inches foot feet ft mg kg lb lbs oz ml mph kph sec min hr".split(),
     *_COUNTED_UNITS,
     *(f"{unit}s" for unit in _COUNTED_UNITS),
 ]
@@ -72,12 +72,11 @@ def benchmark_matches(
     """
     items = _item_templates(benchmark, window, min_item_tokens)
     widths = sorted(width for (width,) in items.select("width").distinct().collect()) or [window]
-    wanted = _windows(items, widths).select(
-        "key", "item_id", "item_hash", "item_tokens", "position", F.col("words").alias("item_words"), "slots"
-    )
-    texts = _with_templates(spread(keyed_texts(docs))).withColumn("width", F.explode(F.lit(widths)))
+    item_columns = ["item_id", "item_hash", "item_tokens", "position", F.col("words").alias("item_words"), "slots"]
+    wanted = join_side(_windows(items, widths).select("key", *item_columns))
+    texts = _with_templates(keyed_texts(docs)).withColumn("width", F.explode(F.lit(widths)))
     seen = _windows(texts, widths).select(*DOCUMENT_KEY, "key", F.col("position").alias("doc_position"), "words")
-    hits = seen.join(join_side(wanted), "key")
+    hits = possible_matches(seen, wanted, "key").join(wanted, "key")
 
     compared = F.arrays_zip("item_words", "words", "slots")
     tokens = (
@@ -88,7 +87,8 @@ def benchmark_matches(
             (F.col("item_words") == F.col("words")).alias("verbatim"),
             F.posexplode(compared).alias("index", "token"),
         )
-        .groupBy(*_PAIR, "shift", (F.col("position") + F.col("index")).alias("place"), "token.item_words", "token.words")
+        .withColumn("place", F.col("position") + F.col("index"))
+        .groupBy(*_PAIR, "shift", "place", "token.item_words", "token.words")
         .agg(F.max("verbatim").alias("verbatim"), F.max("token.slots").alias("is_slot"))
     )
     # Each occurrence of an item in a document may fill the slots in its own way.
@@ -164,7 +164,9 @@ def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
     fixed = reduce(add, (F.when(kind == _FIXED, 1).otherwise(0) for kind in kinds))
     by_words = F.xxhash64(*(F.shiftleft(F.shiftright(code, _TYPE_BITS), _TYPE_BITS) for code in codes))
     by_template = F.xxhash64(*(F.when(kind == _FIXED, code).otherwise(kind) for code, kind in zip(codes, kinds)))
-    readings = F.when(F.col("fixed").between(_MIN_FIXED_WORDS, width - 1), F.lit([False, True])).otherwise(F.lit([False]))
+    readings = F.when(
+        F.col("fixed").between(_MIN_FIXED_WORDS, width - 1), F.lit([False, True])
+    ).otherwise(F.lit([False]))
     return (
         templates.select("*", F.posexplode("template").alias("position", "code"))
         .where(position + width <= F.size("template"))

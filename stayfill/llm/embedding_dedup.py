@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayfill.llm.links import spanning_links
-from stayfill.llm.tables import attach, stored
+from stayfill.llm.tables import attach
 from stayfill.operators.graphs import connected_groups
-from stayfill.runtime import spread
+from stayfill.runtime import spread, stored
 
 _SIGNATURE_ROWS = 256
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A run of letters, marks and digits in any script.
-TERM = r"[\p{L}\p{M}\p{N}]+"
+TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
+TERM = f"{TERM_CHARACTER}+"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -34,7 +35,7 @@ def scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
 
     def sweep(partial: Column, reach: Column) -> Column:
         return F.transform(
-            partial, lambda value, index: F.when(index >= reach, combine(partial[index - reach], value)).otherwise(value)
+            partial, lambda value, at: F.when(at >= reach, combine(partial[at - reach], value)).otherwise(value)
         )
 
     def sweeps(bound: Column) -> Column:

@@ -41,7 +41,8 @@ class FMIndex:
         suffixes, self.common = _sort_suffixes(text)
         self.size = len(text)
         self.transform = WaveletTree(text[suffixes - 1], alphabet + 1)
-        self.enclosing = np.stack([_nearest_smaller(self.common), self.size - _nearest_smaller(self.common[::-1])[::-1]])
+        next_smaller = self.size - _nearest_smaller(self.common[::-1])[::-1]
+        self.enclosing = np.stack([_nearest_smaller(self.common), next_smaller])
 
     def matching_statistics(self, symbols: np.ndarray, bounds: np.ndarray, needed: np.ndarray) -> np.ndarray:
         """For each position, the longest stretch from there that the index holds as often as its sequence needs.

@@ -63,6 +63,7 @@ You should have received a copy of the {name} along with this program. If not, s
 _MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
 
+_CREATIVE_COMMONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 _CREATIVE_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
 
 
@@ -101,7 +102,7 @@ TEMPLATES = {
     "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": _gnu("GNU Lesser General Public License", "3"),
     "AGPL-3.0": _gnu("GNU Affero General Public License", "3"),
-    **{f"CC-{terms}-4.0": _creative_commons(terms) for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")},
+    **{f"CC-{terms}-4.0": _creative_commons(terms) for terms in _CREATIVE_COMMONS},
     "CC0-1.0": _notices("CC0 1.0 Universal"),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     "LicenseRef-All-Rights-Reserved": ("All rights reserved.",),

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from stayfill.llm.expressions import TERM, bigrams, find_all, let
 from stayfill.llm.license_templates import TEMPLATES
 from stayfill.operators.tables import with_costly_column
-from stayfill.runtime import spread
 
 # A notice may be a paragraph, a line or a sentence of a document, or the whole of it.
 _SEPARATORS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"(?<=[.!?])\s")
@@ -53,7 +52,7 @@ def scan_licenses(
     matches = F.flatten(F.transform(F.filter(passages, may_match), lambda one: _matches(one, known, threshold)))
     found = F.when(may_match(text), matches).otherwise(F.array().cast(_MATCHES))
     best = F.array_min("found")
-    return with_costly_column(spread(docs.select("doc_id", "text")), "found", found).select(
+    return with_costly_column(docs.select("doc_id", "text"), "found", found).select(
         "doc_id",
         best.license.alias("license"),
         (-best.minus_dice).alias("dice"),

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayfill.llm.cutting_stock import plan_patterns
-from stayfill.llm.tables import stored
 from stayfill.llm.tokenization import ID_BYTES, tokenize
+from stayfill.runtime import stored
 
 _PLACE_COLUMNS = ["length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"]
 
@@ -101,11 +101,12 @@ def place_pieces(pieces: DataFrame, plan: PackingPlan) -> DataFrame:
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     before = laned.groupBy("length", "lane").count().select("length", "lane", (so_far - F.col("count")).alias("before"))
     in_lane = Window.partitionBy("length", "lane").orderBy(*pieces.drop("length").columns)
-    ranked = laned.join(before, ["length", "lane"]).withColumn("rank", F.col("before") + F.row_number().over(in_lane) - 1)
+    rank = F.col("before") + F.row_number().over(in_lane) - 1
+    ranked = laned.join(before, ["length", "lane"]).withColumn("rank", rank)
 
     # There are at most two patterns per length, so the table of places is bounded by the capacity.
     places = spark.createDataFrame(_places(plan)).withColumnRenamed("length", "place_length")
-    fits = (F.col("length") == F.col("place_length")) & F.col("rank").between(F.col("first_rank"), F.col("end_rank") - 1)
+    fits = F.expr("length = place_length AND rank >= first_rank AND rank < end_rank")
     return ranked.join(F.broadcast(places), fits).select(
         *pieces.columns,
         F.expr("first_sequence + (rank - first_rank) DIV per_sequence").alias("sequence_id"),
@@ -119,8 +120,9 @@ def _places(plan: PackingPlan) -> pa.Table:
     for pattern, uses in plan.patterns:
         offset = 0
         for length in np.flatnonzero(pattern)[::-1]:
-            rows.append((length, taken[length], taken[length] + uses * pattern[length], pattern[length], sequence, offset))
-            offset += length * pattern[length]
+            count = pattern[length]
+            rows.append((length, taken[length], taken[length] + uses * count, count, sequence, offset))
+            offset += length * count
         taken += uses * pattern
         sequence += uses
     return pa.table(list(np.array(rows, np.int64).reshape(-1, len(_PLACE_COLUMNS)).T.copy()), _PLACE_COLUMNS)

@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayfill.llm import pii_patterns
-from stayfill.llm.expressions import TERM, bigrams, find_all, let
-from stayfill.llm.tables import DOCUMENT_KEY, attach, join_side, keyed_texts, stored
+from stayfill.llm.expressions import TERM, TERM_CHARACTER, bigrams, find_all, let
+from stayfill.llm.tables import DOCUMENT_KEY, attach, join_side, keyed_texts, possible_matches
 from stayfill.operators.tables import with_costly_column
-from stayfill.runtime import spread
+from stayfill.runtime import stored
 
 REMOVED = "revealing"
-_GENERALISED = "_related"
+# The letters and digits at either end of a stretch of text, which may be parts of longer terms.
+_CUT_TERMS = rf"\A{TERM}|(?<!{TERM_CHARACTER}){TERM_CHARACTER}++\z"
 
 
 @dataclass(frozen=True)
@@ -47,13 +48,13 @@ def sanitise(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     """
     risky = join_side(revealing_terms(docs, rule).select("term", "kind"))
     in_documents = (
-        _document_terms(docs)
+        possible_matches(_document_terms(docs), risky, "term")
         .join(risky, "term")
         .groupBy(*DOCUMENT_KEY)
         .agg(F.map_from_entries(F.collect_set(F.struct("term", "kind"))).alias("risky"))
     )
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-    rows = attach(spread(rows), join_side(in_documents), DOCUMENT_KEY)
+    rows = attach(rows, join_side(in_documents), DOCUMENT_KEY)
     text = F.col("row.text")
     rows = with_costly_column(rows, "base", pii_patterns.personal_spans(text))
 
@@ -79,15 +80,14 @@ def revealing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFra
     """Each lower-case ``term`` above a threshold, with its highest ``disclosure`` and the ``kind`` of its spans."""
     mentions = stored(_mentions(docs, rule.reach))
     entities = mentions.groupBy("kind", "entity").agg(F.count("*").alias("with_entity"))
-    pairs = (
+    pairs = stored(
         mentions.withColumn("term", F.explode("context"))
         .groupBy("kind", "entity", "term")
         .agg(F.count("*").alias("together"), F.count_distinct("family").alias("support"))
         .where(F.col("support") >= rule.min_support)
-        .withColumn("term_hash", F.xxhash64("term"))
     )
-    terms = _document_terms(docs).groupBy(F.xxhash64("term").alias("term_hash")).agg(F.count("*").alias("with_term"))
-    counted = attach(attach(pairs, entities, ["kind", "entity"], "inner"), terms, ["term_hash"], "inner")
+    terms = possible_matches(_document_terms(docs), pairs, "term").groupBy("term").agg(F.count("*").alias("with_term"))
+    counted = attach(attach(pairs, entities, ["kind", "entity"], "inner"), terms, ["term"], "inner")
 
     information = F.log(docs.count() / F.col("with_entity"))
     # An entity that every document names has no information to disclose.
@@ -98,7 +98,8 @@ def revealing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFra
         .groupBy("term")
         .agg(F.max(F.struct("disclosure", "kind")).alias("most"))
     )
-    kind = F.when(F.col("most.disclosure") >= rule.remove_from, REMOVED).otherwise(F.concat("most.kind", F.lit(_GENERALISED)))
+    generalised = F.concat("most.kind", F.lit("_related"))
+    kind = F.when(F.col("most.disclosure") >= rule.remove_from, REMOVED).otherwise(generalised)
     return strongest.select("term", "most.disclosure", kind.alias("kind"))
 
 
@@ -107,7 +108,7 @@ def _terms(text: Column) -> Column:
 
 
 def _document_terms(docs: DataFrame) -> DataFrame:
-    return spread(keyed_texts(docs)).select(*DOCUMENT_KEY, F.explode(_terms(F.col("text"))).alias("term"))
+    return keyed_texts(docs).select(*DOCUMENT_KEY, F.explode(_terms(F.col("text"))).alias("term"))
 
 
 def _mentions(docs: DataFrame, reach: int) -> DataFrame:
@@ -115,33 +116,36 @@ def _mentions(docs: DataFrame, reach: int) -> DataFrame:
     text = F.col("text")
 
     def mention(chars: Column, span: Column) -> Column:
-        # The text is padded, so the runs at both ends of this stretch are never whole terms within reach.
-        around = F.array_join(F.slice(chars, span.start + 1, span.end - span.start + 2 * reach + 2), "")
-        value = F.when(span.kind.isin("card", "phone"), pii_patterns.digits_of(span.value)).otherwise(F.lower(span.value))
-        context = _terms(F.regexp_replace(around, rf"\A{TERM}|(?<!{TERM[:-1]}){TERM}+\z", ""))
+        around = F.array_join(F.slice(chars, span.start + 1, span.end - span.start + 2 * (reach + 1)), "")
+        is_number = span.kind.isin("card", "phone")
+        value = F.when(is_number, pii_patterns.digits_of(span.value)).otherwise(F.lower(span.value))
+        context = _terms(F.regexp_replace(around, _CUT_TERMS, ""))
         return F.struct(span.kind.alias("kind"), F.xxhash64(value).alias("entity"), context.alias("context"))
 
-    def per_entity(found: Column) -> Column:
-        places = F.sequence(F.lit(0), F.size(found))
-        same_entity = F.transform(found, lambda one: F.struct(one.kind, one.entity))
-        bounds = let(same_entity, lambda keys: F.filter(places, lambda at: ~F.get(keys, at).eqNullSafe(F.get(keys, at - 1))))
-        return let(
-            bounds,
-            lambda cuts: F.transform(
-                F.slice(cuts, 2, F.size(cuts)),
-                lambda end, index: found[end - 1].withField(
-                    "context", F.array_distinct(F.flatten(F.slice(found, cuts[index] + 1, end - cuts[index])["context"]))
-                ),
-            ),
-        )
-
     margin = F.lit(" " * (reach + 1))
-    found = let(F.split(F.concat(margin, text, margin), ""), lambda chars: F.transform("base", lambda one: mention(chars, one)))
+    padded = F.split(F.concat(margin, text, margin), "")
+    found = let(padded, lambda chars: F.transform("base", lambda span: mention(chars, span)))
     family = F.array_min(F.transform(bigrams(bigrams(find_all(F.lower(text), TERM))), lambda one: F.xxhash64(one)))
-    candidates = spread(docs.select("text")).where(pii_patterns.may_hold_personal_data(text))
-    holders = with_costly_column(candidates, "base", pii_patterns.personal_spans(text)).where(F.size("base") > 0)
-    with_family = with_costly_column(holders, "family", F.coalesce(family, F.xxhash64(text)))
-    return with_family.select("family", F.inline(let(F.sort_array(found), per_entity)))
+    holders = with_costly_column(docs.select("text"), "base", pii_patterns.personal_spans(text))
+    with_family = with_costly_column(holders.where(F.size("base") > 0), "family", F.coalesce(family, F.xxhash64(text)))
+    return with_family.select("family", F.inline(let(F.sort_array(found), _one_per_entity)))
+
+
+def _one_per_entity(mentions: Column) -> Column:
+    """Join the contexts of sorted mentions wherever they name the same entity."""
+
+    def begins_entity(at: Column) -> Column:
+        here, before = F.get(mentions, at), F.get(mentions, at - 1)
+        return ~(here.kind.eqNullSafe(before.kind) & here.entity.eqNullSafe(before.entity))
+
+    def joined(start: Column, end: Column) -> Column:
+        contexts = F.slice(mentions, start + 1, end - start)["context"]
+        return mentions[start].withField("context", F.array_distinct(F.flatten(contexts)))
+
+    def runs(cuts: Column) -> Column:
+        return F.transform(F.slice(cuts, 2, F.size(cuts)), lambda end, index: joined(cuts[index], end))
+
+    return let(F.filter(F.sequence(F.lit(0), F.size(mentions)), begins_entity), runs)
 
 
 def _placeholder(kind: Column) -> Column:

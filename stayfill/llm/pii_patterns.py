@@ -5,6 +5,7 @@ exclusive. Every expression takes time near linear in the text, however many spa
 """
 
 from collections.abc import Callable
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,17 +27,15 @@ PATTERNS = {
 def locate(text: Column, pattern: str, kind: Callable[[Column], Column]) -> Column:
     """The spans of the leftmost matches of a pattern. ``kind`` names each from its value, or drops it with null."""
 
+    def span(value: Column, end: Column) -> Column:
+        start = end - F.length(value)
+        return F.struct(kind(value).alias("kind"), start.alias("start"), end.alias("end"), value.alias("value"))
+
     def spans(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
-        ends = scan(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)), lambda a, b: a + b)
-        found = F.zip_with(
-            values,
-            ends,
-            lambda value, end: F.struct(
-                kind(value).alias("kind"), (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")
-            ),
-        )
-        return F.when(F.size(values) > 0, F.filter(found, lambda span: span.kind.isNotNull())).otherwise(no_spans())
+        ends = scan(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)), add)
+        found = F.zip_with(values, ends, span)
+        return F.when(F.size(values) > 0, F.filter(found, lambda one: one.kind.isNotNull())).otherwise(no_spans())
 
     return let(find_all(text, pattern), spans)
 
@@ -76,9 +75,11 @@ def rewrite(text: Column, spans: Column, replacement: Callable[[Column, Column],
 
         def piece(span: Column, index: Column) -> Column:
             uncovered = covered[index + 1] - F.greatest(covered[index], span.start)
-            return F.concat_ws("", between(covered[index], span.start), F.when(uncovered > 0, replacement(span.kind, uncovered)))
+            replaced = F.when(uncovered > 0, replacement(span.kind, uncovered))
+            return F.concat_ws("", between(covered[index], span.start), replaced)
 
-        return F.concat(F.array_join(F.transform(ordered, piece), ""), between(F.element_at(covered, -1), F.size(chars)))
+        rest = between(F.element_at(covered, -1), F.size(chars))
+        return F.concat(F.array_join(F.transform(ordered, piece), ""), rest)
 
     def with_order(ordered: Column) -> Column:
         covered = scan(F.array_prepend(F.transform(ordered, lambda span: -span.minus_end), 0), F.greatest)

@@ -12,9 +12,10 @@ from stayfill.llm.pii import sanitise
 from stayfill.llm.sharding import assign_shards, record_size
 from stayfill.llm.simhash import near_duplicate_groups
 from stayfill.llm.substring_dedup import remove_repeats
-from stayfill.llm.tables import read_corpus_table, stored
+from stayfill.llm.tables import read_corpus_table
 from stayfill.llm.tokenization import tokenize
 from stayfill.llm.toxicity import DEFAULT_THRESHOLD, is_held_out, score_toxicity
+from stayfill.runtime import stored
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from stayfill.llm import arrays, vantage_tree
 from stayfill.llm.links import spanning_links
-from stayfill.llm.tables import DOCUMENT_KEY, attach, keyed_texts, stored
+from stayfill.llm.tables import DOCUMENT_KEY, attach, keyed_texts
 from stayfill.llm.vantage_tree import ALL_BITS, Metric
 from stayfill.operators.graphs import connected_groups
-from stayfill.runtime import spread
+from stayfill.runtime import spread, stored
 
 SHARD_SIZE = 1 << 19
 SAMPLE_PER_SHARD = 16

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from stayfill.llm import arrays
 from stayfill.llm.expressions import find_all, let
 from stayfill.llm.fm_index import FMIndex
-from stayfill.llm.tables import DOCUMENT_KEY, attach, keyed_texts, stored
-from stayfill.runtime import spread
+from stayfill.llm.tables import DOCUMENT_KEY, attach, keyed_texts
+from stayfill.runtime import spread, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 _IN_WORD = ~arrays.byte_set(b" \t\n\v\f\r")

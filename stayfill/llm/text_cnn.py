@@ -183,7 +183,8 @@ def _feature_evidence(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray,
         total += len(features)
     usual = (len(labelled) + 1) / (total + 2)
     marked = 1 - _MARKER_LEAK * (1 - usual)
-    return hashes, _sigmoid(np.log(_MARKER_ODDS) + with_label * np.log(marked / usual) + without_label * np.log(_MARKER_LEAK))
+    log_ratio = with_label * np.log(marked / usual) + without_label * np.log(_MARKER_LEAK)
+    return hashes, _sigmoid(np.log(_MARKER_ODDS) + log_ratio)
 
 
 def _features_of_distinct_words(texts: pa.Array) -> Iterator[np.ndarray]:

@@ -40,7 +40,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = 0
     definition = Path(tokenizer_path or default_tokenizer()).read_text(encoding="utf-8")
     _require_word_boundaries(json.loads(definition))
     encode = partial(_tokenize_batches, definition=docs.sparkSession.sparkContext.broadcast(definition), end_id=end_id)
-    return spread(keyed_texts(docs).drop("text_hash")).mapInArrow(encode, "doc_id BIGINT, doc_tokens BIGINT, ids BINARY")
+    texts = spread(keyed_texts(docs).drop("text_hash"))
+    return texts.mapInArrow(encode, "doc_id BIGINT, doc_tokens BIGINT, ids BINARY")
 
 
 def _require_word_boundaries(definition: dict) -> None:
@@ -56,7 +57,9 @@ def _require_word_boundaries(definition: dict) -> None:
         raise ValueError("The tokenizer must be a plain byte-level BPE that splits at words")
 
 
-def _tokenize_batches(batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int) -> Iterator[pa.RecordBatch]:
+def _tokenize_batches(
+    batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int
+) -> Iterator[pa.RecordBatch]:
     # A task owns one core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = token_bytes = None
@@ -66,8 +69,9 @@ def _tokenize_batches(batches: Iterator[pa.RecordBatch], definition: Broadcast,
             token_bytes = np.array([len(tokenizer.id_to_token(id_) or "") for id_ in range(tokenizer.get_vocab_size())])
         data, text_bounds = arrays.text_bytes(batch["text"])
         cuts = _word_cuts(data, text_bounds)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-        encoded = _encode_words(words.dictionary, tokenizer, token_bytes).take(words.indices)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        distinct = words.dictionary_encode()
+        encoded = _encode_words(distinct.dictionary, tokenizer, token_bytes).take(distinct.indices)
         bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
         ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype("<u4", copy=False)
         counts = np.diff(bounds) + 1

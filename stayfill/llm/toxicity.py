@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayfill.llm import arrays, text_cnn
-from stayfill.llm.tables import DOCUMENT_KEY, attach, join_side, keyed_texts, stored, without_documents
+from stayfill.llm.tables import DOCUMENT_KEY, attach, join_side, keyed_texts, without_documents
 from stayfill.operators.tables import combine_batches
-from stayfill.runtime import spread
+from stayfill.runtime import spread, stored
 
 DEFAULT_THRESHOLD = 0.5
 _STEPS = 100

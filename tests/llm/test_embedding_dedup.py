@@ -29,7 +29,9 @@ def search(spark, points: np.ndarray, **options):
 def test_recall_right_at_the_threshold(spark):
     random = np.random.default_rng(0)
     points = unit(random.normal(size=(1500, 64)))
-    result, linked = search(spark, np.vstack([points, at_cosine(points, 0.9001, random), at_cosine(points, 0.8999, random)]))
+    result, linked = search(
+        spark, np.vstack([points, at_cosine(points, 0.9001, random), at_cosine(points, 0.8999, random)])
+    )
 
     assert (result["n_links"].to_numpy() <= linked.sum(axis=1)).all()
     assert result["n_links"].to_numpy().sum() >= 0.97 * linked.sum() >= 2900
@@ -42,7 +44,9 @@ def test_a_large_cluster_and_a_chain_are_counted_exactly_across_blocks(spark):
     for _ in range(30):
         chain.append(at_cosine(chain[-1], 0.94, random))
     cluster = at_cosine(np.repeat(others[:1], 200, axis=0), 0.99, random)
-    result, linked = search(spark, np.vstack([others, chain, 5 * cluster, cluster[:20]]), index=PivotIndex(block_size=64))
+    result, linked = search(
+        spark, np.vstack([others, chain, 5 * cluster, cluster[:20]]), index=PivotIndex(block_size=64)
+    )
 
     components = [min(group) for group in brute_force.groups(len(linked), lambda left, right: linked[left, right])]
     assert result["n_links"].to_pylist() == linked.sum(axis=1).tolist()

@@ -36,7 +36,7 @@ def test_notices_and_texts_are_found_wherever_they_stand(spark):
     found = sorted(result.collect(), key=lambda row: (row.doc_id is None, row.doc_id))
     assert [row.licenses for row in found] == [*cases.values(), ["ISC"], ["ISC"]]
     assert [(row.license, row.dice) for row in found[4:6]] == [("Apache-2.0", 1.0), (None, None)]
-    assert not re.search("Python|Arrow|Join", plan_of(result))
+    assert not re.search("Python|Arrow|Join|Exchange", plan_of(result))
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
@@ -53,7 +53,9 @@ def test_pruning_loses_no_match(spark, threshold):
 
     def best(text):
         own = bigram_set(text)
-        dice, name = min((-2 * len(own & bigram_set(one)) / (len(own) + len(bigram_set(one))), name) for name, one in known)
+        dice, name = min(
+            (-2 * len(own & bigram_set(one)) / (len(own) + len(bigram_set(one))), name) for name, one in known
+        )
         return (name, -dice) if -dice >= threshold else (None, None)
 
     found = sorted(scan_licenses(documents(spark, enumerate(texts)), threshold=threshold).collect())

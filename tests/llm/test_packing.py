@@ -82,6 +82,8 @@ def test_every_id_lies_in_exactly_one_place(spark, ids_of, copies):
         parts[piece.doc_id][piece.start, sequences[piece.sequence_id].ids[4 * piece.offset :][: 4 * piece.length]] += 1
 
     for (doc_id, text), count in Counter(rows).items():
-        assert b"".join(ids for _, ids in sorted(parts[doc_id])) == ids_of(text) and set(parts[doc_id].values()) == {count}
+        assert b"".join(
+            ids for _, ids in sorted(parts[doc_id])
+        ) == ids_of(text) and set(parts[doc_id].values()) == {count}
     assert sorted(filled) == list(range(len(filled))) and len(filled) <= 1.01 * filled.total() / 64 + 1
     assert all(row.ids[4 * filled[at] :] == b"\7\0\0\0" * (64 - filled[at]) for at, row in sequences.items())

@@ -53,10 +53,14 @@ def test_terms_are_removed_or_generalised_and_clean_texts_stay(spark, corpus):
         "root@10.0.0.1 twice root@10.0.0.1": "[EMAIL] twice [EMAIL]",
         "z" * 300_000 + " 7": "z" * 300_000 + " 7",
     }
-    replacements = {"Quixote": "", "Zembla": "[EMAIL_RELATED]", "q7@example.com": "[EMAIL]", "+1 555 010 9999": "[PHONE]"}
+    replacements = {
+        "Quixote": "", "Zembla": "[EMAIL_RELATED]", "q7@example.com": "[EMAIL]", "+1 555 010 9999": "[PHONE]"
+    }
 
     def sanitised(doc_id, text):
-        new = odd[text] if text in odd else re.sub("|".join(map(re.escape, replacements)), lambda one: replacements[one[0]], text)
+        new = odd[text] if text in odd else re.sub(
+            "|".join(map(re.escape, replacements)), lambda one: replacements[one[0]], text
+        )
         return doc_id, new, None, None, None if new == text else len(new)
 
     rows = corpus + [(doc_id, text) for doc_id in (None, 1, 1) for text in odd]

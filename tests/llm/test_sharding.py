@@ -35,5 +35,7 @@ def test_written_shards_are_ordered_and_even(spark, output):
 
     files = sorted(output.glob("shard=*/*.parquet"))
     assert len(files) == 4
-    assert [text for file in files for text in pq.ParquetFile(file).read()["text"].to_pylist()] == [text for _, text in rows]
+    assert [
+        text for file in files for text in pq.ParquetFile(file).read()["text"].to_pylist()
+    ] == [text for _, text in rows]
     assert max(row.bytes for row in manifest) - min(row.bytes for row in manifest) < 300

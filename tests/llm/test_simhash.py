@@ -31,7 +31,9 @@ def test_pairs_are_exact_across_many_shards(spark, max_distance):
     expected = [(signed[a], signed[b], distances[a, b]) for a, b in np.argwhere(distances <= max_distance)]
     prints = table(spark, zip([*signed, *signed[:5], None]), "fingerprint BIGINT")
 
-    assert tuples(near_pairs(prints, max_distance, shard_size=200)) == sorted(one for one in expected if one[0] < one[1])
+    assert tuples(
+        near_pairs(prints, max_distance, shard_size=200)
+    ) == sorted(one for one in expected if one[0] < one[1])
 
 
 def test_a_fingerprint_visits_few_of_the_shards():
@@ -47,7 +49,9 @@ def test_groups_of_odd_rows(spark):
     words = prose(1, 1500).split()
     edited = [" ".join([*words[: 1500 - 4 * step], f"end{step}"]) for step in range(30)]
     texts = [None, "", " \n", "One", "oNE", "É a", "é a", "a b", "a\tb ", "a b c d", prose(2, 30_000), *edited]
-    rows = [*enumerate(texts, -3), (None, "One"), (None, "only null ids"), (5, "an id used twice"), (50, "x"), (50, "x")]
+    rows = [
+        *enumerate(texts, -3), (None, "One"), (None, "only null ids"), (5, "an id used twice"), (50, "x"), (50, "x")
+    ]
     prints = [brute_force.simhash(text) for _, text in rows]
     groups = brute_force.groups(len(rows), lambda left, right: (prints[left] ^ prints[right]).bit_count() <= 3)
     smallest = [min((rows[at][0] for at in group if rows[at][0] is not None), default=None) for group in groups]
@@ -61,6 +65,8 @@ def test_groups_of_odd_rows(spark):
 
 
 def test_exactly_one_row_of_a_group_stays(spark):
-    rows = [(2, "a b c", "en"), (1, "A b c", "fr"), (1, "A b c", "de"), (None, "a b c"), (None, "d"), (3, None), (4, "")]
+    rows = [
+        (2, "a b c", "en"), (1, "A b c", "fr"), (1, "A b c", "de"), (None, "a b c"), (None, "d"), (3, None), (4, "")
+    ]
     kept = [(1, "A b c", "de"), (None, "d"), (3, None)]
     assert bag(drop_near_duplicates(documents(spark, rows + rows))) == bag(documents(spark, kept))

@@ -49,7 +49,10 @@ def test_matching_statistics(indexed, streamed, needed):
 
 def test_every_occurrence_goes_and_the_ranges_say_where(spark):
     rows = [(1, "a b c d x\ty\nb c d e"), (2, "q  a b c"), (3, "A b c"), (4, "c d")]
-    result = {row.doc_id: (row.text, [tuple(span) for span in row.removed]) for row in remove_repeats(documents(spark, rows), 3).collect()}
+    result = {
+        row.doc_id: (row.text, [tuple(span) for span in row.removed])
+        for row in remove_repeats(documents(spark, rows), 3).collect()
+    }
     assert result == {1: ("x y e", [(0, 4), (6, 9)]), 2: ("q", [(1, 4)]), 3: ("A b c", []), 4: ("c d", [])}
 
 

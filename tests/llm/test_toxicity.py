@@ -28,7 +28,9 @@ def test_gradients_agree_with_finite_differences():
     texts, labels = pa.array([example(number) for number in range(40)]), (np.arange(40) % 4 == 0).astype(int)
     trained = text_cnn.train(texts, labels)
     names = ["embeddings", "filters", "filter_bias", "weights", "bias"]
-    arrays = {name: random.normal(0, 0.3, getattr(trained, name).shape) * (getattr(trained, name) != 0) for name in names}
+    arrays = {
+        name: random.normal(0, 0.3, getattr(trained, name).shape) * (getattr(trained, name) != 0) for name in names
+    }
     model = trained._replace(**arrays)
 
     def loss(changed):
@@ -87,6 +89,8 @@ def test_without_a_toxic_example_nothing_is_rejected(spark):
 
 def test_each_language_gets_the_threshold_that_errs_least(spark):
     cases = [("shy", 0.31, 1), ("shy", 0.1, 0), (None, 0.9, 1), (None, 0.695, 0)] * 10 + [("few", 0.1, 1)]
-    scores = table(spark, [(at, lang, score) for at, (lang, score, _) in enumerate(cases)], "doc_id INT, lang STRING, score DOUBLE")
+    scores = table(
+        spark, [(at, lang, score) for at, (lang, score, _) in enumerate(cases)], "doc_id INT, lang STRING, score DOUBLE"
+    )
     labels = spark.createDataFrame([(at, toxic) for at, (_, _, toxic) in enumerate(cases)], "doc_id INT, toxic INT")
     assert tuples(language_thresholds(scores, labels)) == [("few", 0.5), ("shy", 0.31), (None, 0.7)]
