@@ -1,10 +1,11 @@
 """Queries on the scraped inventory."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayfill.jobs.extracts import publish_inventory_snapshot
 from stayfill.jobs.scrape_quality import audit_scrapes, store_coverage_sketches
-from stayfill.operators import audits, calendars, inventory, sketches
+from stayfill.operators import audits, calendars, inventory, readings, sketches
 from stayfill.operators.orders import orders_in_status
 from stayfill.operators.supply import supply_cells
 from stayfill.runtime import scratch_folder
@@ -74,6 +75,13 @@ def scrape_run_audit(spark: SparkSession, data_dir: str, output_dir: str | None
     return audit_scrapes(read_table(spark, data_dir, "inventory"), output_dir or scratch_folder(spark))
 
 
+def scrape_reading_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold each run's first reading against its second, and name the fault of those that the scraper got wrong."""
+    first, second = (read_table(spark, data_dir, name) for name in ("unchecked_scrapes", "inventory"))
+    days = first.agg(F.min("scrape_date"), F.max("scrape_date")).first()
+    return readings.check_readings(first, inventory.with_scrape_date(inventory.scraped_between(second, *days)))
+
+
 def approx_scrape_coverage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate how many different unit nights the scraper covers each day, and so far, from stored sketches."""
     rows = read_table(spark, data_dir, "inventory")

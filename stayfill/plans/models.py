@@ -8,6 +8,7 @@ from stayfill.models.booking_propensity import predict_bookings
 from stayfill.models.points_price import predict_prices
 from stayfill.models.resort_segments import segment_resorts
 from stayfill.models.scrape_anomalies import find_scrape_anomalies
+from stayfill.models.scrape_faults import predict_faults
 from stayfill.models.sellout_risk import predict_sellouts
 from stayfill.operators.bookings import with_booked_flag
 from stayfill.operators.supply import supply_cells
@@ -54,3 +55,11 @@ def resort_segments(
 def scrape_anomaly_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every scrape run against its resort's normal run, and name the likely fault of suspect ones."""
     return find_scrape_anomalies(read_table(spark, data_dir, "inventory"), output_dir or scratch_folder(spark))
+
+
+def scrape_fault_model(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS, output_dir: str | None = None
+) -> DataFrame:
+    """The chance that each run delivered since midnight is faulty, next to what its second reading showed."""
+    tables = (read_table(spark, data_dir, name) for name in ("unchecked_scrapes", "inventory"))
+    return predict_faults(*tables, settings.as_of, output_dir or scratch_folder(spark))

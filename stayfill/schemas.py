@@ -45,6 +45,10 @@ TABLES = {
     "order_bookings": "order_id BIGINT, booking_id BIGINT",
     "bookings": "booking_id BIGINT",
     "inventory": f"{INVENTORY_SNAPSHOT}, is_deleted BOOLEAN",
+    "unchecked_scrapes": f"""
+        resort_id BIGINT, scrape_date DATE, run_count BIGINT, property_type_id BIGINT, room_type_id BIGINT, {_FLAGS},
+        stay_date DATE, available_count BIGINT
+    """,
     "order_demand": "resort_id BIGINT, resort STRING, arrival STRING, departure STRING, min_units BIGINT",
     "resort_id_map": "row_no BIGINT, resort_id BIGINT, vendor_resort_id STRING",
     "responses": """

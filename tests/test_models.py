@@ -157,3 +157,16 @@ def test_planted_scraper_faults_are_the_only_suspects(spark, tmp_path):
 def test_every_awkward_run_gets_a_finite_score(spark, awkward_dir):
     rows = models.scrape_anomaly_scores(spark, awkward_dir).collect()
     assert rows and all(0 <= row.anomaly_score < math.inf for row in rows)
+
+
+def test_faulty_runs_are_told_from_sound_ones_before_their_second_reading(spark, larger_sample_dir):
+    rows = models.scrape_fault_model(spark, larger_sample_dir).collect()
+    assert min(row.scrape_date for row in rows) == day(0)
+    assert area_under_roc(rows, "fault_chance", "is_faulty") >= 0.95
+
+
+def test_a_run_is_never_compared_with_its_own_second_reading(spark):
+    runs = [(1, day(-1), 7, "yesterday"), (1, day(0), 1, "morning"), (1, day(0), 2, "noon"), (2, day(0), 1, "first")]
+    confirmed = spark.createDataFrame(runs, "resort_id BIGINT, scrape_date DATE, run_count BIGINT, note STRING")
+    found = previous_runs(confirmed, confirmed).select(*confirmed.columns)
+    assert sorted(found.collect()) == [(1, day(0), 1, "yesterday"), (1, day(0), 2, "morning")]

@@ -74,6 +74,29 @@ def test_listings_whose_unit_was_never_seen(run):
     ]
 
 
+def test_a_first_reading_may_differ_from_the_second_only_by_a_few_units(run):
+    confirmed = [5, 0, 3, 8]
+    firsts = [
+        calendar(1, [6, 0, 3, 7]),
+        calendar(1, [0, 3, 8, 5]),
+        calendar(1, confirmed[:3]),
+        calendar(1, confirmed) * 2,
+        calendar(3, [3, 8, 1, 1]),
+        calendar(1, confirmed),
+    ]
+    unchecked = [line | {"scrape_date": day(0), "run_count": no} for no, lines in enumerate(firsts) for line in lines]
+    seconds = [line for no in (0, 1, 2, 3, 4, 9) for line in calendar(1, confirmed, run_count=no)]
+    rows = run(inventory.scrape_reading_check, unchecked_scrapes=unchecked + calendar(1, [1]), inventory=seconds)
+    assert [row[2:] for row in rows] == [
+        (0, 4, 4, 0, 0, 0.5, None, False),
+        (1, 4, 4, 0, 0, 4.0, "counts_wrong", True),
+        (2, 3, 4, 1, 0, 0.0, "rows_missing", True),
+        (3, 8, 4, 0, 4, 0.0, "rows_repeated", True),
+        (4, 4, 4, 2, 2, 0.0, "rows_moved", True),
+        (5, 4, 0, 0, 4, 0.0, None, None),
+    ]
+
+
 def test_demand_pressure_leaves_out_the_departure_night(run):
     rows = run(stays.demand_pressure, (["bed1"], 1, 3), (["bed1"], 2, 5), inventory=calendar(1, [5, 1, -2, None, 7]))
     assert [row[3:] for row in rows] == [(day(1), 1, 5, 0), (day(2), 2, 1, 1), (day(3), 1, 0, 1), (day(4), 1, 0, 1)]
