@@ -7,6 +7,7 @@ capacity alone, never on the number of pieces.
 from collections.abc import Iterator
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 _EPSILON = 1e-9
 
@@ -64,18 +65,26 @@ def solve_relaxation(demand: np.ndarray, max_columns: int, gap: float) -> list[t
 
 
 def best_pattern(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """The pattern of the greatest total price, by dynamic programming. The lengths must ascend."""
-    best, last = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
-    for room, fitting in enumerate(np.searchsorted(lengths, np.arange(capacity + 1), "right").tolist()):
-        if fitting:
-            options = best[room - lengths[:fitting]] + prices[:fitting]
-            choice = options.argmax()
-            if options[choice] > 0:
-                best[room], last[room] = options[choice], lengths[choice]
-    pattern, room = np.zeros(capacity + 1, np.int64), capacity
-    while last[room]:
-        pattern[last[room]] += 1
-        room -= last[room]
+    """The pattern of the greatest total price, by dynamic programming over the room that it may take.
+
+    Once all rooms below some size are solved, any up to half as large again is one of them plus either another or a
+    single long piece. Whole blocks of rooms can therefore be solved at once.
+    """
+    best, part = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
+    best[lengths] = np.maximum(prices, 0)
+    solved = 1
+    while solved <= capacity:
+        end = min((3 * solved + 1) // 2, capacity + 1)
+        options = sliding_window_view(best[1:end], solved)[:, ::-1] + best[:solved]
+        part[solved:end], best[solved:end] = options.argmax(axis=1), options.max(axis=1)
+        solved = end
+    pattern, rooms = np.zeros(capacity + 1, np.int64), [capacity]
+    while rooms:
+        room = rooms.pop()
+        if part[room]:
+            rooms += [part[room], room - part[room]]
+        elif best[room] > 0:
+            pattern[room] += 1
     return pattern
 
 
