@@ -11,6 +11,7 @@ emits a count per vector and a spanning forest, so a large cluster of near copie
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 from math import isqrt
 
 import numpy as np
@@ -20,12 +21,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayfill.llm.links import spanning_links
+from stayfill.llm.links import join_trees
 from stayfill.llm.tables import attach
 from stayfill.operators.graphs import connected_groups
 from stayfill.runtime import spread, stored
 
-_SIGNATURE_ROWS = 256
+# How many vectors a task holds against all pivots, and against as many other vectors, at a time.
+_SIGNATURE_ROWS, _COMPARED_ROWS = 256, 512
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class PivotIndex:
     signature_length: int = 24
     posted_lists: int = 8
     min_shared: int = 4
-    block_size: int = 1024
+    max_block: int = 8192
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, index: PivotIndex = PivotIndex()) -> DataFrame:
@@ -84,12 +86,15 @@ def _is_direction(vector: Column) -> Column:
 
 def _search(distinct: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     """Per group of the index and linked ``node``: its ``links`` there, and a ``neighbour`` that names its tree."""
-    pivots = distinct.sparkSession.sparkContext.broadcast(_choose_pivots(distinct, threshold, index))
+    spark, count = distinct.sparkSession, distinct.count()
+    pivots = spark.sparkContext.broadcast(_choose_pivots(distinct, count, threshold, index))
     schema = distinct.withColumn("signature", F.lit(None).cast("array<int>")).schema
     signed = stored(spread(distinct).mapInArrow(partial(_sign_batches, pivots=pivots, index=index), schema))
     postings = signed.withColumn("pivot", F.explode(F.slice("signature", 1, index.posted_lists)))
+    fair_share = count * index.posted_lists // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    block_size = min(max(fair_share, _SIGNATURE_ROWS), index.max_block)
     # There is one row per pivot, so this broadcast is bounded by max_pivots.
-    sizes = postings.groupBy("pivot").agg(F.ceil(F.count("*") / index.block_size).alias("blocks"))
+    sizes = postings.groupBy("pivot").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     tiles = (
         postings.join(F.broadcast(sizes), "pivot")
         .withColumn("block", F.pmod(F.xxhash64("node", "pivot"), "blocks"))
@@ -120,14 +125,17 @@ def _by_length(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.Record
         yield length, rows.filter(pc.equal(lengths, length))
 
 
-def _choose_pivots(distinct: DataFrame, threshold: float, index: PivotIndex) -> dict[int, tuple[int, np.ndarray]]:
+def _choose_pivots(
+    distinct: DataFrame, total: int, threshold: float, index: PivotIndex
+) -> dict[int, tuple[int, np.ndarray]]:
     """For each vector length in a sample: the number of its first pivot, and its pivots.
 
     Pivots are kept two link angles apart. Otherwise a large cluster would bring in many of its own members, and
     the order of those would be mere noise for the rest of it.
     """
-    size = min(8 * isqrt(distinct.count()), index.max_pivots)
-    sample = distinct.select("vector").orderBy(F.xxhash64("vector")).limit(size).toArrow()
+    size, lot = min(8 * isqrt(total), index.max_pivots), F.xxhash64("vector")
+    drawn = distinct.select("vector").where(F.pmod(lot, F.lit(max(total, 1))) < 2 * size)
+    sample = drawn.orderBy(lot).limit(size).toArrow()
     too_close = np.cos(min(2 * np.arccos(threshold), np.pi))
     pivots, first = {}, 0
     for length, rows in _by_length(sample):
@@ -167,20 +175,22 @@ def _shared_counts(left: np.ndarray, right: np.ndarray, below: int | None = None
 def _verify_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     pivot, low, high = (tile[name][0].as_py() for name in ("pivot", "low", "high"))
-    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    signatures = _matrix(tile["signature"])
-    posted = signatures[:, : index.posted_lists]
-    candidates = _shared_counts(signatures[left], signatures[right]) >= min(index.min_shared, signatures.shape[1])
-    candidates &= _shared_counts(posted[left], posted[right], below=pivot) == 0
-    if low == high:
-        candidates = np.triu(candidates, 1)
-
-    asking, asked = candidates.any(axis=1), candidates.any(axis=0)
-    left, right, points = left[asking], right[asked], _unit_rows(tile["vector"])
-    row, column = np.nonzero(candidates[asking][:, asked] & (points[left] @ points[right].T >= threshold))
-    ends = np.stack([left[row], right[column]])
-    links = np.bincount(ends.ravel(), copies[ends[::-1].ravel()], len(nodes)).astype(np.int64)
-    members, roots = spanning_links([ends])
-    neighbours = nodes.copy()
-    neighbours[members] = nodes[roots]
-    return pa.table({"node": nodes, "neighbour": neighbours, "links": links}).filter(links > 0)
+    signatures, points = _matrix(tile["signature"]), _unit_rows(tile["vector"])
+    posted, min_shared = signatures[:, : index.posted_lists], min(index.min_shared, signatures.shape[1])
+    links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    sides = (np.flatnonzero(blocks == block) for block in (low, high))
+    for left, right in product(*(np.array_split(side, len(side) // _COMPARED_ROWS + 1) for side in sides)):
+        if not len(left) or not len(right) or low == high and left[0] > right[0]:
+            continue
+        candidates = _shared_counts(signatures[left], signatures[right]) >= min_shared
+        candidates &= _shared_counts(posted[left], posted[right], below=pivot) == 0
+        if low == high:
+            candidates &= left[:, None] < right
+        asking, asked = candidates.any(axis=1), candidates.any(axis=0)
+        left, right = left[asking], right[asked]
+        linked = candidates[asking][:, asked] & (points[left] @ points[right].T >= threshold)
+        links[left] += linked @ copies[right]
+        links[right] += copies[left] @ linked
+        row, column = np.nonzero(linked & (root[left, None] != root[right]))
+        root = join_trees(root, np.stack([left[row], right[column]]))
+    return pa.table({"node": nodes, "neighbour": nodes[root], "links": links}).filter(links > 0)

@@ -18,13 +18,18 @@ def spanning_links(blocks: Iterable[np.ndarray]) -> np.ndarray:
     return _stars(np.hstack(pending))
 
 
-def _stars(links: np.ndarray) -> np.ndarray:
-    nodes, ends = np.unique(links, return_inverse=True)
-    ends = ends.reshape(links.shape)
-    root = np.arange(len(nodes))
+def join_trees(root: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """Add links to a forest over the nodes from 0, which is given and returned as each node's smallest relative."""
+    root, ends = root.copy(), root[links]
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
         while (root[root] != root).any():
             root = root[root]
         ends = root[ends]
-    return np.stack([nodes, nodes[root]])[:, nodes != nodes[root]]
+    return root
+
+
+def _stars(links: np.ndarray) -> np.ndarray:
+    nodes, ends = np.unique(links, return_inverse=True)
+    smallest = nodes[join_trees(np.arange(len(nodes)), ends.reshape(links.shape))]
+    return np.stack([nodes, smallest])[:, nodes != smallest]

@@ -1,6 +1,7 @@
 """The pivot index, against the cosines of all pairs."""
 
 import numpy as np
+import pytest
 
 from stayfill.llm.embedding_dedup import PivotIndex, near_duplicate_vectors
 from stayfill.llm.tables import CORPUS_TABLES
@@ -37,15 +38,16 @@ def test_recall_right_at_the_threshold(spark):
     assert result["n_links"].to_numpy().sum() >= 0.97 * linked.sum() >= 2900
 
 
-def test_a_large_cluster_and_a_chain_are_counted_exactly_across_blocks(spark):
+@pytest.mark.parametrize("max_block", [200, 8192])
+def test_a_large_cluster_and_a_chain_are_counted_exactly_across_blocks(spark, max_block):
     random = np.random.default_rng(1)
     others = unit(random.normal(size=(400, 32)))
     chain = [others[1]]
     for _ in range(30):
         chain.append(at_cosine(chain[-1], 0.94, random))
-    cluster = at_cosine(np.repeat(others[:1], 200, axis=0), 0.99, random)
+    cluster = at_cosine(np.repeat(others[:1], 600, axis=0), 0.99, random)
     result, linked = search(
-        spark, np.vstack([others, chain, 5 * cluster, cluster[:20]]), index=PivotIndex(block_size=64)
+        spark, np.vstack([others, chain, 5 * cluster, cluster[:20]]), index=PivotIndex(max_block=max_block)
     )
 
     components = [min(group) for group in brute_force.groups(len(linked), lambda left, right: linked[left, right])]
