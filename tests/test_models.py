@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stayfill.models.booking_propensity import predict_bookings
 from stayfill.models.points_price import predict_prices
+from stayfill.models.scrape_faults import previous_runs
 from stayfill.models.sellout_risk import predict_sellouts
 from stayfill.operators.bookings import with_booked_flag
 from stayfill.operators.inventory import scraped_between

@@ -2,7 +2,6 @@
 
 import os
 import shutil
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -11,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from stayfill.operators.inventory import with_scrape_date
 from stayfill.plans import captures_sql, streams, streams_sql
+from stayfill.runtime import run_together
 from stayfill.sources.tables import table_path, write_table
 from stayfill.streaming import batches, capture_ingest, fetch_failures, latest_runs, order_matching, restock_alerts
 from tests.support import RUN_TIME, bag, run_sql
@@ -96,29 +96,26 @@ def test_a_single_file_is_replayed_in_several_batches(spark, awkward_dir, output
 
 
 def test_every_replay_follows_a_table_that_grows_from_one_file_to_five(spark, awkward_dir, tmp_path, output):
-    statements = {
-        streams.stream_capture_ingest: streams_sql.INGESTED_FILES,
-        streams.stream_latest_inventory: streams_sql.LATEST_RUNS,
-        streams.stream_order_matching: streams_sql.FILLABLE_STAYS,
-        streams.stream_fetch_failures: streams_sql.FAILURE_WINDOWS,
-        streams.stream_restock_alerts: streams_sql.RESTOCK_ALERTS,
-    }
-    growing = [f"{name}.parquet" for name in ("captures", "inventory", "stay_orders", "responses")]
-    data_dir = shutil.copytree(awkward_dir, tmp_path / "data", ignore=lambda *_: growing)
-
-    def replayed(query):
-        return bag(query(spark, str(data_dir), output_dir=f"{output}/{query.__name__}"))
-
-    for part in range(5):
-        for name in growing:
-            rows, file = pq.read_table(f"{awkward_dir}/{name}"), data_dir / name / f"{part}.parquet"
-            file.parent.mkdir(exist_ok=True)
+    def grow(query, table, sql):
+        data_dir = shutil.copytree(awkward_dir, tmp_path / query.__name__, ignore=shutil.ignore_patterns(f"{table}.*"))
+        rows, folder = pq.read_table(table_path(awkward_dir, table)), data_dir / f"{table}.parquet"
+        folder.mkdir()
+        for part in range(5):
+            file = folder / f"{part}.parquet"
             pq.write_table(rows.take(list(range(part, len(rows), 5))), file)
             # Each file looks a month older than the one that came before it.
             os.utime(file, (0, file.stat().st_mtime - part * 30 * 86_400))
-        with ThreadPoolExecutor() as pool:
-            found = list(pool.map(replayed, statements))
-        assert found == [bag(run_sql(str(data_dir), sql)) for sql in statements.values()]
+            result = query(spark, str(data_dir), output_dir=f"{output}/{query.__name__}")
+            assert bag(result) == bag(run_sql(str(data_dir), sql))
+
+    jobs = [
+        (streams.stream_capture_ingest, "captures", streams_sql.INGESTED_FILES),
+        (streams.stream_latest_inventory, "inventory", streams_sql.LATEST_RUNS),
+        (streams.stream_order_matching, "stay_orders", streams_sql.FILLABLE_STAYS),
+        (streams.stream_fetch_failures, "responses", streams_sql.FAILURE_WINDOWS),
+        (streams.stream_restock_alerts, "captures", streams_sql.RESTOCK_ALERTS),
+    ]
+    run_together(spark, *(partial(grow, *job) for job in jobs))
 
 
 def test_order_matching(run_with_a_stop, expected, appended, awkward):
