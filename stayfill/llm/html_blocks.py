@@ -49,20 +49,20 @@ class Block:
     link_share: float
 
 
-def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
-    """The block elements and text blocks of a page in document order. Broken markup is read as far as it goes."""
+def read_blocks(html: str) -> tuple[list[Element], list[Block], str]:
+    """A page's block elements and text blocks in order, and its title. Broken markup is read as far as it goes."""
     reader = _BlockReader()
     # The standard parser raises on unknown marked sections, which browsers read as comments, and on huge numbers.
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<! [")))
     reader.close()
     reader.end_block()
-    return reader.elements, reader.blocks
+    return reader.elements, reader.blocks, " ".join(reader.title.split())
 
 
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.elements, self.blocks = [Element("body", 0)], []
+        self.elements, self.blocks, self.title = [Element("body", 0)], [], ""
         # For each open tag: its name, the innermost block element, whether it is hidden and whether it is in a link.
         self.open = [("body", 0, False, False)]
         self.depths: dict[str, list[int]] = {}
@@ -98,8 +98,10 @@ class _BlockReader(HTMLParser):
             self.close_any(tuple(HEADINGS) if tag in HEADINGS else (tag,))
 
     def handle_data(self, data: str) -> None:
-        _, _, hidden, in_link = self.open[-1]
-        if not hidden:
+        tag, _, hidden, in_link = self.open[-1]
+        if tag == "title":
+            self.title = self.title or data
+        elif not hidden:
             self.pieces.append(data)
             self.visible[in_link] += len(data.strip())
 

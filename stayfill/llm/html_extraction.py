@@ -30,6 +30,8 @@ _FURNITURE_WORDS = frozenset(
     reply respond responses share sharing side sidebar signup social sponsor sponsored subscribe tags teaser toolbar
     topbar trending widget widgets""".split()
 )
+# Class names such as "has-sidebar" and "tag-social" describe an element instead of naming it.
+_DESCRIPTION = re.compile(r"(?<!\S)(?:\S*-)?(?:has|with|no|tag|category)-\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Elements that structure a text. The nearest other element around a block is the box in which it stands.
 _TEXT_TAGS = HEADINGS | frozenset(
@@ -37,6 +39,8 @@ _TEXT_TAGS = HEADINGS | frozenset(
 )
 _PUNCTUATION = re.compile(r"[.,;:!?。、，；：！？،؛؟।]")
 
+# Shares of the best score from which a path counts as the body of a story, alone or with other blocks.
+_STRONG, _FAIR = 0.8, 0.35
 _OUTSIDE_ARTICLE = 1e-6
 _AWAY_FROM_HEADLINE = 0.2
 _FADE = 0.75
@@ -64,15 +68,15 @@ def _extract_batches(batches: Iterator[pa.RecordBatch], threshold: float) -> Ite
 
 def main_text(html: str, threshold: float = 0.6) -> str:
     """The content blocks of one page."""
-    elements, blocks = read_blocks(html)
+    elements, blocks, title = read_blocks(html)
     furniture = _furniture(elements, blocks)
     blocks = [block for block in blocks if not furniture[block.element]]
     if not blocks:
         return ""
-    boxes = _boxes(elements)
+    boxes, headline = _boxes(elements), _headline(elements, blocks, title)
     scores = _path_scores(elements, blocks, boxes)
-    scores *= _priors(elements, blocks, scores)
-    smoothed = _smooth(elements, blocks, boxes, scores)
+    scores *= _priors(elements, blocks, scores, headline)
+    smoothed = _smooth(elements, blocks, boxes, scores, headline)
     selected = (smoothed >= threshold * scores.max()) & (smoothed > 0)
     return "\n".join(block.text for block, is_content in zip(blocks, selected) if is_content)
 
@@ -103,13 +107,16 @@ def _is_main(element: Element) -> bool:
 def _furniture(elements: list[Element], blocks: list[Block]) -> list[bool]:
     """Which elements lie in a menu, advert, comment or the like. A wrapper of the whole story is none of them."""
     lengths = _subtree_sums(elements, blocks, [len(block.text) for block in blocks])
+    counts = _subtree_sums(elements, blocks, [1] * len(blocks))
     headlines = _subtree_sums(elements, blocks, [elements[block.element].tag == "h1" for block in blocks])
     in_story = _inherited(elements, [_is_article(element) or _is_main(element) for element in elements])
     marks = []
     for index, element in enumerate(elements):
-        words = {word.lower() for word in _NAME_WORD.findall(element.names)}
+        words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", element.names))}
         is_header = (element.tag == "header" or "header" in words) and not words & {"article", "entry", "post", "story"}
-        suspect = element.tag == "form" or bool(words & _FURNITURE_WORDS) or is_header and not in_story[index]
+        # Some frameworks put the whole page into one form.
+        is_form = element.tag == "form" and (counts[index] < 5 or lengths[index] < 0.8 * lengths[0])
+        suspect = is_form or bool(words & _FURNITURE_WORDS) or is_header and not in_story[index]
         wraps_story = headlines[index] and (element.tag in ("article", "main") or 2 * lengths[index] > lengths[0])
         marks.append(element.tag in _FURNITURE_TAGS or suspect and not (wraps_story and element.tag != "header"))
     return _inherited(elements, marks)
@@ -142,30 +149,41 @@ def _path_scores(elements: list[Element], blocks: list[Block], boxes: list[int])
     return np.sqrt(length * marks / (nodes * places[paths]))
 
 
-def _story(elements: list[Element], blocks: list[Block], scores: np.ndarray) -> int:
+def _headline(elements: list[Element], blocks: list[Block], title: str) -> Block | None:
+    """The heading that makes up most of the page's title, or else the last one of the first rank."""
+    headings = [block for block in blocks if elements[block.element].tag in HEADINGS]
+    in_title = [block for block in headings if 2 * len(block.text) > len(title) and block.text in title]
+    first_rank = [block for block in headings if elements[block.element].tag == "h1"]
+    return next(iter(in_title + first_rank[::-1]), None)
+
+
+def _story(elements: list[Element], blocks: list[Block], scores: np.ndarray, headline: Block | None) -> int:
     """The smallest element around the headline that is an article or holds substantial text; else the root."""
-    story = next((block.element for block in reversed(blocks) if elements[block.element].tag == "h1"), 0)
+    story = headline.element if headline else 0
     is_body = np.array([elements[block.element].tag not in HEADINGS for block in blocks])
-    strong = _subtree_sums(elements, blocks, is_body & (scores >= 0.8 * scores.max()))
-    fair = _subtree_sums(elements, blocks, is_body & (scores >= 0.35 * scores.max()))
+    strong = _subtree_sums(elements, blocks, is_body & (scores >= _STRONG * scores.max()))
+    fair = _subtree_sums(elements, blocks, is_body & (scores >= _FAIR * scores.max()))
     while story and not (_is_article(elements[story]) or strong[story] or fair[story] >= 3):
         story = elements[story].parent
     return story
 
 
-def _priors(elements: list[Element], blocks: list[Block], scores: np.ndarray) -> np.ndarray:
-    """Weights for blocks outside the article where a page marks one, and outside the story of the headline."""
-    owners, story = [block.element for block in blocks], _story(elements, blocks, scores)
-    near_headline = np.array(_inherited(elements, [index == story for index in range(len(elements))]))[owners]
-    weights = np.ones(len(blocks))
+def _priors(elements: list[Element], blocks: list[Block], scores: np.ndarray, headline: Block | None) -> np.ndarray:
+    """Weights for the blocks outside the headline's story, and outside a marked article with the headline or text."""
+    owners, story = [block.element for block in blocks], _story(elements, blocks, scores, headline)
+    in_story = np.array(_inherited(elements, [index == story for index in range(len(elements))]))[owners]
+    weights = np.where(in_story, 1, _AWAY_FROM_HEADLINE)
     for is_marked in (_is_main, _is_article):
-        inside = np.array(_inherited(elements, [is_marked(element) for element in elements]))[owners]
-        if (inside & near_headline & (weights == 1)).any():
+        marked = np.array(_inherited(elements, [is_marked(element) for element in elements]))
+        inside, weighted = marked[owners], weights * scores
+        if headline and marked[headline.element] or (weighted[inside] >= _FAIR * weighted.max()).any():
             weights[~inside] *= _OUTSIDE_ARTICLE
-    return weights * np.where(near_headline, 1, _AWAY_FROM_HEADLINE)
+    return weights
 
 
-def _smooth(elements: list[Element], blocks: list[Block], boxes: list[int], scores: np.ndarray) -> np.ndarray:
+def _smooth(
+    elements: list[Element], blocks: list[Block], boxes: list[int], scores: np.ndarray, headline: Block | None
+) -> np.ndarray:
     """Spread each score over its box and article, and back to the headings before it.
 
     A score fades with every box that it passes into, unless that box stands among the best blocks, as a table or a
@@ -181,11 +199,13 @@ def _smooth(elements: list[Element], blocks: list[Block], boxes: list[int], scor
     smoothed = scores.copy()
     for index, block in reversed(list(enumerate(blocks))):
         tag, is_loose = elements[block.element].tag, boxes[block.element] == block.element
-        if block.link_share < _MOSTLY_LINKS or tag == "h1":
+        if block.link_share < _MOSTLY_LINKS or block is headline:
             around = (enclosing if best[0] < index < best[-1] and not is_loose else faded)[block.element]
             smoothed[index] = max(own[block.element], _FADE * around if is_loose else around)
             if tag in HEADINGS:
-                smoothed[index] = smoothed[index : index + (4 if tag == "h1" and not block.link_share else 2)].max()
+                smoothed[index] = smoothed[
+                    index : index + (4 if block is headline and not block.link_share else 2)
+                ].max()
     return smoothed
 
 

@@ -60,6 +60,24 @@ def test_only_the_story_is_kept(layout):
     assert main_text(page).split("\n") == ["Title", *STORY]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>{paragraphs(STORY)}</div><div><article><p>{BRIEF}</p></article></div>",
+        f'<div class="layout-with-sidebar"><div>{paragraphs(STORY)}</div><div id="sidebar">{LONG}</div></div>',
+        f"<form><nav>{MENU}</nav><div>{paragraphs(STORY)}</div></form>",
+    ],
+)
+def test_a_story_needs_no_headline(page):
+    assert main_text(page).split("\n") == STORY
+
+
+def test_the_title_of_a_page_finds_the_story_when_the_first_heading_names_the_site():
+    page = f"""<title>A long title | Site</title><div><h1>Site</h1><p>{BRIEF}</div>
+        <div class="x"><h2>A long title</h2>{paragraphs(STORY)}</div><div class="y"><p>{sentences(6, 9)}</div>"""
+    assert main_text(page).split("\n") == ["A long title", *STORY]
+
+
 def test_everything_inside_the_story_is_kept_in_order():
     page = f"""<article><header><h1><a href="/">A &amp; B</a></h1></header><p>{LONG}<h2>Part&#32;two</h2>
         <p><b>bold<br>and\n <i>mo</i>re <a href="/x">link</a> &lt;p&gt;<p hidden>no</p><!-- no --><style>no</style>
