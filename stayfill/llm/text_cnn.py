@@ -29,6 +29,7 @@ _MARKER_ODDS, _MARKER_LEAK = 1e-4, 0.02
 _MAX_FEATURES = 1 << 16
 _TABLE_BITS = 20
 _BATCH_TEXTS = 32
+_SCORED_WORDS = 1 << 13
 _MIN_STEPS = 300
 
 
@@ -54,11 +55,17 @@ def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def predict(model: Model, texts: pa.Array) -> np.ndarray:
-    """The probability of the label for each text, rounded so that it does not depend on the others in the batch."""
+    """The probability of the label for each text."""
     features, bounds = word_features(texts)
     rows, bounds = _padded(_look_up(model, features), bounds)
-    pooled = np.maximum.reduceat(_convolve(model, _embed(model, rows).astype(np.float64)), bounds[:-1])
-    return _sigmoid(np.maximum(pooled + model.filter_bias, 0) @ model.weights + model.bias).round(9)
+    pooled = np.full((len(texts), len(model.weights)), -np.inf)
+    for start in range(0, bounds[-1], _SCORED_WORDS):
+        embedded = _embed(model, rows[:, start : start + _SCORED_WORDS + _SPAN]).astype(np.float64)
+        responses = _convolve(model, embedded)[:_SCORED_WORDS]
+        present = (bounds[1:] > start) & (bounds[:-1] < start + len(responses))
+        peaks = np.maximum.reduceat(responses, np.maximum(bounds[:-1][present] - start, 0))
+        pooled[present] = np.maximum(pooled[present], peaks)
+    return _sigmoid(np.maximum(pooled + model.filter_bias, 0) @ model.weights + model.bias)
 
 
 def train(texts: pa.Array, labels: np.ndarray, epochs: int = 2, seed: int = 0) -> Model:

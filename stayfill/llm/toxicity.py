@@ -76,7 +76,8 @@ def score_texts(docs: DataFrame, model: text_cnn.Model) -> DataFrame:
 
 def _score_batches(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in arrays.text_batches(batches, 1 << 18):
-        scores = text_cnn.predict(text_cnn.Model(*model.value), batch["text"])
+        # The last bits of a matrix product depend on where a text stands in its batch.
+        scores = text_cnn.predict(text_cnn.Model(*model.value), batch["text"]).round(9)
         yield batch.drop_columns("text").append_column("score", pa.array(scores))
 
 
