@@ -65,6 +65,7 @@ def _open_folders(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch])
             yield pa.record_batch(columns, schema=batch.schema)
 
 
+@runs_on_executors
 def _read_files(uri: str, pattern: str, unpacked: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = pyarrow.fs.FileSystem.from_uri(uri)
 
@@ -80,6 +81,7 @@ def _read_files(uri: str, pattern: str, unpacked: bool, batches: Iterator[pa.Rec
                 yield pa.record_batch(list(map(pa.array, zip(*found))), ["file_name", "json_text"])
 
 
+@runs_on_executors
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, folder = pyarrow.fs.FileSystem.from_uri(uri)
     folder = f"{folder}/part-{TaskContext.get().partitionId():05d}"
