@@ -60,7 +60,7 @@ def test_worst_nights(worked):
 
 
 def test_summaries(worked):
-    assert tuples(reports.resort_summary(worked.nights)) == [("Palm Bay", 5, 3, 9, 27, 3.0)]
+    assert tuples(reports.resort_summary(worked.figures)) == [("Palm Bay", 5, 3, 9, 27, 3.0)]
     assert tuples(worked.overall.select("bed_type", "absolute_min_available", "risk_level")) == [
         ("Bed1", 0, "Critical"),
         ("Bed2", 1, "High Risk"),
