@@ -1,9 +1,9 @@
 """A small convolutional text classifier (Kim, 2014) over hashed word embeddings, in numpy.
 
 A word's embedding is the sum of those of its hash and of the hashes of its first bytes, so that rare forms share
-what is known about their stem. Filters of several widths slide over the whole text, and the maximum of each feeds
-a logistic output. With max pooling only the strongest position of a filter learns, so a random start would hardly
-find a few words in a long text. One dimension therefore starts from each feature's count evidence for the label.
+what is known about their stem. Filters of several widths slide over the whole text, and the two maxima of each feed
+a logistic output, which can so tell one stray word from several. Only those positions learn, so a random start would
+hardly find a few words in a long text. One dimension therefore starts from each feature's evidence for the label.
 """
 
 from collections.abc import Iterator
@@ -18,6 +18,7 @@ from stayfill.llm import arrays
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 4
 DIMENSIONS = 8
+PEAKS = 2
 PREFIX_BYTES = (4, 5, 6, 7)
 
 _SPAN = max(WIDTHS)
@@ -58,14 +59,14 @@ def predict(model: Model, texts: pa.Array) -> np.ndarray:
     """The probability of the label for each text."""
     features, bounds = word_features(texts)
     rows, bounds = _padded(_look_up(model, features), bounds)
-    pooled = np.full((len(texts), len(model.weights)), -np.inf)
+    pooled = np.full((len(texts), PEAKS, model.filters.shape[2]), -np.inf)
     for start in range(0, bounds[-1], _SCORED_WORDS):
         embedded = _embed(model, rows[:, start : start + _SCORED_WORDS + _SPAN]).astype(np.float64)
         responses = _convolve(model, embedded)[:_SCORED_WORDS]
-        present = (bounds[1:] > start) & (bounds[:-1] < start + len(responses))
-        peaks = np.maximum.reduceat(responses, np.maximum(bounds[:-1][present] - start, 0))
-        pooled[present] = np.maximum(pooled[present], peaks)
-    return _sigmoid(np.maximum(pooled + model.filter_bias, 0) @ model.weights + model.bias)
+        cuts = np.clip(bounds - start, 0, len(responses))
+        for text in np.flatnonzero(np.diff(cuts)):
+            pooled[text] = _peaks(np.vstack([pooled[text], responses[cuts[text] : cuts[text + 1]]]))[1]
+    return _sigmoid(np.tensordot(np.maximum(pooled + model.filter_bias, 0), model.weights) + model.bias)
 
 
 def train(texts: pa.Array, labels: np.ndarray, epochs: int = 2, seed: int = 0) -> Model:
@@ -98,20 +99,21 @@ def gradients(model: Model, encoded: list[np.ndarray], labels: np.ndarray) -> di
     rows, bounds = np.hstack(encoded), arrays.bounds_of(np.array([text.shape[1] for text in encoded]))
     embedded = _embed(model, rows)
     responses = _convolve(model, embedded)
-    peaks = np.stack([start + responses[start:end].argmax(axis=0) for start, end in zip(bounds, bounds[1:])])
-    pooled = np.maximum(np.take_along_axis(responses, peaks, axis=0) + model.filter_bias, 0)
-    by_logit = (_sigmoid(pooled @ model.weights + model.bias) - labels) / len(labels)
-    by_peak = by_logit[:, None] * model.weights * (pooled > 0)
-    places = peaks + np.arange(_SPAN)[:, None, None]
-    by_place = np.einsum("bf,tdf->tbfd", by_peak, model.filters).astype(model.embeddings.dtype)
+    found = [_peaks(text) for text in np.split(responses, bounds[1:-1])]
+    peaks, values = (np.stack(part) for part in zip(*found))
+    pooled = np.maximum(values + model.filter_bias, 0)
+    by_logit = (_sigmoid(np.tensordot(pooled, model.weights) + model.bias) - labels) / len(labels)
+    by_peak = by_logit[:, None, None] * model.weights * (pooled > 0)
+    places = np.add.outer(np.arange(_SPAN), peaks + bounds[:-1, None, None])
+    by_place = np.einsum("bkf,tdf->tbkfd", by_peak, model.filters).astype(model.embeddings.dtype)
     by_embedding = np.zeros_like(model.embeddings)
     np.add.at(by_embedding, np.pad(rows, ((0, 0), (0, _SPAN - 1)))[:, places], by_place[None])
     by_embedding[0] = 0
     return {
         "embeddings": by_embedding,
-        "filters": np.einsum("bf,tbfd->tdf", by_peak, embedded[places]) * _TAPS,
-        "filter_bias": by_peak.sum(axis=0),
-        "weights": by_logit @ pooled,
+        "filters": np.einsum("bkf,tbkfd->tdf", by_peak, embedded[places]) * _TAPS,
+        "filter_bias": by_peak.sum(axis=(0, 1)),
+        "weights": np.tensordot(by_logit, pooled, 1),
         "bias": by_logit.sum(keepdims=True),
     }
 
@@ -160,6 +162,16 @@ def _convolve(model: Model, embedded: np.ndarray) -> np.ndarray:
     return sum(embedded[tap : tap + count] @ model.filters[tap] for tap in range(_SPAN))
 
 
+def _peaks(responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions and values of each filter's greatest responses, greatest first. The responses are used up."""
+    filters, positions, values = np.arange(responses.shape[1]), [], []
+    for _ in range(PEAKS):
+        positions.append(responses.argmax(axis=0))
+        values.append(responses[positions[-1], filters])
+        responses[positions[-1], filters] = -np.inf
+    return np.array(positions), np.array(values)
+
+
 def _feature_batches(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     for rows in arrays.even_slices(pc.binary_length(texts).to_numpy() + 1, 1 << 20):
         yield rows, *word_features(texts[rows])
@@ -211,7 +223,7 @@ def _initial_model(hashes: np.ndarray, evidence: np.ndarray, random: np.random.G
     embeddings[:, 0] = evidence
     embeddings[0] = 0
     filters = random.normal(0, 0.3, (_SPAN, DIMENSIONS, _TAPS.shape[2])) * _TAPS
-    weights = random.normal(0, 0.3, _TAPS.shape[2])
-    filters[0, 0, 0] = weights[0] = 3
-    dense = (embeddings, filters, np.zeros_like(weights), weights, np.array([-3]))
+    weights = random.normal(0, 0.3, (PEAKS, _TAPS.shape[2]))
+    filters[0, 0, 0], weights[:, 0] = 3, 2 / PEAKS
+    dense = (embeddings, filters, np.zeros(_TAPS.shape[2]), weights, np.array([-3]))
     return Model(slots, hashes, *(array.astype(np.float32) for array in dense))
