@@ -134,7 +134,10 @@ def _boxes(elements: list[Element]) -> list[int]:
 
 
 def _path_scores(elements: list[Element], blocks: list[Block], boxes: list[int]) -> np.ndarray:
-    """For each block, the fused ratios of its tag path: text and punctuation, per node and per box."""
+    """For each block, the fused ratios of its tag path: text and punctuation, per node, per box and per record.
+
+    A path begins a new record where it comes back in another box after something else, as reader comments do.
+    """
     numbers: dict[tuple, int] = {}
     path_of = [-1]
     for element in elements[1:]:
@@ -143,10 +146,13 @@ def _path_scores(elements: list[Element], blocks: list[Block], boxes: list[int])
     paths = np.array([path_of[block.element] + 1 for block in blocks])
     plain = np.array([1 - block.link_share for block in blocks])
     nodes = np.bincount(paths)[paths]
-    places = np.bincount([path for path, _ in set(zip(paths.tolist(), (boxes[block.element] for block in blocks)))])
+    in_box = paths * len(elements) + [boxes[block.element] for block in blocks]
+    opens_box = np.isin(np.arange(len(blocks)), np.unique(in_box, return_index=True)[1])
+    places = np.bincount(paths, opens_box)[paths]
+    records = np.bincount(paths, opens_box & (np.diff(paths, prepend=-1) != 0))[paths]
     length = np.bincount(paths, plain * [len(block.text) for block in blocks])[paths]
     marks = np.bincount(paths, plain * [1 + len(_PUNCTUATION.findall(block.text)) for block in blocks])[paths]
-    return np.sqrt(length * marks / (nodes * places[paths]))
+    return np.sqrt(length * marks / (nodes * places * records))
 
 
 def _headline(elements: list[Element], blocks: list[Block], title: str) -> Block | None:
@@ -203,9 +209,8 @@ def _smooth(
             around = (enclosing if best[0] < index < best[-1] and not is_loose else faded)[block.element]
             smoothed[index] = max(own[block.element], _FADE * around if is_loose else around)
             if tag in HEADINGS:
-                smoothed[index] = smoothed[
-                    index : index + (4 if block is headline and not block.link_share else 2)
-                ].max()
+                reach = 3 if block is headline and not block.link_share else 1
+                smoothed[index] = smoothed[index : index + reach + 1].max()
     return smoothed
 
 

@@ -35,6 +35,7 @@ LAYOUTS = {
     "no hints at all": f"""<div class="a1">{MENU}</div><div class="b2">{BRIEF}</div><div class="c3"><div class="d4">
         {BODY}</div><div class="e5"><h3>More</h3><p>{BRIEF}</p>{MENU}</div><div class="f6">{COMMENTS}</div></div>
         <div class="g8"><p>{BRIEF}</p></div>""",
+    "comments that outweigh the story": f"<div>{BODY}</div><div>{f'<div><div>reader</div><p>{LONG}</div>' * 12}</div>",
     "bare divs": f"<div>{MENU}</div><div><div>{BODY}</div><div><p>{BRIEF}</p></div></div><div><p>{BRIEF}</p></div>",
     "table": f"""<table><tr><td colspan=2>{BRIEF}<tr><td>{MENU}<td>{BODY}<td><p>{BRIEF}</p><tr><td>{BRIEF}</table>""",
     "paragraphs in divs": f"""<div>{MENU}</div><div class="x"><h1>Title</h1>{paragraphs(STORY, "div")}</div>
