@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stayfill.operators.captures import UNREADABLE
 from stayfill.operators.tables import combine_batches
-from stayfill.runtime import checkpoint, with_own_settings
+from stayfill.runtime import checkpoint, in_session, with_own_settings
 
 _FILE = ["file_name", "fetch_timestamp"]
 # The vendor's layout fits into one pass. Deeper values are taken up by further passes.
@@ -35,7 +35,7 @@ def capture_field_census(captures: DataFrame) -> DataFrame:
             break
         nodes = checkpoint(nodes.where(F.isnull("shape")))
     return (
-        combine_batches(passes)
+        in_session(combine_batches(passes), captures.sparkSession)
         .where(F.col("is_member") & F.isnotnull("shape"))
         .groupBy(F.expr("substring(path, 2)").alias("field_path"), _json_type(F.col("shape")).alias("json_type"))
         .agg(

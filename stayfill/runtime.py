@@ -48,18 +48,23 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows or stream, handed over to another session of the same application."""
+    name = f"stayfill_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 def with_own_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """The same rows or stream in a copy of their session with other settings, which no other query gets to see."""
-    spark, name = rows.sparkSession, f"stayfill_{uuid.uuid4().hex}"
-    session = spark.newSession()
-    inherited = {setting: value for setting, value in spark.conf.getAll.items() if spark.conf.isModifiable(setting)}
+    usual, session = rows.sparkSession.conf, rows.sparkSession.newSession()
+    inherited = {setting: value for setting, value in usual.getAll.items() if usual.isModifiable(setting)}
     for setting, value in {**inherited, **settings}.items():
         session.conf.set(setting, value)
-    rows.createGlobalTempView(name)
-    try:
-        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
-    finally:
-        spark.catalog.dropGlobalTempView(name)
+    return in_session(rows, session)
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
