@@ -49,7 +49,8 @@ def replace_day_range(
     written = Observation()
     day = F.coalesce(F.col(day_column).cast("string"), F.lit(_NO_DAY))
     replace_days(rows.observe(written, F.collect_set(day).alias("days")), path, day_column)
-    stored = {name.removeprefix(f"{day_column}=") for name in Folder(rows.sparkSession, path).names()}
+    entries = (name.partition("=") for name in Folder(rows.sparkSession, path).names())
+    stored = {value for column, _, value in entries if column == day_column}
     for name in stored - set(written.get.get("days", [])):
         if name == _NO_DAY:
             in_range = first_day is None and last_day is None
