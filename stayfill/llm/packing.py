@@ -11,10 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayfill.llm.arrays import bounds_of
 from stayfill.llm.cutting_stock import plan_patterns
 from stayfill.llm.tokenization import ID_BYTES, tokenize
 from stayfill.runtime import stored
 
+_LANES_PER_PARTITION = 8
 _PLACE_COLUMNS = ["length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"]
 
 
@@ -93,13 +95,15 @@ def cut_pieces(tokens: DataFrame, plan: PackingPlan) -> DataFrame:
 def place_pieces(pieces: DataFrame, plan: PackingPlan) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to the pieces, by their rank among all pieces of their length.
 
-    One length may hold most pieces, so each is dealt over lanes, which are numbered apart and then chained.
+    One length may hold most pieces, so each is dealt over lanes in proportion to its count. The lanes are numbered
+    apart and then chained. There are a few per shuffle partition and one more per length.
     """
     spark = pieces.sparkSession
-    lanes = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laned = pieces.withColumn("lane", F.pmod(F.xxhash64("doc_id", "start"), F.lit(lanes)))
-    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
-    before = laned.groupBy("length", "lane").count().select("length", "lane", (so_far - F.col("count")).alias("before"))
+    demand = sum((uses * pattern for pattern, uses in plan.patterns), np.zeros(plan.capacity + 1))
+    shares = _LANES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")) * demand / max(demand.sum(), 1)
+    lanes = F.from_json(F.lit(str((shares.astype(int) + 1).tolist())), "array<bigint>")[F.col("length")]
+    laned = pieces.withColumn("lane", F.pmod(F.xxhash64("doc_id", "doc_tokens", "start"), lanes))
+    before = F.broadcast(spark.createDataFrame(_chained(laned.groupBy("length", "lane").count().toArrow())))
     in_lane = Window.partitionBy("length", "lane").orderBy(*pieces.drop("length").columns)
     rank = F.col("before") + F.row_number().over(in_lane) - 1
     ranked = laned.join(before, ["length", "lane"]).withColumn("rank", rank)
@@ -114,6 +118,14 @@ def place_pieces(pieces: DataFrame, plan: PackingPlan) -> DataFrame:
     )
 
 
+def _chained(lanes: pa.Table) -> pa.Table:
+    """For each lane, the number of pieces of its length in the lanes ``before`` it."""
+    lanes = lanes.sort_by([("length", "ascending"), ("lane", "ascending")])
+    lengths, starts = lanes["length"].to_numpy(), bounds_of(lanes["count"].to_numpy())[:-1]
+    before = starts - starts[np.searchsorted(lengths, lengths)]
+    return lanes.drop_columns("count").append_column("before", pa.array(before))
+
+
 def _places(plan: PackingPlan) -> pa.Table:
     """For each length in each pattern: the ranks that it takes, and the sequences and offsets where they go."""
     rows, sequence, taken = [], 0, np.zeros(plan.capacity + 1, np.int64)
