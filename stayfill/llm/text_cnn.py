@@ -27,7 +27,7 @@ _IN_WORD = arrays.byte_set(byte for byte in range(256) if byte >= 0x80 or chr(by
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 # How rare a marker is among all features, and how much rarer than usual it is in texts without the label.
 _MARKER_ODDS, _MARKER_LEAK = 1e-4, 0.02
-_MAX_FEATURES = 1 << 16
+_MAX_FEATURES = np.iinfo(np.uint16).max
 _TABLE_BITS = 20
 _BATCH_TEXTS = 32
 _SCORED_WORDS = 1 << 13
@@ -73,22 +73,22 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 2, seed: int = 0) -
     """Fit the network with Adam on the log loss. With fewer than two labels, every text gets the one that is there."""
     random = np.random.default_rng(seed)
     chosen = _one_per_family(texts, labels)
-    texts, labels = texts.take(chosen), labels[chosen]
-    model = _initial_model(*_feature_evidence(texts, labels), random)
+    labels = labels[chosen]
+    model = _initial_model(*_feature_evidence(texts, chosen[labels == 1], chosen[labels == 0]), random)
     if len(set(labels.tolist())) < 2:
         return model._replace(weights=0 * model.weights, bias=np.float32([5 if labels.any() else -5]))
 
-    encoded, optimizer = encode(model, texts), _Adam(model)
+    encoded, optimizer = encode(model, texts, chosen), _Adam(model)
     for _ in range(max(epochs * len(labels) // _BATCH_TEXTS, _MIN_STEPS)):
         batch = random.integers(len(labels), size=_BATCH_TEXTS)
         optimizer.step(gradients(model, [encoded[index] for index in batch], labels[batch]))
     return model
 
 
-def encode(model: Model, texts: pa.Array) -> list[np.ndarray]:
-    """For each text, the embedding rows of its words' features, with padding."""
+def encode(model: Model, texts: pa.Array, chosen: np.ndarray | None = None) -> list[np.ndarray]:
+    """For each text, or each ``chosen`` one, the embedding rows of its words' features, with padding."""
     encoded = []
-    for _, features, bounds in _feature_batches(texts):
+    for _, features, bounds in _feature_batches(texts, chosen):
         rows, bounds = _padded(_look_up(model, features), bounds)
         encoded += np.split(rows, bounds[1:-1], axis=1)
     return encoded
@@ -172,31 +172,32 @@ def _peaks(responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array(positions), np.array(values)
 
 
-def _feature_batches(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    for rows in arrays.even_slices(pc.binary_length(texts).to_numpy() + 1, 1 << 20):
-        yield rows, *word_features(texts[rows])
+def _feature_batches(texts: pa.Array, chosen: np.ndarray | None) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    chosen = np.arange(len(texts)) if chosen is None else chosen
+    for rows in arrays.even_slices(pc.binary_length(texts).to_numpy()[chosen] + 1, 1 << 19):
+        yield rows, *word_features(texts.take(chosen[rows]))
 
 
 def _one_per_family(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     """One text per label and smallest shingle hash. Near copies would lend weight to each other's rare words."""
     families = np.zeros(len(texts), np.uint64)
-    for rows, features, bounds in _feature_batches(texts):
+    for rows, features, bounds in _feature_batches(texts, None):
         for index, words in enumerate(np.split(features[0], bounds[1:-1]), rows.start):
             shingles = arrays.mix(arrays.mix(arrays.mix(words[:-2]) + words[1:-1]) + words[2:])
             families[index] = shingles.min() if len(words) > 20 else arrays.mix(np.cumsum(words)).sum()
     return np.sort(np.unique(families ^ labels.astype(np.uint64), return_index=True)[1])
 
 
-def _feature_evidence(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _feature_evidence(texts: pa.Array, positives: np.ndarray, negatives: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The recurring features of labelled texts, each with the probability that it is a marker of the label.
 
     A marker occurs almost only under the label, and any other feature as often as words in general do.
     """
-    labelled = np.concatenate([np.empty(0, np.uint64), *_features_of_distinct_words(texts.filter(labels == 1))])
+    labelled = np.concatenate([np.empty(0, np.uint64), *_features_of_distinct_words(texts, positives)])
     hashes, with_label = np.unique(labelled, return_counts=True)
     hashes, with_label = hashes[with_label > 1], with_label[with_label > 1]
     without_label, total = np.zeros_like(with_label), len(labelled)
-    for features in _features_of_distinct_words(texts.filter(labels == 0)):
+    for features in _features_of_distinct_words(texts, negatives):
         features.sort()
         without_label += np.searchsorted(features, hashes, "right") - np.searchsorted(features, hashes)
         total += len(features)
@@ -206,9 +207,9 @@ def _feature_evidence(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray,
     return hashes, _sigmoid(np.log(_MARKER_ODDS) + log_ratio)
 
 
-def _features_of_distinct_words(texts: pa.Array) -> Iterator[np.ndarray]:
+def _features_of_distinct_words(texts: pa.Array, chosen: np.ndarray) -> Iterator[np.ndarray]:
     """Batch by batch, the features of each text. A word counts once in a text, however often it is repeated."""
-    for _, features, bounds in _feature_batches(texts):
+    for _, features, bounds in _feature_batches(texts, chosen):
         text_numbers = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
         yield features[:, np.unique(features[0] + text_numbers, return_index=True)[1]].ravel()
 
@@ -217,8 +218,8 @@ def _initial_model(hashes: np.ndarray, evidence: np.ndarray, random: np.random.G
     """Embed the features of most evidence. The first filter reads that evidence, and the others start at random."""
     order = np.argsort(evidence, kind="stable")[-_MAX_FEATURES:]
     hashes, evidence = np.insert(hashes[order], 0, 0), np.insert(evidence[order], 0, 0)
-    slots = np.zeros(1 << _TABLE_BITS, np.int32)
-    np.maximum.at(slots, hashes >> np.uint64(64 - _TABLE_BITS), np.arange(len(hashes), dtype=np.int32))
+    slots = np.zeros(1 << _TABLE_BITS, np.uint16)
+    np.maximum.at(slots, hashes >> np.uint64(64 - _TABLE_BITS), np.arange(len(hashes)).astype(np.uint16))
     embeddings = random.normal(0, 0.01, (len(hashes), DIMENSIONS))
     embeddings[:, 0] = evidence
     embeddings[0] = 0

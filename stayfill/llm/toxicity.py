@@ -62,8 +62,14 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, sample_rows: int, sample_
         within = first.filter(np.cumsum(first["size"].to_numpy(), dtype=np.int64) <= share * sample_bytes)
         drawn.append(spark.createDataFrame(within, labelled.schema))
     chosen = texts.join(F.broadcast(combine_batches(drawn)), DOCUMENT_KEY).distinct()
-    sample = chosen.toArrow().sort_by([(key, "ascending") for key in DOCUMENT_KEY])
-    return text_cnn.train(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
+    model = text_cnn.train(*_collect_sample(chosen))
+    pa.default_memory_pool().release_unused()
+    return model
+
+
+def _collect_sample(chosen: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    sample = chosen.sort(*DOCUMENT_KEY).toArrow()
+    return sample["text"].combine_chunks(), sample["toxic"].to_numpy().copy()
 
 
 def score_texts(docs: DataFrame, model: text_cnn.Model) -> DataFrame:
