@@ -4,7 +4,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +21,7 @@ from stayfill.runtime import spread
 ID_BYTES = 4
 
 _BATCH_BYTES = 12 << 20
+_RETURNED_IDS = 1 << 18
 _WORDS_PER_CALL = 256
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 _IN_WIDE_SPACE = arrays.byte_set(chr(code).encode()[-2] for code in range(0x80, 0x3001) if chr(code).isspace())
@@ -67,17 +68,33 @@ def _tokenize_batches(
         if tokenizer is None:
             tokenizer = Tokenizer.from_str(definition.value)
             token_bytes = np.array([len(tokenizer.id_to_token(id_) or "") for id_ in range(tokenizer.get_vocab_size())])
-        data, text_bounds = arrays.text_bytes(batch["text"])
-        cuts = _word_cuts(data, text_bounds)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        distinct = words.dictionary_encode()
-        encoded = _encode_words(distinct.dictionary, tokenizer, token_bytes).take(distinct.indices)
-        bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
-        ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype("<u4", copy=False)
-        counts = np.diff(bounds) + 1
-        offsets = (ID_BYTES * arrays.bounds_of(counts)).astype(np.int32)
-        packed = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
-        yield pa.record_batch({"doc_id": batch["doc_id"].cast(pa.int64()), "doc_tokens": counts, "ids": packed})
+        tokenized = _tokenize_batch(batch, tokenizer, token_bytes, end_id)
+        pa.default_memory_pool().release_unused()
+        for rows in arrays.even_slices(tokenized["doc_tokens"].to_numpy(), _RETURNED_IDS):
+            yield tokenized[rows]
+
+
+def _tokenize_batch(
+    batch: pa.RecordBatch, tokenizer: Tokenizer, token_bytes: np.ndarray, end_id: int
+) -> pa.RecordBatch:
+    words, word_bounds = _distinct_words(batch["text"])
+    pa.default_memory_pool().release_unused()
+    encoded = _encode_words(words.dictionary, tokenizer, token_bytes)
+    end = end_id.to_bytes(ID_BYTES, "little")
+    ids = [
+        encoded.take(words.indices[first:last]).values.to_numpy().astype("<u4", copy=False).tobytes() + end
+        for first, last in pairwise(word_bounds.tolist())
+    ]
+    counts = [len(one) // ID_BYTES for one in ids]
+    return pa.record_batch({"doc_id": batch["doc_id"].cast(pa.int64()), "doc_tokens": counts, "ids": ids})
+
+
+def _distinct_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, end to end, and the bounds of each text among them."""
+    data, text_bounds = arrays.text_bytes(texts)
+    cuts = _word_cuts(data, text_bounds)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words.dictionary_encode(), np.searchsorted(cuts, text_bounds)
 
 
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
