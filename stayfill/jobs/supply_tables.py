@@ -9,7 +9,7 @@ from stayfill.operators.history import merge_last_known, merge_versions
 from stayfill.operators.inventory import scraped_between, with_scrape_date
 from stayfill.operators.supply import daily_supply, supply_cells
 from stayfill.operators.tables import distinct_days
-from stayfill.runtime import checkpoint
+from stayfill.runtime import checkpoint, in_session, in_small_tasks
 from stayfill.schemas import POOL
 from stayfill.sources.folders import Folder
 from stayfill.sources.merged_table import MergedTable
@@ -55,11 +55,14 @@ def update_last_known(cells: DataFrame, output_dir: str) -> DataFrame:
     Days may repeat or come late, so a stopped job is simply started again.
     """
     schema = f"{_CELL}, units BIGINT, first_seen DATE, last_seen DATE"
+    spark, days = cells.sparkSession, distinct_days(cells, "as_of")
+    # A merge shuffles one day's cells and about as many stored ones.
+    cells = in_small_tasks(cells, 2 * cells.count() // max(len(days), 1))
     table = MergedTable(cells.sparkSession, f"{output_dir}/{LAST_KNOWN}", schema, _CELL_KEY)
-    for day in distinct_days(cells, "as_of"):
-        table.merge(cells.where(F.col("as_of") == day), merge_last_known)
+    for day in days:
+        table.merge_onward(cells.where(F.col("as_of") == day), merge_last_known)
         table.expire()
-    return table.read()
+    return in_session(table.read(), spark)
 
 
 def update_history(cells: DataFrame, output_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayfill.functions.numbers import at_least_zero
+from stayfill.operators.supply import PROPERTY
 from stayfill.schemas import CELL
 
 
@@ -15,9 +16,11 @@ def merge_last_known(known: DataFrame, cells: DataFrame) -> DataFrame:
     """
     incoming = cells.select(*CELL, "units", F.col("as_of").alias("first_seen"), F.col("as_of").alias("last_seen"))
     recency = F.unix_date("last_seen") * 2 + F.col("is_incoming")
+    # Each side has a cell only once, so summing ahead of the shuffle gains nothing. A property's cells compress well.
     return (
         known.withColumn("is_incoming", F.lit(0))
         .unionByName(incoming.withColumn("is_incoming", F.lit(1)))
+        .repartition(*PROPERTY)
         .groupBy(*CELL)
         .agg(
             F.max_by("units", recency).alias("units"),

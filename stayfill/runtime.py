@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 1_000_000
+ROWS_PER_TASK = 1_000_000
 
 Result = TypeVar("Result")
 Function = TypeVar("Function", bound=Callable)
@@ -58,13 +59,31 @@ def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
         session.catalog.dropGlobalTempView(name)
 
 
-def with_own_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
-    """The same rows or stream in a copy of their session with other settings, which no other query gets to see."""
-    usual, session = rows.sparkSession.conf, rows.sparkSession.newSession()
+def session_copy(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with other settings, which no other query gets to see."""
+    usual, session = spark.conf, spark.newSession()
     inherited = {setting: value for setting, value in usual.getAll.items() if usual.isModifiable(setting)}
     for setting, value in {**inherited, **settings}.items():
         session.conf.set(setting, value)
-    return in_session(rows, session)
+    return session
+
+
+def with_own_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows or stream in a ``session_copy`` with other settings."""
+    return in_session(rows, session_copy(rows.sparkSession, settings))
+
+
+def in_small_tasks(rows: DataFrame, count: int) -> DataFrame:
+    """The same rows in a session where a shuffle of ``count`` narrow rows gives a task about ``ROWS_PER_TASK`` at most.
+
+    Spark sizes tasks by compressed bytes, and such rows take some ten times as much in a sort or hash table.
+    """
+    if count <= ROWS_PER_TASK:
+        return rows
+    partitions = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // ROWS_PER_TASK + 1)
+    return with_own_settings(
+        rows, {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+    )
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayfill.runtime import MAX_BROADCAST_ROWS
+from stayfill.runtime import MAX_BROADCAST_ROWS, run_together
 from stayfill.sources.folders import Folder
 
 # Reading gets slower with every part, so beyond this many the newest ones are folded into one.
@@ -57,6 +58,30 @@ class MergedTable:
             touched = self._rows_like(batch.select(*(by or self._key)))
             self.replace(touched, combine(touched, batch), batch_id)
 
+    def merge_onward(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace all rows from the batch's earliest date on by ``combine(those rows, batch)``.
+
+        The first key column must be that date. This suits batches that change most of those rows: they are written
+        afresh, so neither the next merge nor a reader has to sift their older versions. Earlier rows are set aside in a
+        part that merges do not open again, unless a batch reaches back to it.
+        """
+        day = F.unix_date(self._key[0])
+        (first,) = batch.agg(F.min(day)).first()
+        if first is None:
+            return
+        commit = self._latest_commit()
+        version = commit["version"] + 1
+        ends = {name: end for name, end in commit.get("ends", {}).items() if end <= first}
+        opened = self._scan([name for name in commit["parts"] if name not in ends])
+        rows = self._standing(opened, commit)
+        marks = F.lit(version).cast("long").alias("_version"), F.lit(False).alias("_deleted")
+        halves = rows.where(day < first).hint("rebalance"), combine(rows.where(day >= first), batch)
+        earlier, onward = run_together(
+            self._spark, *(partial(self._write, half.select(*self._columns, *marks), version) for half in halves)
+        )
+        parts = {name: commit["parts"][name] for name in ends} | earlier | onward
+        self._publish(commit | {"version": version, "parts": parts, "ends": ends | dict.fromkeys(earlier, first)})
+
     def replace(self, old: DataFrame, new: DataFrame, batch_id: int | None = None) -> None:
         """Put the ``new`` rows in the place of the stored rows ``old``. Rows that are in both are not written."""
         commit = self._latest_commit()
@@ -76,8 +101,7 @@ class MergedTable:
         if len(parts) > MAX_PARTS:
             parts = self._fold(parts, version)
         last_batch = commit["batch_id"] if batch_id is None else batch_id
-        content = json.dumps({"version": version, "batch_id": last_batch, "parts": parts}, indent=2)
-        self._commits.create_text(_commit_name(version), content)
+        self._publish({"version": version, "batch_id": last_batch, "parts": parts})
 
     def expire(self, kept_versions: int = 2 * MAX_PARTS) -> None:
         """Remove the parts that this object wrote and that none of the last ``kept_versions`` versions reads.
@@ -91,6 +115,9 @@ class MergedTable:
         for name in [name for name in self._written if name not in needed and int(name.partition("-")[0]) <= oldest]:
             self._written.pop(name).remove_own()
 
+    def _publish(self, commit: dict) -> None:
+        self._commits.create_text(_commit_name(commit["version"]), json.dumps(commit, indent=2))
+
     def _commit(self, version: int) -> dict:
         if version == 0:
             return {"version": 0, "batch_id": None, "parts": {}}
@@ -116,9 +143,13 @@ class MergedTable:
         return self._current(lambda rows: rows.where(in_range).join(wanted, keys.columns, "left_semi"))
 
     def _current(self, choose_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        parts = self._latest_commit()["parts"]
-        rows = choose_keys(self._scan(parts))
-        return (self._newest(rows) if len(parts) > 1 else rows).where(~F.col("_deleted")).select(*self._columns)
+        commit = self._latest_commit()
+        return self._standing(choose_keys(self._scan(commit["parts"])), commit)
+
+    def _standing(self, rows: DataFrame, commit: dict) -> DataFrame:
+        """Drop superseded and deleted rows. The parts of a commit that records where they end share no key."""
+        keys_repeat = len(commit["parts"]) > 1 and "ends" not in commit
+        return (self._newest(rows) if keys_repeat else rows).where(~F.col("_deleted")).select(*self._columns)
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, _version BIGINT, _deleted BOOLEAN")

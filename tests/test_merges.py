@@ -93,3 +93,18 @@ def test_only_a_newer_sound_answer_changes_the_offers(spark, output):
     assert merge("failed", capture_text(None, moment(-3))) == ["Second"]
     assert merge("none", capture_text({"resorts": []}, moment(-1))) == []
     assert merge("late", answer(first, fetched=moment(-2))) == []
+
+
+def test_last_known_units_keep_no_older_versions_and_leave_passed_nights_alone(spark, output):
+    def merge(offset):
+        cells = [(day(offset), 1, 1, "Bed1", day(offset + ahead), offset) for ahead in range(3)]
+        schema = "as_of DATE, resort_id LONG, property_type_id LONG, bed_type STRING, stay_date DATE, units LONG"
+        return update_last_known(spark.createDataFrame(cells, schema), str(output))
+
+    merge(0)
+    (passed_file,) = merge(2).where(F.col("stay_date") == day(0)).select(F.input_file_name()).first()
+    assert passed_file in merge(3).inputFiles()
+
+    table = merge(1)
+    assert [units for _, units in tuples(table.select("stay_date", "units"))] == [0, 1, 2, 3, 3, 3]
+    assert spark.read.parquet(*table.inputFiles()).count() == 6
