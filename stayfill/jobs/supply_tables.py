@@ -33,13 +33,14 @@ def backfill_supply(
 ) -> DataFrame:
     """Rebuild the supply calendar of all scrape days, or a range of them, and return the stored table."""
     scraped = scraped_between(inventory, first_day, last_day)
+    scraped = in_small_tasks(scraped, scraped.count())
     # Rebalancing gives each day few files, and still splits a large day among many tasks.
     cells = supply_cells(daily_supply(scraped, null_flag).hint("rebalance", "as_of"))
     table = Folder(inventory.sparkSession, f"{output_dir}/{DAILY_SUPPLY}")
     if table.names():
         cells = checkpoint(cells)
         _blank_withdrawn_days(table, scraped, cells)
-    return replace_days(cells, table.path, "as_of")
+    return in_session(replace_days(cells, table.path, "as_of"), inventory.sparkSession)
 
 
 def _blank_withdrawn_days(table: Folder, scraped: DataFrame, cells: DataFrame) -> None:

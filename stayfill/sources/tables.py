@@ -5,12 +5,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stayfill.runtime import in_session, session_copy
 from stayfill.schemas import TABLES
 from stayfill.settings import run_stamp
 from stayfill.sources.folders import Folder
 
 # How Spark names the folder of the rows whose partition value is null.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+# An inventory line takes about six bytes of Parquet, so a split of Spark's usual size would hold twenty million.
+INVENTORY_SPLIT_BYTES = 8 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,7 +23,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema and any partition columns. A missing one is an error."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if name == "inventory" and (folder := Folder(spark, path)).exists():
+        splits = folder.size() // INVENTORY_SPLIT_BYTES
+        if splits > spark.sparkContext.defaultParallelism:
+            # A scan is split by the settings of the session that defined it.
+            reader = session_copy(spark, {"spark.sql.files.minPartitionNum": str(splits)}).read
+            return in_session(reader.schema(TABLES[name]).parquet(path), spark)
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def stamped(path: str, run_time: datetime) -> str:

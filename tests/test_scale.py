@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs hold up on a large cluster."""
 
 import io
+import os
 import re
 from contextlib import redirect_stdout
 from types import SimpleNamespace
@@ -9,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayfill import runtime
+from stayfill.jobs.supply_tables import backfill_supply
 from stayfill.operators import captures
 from stayfill.operators.bookings import orders_with_bookings
 from stayfill.operators.inventory import latest_inventory, with_scrape_date
 from stayfill.operators.stays import stay_bottlenecks
+from stayfill.operators.supply import supply_cells
 from stayfill.operators.tables import join_lookup
 from stayfill.plans import availability, inventory, requests, stays
 from stayfill.sources.tables import read_table, table_path, write_table
@@ -137,6 +140,28 @@ def test_only_a_scan_with_few_splits_is_spread(spark):
     assert "Exchange" not in plan_of(runtime.spread(spark.range(0, 100, numPartitions=cores)))
 
 
+def test_a_larger_inventory_is_read_in_more_splits(spark, awkward, configure, monkeypatch):
+    configure({"spark.sql.files.openCostInBytes": "1"})
+    usual, splits = awkward.table("inventory"), 3 * spark.sparkContext.defaultParallelism
+    split_bytes = os.path.getsize(table_path(awkward.data_dir, "inventory")) // splits
+    monkeypatch.setattr("stayfill.sources.tables.INVENTORY_SPLIT_BYTES", split_bytes)
+    rows = awkward.table("inventory")
+
+    assert rows.sparkSession is spark and rows.where("NOT is_deleted").rdd.getNumPartitions() >= splits
+    assert bag(rows) == bag(usual)
+
+
+def test_a_larger_backfill_is_shuffled_to_more_tasks(spark, awkward, configure, monkeypatch, output):
+    configure({"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    lines = awkward.table("inventory")
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", lines.count() // 10)
+    cells = backfill_supply(lines, str(output))
+
+    assert len({re.search(r"part-\d+", file)[0] for file in cells.inputFiles()}) > 1
+    assert cells.sparkSession is spark and spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert bag(cells) == bag(supply_cells(awkward.daily_supply))
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or runtime.shared_folder(spark)
     first, second = runtime.scratch_folder(spark), runtime.scratch_folder(spark)
