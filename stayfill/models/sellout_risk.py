@@ -5,15 +5,15 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayfill.functions.beds import BED_FLAGS, BED_TYPES
+from stayfill.functions.beds import BED_FLAGS
 from stayfill.functions.dates import is_weekend_night
 from stayfill.functions.numbers import or_zero
 from stayfill.models.fitting import classifier_quality, train_classifier, with_chance
 from stayfill.operators.history import with_adjacent_day
-from stayfill.operators.inventory import keep_latest_runs, live_inventory, scraped_between
+from stayfill.operators.inventory import live_inventory, scraped_between
 from stayfill.operators.supply import NIGHT
 from stayfill.operators.tables import all_present
-from stayfill.runtime import checkpoint
+from stayfill.runtime import in_session, in_small_tasks, stored
 from stayfill.schemas import CELL
 from stayfill.sources.csv_files import write_report
 
@@ -21,25 +21,39 @@ MODEL = "sellout_risk/model"
 QUALITY = "sellout_risk/quality"
 
 
-def _described_cells(inventory: DataFrame, null_flag: bool) -> DataFrame:
-    """The units of every cell on every scrape day, with what kind of lines they rest on."""
-    live = live_inventory(inventory)
-    count, flagged = F.col("available_count"), F.col("flagged")
+def _bed_figures(flag: str, null_flag: bool) -> Column:
+    """The units of one bed type over a night's lines, null if it has none, and what kind of lines they rest on."""
+    count, flagged = F.col("available_count"), F.col(flag)
+    counted = F.coalesce(flagged, F.lit(null_flag))
     stocked_room = F.when(flagged & (count > 0), F.col("room_type_id"))
-    per_run = (
-        live.where(all_present(NIGHT))
-        .withColumnsRenamed(BED_FLAGS)
-        .unpivot(live.drop(*BED_FLAGS).columns, BED_TYPES, "bed_type", "flagged")
-        .where(F.coalesce(flagged, F.lit(null_flag)))
-        .groupBy("scrape_date", "run_count", *CELL)
-        .agg(
-            F.sum(or_zero(count)).alias("units"),
-            F.max(F.when(flagged, or_zero(count))).alias("largest_flagged_line"),
-            F.bool_or(flagged & (count <= 0)).alias("has_sold_out_line"),
-            (F.min(stocked_room) != F.max(stocked_room)).alias("in_several_rooms"),
-        )
+    units = F.sum(F.when(counted, or_zero(count)))
+    figures = F.struct(
+        units.alias("units"),
+        F.max(F.when(flagged, or_zero(count))).alias("largest_flagged_line"),
+        F.bool_or(F.when(counted, flagged & (count <= 0))).alias("has_sold_out_line"),
+        (F.min(stocked_room) != F.max(stocked_room)).alias("in_several_rooms"),
+    )
+    return F.when(units.isNotNull(), figures).alias(flag)
+
+
+def _described_cells(inventory: DataFrame, null_flag: bool) -> DataFrame:
+    """The units of every cell on every scrape day, with what kind of lines they rest on.
+
+    A night travels as one row for all bed types. Its sums are shuffled once, by resort, which serves both the choice of
+    the latest run and any window over a cell. A task thus gets a resort's calendars, however many lines it has.
+    """
+    beds = F.array(*(F.struct(F.lit(bed).alias("bed_type"), f"{flag}.*") for flag, bed in BED_FLAGS.items()))
+    # Lines without a property type or night stay until the run is chosen, as they may be all that it has.
+    return (
+        live_inventory(inventory)
+        .groupBy(F.col("scrape_date").alias("as_of"), "run_count", *NIGHT)
+        .agg(*(_bed_figures(flag, null_flag) for flag in BED_FLAGS))
+        .repartition("resort_id")
+        .withColumn("latest_run", F.max("run_count").over(Window.partitionBy("resort_id", "as_of")))
+        .where((F.col("run_count") == F.col("latest_run")) & all_present(NIGHT))
+        .select("as_of", *NIGHT, F.inline(beds))
+        .where("units IS NOT NULL")
     )
-    return keep_latest_runs(per_run, live).withColumnRenamed("scrape_date", "as_of")
 
 
 def _features() -> list[Column]:
@@ -59,13 +73,15 @@ def predict_sellouts(inventory: DataFrame, day: date, output_dir: str, null_flag
 
     The following day supplies only the real outcome, ``sold_out``, by which the model's quality is reported.
     """
-    cells = _described_cells(scraped_between(inventory, None, day + timedelta(days=1)), null_flag)
-    cases = checkpoint(
+    scraped = scraped_between(inventory, None, day + timedelta(days=1))
+    cells = _described_cells(in_small_tasks(scraped, inventory.count()), null_flag)
+    cases = stored(
         with_adjacent_day(with_adjacent_day(cells, "units_before", -1), "units_after", 1)
         .withColumn("fewest_so_far", F.min("units").over(Window.partitionBy(*CELL).orderBy("as_of")))
         .where((F.col("units") > 0) & (F.col("stay_date") > F.col("as_of")) & (F.col("as_of") <= day))
         .withColumn("sold_out", F.col("units_after") <= 0)
     )
+    cases = in_session(cases, inventory.sparkSession)
     model, features = f"{output_dir}/{MODEL}", _features()
     train_classifier(cases.where(F.col("as_of") < day), features, "sold_out", model)
     scored = with_chance(cases.where(F.col("as_of") == day), features, "risk", model)

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from stayfill import runtime
 from stayfill.jobs.supply_tables import backfill_supply
+from stayfill.models.sellout_risk import _described_cells
 from stayfill.operators import captures
 from stayfill.operators.bookings import orders_with_bookings
+from stayfill.operators.history import with_adjacent_day
 from stayfill.operators.inventory import latest_inventory, with_scrape_date
 from stayfill.operators.stays import stay_bottlenecks
 from stayfill.operators.supply import supply_cells
@@ -162,6 +164,16 @@ def test_a_larger_backfill_is_shuffled_to_more_tasks(spark, awkward, configure,
     assert bag(cells) == bag(supply_cells(awkward.daily_supply))
 
 
+def test_sellout_cases_take_one_scan_and_two_shuffles(awkward, configure):
+    configure(NO_BROADCASTS)
+    cells = _described_cells(awkward.table("inventory"), null_flag=True)
+    plan = plan_of(with_adjacent_day(cells, "units_after", 1))
+    supply = supply_cells(awkward.daily_supply)
+
+    assert (plan.count("ReadSchema"), plan.count(") Exchange")) == (1, 2)
+    assert bag(cells.select(*supply.columns)) == bag(supply)
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or runtime.shared_folder(spark)
     first, second = runtime.scratch_folder(spark), runtime.scratch_folder(spark)
