@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from stayfill.operators.history import merge_last_known, merge_versions
 from stayfill.operators.inventory import scraped_between, with_scrape_date
-from stayfill.operators.supply import daily_supply, supply_cells
+from stayfill.operators.supply import PROPERTY, daily_supply, supply_cells
 from stayfill.operators.tables import distinct_days
 from stayfill.runtime import checkpoint, in_session, in_small_tasks
-from stayfill.schemas import POOL
+from stayfill.schemas import CELL, POOL
 from stayfill.sources.folders import Folder
 from stayfill.sources.merged_table import MergedTable
 from stayfill.sources.tables import replace_days, write_table
@@ -73,11 +73,14 @@ def update_history(cells: DataFrame, output_dir: str) -> DataFrame:
     worked out afresh from the earliest incoming day on. A stopped merge is simply repeated.
     """
     schema = f"{_CELL}, valid_from DATE, valid_to DATE, units BIGINT, units_change BIGINT"
-    table = MergedTable(cells.sparkSession, f"{output_dir}/{HISTORY}", schema, [*_CELL_KEY, "valid_from"])
-    (first_day,) = cells.agg(F.min("as_of")).first()
+    first_day, count = cells.agg(F.min("as_of"), F.count("*")).first()
+    spark, cells = cells.sparkSession, in_small_tasks(cells, count)
+    table = MergedTable(cells.sparkSession, f"{output_dir}/{HISTORY}", schema, [*_CELL_KEY, "valid_from"], PROPERTY)
     if first_day is not None:
-        observed = replace_days(cells.hint("rebalance", "as_of"), f"{output_dir}/{HISTORY}/days", "as_of")
+        # In order, the cells take far fewer bytes, both here and in every shuffle of the stored days.
+        in_order = cells.hint("rebalance", "as_of").sortWithinPartitions("as_of", *CELL)
+        observed = replace_days(in_order, f"{output_dir}/{HISTORY}/days", "as_of")
         affected = table.read().where(F.coalesce(F.col("valid_to") >= first_day, F.lit(True)))
         standing = affected.where(F.col("valid_from") < first_day)
         table.replace(affected, merge_versions(standing, observed.where(F.col("as_of") >= first_day)))
-    return table.read()
+    return in_session(table.read(), spark)

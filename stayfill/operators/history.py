@@ -42,7 +42,8 @@ def merge_versions(standing: DataFrame, cells: DataFrame) -> DataFrame:
     in_time = Window.partitionBy(*CELL).orderBy("valid_from")
     change = F.coalesce(F.col("units") - F.lag("units").over(in_time), "units_change")
     return (
-        observations.withColumn("units_change", change)
+        observations.repartition(*PROPERTY)
+        .withColumn("units_change", change)
         .where(~F.col("units_change").eqNullSafe(0))
         .select(*CELL, "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"), "units", "units_change")
     )

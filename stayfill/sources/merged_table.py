@@ -6,7 +6,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,11 +25,16 @@ class MergedTable:
     into a table at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
-        """The ``key`` columns are never null."""
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], group: Sequence[str] = ()
+    ) -> None:
+        """The ``key`` columns are never null.
+
+        Rows are shuffled by ``group``, a part of the key with few rows per value, so that neighbours compress together.
+        """
         self._spark = spark
         self._data, self._commits = Folder(spark, f"{path}/data"), Folder(spark, f"{path}/commits")
-        self._schema, self._key = schema, list(key)
+        self._schema, self._key, self._group = schema, list(key), list(group or key)
         self._columns = StructType.fromDDL(schema).names
         self._written: dict[str, Folder] = {}
 
@@ -86,17 +91,8 @@ class MergedTable:
         """Put the ``new`` rows in the place of the stored rows ``old``. Rows that are in both are not written."""
         commit = self._latest_commit()
         version = commit["version"] + 1
-        whole_row = F.struct(*self._columns)
-        changes = (
-            old.select(*self._key, whole_row.alias("old"))
-            .join(new.select(*self._key, whole_row.alias("new")), self._key, "full")
-            .where(~F.col("old").eqNullSafe(F.col("new")))
-            .select(
-                *(name if name in self._key else f"new.{name}" for name in self._columns),
-                F.lit(version).cast("long").alias("_version"),
-                F.isnull("new").alias("_deleted"),
-            )
-        )
+        changes = self._changes(old, new) if commit["parts"] else new.withColumn("_deleted", F.lit(False))
+        changes = changes.select(*self._columns, F.lit(version).cast("long").alias("_version"), "_deleted")
         parts = commit["parts"] | self._write(changes, version)
         if len(parts) > MAX_PARTS:
             parts = self._fold(parts, version)
@@ -134,6 +130,24 @@ class MergedTable:
             beyond *= 2
         return self._commit(bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1)
 
+    def _changes(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """The new rows that differ from the old ones, and as ``_deleted`` the keys that have no new row."""
+        is_new, values = F.col("_is_new"), [name for name in self._columns if name not in self._key]
+
+        def side(chosen: Column) -> Column:
+            own = (F.first(F.when(chosen, F.col(name)), ignorenulls=True).alias(name) for name in values)
+            return F.struct(F.bool_or(chosen).alias("_exists"), *own)
+
+        return (
+            old.select(*self._columns, F.lit(False).alias("_is_new"))
+            .union(new.select(*self._columns, F.lit(True)))
+            .repartition(*self._group)
+            .groupBy(*self._key)
+            .agg(side(~is_new).alias("old"), side(is_new).alias("new"))
+            .where(~F.col("old").eqNullSafe(F.col("new")))
+            .select(*self._key, *(f"new.{name}" for name in values), (~F.col("new._exists")).alias("_deleted"))
+        )
+
     def _rows_like(self, keys: DataFrame) -> DataFrame:
         """The current rows that match some of ``keys``. The range of their first column is pushed into the scan."""
         leading = keys.columns[0]
@@ -156,8 +170,9 @@ class MergedTable:
         return reader.parquet(*(f"{self._data.path}/{name}" for name in parts))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*rows.drop(*self._key).columns)
-        return rows.groupBy(*self._key).agg(F.max_by(values, "_version").alias("newest")).select(*self._key, "newest.*")
+        """A part has each key once, so there is nothing to gain from comparing versions ahead of the shuffle."""
+        newest = (F.max_by(name, "_version").alias(name) for name in rows.drop(*self._key).columns)
+        return rows.repartition(*self._group).groupBy(*self._key).agg(*newest)
 
     def _fold(self, parts: dict[str, int], version: int) -> dict[str, int]:
         """Fold from the oldest part that the newer ones outweigh, so that a row is rewritten only now and then."""

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayfill import runtime
-from stayfill.jobs.supply_tables import backfill_supply
+from stayfill.jobs.supply_tables import backfill_supply, update_history
 from stayfill.models.sellout_risk import _described_cells
 from stayfill.operators import captures
 from stayfill.operators.bookings import orders_with_bookings
@@ -174,6 +174,15 @@ def test_sellout_cases_take_one_scan_and_two_shuffles(awkward, configure):
     assert bag(cells.select(*supply.columns)) == bag(supply)
 
 
+def test_the_history_is_read_with_one_shuffle_by_property_and_no_sort(awkward, output):
+    cells = runtime.stored(supply_cells(awkward.daily_supply))
+    update_history(cells.where(F.col("as_of") < TODAY), str(output))
+    plan = plan_of(update_history(cells, str(output)))
+
+    assert plan.count(") Exchange") == 1 and "Sort" not in plan
+    assert re.search(r"hashpartitioning\(resort_id#\w+, property_type_id#\w+, \d+\)", plan)
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or runtime.shared_folder(spark)
     first, second = runtime.scratch_folder(spark), runtime.scratch_folder(spark)
