@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from stayfill.functions.numbers import or_zero
 from stayfill.operators.inventory import scraped_between, with_scrape_date
+from stayfill.runtime import in_session, with_own_settings
 from stayfill.sources.jdbc import Database, read_database_table
-from stayfill.sources.tables import replace_day_range, table_path
+from stayfill.sources.tables import INVENTORY_SPLIT_BYTES, replace_day_range, table_path
 
 # How far ahead a scrape usually looks. It only decides how the read of a few days is split.
 _HORIZON = timedelta(days=60)
+# A task keeps one file open per day, each with a small buffer, instead of sorting all its rows by day first.
+# Only the rest of a task that meets more days than this is sorted.
+_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16", "parquet.block.size": str(INVENTORY_SPLIT_BYTES)}
 
 
 def read_database_inventory(
@@ -31,8 +35,9 @@ def ingest_inventory(
     Other days are not touched, and a load can be repeated. Rows without a creation time belong to no day and come only
     with a load of everything. ``output_dir`` is a data folder for the other jobs.
     """
-    rows = with_scrape_date(scraped_between(source, first_day, last_day))
-    return replace_day_range(rows, table_path(output_dir, "inventory"), "scrape_date", first_day, last_day)
+    rows = with_own_settings(with_scrape_date(scraped_between(source, first_day, last_day)), _WRITE_SETTINGS)
+    copy = replace_day_range(rows, table_path(output_dir, "inventory"), "scrape_date", first_day, last_day)
+    return in_session(copy, source.sparkSession)
 
 
 def stored_inventory_figures(copy: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ import os
 import re
 from contextlib import redirect_stdout
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from stayfill import runtime
+from stayfill.jobs.inventory_ingest import ingest_inventory
 from stayfill.jobs.supply_tables import backfill_supply, update_history
 from stayfill.models.sellout_risk import _described_cells
 from stayfill.operators import captures
@@ -20,7 +22,7 @@ from stayfill.operators.stays import stay_bottlenecks
 from stayfill.operators.supply import supply_cells
 from stayfill.operators.tables import join_lookup
 from stayfill.plans import availability, inventory, requests, stays
-from stayfill.sources.tables import read_table, table_path, write_table
+from stayfill.sources.tables import read_table, replace_days, table_path, write_table
 from tests.support import RUN_TIME, TODAY, bag, day
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -183,6 +185,16 @@ def test_the_history_is_read_with_one_shuffle_by_property_and_no_sort(awkward, o
     assert re.search(r"hashpartitioning\(resort_id#\w+, property_type_id#\w+, \d+\)", plan)
 
 
+def test_the_inventory_is_stored_by_day_without_a_sort(spark, awkward, output, monkeypatch):
+    open_files, write = "spark.sql.maxConcurrentOutputFileWriters", Mock(wraps=replace_days)
+    monkeypatch.setattr("stayfill.sources.tables.replace_days", write)
+    copy = ingest_inventory(awkward.table("inventory"), str(output))
+
+    assert int(write.call_args.args[0].sparkSession.conf.get(open_files)) > len(list(output.glob("*/scrape_date=*")))
+    assert spark.conf.get(open_files) == "0"
+    assert copy.sparkSession is spark and bag(copy.drop("scrape_date")) == bag(awkward.table("inventory"))
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or runtime.shared_folder(spark)
     first, second = runtime.scratch_folder(spark), runtime.scratch_folder(spark)
