@@ -78,22 +78,11 @@ def sanitise_documents(docs: DataFrame, rule: Disclosure = Disclosure()) -> Data
 
 def revealing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     """Each lower-case ``term`` above a threshold, with its highest ``disclosure`` and the ``kind`` of its spans."""
-    mentions = stored(_mentions(docs, rule.reach))
-    entities = mentions.groupBy("kind", "entity").agg(F.count("*").alias("with_entity"))
-    pairs = stored(
-        mentions.withColumn("term", F.explode("context"))
-        .groupBy("kind", "entity", "term")
-        .agg(F.count("*").alias("together"), F.count_distinct("family").alias("support"))
-        .where(F.col("support") >= rule.min_support)
-    )
+    pairs = stored(_candidate_pairs(docs, rule))
     terms = possible_matches(_document_terms(docs), pairs, "term").groupBy("term").agg(F.count("*").alias("with_term"))
-    counted = attach(attach(pairs, entities, ["kind", "entity"], "inner"), terms, ["term"], "inner")
-
-    information = F.log(docs.count() / F.col("with_entity"))
-    # An entity that every document names has no information to disclose.
-    disclosure = F.try_divide(information + F.log(F.col("together") / F.col("with_term")), information)
     strongest = (
-        counted.select("term", "kind", disclosure.alias("disclosure"))
+        attach(pairs, terms, ["term"], "inner")
+        .select("term", "kind", _disclosure(F.col("with_term")).alias("disclosure"))
         .where(F.col("disclosure") >= rule.generalise_from)
         .groupBy("term")
         .agg(F.max(F.struct("disclosure", "kind")).alias("most"))
@@ -103,6 +92,31 @@ def revealing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFra
     return strongest.select("term", "most.disclosure", kind.alias("kind"))
 
 
+def _candidate_pairs(docs: DataFrame, rule: Disclosure) -> DataFrame:
+    """The pairs of an entity and a term that have enough support and may reach a threshold.
+
+    The larger a corpus, the more common words gain support by chance. A term is in the documents of its pair and in one
+    of every other family that has it beside any entity, which rules those words out without counting them everywhere.
+    """
+    mentions = stored(_mentions(docs, rule.reach))
+    entities = mentions.groupBy("kind", "entity").agg(F.log(docs.count() / F.count("*")).alias("information"))
+    beside = mentions.withColumn("term", F.explode("context"))
+    seen = beside.groupBy("term").agg(F.count_distinct("family").alias("families"))
+    pairs = (
+        beside.groupBy("kind", "entity", "term")
+        .agg(F.count("*").alias("together"), F.count_distinct("family").alias("support"))
+        .where(F.col("support") >= rule.min_support)
+    )
+    counted = attach(attach(pairs, entities, ["kind", "entity"], "inner"), seen, ["term"], "inner")
+    fewest_with_term = F.col("together") + F.col("families") - F.col("support")
+    return counted.where(_disclosure(fewest_with_term) >= rule.generalise_from)
+
+
+def _disclosure(with_term: Column) -> Column:
+    """Null for an entity that every document names, as it has no information to disclose."""
+    return F.try_divide(F.col("information") + F.log(F.col("together") / with_term), F.col("information"))
+
+
 def _terms(text: Column) -> Column:
     return F.array_distinct(find_all(F.lower(text), TERM))
 

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from stayfill.llm.pii import Disclosure, revealing_terms, sanitise, sanitise_documents
+from stayfill.llm.tables import possible_matches
 from tests.llm import brute_force
 from tests.llm.support import documents, plan_of, prose
 from tests.support import bag, tuples
@@ -45,6 +46,21 @@ def test_disclosure_is_the_share_of_an_entitys_information(spark, corpus):
     assert revealing_terms(documents(spark, corpus), Disclosure(min_support=21)).isEmpty()
 
 
+def test_words_beside_many_entities_are_not_looked_up_in_the_corpus(spark, monkeypatch):
+    looked_up = set()
+
+    def recording(rows, wanted, key):
+        looked_up.update(row[key] for row in wanted.collect())
+        return possible_matches(rows, wanted, key)
+
+    monkeypatch.setattr("stayfill.llm.pii.possible_matches", recording)
+    fillers = [" ".join(f"w{at}x{word}" for word in range(300)) for at in range(50)]
+    rows = [(at, f"{filler} the user{at % 5}@example.com") for at, filler in enumerate(fillers)]
+    found = {row.term for row in revealing_terms(documents(spark, rows)).collect()}
+
+    assert found == looked_up == {f"user{at}" for at in range(5)}
+
+
 def test_terms_are_removed_or_generalised_and_clean_texts_stay(spark, corpus):
     odd = {
         None: None,
