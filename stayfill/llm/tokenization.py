@@ -40,7 +40,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = 0
     """
     definition = Path(tokenizer_path or default_tokenizer()).read_text(encoding="utf-8")
     _require_word_boundaries(json.loads(definition))
-    encode = partial(_tokenize_batches, definition=docs.sparkSession.sparkContext.broadcast(definition), end_id=end_id)
+    vocabulary = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    encode = partial(_tokenize_batches, vocabulary=vocabulary, end_id=end_id)
     texts = spread(keyed_texts(docs).drop("text_hash"))
     return texts.mapInArrow(encode, "doc_id BIGINT, doc_tokens BIGINT, ids BINARY")
 
@@ -59,21 +60,29 @@ def _require_word_boundaries(definition: dict) -> None:
 
 
 def _tokenize_batches(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int
+    batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     # A task owns one core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = token_bytes = None
     for batch in arrays.text_batches(batches, _BATCH_BYTES):
-        if tokenizer is None:
-            tokenizer = Tokenizer.from_str(definition.value)
-            token_bytes = np.array([len(tokenizer.id_to_token(id_) or "") for id_ in range(tokenizer.get_vocab_size())])
-        tokenized = _tokenize_batch(batch, tokenizer, token_bytes, end_id)
+        tokenized = _tokenize_batch(batch, *_loaded(vocabulary.value), end_id)
         pa.default_memory_pool().release_unused()
         for rows in arrays.even_slices(tokenized["doc_tokens"].to_numpy(), _RETURNED_IDS):
             yield tokenized[rows]
 
 
+def _loaded(vocabulary: dict) -> tuple[Tokenizer, np.ndarray]:
+    """The tokenizer and the bytes of each token, kept in the worker's copy of the broadcast for its later tasks.
+
+    A discarded tokenizer does not give all its memory back, so one per task would grow a worker without bound.
+    """
+    if "loaded" not in vocabulary:
+        tokenizer = Tokenizer.from_str(vocabulary["definition"])
+        token_bytes = np.array([len(tokenizer.id_to_token(id_) or "") for id_ in range(tokenizer.get_vocab_size())])
+        vocabulary["loaded"] = tokenizer, token_bytes
+    return vocabulary["loaded"]
+
+
 def _tokenize_batch(
     batch: pa.RecordBatch, tokenizer: Tokenizer, token_bytes: np.ndarray, end_id: int
 ) -> pa.RecordBatch:

@@ -3,8 +3,10 @@
 import random
 from collections import Counter, defaultdict
 from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +14,7 @@ from tokenizers import Tokenizer
 
 from stayfill.llm.cutting_stock import best_pattern, plan_patterns
 from stayfill.llm.packing import assemble_sequences, pack_documents, plan_packing
-from stayfill.llm.tokenization import default_tokenizer, tokenize
+from stayfill.llm.tokenization import _tokenize_batches, default_tokenizer, tokenize
 from stayfill.runtime import checkpoint
 from tests.llm.support import documents, prose, table
 
@@ -31,6 +33,17 @@ def test_ids_are_those_of_the_whole_text(spark, ids_of):
     assert [row.ids for row in found] == list(map(ids_of, texts))
 
 
+def test_a_worker_builds_one_tokenizer_for_all_its_tasks(monkeypatch):
+    factory = Mock(wraps=Tokenizer)
+    monkeypatch.setattr("stayfill.llm.tokenization.Tokenizer", factory)
+    vocabulary = Mock(value={"definition": Tokenizer.from_file(default_tokenizer()).to_str()})
+    batch = pa.record_batch({"doc_id": [1], "text": ["a made-up text"]})
+
+    first, second = (list(_tokenize_batches(iter([batch]), vocabulary, 0)) for _ in range(2))
+
+    assert first == second and factory.from_str.call_count == 1
+
+
 def test_a_tokenizer_that_looks_across_words_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         tokenize(documents(spark, []), default_tokenizer().replace("byte_bpe_50k", "word_bpe_49k"))
