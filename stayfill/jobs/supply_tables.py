supply_history_merge: merge only the later days

Symptom: The query shuffled ten times its 0.074 GB of inventory.
Evidence: The second merge was given every day again. It stored and versioned 8.0 million cells when 1.3 million were new, and shuffled 272 of the 739 MB.
Fix: The second merge takes only the days that the first left out. Its partition count allows for the stored versions that those cells meet.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1482 -> 718 s, shuffle 7.96 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.14 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 1074 -> 1074 MB; at 6 GB of input CPU 5527 -> 3172 s, shuffle 50.30 -> 30.44 GB, spill 9.98 -> 3.78 GB, read 6.67 -> 6.83 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 1577 -> 1208 MB; with hot keys, at 1 GB of input CPU 878 -> 666 s, shuffle 7.49 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.20 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 1074 -> 1074 MB.

@@ -74,7 +74,8 @@ def update_history(cells: DataFrame, output_dir: str) -> DataFrame:
     """
     schema = f"{_CELL}, valid_from DATE, valid_to DATE, units BIGINT, units_change BIGINT"
     first_day, count = cells.agg(F.min("as_of"), F.count("*")).first()
-    spark, cells = cells.sparkSession, in_small_tasks(cells, count)
+    # A cell meets its stored version, and may close it and open another.
+    spark, cells = cells.sparkSession, in_small_tasks(cells, 3 * count)
     table = MergedTable(cells.sparkSession, f"{output_dir}/{HISTORY}", schema, [*_CELL_KEY, "valid_from"], PROPERTY)
     if first_day is not None:
         # In order, the cells take far fewer bytes, both here and in every shuffle of the stored days.

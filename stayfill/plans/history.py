@@ -35,7 +35,7 @@ def supply_history_merge(
     output_dir = output_dir or scratch_folder(spark)
     cells = supply_cells(checkpoint(Views(spark, data_dir, settings).daily_supply))
     update_history(cells.where(F.col("as_of") < settings.as_of), output_dir)
-    return update_history(cells, output_dir)
+    return update_history(cells.where(F.col("as_of") >= settings.as_of), output_dir)
 
 
 def pickup_curve(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:

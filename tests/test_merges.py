@@ -1,5 +1,7 @@
 """Stored tables come out the same however their batches are cut, ordered or repeated."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,10 +10,13 @@ from stayfill.jobs.supply_tables import backfill_supply, update_history, update_
 from stayfill.operators.captures import parse_captures
 from stayfill.operators.offers import usable_answers
 from stayfill.operators.supply import daily_supply, supply_cells
+from stayfill.operators.tables import distinct_days
+from stayfill.plans.history import supply_history_merge
 from stayfill.plans.history_sql import LAST_KNOWN_UNITS, SUPPLY_BACKFILL, SUPPLY_HISTORY
 from stayfill.plans.offers_sql import CURRENT_OFFERS
 from stayfill.runtime import checkpoint
 from stayfill.schemas import TABLES
+from stayfill.sources.tables import replace_days
 from tests.support import answer, bag, capture_text, day, moment, run_sql, tuples, unit_entry
 
 
@@ -74,6 +79,17 @@ def test_an_evening_merge_corrects_a_midday_one_and_a_repeat_writes_nothing(spar
     assert spark.read.parquet(str(max(output.glob("supply_history/data/*")))).isEmpty()
 
 
+def test_the_history_query_merges_each_day_once_and_can_be_repeated(spark, awkward_dir, output, monkeypatch):
+    store = Mock(wraps=replace_days)
+    monkeypatch.setattr("stayfill.jobs.supply_tables.replace_days", store)
+    first = bag(supply_history_merge(spark, awkward_dir, output_dir=str(output)))
+    batches = [distinct_days(call.args[0], "as_of") for call in store.call_args_list]
+    repeated = bag(supply_history_merge(spark, awkward_dir, output_dir=str(output)))
+
+    assert batches == [[day(-3), day(-2), day(-1)], [day(0), day(1)]]
+    assert first == repeated == bag(run_sql(awkward_dir, SUPPLY_HISTORY))
+
+
 def test_current_offers_with_newest_files_first(awkward, output):
     answers = checkpoint(usable_answers(awkward.captures))
     for offset in [0, -1, -3, -1, -2]:
