supply_history_merge: shuffle the daily sums as flat, pruned rows

Symptom: Working out each day's supply took half of the query's shuffle.
Evidence: Its two shuffles wrote 127 and 142 MB. The sums were packed into lists to pick the latest run, so Spark could not drop the any-bed sum, which cells never use.
Fix: daily_supply picks the run with a window over the summed rows, which also leaves them in order. A group is still one resort's calendar for one day. Lookups of a single day keep their plan.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1482 -> 718 s, shuffle 7.96 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.14 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 1074 -> 1074 MB; at 6 GB of input CPU 5527 -> 3172 s, shuffle 50.30 -> 30.44 GB, spill 9.98 -> 3.78 GB, read 6.67 -> 6.83 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 1577 -> 1208 MB; with hot keys, at 1 GB of input CPU 878 -> 666 s, shuffle 7.49 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.20 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 1074 -> 1074 MB.

@@ -8,7 +8,7 @@ many lines of a busy resort on the map side, and makes matching a lookup that ca
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayfill.functions.beds import BED_FLAGS
@@ -40,27 +40,35 @@ def sum_supply(lines: DataFrame, null_flag: bool = True, by: Sequence[str] = ())
     return lines.where(all_present(NIGHT)).groupBy(*by, *NIGHT).agg(*_unit_sums(null_flag))
 
 
-def _latest_run_supply(live: DataFrame, null_flag: bool | str, by: Sequence[str]) -> DataFrame:
+def _latest_run_supply(live: DataFrame, null_flag: bool | str, by: Sequence[str], in_order: bool = False) -> DataFrame:
     """Sum all runs in one scan, and then keep each resort's highest, for each value of ``by``.
 
     Lines without a property type or night stay until the run is chosen, as they may be all that it has. The sums that
-    meet in one group are a resort's calendar for one day, however many lines it has.
+    meet in one group are a resort's calendar for one day, however many lines it has. Where they are wanted
+    ``in_order``, one sort serves both that and the choice of the run, and Spark can leave unread sums behind.
     """
-    sums = F.struct("run_count", "property_type_id", "stay_date", *UNIT_COLUMNS.values(), ANY_BED)
-    return (
-        live.groupBy(*by, "run_count", *NIGHT)
-        .agg(*_unit_sums(null_flag))
-        .groupBy(*by, "resort_id")
-        .agg(F.max("run_count").alias("latest_run"), F.collect_list(sums).alias("sums"))
-        .select(*by, "resort_id", "latest_run", F.inline("sums"))
-        .where((F.col("run_count") == F.col("latest_run")) & all_present(NIGHT))
-        .drop("run_count", "latest_run")
-    )
-
-
-def daily_supply(inventory: DataFrame, null_flag: bool = True) -> DataFrame:
-    """The supply of every scrape day, named in ``as_of``, each from that day's latest runs alone."""
-    return _latest_run_supply(live_inventory(inventory).withColumnRenamed("scrape_date", "as_of"), null_flag, ["as_of"])
+    runs = live.groupBy(*by, "run_count", *NIGHT).agg(*_unit_sums(null_flag))
+    if in_order:
+        calendar = Window.partitionBy(*by, "resort_id").orderBy("property_type_id", "stay_date")
+        whole = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        runs = runs.withColumn("latest_run", F.max("run_count").over(whole))
+    else:
+        sums = F.struct("run_count", "property_type_id", "stay_date", *UNIT_COLUMNS.values(), ANY_BED)
+        runs = (
+            runs.groupBy(*by, "resort_id")
+            .agg(F.max("run_count").alias("latest_run"), F.collect_list(sums).alias("sums"))
+            .select(*by, "resort_id", "latest_run", F.inline("sums"))
+        )
+    return runs.where((F.col("run_count") == F.col("latest_run")) & all_present(NIGHT)).drop("run_count", "latest_run")
+
+
+def daily_supply(inventory: DataFrame, null_flag: bool = True, in_order: bool = True) -> DataFrame:
+    """The supply of every scrape day, named in ``as_of``, each from that day's latest runs alone.
+
+    With ``in_order``, each task's rows are sorted by day, resort, property type and night, ready to be stored.
+    """
+    live = live_inventory(inventory).withColumnRenamed("scrape_date", "as_of")
+    return _latest_run_supply(live, null_flag, ["as_of"], in_order)
 
 
 def supply_by_flag_reading(inventory: DataFrame, as_of: date) -> DataFrame:
@@ -71,7 +79,7 @@ def supply_by_flag_reading(inventory: DataFrame, as_of: date) -> DataFrame:
 
 def supply_on(inventory: DataFrame, as_of: date, null_flag: bool = True) -> DataFrame:
     """The supply of one scrape day."""
-    return daily_supply(scraped_between(inventory, as_of, as_of), null_flag).drop("as_of")
+    return daily_supply(scraped_between(inventory, as_of, as_of), null_flag, in_order=False).drop("as_of")
 
 
 def supply_cells(supply: DataFrame) -> DataFrame:

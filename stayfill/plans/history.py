@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stayfill.jobs.supply_tables import backfill_supply, update_history, update_last_known
 from stayfill.operators import history, replay
-from stayfill.operators.supply import supply_cells
+from stayfill.operators.supply import ANY_BED, supply_cells
 from stayfill.runtime import checkpoint, scratch_folder
 from stayfill.settings import DEFAULT_SETTINGS, RunSettings
 from stayfill.sources.tables import read_table
@@ -33,7 +33,7 @@ def supply_history_merge(
 ) -> DataFrame:
     """Store the versioned history of each cell's units up to yesterday, then merge the later days into it."""
     output_dir = output_dir or scratch_folder(spark)
-    cells = supply_cells(checkpoint(Views(spark, data_dir, settings).daily_supply))
+    cells = supply_cells(checkpoint(Views(spark, data_dir, settings).daily_supply.drop(ANY_BED)))
     update_history(cells.where(F.col("as_of") < settings.as_of), output_dir)
     return update_history(cells.where(F.col("as_of") >= settings.as_of), output_dir)
 

@@ -19,11 +19,12 @@ from stayfill.operators.bookings import orders_with_bookings
 from stayfill.operators.history import with_adjacent_day
 from stayfill.operators.inventory import latest_inventory, with_scrape_date
 from stayfill.operators.stays import stay_bottlenecks
-from stayfill.operators.supply import supply_cells
+from stayfill.operators.supply import daily_supply, supply_cells
 from stayfill.operators.tables import join_lookup
 from stayfill.plans import availability, inventory, requests, stays
+from stayfill.schemas import TABLES
 from stayfill.sources.tables import read_table, replace_days, table_path, write_table
-from tests.support import RUN_TIME, TODAY, bag, day
+from tests.support import RUN_TIME, TODAY, bag, day, inventory_line, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Spark's size limits, scaled down so that test tables are partitioned as large ones would be.
@@ -166,6 +167,24 @@ def test_a_larger_backfill_is_shuffled_to_more_tasks(spark, awkward, configure,
     assert bag(cells) == bag(supply_cells(awkward.daily_supply))
 
 
+def test_daily_supply_shuffles_only_the_sums_that_are_read(awkward):
+    steps = plan_of(supply_cells(awkward.daily_supply)).split("\n\n")
+    assert len([step for step in steps if ") Exchange" in step]) == 2
+    assert not any("collect_list" in step or "any_bed" in step for step in steps)
+    assert bag(awkward.daily_supply) == bag(daily_supply(awkward.table("inventory"), in_order=False))
+
+
+@pytest.mark.parametrize("in_order", [True, False])
+def test_a_latest_run_without_nights_hides_older_ones_and_repeated_lines_add_up(spark, in_order):
+    hidden = [inventory_line(1, 5, "bed1", run_count=1), inventory_line(1, 5, "bed1", stay_date=None)]
+    repeated = [inventory_line(1, count, "bed1", resort_id=2) for count in (3, 3, None)]
+    stray = [inventory_line(1, 9, "bed1", resort_id=None), inventory_line(1, 9, "bed1", resort_id=2, run_count=None)]
+    lines = spark.createDataFrame([*hidden, *repeated, *stray], TABLES["inventory"])
+
+    assert tuples(supply_cells(daily_supply(lines, in_order=in_order))) == [(TODAY, 2, 1, "Bed1", day(1), 6)]
+    assert daily_supply(lines.limit(0), in_order=in_order).isEmpty()
+
+
 def test_sellout_cases_take_one_scan_and_two_shuffles(awkward, configure):
     configure(NO_BROADCASTS)
     cells = _described_cells(awkward.table("inventory"), null_flag=True)
