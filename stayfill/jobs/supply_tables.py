inventory_current_merge: store a few days without shuffling them again

Symptom: The query shuffled seven times its 0.074 GB of inventory.
Evidence: The backfill shuffled the finished supply a third time, 61 MB, only to gather it by day. Sorting it for the write was the largest task, at 117 MB.
Fix: A range of under 16 days is written by the tasks that hold it, one file per day and task, so its files are more and smaller. Longer ranges are still rebalanced.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 850 -> 788 s, shuffle 6.19 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.95 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 3521 -> 2816 s, shuffle 38.22 -> 23.21 GB, spill 0.00 -> 0.00 GB, read 8.65 -> 11.47 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 252 -> 268 MB; with hot keys, at 1 GB of input CPU 718 -> 748 s, shuffle 6.01 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 2.12 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -9,7 +9,7 @@ from stayfill.operators.history import merge_last_known, merge_versions
 from stayfill.operators.inventory import scraped_between, with_scrape_date
 from stayfill.operators.supply import PROPERTY, daily_supply, supply_cells
 from stayfill.operators.tables import distinct_days
-from stayfill.runtime import checkpoint, in_session, in_small_tasks
+from stayfill.runtime import checkpoint, in_session, in_small_tasks, with_own_settings
 from stayfill.schemas import CELL, POOL
 from stayfill.sources.folders import Folder
 from stayfill.sources.merged_table import MergedTable
@@ -22,6 +22,8 @@ HISTORY = "supply_history"
 _CELL = "resort_id BIGINT, property_type_id BIGINT, bed_type STRING, stay_date DATE"
 # The night comes first, so that a merge skips the stored nights that have passed.
 _CELL_KEY = ["stay_date", *POOL]
+# The limit on the files, one per day, that a writing task has open.
+MAX_OPEN_DAYS = 16
 
 
 def backfill_supply(
@@ -33,9 +35,9 @@ def backfill_supply(
 ) -> DataFrame:
     """Rebuild the supply calendar of all scrape days, or a range of them, and return the stored table."""
     scraped = scraped_between(inventory, first_day, last_day)
-    scraped = in_small_tasks(scraped, scraped.count())
-    # Rebalancing gives each day few files, and still splits a large day among many tasks.
-    cells = supply_cells(daily_supply(scraped, null_flag).hint("rebalance", "as_of"))
+    count, days = scraped.agg(F.count("*"), F.datediff(F.max("creation_date"), F.min("creation_date")) + 1).first()
+    scraped = in_small_tasks(scraped, count)
+    cells = supply_cells(_for_day_folders(daily_supply(scraped, null_flag), days or 0))
     table = Folder(inventory.sparkSession, f"{output_dir}/{DAILY_SUPPLY}")
     if table.names():
         cells = checkpoint(cells)
@@ -43,6 +45,17 @@ def backfill_supply(
     return in_session(replace_days(cells, table.path, "as_of"), inventory.sparkSession)
 
 
+def _for_day_folders(rows: DataFrame, days: int) -> DataFrame:
+    """Prepare rows of at most so many ``days`` for being stored by ``as_of``.
+
+    A few days are written by the tasks that hold them, with neither a shuffle nor a sort. Many days would give too
+    many small files that way, so they are rebalanced, which still splits a large day among many tasks.
+    """
+    if days < MAX_OPEN_DAYS:
+        return with_own_settings(rows, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_DAYS)})
+    return rows.hint("rebalance", "as_of")
+
+
 def _blank_withdrawn_days(table: Folder, scraped: DataFrame, cells: DataFrame) -> None:
     """Empty the stored days whose rows have all been withdrawn since, as no new cell would replace them."""
     for day in set(distinct_days(with_scrape_date(scraped), "scrape_date")) - set(distinct_days(cells, "as_of")):

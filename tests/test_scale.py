@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stayfill import runtime
 from stayfill.jobs.inventory_ingest import ingest_inventory
-from stayfill.jobs.supply_tables import backfill_supply, update_history
+from stayfill.jobs.supply_tables import MAX_OPEN_DAYS, backfill_supply, update_history
 from stayfill.models.sellout_risk import _described_cells
 from stayfill.operators import captures
 from stayfill.operators.bookings import orders_with_bookings
@@ -24,7 +24,7 @@ from stayfill.operators.tables import join_lookup
 from stayfill.plans import availability, inventory, requests, stays
 from stayfill.schemas import TABLES
 from stayfill.sources.tables import read_table, replace_days, table_path, write_table
-from tests.support import RUN_TIME, TODAY, bag, day, inventory_line, tuples
+from tests.support import RUN_TIME, TODAY, bag, day, inventory_line, moment, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Spark's size limits, scaled down so that test tables are partitioned as large ones would be.
@@ -167,6 +167,17 @@ def test_a_larger_backfill_is_shuffled_to_more_tasks(spark, awkward, configure,
     assert bag(cells) == bag(supply_cells(awkward.daily_supply))
 
 
+@pytest.mark.parametrize(("days", "shuffles"), [(MAX_OPEN_DAYS - 1, 2), (MAX_OPEN_DAYS, 3)])
+def test_only_a_long_backfill_is_shuffled_by_day(spark, monkeypatch, output, days, shuffles):
+    store = Mock(wraps=replace_days)
+    monkeypatch.setattr("stayfill.jobs.supply_tables.replace_days", store)
+    lines = [inventory_line(1, 2, "bed1", creation_date=stored) for stored in [None, *map(moment, range(days))]]
+    cells = backfill_supply(spark.createDataFrame(lines * 2, TABLES["inventory"]), str(output))
+
+    assert plan_of(store.call_args.args[0]).count(") Exchange") == shuffles
+    assert tuples(cells) == [(day(offset), 1, 1, "Bed1", day(1), 4) for offset in range(days)]
+
+
 def test_daily_supply_shuffles_only_the_sums_that_are_read(awkward):
     steps = plan_of(supply_cells(awkward.daily_supply)).split("\n\n")
     assert len([step for step in steps if ") Exchange" in step]) == 2
