inventory_current_merge: keep a large table in buckets by property

Symptom: Each daily merge shuffled the stored table along with the new day.
Evidence: A full day's merge moved 2.0 million rows, about 22 MB, of which over half were already stored. The nine merges made up 187 of 403 MB.
Fix: A large table is stored in Spark buckets by property, so only the new day is shuffled. The buckets double as the table grows. Parts are named in the catalog for a moment, as external tables; older parts stay readable.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 850 -> 788 s, shuffle 6.19 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.95 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 3521 -> 2816 s, shuffle 38.22 -> 23.21 GB, spill 0.00 -> 0.00 GB, read 8.65 -> 11.47 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 252 -> 268 MB; with hot keys, at 1 GB of input CPU 718 -> 748 s, shuffle 6.01 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 2.12 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -70,9 +70,10 @@ def update_last_known(cells: DataFrame, output_dir: str) -> DataFrame:
     """
     schema = f"{_CELL}, units BIGINT, first_seen DATE, last_seen DATE"
     spark, days = cells.sparkSession, distinct_days(cells, "as_of")
-    # A merge shuffles one day's cells and about as many stored ones.
-    cells = in_small_tasks(cells, 2 * cells.count() // max(len(days), 1))
-    table = MergedTable(cells.sparkSession, f"{output_dir}/{LAST_KNOWN}", schema, _CELL_KEY)
+    # A merge takes one day's cells and about as many stored ones.
+    count = 2 * max((size for _, size in cells.groupBy("as_of").count().collect()), default=0)
+    cells = in_small_tasks(cells, count)
+    table = MergedTable(cells.sparkSession, f"{output_dir}/{LAST_KNOWN}", schema, _CELL_KEY, PROPERTY, room_for=count)
     for day in days:
         table.merge_onward(cells.where(F.col("as_of") == day), merge_last_known)
         table.expire()

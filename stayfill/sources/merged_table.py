@@ -10,11 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayfill.runtime import MAX_BROADCAST_ROWS, run_together
+from stayfill.runtime import MAX_BROADCAST_ROWS, in_session, run_together, session_copy
+from stayfill.sources.buckets import bucketed_table
 from stayfill.sources.folders import Folder
 
 # Reading gets slower with every part, so beyond this many the newest ones are folded into one.
 MAX_PARTS = 10
+# One task takes a bucket through all steps of a merge. A table that needs only a few buckets is stored without.
+ROWS_PER_BUCKET = 250_000
+MIN_BUCKETS = 8
+# The name of a bucketed part ends in this mark and its number of buckets.
+_BUCKETS_MARK = "-buckets-"
 
 
 class MergedTable:
@@ -26,22 +32,38 @@ class MergedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], group: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        group: Sequence[str] = (),
+        room_for: int = 0,
     ) -> None:
         """The ``key`` columns are never null.
 
         Rows are shuffled by ``group``, a part of the key with few rows per value, so that neighbours compress together.
+        Given ``room_for``, a number of rows on top of the stored ones, a large table is also stored in buckets by
+        ``group``. A merge then shuffles only its batch.
         """
         self._spark = spark
         self._data, self._commits = Folder(spark, f"{path}/data"), Folder(spark, f"{path}/commits")
-        self._schema, self._key, self._group = schema, list(key), list(group or key)
+        self._key, self._group = list(key), list(group or key)
         self._columns = StructType.fromDDL(schema).names
+        self._part_schema = f"{schema}, _version BIGINT, _deleted BOOLEAN"
         self._written: dict[str, Folder] = {}
+        self._buckets = self._bucket_count(room_for) if room_for else 0
+        if self._buckets:
+            self._spark = session_copy(spark, _bucket_settings(self._buckets))
 
     def read(self) -> DataFrame:
         """The rows as of the latest merge. Later merges do not change the returned DataFrame."""
         return self._current(lambda rows: rows)
 
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """Partition rows as the table's buckets are, if it has any. Rows that were read from those do not move."""
+        return rows.repartition(self._buckets, *self._group) if self._buckets else rows
+
     def last_batch(self) -> int | None:
         """The highest ``batch_id`` merged so far."""
         return self._latest_commit()["batch_id"]
@@ -80,9 +102,10 @@ class MergedTable:
         opened = self._scan([name for name in commit["parts"] if name not in ends])
         rows = self._standing(opened, commit)
         marks = F.lit(version).cast("long").alias("_version"), F.lit(False).alias("_deleted")
-        halves = rows.where(day < first).hint("rebalance"), combine(rows.where(day >= first), batch)
+        passed = rows.where(day < first).hint("rebalance").select(*self._columns, *marks)
+        coming = combine(self.aligned(rows.where(day >= first)), self.aligned(batch)).select(*self._columns, *marks)
         earlier, onward = run_together(
-            self._spark, *(partial(self._write, half.select(*self._columns, *marks), version) for half in halves)
+            self._spark, partial(self._write, passed, version, in_buckets=False), partial(self._write, coming, version)
         )
         parts = {name: commit["parts"][name] for name in ends} | earlier | onward
         self._publish(commit | {"version": version, "parts": parts, "ends": ends | dict.fromkeys(earlier, first)})
@@ -111,6 +134,14 @@ class MergedTable:
         for name in [name for name in self._written if name not in needed and int(name.partition("-")[0]) <= oldest]:
             self._written.pop(name).remove_own()
 
+    def _bucket_count(self, more_rows: int) -> int:
+        """Parts with unlike buckets must be shuffled to meet, so the number only ever doubles as the table grows."""
+        commit = self._latest_commit()
+        parts = [name for name in commit["parts"] if name not in commit.get("ends", {})]
+        rows = more_rows + (self._plain_scan(parts).count() if parts else 0)
+        buckets = max([2 ** (rows // ROWS_PER_BUCKET).bit_length(), *map(_buckets_of, parts)])
+        return buckets if buckets >= MIN_BUCKETS else 0
+
     def _publish(self, commit: dict) -> None:
         self._commits.create_text(_commit_name(commit["version"]), json.dumps(commit, indent=2))
 
@@ -166,8 +197,16 @@ class MergedTable:
         return (self._newest(rows) if keys_repeat else rows).where(~F.col("_deleted")).select(*self._columns)
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, _version BIGINT, _deleted BOOLEAN")
-        return reader.parquet(*(f"{self._data.path}/{name}" for name in parts))
+        if not self._buckets or set(map(_buckets_of, parts)) != {self._buckets}:
+            return self._plain_scan(parts)
+        any_part = self._data / ("{" + ",".join(parts) + "}")
+        with bucketed_table(any_part, self._part_schema, self._group, self._buckets) as table:
+            rows = self._spark.table(table)
+        # A union keeps the partitioning of its sides only if their columns no longer bear the table's name.
+        return rows.toDF(*rows.columns)
+
+    def _plain_scan(self, parts: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(self._part_schema).parquet(*(f"{self._data.path}/{name}" for name in parts))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         """A part has each key once, so there is nothing to gain from comparing versions ahead of the shuffle."""
@@ -183,13 +222,27 @@ class MergedTable:
             rows = rows.where(~F.col("_deleted"))
         return {name: parts[name] for name in names[:first]} | self._write(rows.sort(*self._key), version)
 
-    def _write(self, rows: DataFrame, version: int) -> dict[str, int]:
+    def _write(self, rows: DataFrame, version: int, in_buckets: bool = True) -> dict[str, int]:
         """Write a new part, and return its name with its size in bytes."""
-        name = f"{version:012d}-{uuid.uuid4().hex}"
+        buckets = self._buckets if in_buckets else 0
+        name = f"{version:012d}-{uuid.uuid4().hex}" + (f"{_BUCKETS_MARK}{buckets}" if buckets else "")
         self._written[name] = part = self._data.make_own(name)
-        rows.write.parquet(part.path, mode="append")
+        if buckets:
+            with bucketed_table(part, self._part_schema, self._group, buckets) as table:
+                in_session(self.aligned(rows), self._spark).write.insertInto(table)
+        else:
+            rows.write.parquet(part.path, mode="append")
         return {name: part.size()}
 
 
+def _buckets_of(part: str) -> int:
+    return int(part.partition(_BUCKETS_MARK)[2] or 0)
+
+
+def _bucket_settings(buckets: int) -> dict[str, str]:
+    """Spark skips a shuffle into the partitions that rows already have. A task then writes one bucket, unsorted."""
+    return {"spark.sql.shuffle.partitions": str(buckets), "spark.sql.maxConcurrentOutputFileWriters": "2"}
+
+
 def _commit_name(version: int) -> str:
     return f"{version:012d}.json"

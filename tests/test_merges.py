@@ -3,6 +3,7 @@
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stayfill.jobs.offer_table import update_current_offers
@@ -16,8 +17,12 @@ from stayfill.plans.history_sql import LAST_KNOWN_UNITS, SUPPLY_BACKFILL, SUPPLY
 from stayfill.plans.offers_sql import CURRENT_OFFERS
 from stayfill.runtime import checkpoint
 from stayfill.schemas import TABLES
+from stayfill.sources.folders import Folder
 from stayfill.sources.tables import replace_days
 from tests.support import answer, bag, capture_text, day, moment, run_sql, tuples, unit_entry
+from tests.test_scale import plan_of
+
+CELLS = "as_of DATE, resort_id LONG, property_type_id LONG, bed_type STRING, stay_date DATE, units LONG"
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +31,21 @@ def cells_of(awkward):
     return lambda *offsets: cells.where(F.col("as_of").isin([day(offset) for offset in offsets]))
 
 
+@pytest.fixture
+def bucket_writes(monkeypatch):
+    """Make buckets so small that test tables get them, and collect the plans that write them."""
+    plans, insert = [], DataFrameWriter.insertInto
+
+    def recorded(writer, table):
+        plans.append(plan_of(writer._df))
+        insert(writer, table)
+
+    monkeypatch.setattr("stayfill.sources.merged_table.ROWS_PER_BUCKET", 300)
+    monkeypatch.setattr("stayfill.sources.merged_table.MIN_BUCKETS", 2)
+    monkeypatch.setattr(DataFrameWriter, "insertInto", recorded)
+    return plans
+
+
 def test_rebuilding_one_day_leaves_the_others(awkward, output):
     inventory = awkward.table("inventory")
     backfill_supply(inventory, str(output))
@@ -51,6 +71,33 @@ def test_last_known_units_with_days_out_of_order(awkward, cells_of, output):
     assert bag(table) == bag(run_sql(awkward.data_dir, LAST_KNOWN_UNITS))
 
 
+def test_last_known_units_in_buckets_shuffle_only_the_new_day(spark, awkward, cells_of, bucket_writes, output):
+    path = str(output / "it's 100% here")
+    update_last_known(cells_of(-2, 0, 1), path)
+    assert [plan.count(") Exchange") for plan in bucket_writes[1:]] == [1, 1]
+
+    table = update_last_known(cells_of(-3, -1, 0), path)
+    assert bag(table) == bag(run_sql(awkward.data_dir, LAST_KNOWN_UNITS))
+    assert not spark.catalog.listTables(pattern="stayfill_*")
+
+
+def test_buckets_keep_null_and_repeated_cells_through_a_stop_and_growth(spark, bucket_writes, output, monkeypatch):
+    def merge(offset, resorts):
+        cells = [(day(offset), resort, 1, None, day(5), offset) for resort in [None, *range(resorts)]]
+        return update_last_known(spark.createDataFrame(cells * 2, CELLS), str(output))
+
+    merge(0, 100)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "create_text", lambda *_: 1 / 0)
+        merge(2, 100)
+    merge(1, 400)
+    table = update_last_known(spark.createDataFrame([], CELLS), str(output))
+
+    first_seen = {resort: day(0 if resort < 100 else 1) for resort in range(400)} | {None: day(0)}
+    assert tuples(table) == [(resort, 1, None, day(5), 1, first, day(1)) for resort, first in first_seen.items()]
+    assert {part.name.rpartition("-")[2] for part in output.glob("*/data/*-buckets-*")} == {"2", "8"}
+
+
 def test_a_later_run_of_the_same_day_corrects_the_last_known_units(cells_of, output):
     update_last_known(cells_of(0), str(output))
     table = update_last_known(cells_of(0).withColumn("units", F.lit(-99).cast("long")), str(output))
