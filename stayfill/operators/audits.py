@@ -14,7 +14,7 @@ from stayfill.operators.inventory import (
     scraped_between,
     with_scrape_date,
 )
-from stayfill.operators.supply import PROPERTY, listed_units
+from stayfill.operators.supply import ANY_BED, PROPERTY, listed_units
 from stayfill.operators.tables import all_present, join_lookup
 from stayfill.runtime import checkpoint
 
@@ -105,11 +105,17 @@ def capture_inventory_reconciliation(daily: DataFrame, mapping: DataFrame, suppl
         .join(mapping, "product_id")
     )
     vendor_open, scrape_open = F.col("shown") > 0, F.col("scraped") > 0
+    same_night = ["resort_id", "as_of", "stay_date"]
+    # Every shown row names a size, so the sums for any size need not be carried along.
+    supply = supply.withColumn(ANY_BED, F.lit(None))
+    # The matches are summed after a shuffle, which keeps that memory out of the joining tasks.
     return (
-        join_lookup(shown, supply, ["resort_id", "as_of", "stay_date"], "inner")
+        join_lookup(shown, supply, same_night, "inner")
+        .select("resort_id", *night, "shown", listed_units().alias("units"))
+        .where(F.col("units").isNotNull())
+        .repartition(*same_night)
         .groupBy("resort_id", *night, "shown")
-        .agg(F.sum(listed_units()).alias("scraped"))
-        .where(F.col("scraped").isNotNull())
+        .agg(F.sum("units").alias("scraped"))
         .groupBy("resort_id")
         .agg(
             F.count("*").alias("compared"),

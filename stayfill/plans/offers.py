@@ -7,10 +7,18 @@ from stayfill.functions.dates import wall_clock
 from stayfill.jobs.offer_table import update_current_offers
 from stayfill.operators import audits, offers, sketches
 from stayfill.operators.captures import daily_rows
-from stayfill.runtime import checkpoint, scratch_folder
+from stayfill.runtime import checkpoint, in_session, in_small_tasks, scratch_folder, with_own_settings
 from stayfill.settings import DEFAULT_SETTINGS, RunSettings
 from stayfill.views import Views
 
+# A join may leave a side where it lies if that is partitioned by some of the keys. Instead of sorting it, Spark hashes
+# the other side, but only after finding all of its partitions small.
+_JOIN_IN_PLACE = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "2m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
+}
+
 
 def latest_offers_merge(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS, output_dir: str | None = None
@@ -65,4 +73,7 @@ def capture_inventory_reconciliation(
     """The scraped inventory against what the vendor itself showed on the same day, resort by resort."""
     views = Views(spark, data_dir, settings)
     shown = daily_rows(views.captures)
-    return audits.capture_inventory_reconciliation(shown, views.mapping, views.daily_supply)
+    compared = audits.capture_inventory_reconciliation(shown, views.mapping, views.daily_supply)
+    compared = in_small_tasks(compared, views.table("inventory").count())
+    # The supply lies by resort and day. Both sides are summed to calendars by then, so a busy resort is no hot key.
+    return in_session(checkpoint(with_own_settings(compared, _JOIN_IN_PLACE)), spark)

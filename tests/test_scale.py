@@ -21,10 +21,11 @@ from stayfill.operators.inventory import latest_inventory, with_scrape_date
 from stayfill.operators.stays import stay_bottlenecks
 from stayfill.operators.supply import daily_supply, supply_cells
 from stayfill.operators.tables import join_lookup
-from stayfill.plans import availability, inventory, requests, stays
+from stayfill.plans import availability, inventory, offers, requests, stays
+from stayfill.plans.offers_sql import CAPTURE_INVENTORY_RECONCILIATION
 from stayfill.schemas import TABLES
 from stayfill.sources.tables import read_table, replace_days, table_path, write_table
-from tests.support import RUN_TIME, TODAY, bag, day, inventory_line, moment, tuples
+from tests.support import RUN_TIME, TODAY, bag, day, inventory_line, moment, run_sql, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Spark's size limits, scaled down so that test tables are partitioned as large ones would be.
@@ -196,6 +197,19 @@ def test_a_latest_run_without_nights_hides_older_ones_and_repeated_lines_add_up(
     assert daily_supply(lines.limit(0), in_order=in_order).isEmpty()
 
 
+def test_the_reconciliation_joins_the_supply_where_it_lies(spark, awkward_dir, configure, monkeypatch):
+    configure(NO_BROADCASTS)
+    compute = Mock(wraps=runtime.checkpoint)
+    monkeypatch.setattr(offers, "checkpoint", compute)
+    rows = offers.capture_inventory_reconciliation(spark, awkward_dir)
+    # Selecting gives a plan that has not run, in which every step is listed once.
+    plan = plan_of(compute.call_args.args[0].select("*"))
+
+    assert len([step for step in plan.split("\n\n") if ") Exchange\n" in step and "studio_units" in step]) == 1
+    assert "Broadcast" not in plan and rows.sparkSession is spark
+    assert bag(rows) == bag(run_sql(awkward_dir, CAPTURE_INVENTORY_RECONCILIATION))
+
+
 def test_sellout_cases_take_one_scan_and_two_shuffles(awkward, configure):
     configure(NO_BROADCASTS)
     cells = _described_cells(awkward.table("inventory"), null_flag=True)
