supply_history_merge: store a few days without shuffling them again

Symptom: Every cell was shuffled and sorted only to be filed under its day.
Evidence: The two writes of the day folders shuffled 61 and 12 MB, and their sorts took 101 MB per task, though the daily supply already comes in order.
Fix: A batch of under 16 days is written by the tasks that hold it, one file per day and task, so its files are more and smaller. Longer batches are still rebalanced.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1482 -> 718 s, shuffle 7.96 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.14 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 1074 -> 1074 MB; at 6 GB of input CPU 5527 -> 3172 s, shuffle 50.30 -> 30.44 GB, spill 9.98 -> 3.78 GB, read 6.67 -> 6.83 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 1577 -> 1208 MB; with hot keys, at 1 GB of input CPU 878 -> 666 s, shuffle 7.49 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.20 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 1074 -> 1074 MB.

@@ -87,14 +87,13 @@ def update_history(cells: DataFrame, output_dir: str) -> DataFrame:
     worked out afresh from the earliest incoming day on. A stopped merge is simply repeated.
     """
     schema = f"{_CELL}, valid_from DATE, valid_to DATE, units BIGINT, units_change BIGINT"
-    first_day, count = cells.agg(F.min("as_of"), F.count("*")).first()
+    first_day, last_day, count = cells.agg(F.min("as_of"), F.max("as_of"), F.count("*")).first()
     # A cell meets its stored version, and may close it and open another.
     spark, cells = cells.sparkSession, in_small_tasks(cells, 3 * count)
     table = MergedTable(cells.sparkSession, f"{output_dir}/{HISTORY}", schema, [*_CELL_KEY, "valid_from"], PROPERTY)
     if first_day is not None:
-        # In order, the cells take far fewer bytes, both here and in every shuffle of the stored days.
-        in_order = cells.hint("rebalance", "as_of").sortWithinPartitions("as_of", *CELL)
-        observed = replace_days(in_order, f"{output_dir}/{HISTORY}/days", "as_of")
+        by_day = _for_day_folders(cells, (last_day - first_day).days + 1)
+        observed = replace_days(by_day, f"{output_dir}/{HISTORY}/days", "as_of")
         affected = table.read().where(F.coalesce(F.col("valid_to") >= first_day, F.lit(True)))
         standing = affected.where(F.col("valid_from") < first_day)
         table.replace(affected, merge_versions(standing, observed.where(F.col("as_of") >= first_day)))

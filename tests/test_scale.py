@@ -23,7 +23,7 @@ from stayfill.operators.supply import daily_supply, supply_cells
 from stayfill.operators.tables import join_lookup
 from stayfill.plans import availability, inventory, offers, requests, stays
 from stayfill.plans.offers_sql import CAPTURE_INVENTORY_RECONCILIATION
-from stayfill.schemas import TABLES
+from stayfill.schemas import CELL, TABLES
 from stayfill.sources.tables import read_table, replace_days, table_path, write_table
 from tests.support import RUN_TIME, TODAY, bag, day, inventory_line, moment, run_sql, tuples
 
@@ -179,6 +179,17 @@ def test_only_a_long_backfill_is_shuffled_by_day(spark, monkeypatch, output, day
     assert tuples(cells) == [(day(offset), 1, 1, "Bed1", day(1), 4) for offset in range(days)]
 
 
+@pytest.mark.parametrize(("days", "shuffles"), [(MAX_OPEN_DAYS - 1, 0), (MAX_OPEN_DAYS, 1)])
+def test_only_a_long_history_batch_is_shuffled_by_day(spark, monkeypatch, output, days, shuffles):
+    store = Mock(wraps=replace_days)
+    monkeypatch.setattr("stayfill.jobs.supply_tables.replace_days", store)
+    cells = [(as_of, 1, 1, "Bed1", day(1), 4) for as_of in [None, *map(day, range(days))]]
+    history = update_history(spark.createDataFrame(cells * 2, ["as_of", *CELL, "units"]), str(output))
+
+    assert plan_of(store.call_args.args[0]).count(") Exchange") == shuffles
+    assert tuples(history) == [(1, 1, "Bed1", day(1), day(0), None, 4, None)]
+
+
 def test_daily_supply_shuffles_only_the_sums_that_are_read(awkward):
     steps = plan_of(supply_cells(awkward.daily_supply)).split("\n\n")
     assert len([step for step in steps if ") Exchange" in step]) == 2
